@@ -1,0 +1,74 @@
+"""The warehouse's relations computed straight from the input tables, for questions asked only once."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import cached_property, partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cardwatch.facts.cleaning import first_deliveries, valid_deliveries
+from cardwatch.facts.sequences import card_timelines
+from cardwatch.history.merge import build_history
+from cardwatch.history.specs import CORRECTED_SPECS, HistorySpec
+from cardwatch.mart.point_in_time import LINKS, Histories, build_mart, with_city
+from cardwatch.operators.timelines import Timelines
+from cardwatch.rules.corrected import CorrectedRules
+from cardwatch.session import run_together
+from cardwatch.sources.tables import read_input
+from cardwatch.storage.scratch import stage
+
+
+@dataclass
+class InputViews:
+    """Histories are staged, so that joins know their size. Operations and mart stay lazy, so that a query
+    carries only the columns it uses; `valid` stands in for them where busy keys are looked for.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    specs: Mapping[str, HistorySpec] = field(default_factory=CORRECTED_SPECS.copy)
+    _staged: dict[str, DataFrame] = field(default_factory=dict, init=False)
+
+    def table(self, name: str) -> DataFrame:
+        return read_input(self.spark, self.data_dir, name)
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        return self.table("card_transactions")
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        return valid_deliveries(self.deliveries)
+
+    @cached_property
+    def operations(self) -> DataFrame:
+        return first_deliveries(self.valid)
+
+    def histories(self, *entities: str) -> Histories:
+        """The histories of the named entities, or of all five. Each is built once, and all side by side."""
+        wanted = entities or tuple(self.specs)
+        missing = [entity for entity in wanted if entity not in self._staged]
+        built = run_together(self.spark, *(partial(self._build, self.specs[entity]) for entity in missing))
+        self._staged.update(zip(missing, built))
+        return {entity: self._staged[entity] for entity in wanted}
+
+    def history(self, entity: str) -> DataFrame:
+        return self.histories(entity)[entity]
+
+    def with_city(self, how: str = "inner") -> DataFrame:
+        """The operations with their `terminal_city`."""
+        return with_city(self.operations, self.history("terminals"), how, self.valid)
+
+    def mart(self) -> DataFrame:
+        return build_mart(self.operations, self.histories(*LINKS), self.valid)
+
+    def mart_timelines(self) -> Timelines:
+        return card_timelines(self.mart(), self.valid)
+
+    def flagged_mart(self) -> DataFrame:
+        """The mart with a boolean column for each of the four rules."""
+        blacklist = self.histories()["blacklist"]
+        return CorrectedRules().flag(self.mart(), blacklist, self.valid)
+
+    def _build(self, spec: HistorySpec) -> DataFrame:
+        return stage(build_history(self.table(spec.source), spec))
