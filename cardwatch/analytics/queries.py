@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.analytics import cases, controls, identity, verdicts
-from cardwatch.history.specs import BLACKLIST, CLIENTS, CORRECTED_SPECS
-from cardwatch.history.store import HistoryStore
+from cardwatch.history.specs import BLACKLIST, CLIENTS
+from cardwatch.history.store import stored_histories
 from cardwatch.mart.point_in_time import LINKS, mark_in_mart
 from cardwatch.plans.daily import Rules, run_all_days
 from cardwatch.plans.views import InputViews
@@ -47,9 +47,8 @@ def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What late operations and backdated blacklist entries change in the reports that the daily job published."""
     warehouse = Warehouse.temporary(spark)
     run_all_days(spark, TableInputs(data_dir), warehouse.folder)
-    histories = {entity: HistoryStore(warehouse, spec).read() for entity, spec in CORRECTED_SPECS.items()}
     published = warehouse.daily_report.read().withColumnRenamed("report_dt", "file_date")
-    return controls.restatements(published, CorrectedRules().hits(warehouse.fact.read(), histories))
+    return controls.restatements(published, CorrectedRules().hits(warehouse.fact.read(), stored_histories(warehouse)))
 
 
 def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

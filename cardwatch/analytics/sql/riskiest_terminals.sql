@@ -9,7 +9,8 @@ WITH terminals AS (
 )
 SELECT
     terminal_city, terminal,
-    row_number() OVER (PARTITION BY terminal_city ORDER BY n_flagged DESC, n_operations, terminal)::INTEGER AS city_rank,
+    row_number() OVER (PARTITION BY terminal_city ORDER BY n_flagged DESC, n_operations, terminal)::INTEGER
+        AS city_rank,
     n_operations, n_flagged,
     n_flagged / n_operations AS flagged_share
 FROM terminals

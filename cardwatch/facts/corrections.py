@@ -36,8 +36,9 @@ def read_corrected(warehouse: Warehouse) -> DataFrame:
 def _upsert(table: Table, valid: DataFrame) -> None:
     """Rewrite only the business days that hold a re-sent transaction."""
     resent = table.read().join(valid.select("transaction_id").distinct(), "transaction_id", "left_semi")
-    touched = set(map(str, distinct_days(resent, "business_date")))
-    stored = table.read(lambda part: part.day in touched)
+    days = set(map(str, distinct_days(resent, "business_date")))
+    touched = {part for part in table.parts() if part.day in days}
+    stored = table.scan(touched)
     candidates = valid.selectExpr(*schemas.TRANSACTION, "file_date").unionByName(
         stored.selectExpr(*schemas.TRANSACTION, "explode(file_dates) AS file_date")
     )
@@ -47,4 +48,4 @@ def _upsert(table: Table, valid: DataFrame) -> None:
         ["age", *VALUE_ORDER],
         file_dates="sort_array(collect_set(file_date))",
     )
-    table.publish(table.write(latest), replacing=lambda part: part.day in touched)
+    table.publish(table.write(latest), replacing=lambda part: part in touched)

@@ -5,6 +5,8 @@ size, come in any order and come twice, and the daily job and the streams share
 """
 
 from dataclasses import replace
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,25 @@ from cardwatch.facts.cleaning import BUSINESS_DATE, DELIVERY_ORDER, invalid_deli
 from cardwatch.operators.calendar import distinct_days
 from cardwatch.operators.duplicates import mark_least
 from cardwatch.session import run_together
-from cardwatch.storage.table import Part
+from cardwatch.storage.table import Part, Table
 from cardwatch.storage.warehouse import Warehouse
 
 
+class Span(NamedTuple):
+    """The ids and delivery dates that a batch covers. Noted with the fact, it tells which folders to leave unread."""
+
+    first_id: str
+    last_id: str
+    first_day: str
+    last_day: str
+
+    def may_share_ids(self, other: "Span") -> bool:
+        return self.first_id <= other.last_id and other.first_id <= self.last_id
+
+
+ANY_SPAN = Span("", chr(0x10FFFF), str(date.min), str(date.max))
+
+
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> None:
     """Load raw rows: each ends up in the fact, among the invalid rows or among the surplus ones.
 
@@ -25,55 +42,50 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: str) ->
     run_together(
         warehouse.spark,
         lambda: warehouse.invalid_deliveries.append(invalid_deliveries(deliveries), batch),
-        lambda: _merge_valid(warehouse, valid_deliveries(deliveries), deliveries, batch),
+        lambda: _merge_valid(warehouse, deliveries, batch),
     )
 
 
-def changed_by(warehouse: Warehouse, batch: str) -> DataFrame:
-    """The operations that a batch added to the fact, and those that it pushed out."""
-    added = warehouse.fact.read(lambda part: part.batch == batch)
-    displaced = warehouse.surplus_deliveries.read(lambda part: part.batch == _displaced_by(batch))
-    return added.unionByName(displaced.selectExpr(*added.columns))
+def delivered_on(warehouse: Warehouse, day: date) -> DataFrame:
+    """The stored operations with that `file_date`."""
+    spans = _stored_spans(warehouse.fact)
+    parts = (part for part, span in spans.items() if span.first_day <= str(day) <= span.last_day)
+    return warehouse.fact.scan(parts).where(f"file_date = '{day}'")
 
 
-def _merge_valid(warehouse: Warehouse, valid: DataFrame, raw: DataFrame, batch: str) -> None:
-    fact, surplus = warehouse.fact, warehouse.surplus_deliveries
-    stored_parts = [part for part in fact.parts() if part.batch != batch]
-    contest = valid.selectExpr("*", "true AS is_new")
-    if stored_parts:
-        contest = contest.unionByName(_stored_rivals(fact.scan(stored_parts), raw), allowMissingColumns=True)
+def changed_by(warehouse: Warehouse, batch: str) -> DataFrame:
+    """The operations that a batch added to the fact, and those that it pushed out."""
+    added = warehouse.fact.read_batch(batch)
+    return added.unionByName(warehouse.surplus_deliveries.read_batch(_displaced_by(batch)).selectExpr(*added.columns))
 
-    # Losers get no business date, so the one pass that writes the winners also sets them apart.
-    outcomes = replace(fact, columns=surplus.columns)
-    written = outcomes.write(_judge(contest, raw), batch)
-    added = [part for part in written if part.day]
-    losers = outcomes.scan(part for part in written if not part.day).withColumn("business_date", F.expr(BUSINESS_DATE))
 
-    _, (retired, rewritten) = run_together(
-        warehouse.spark,
-        lambda: surplus.append(losers.where("reason = 'repeated'"), batch),
-        lambda: _remove_displaced(warehouse, stored_parts, losers.where("reason = 'displaced'"), batch),
-    )
-    fact.publish([*added, *rewritten], replacing=lambda part: part.batch == batch or part in retired)
+def _merge_valid(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> None:
+    fact, surplus, span = warehouse.fact, warehouse.surplus_deliveries, _span(deliveries)
+    stored = {part: covered for part, covered in _stored_spans(fact).items() if part.batch != batch}
+    rivals = {part for part, covered in stored.items() if covered.may_share_ids(span)}
+    beatable = {part for part in rivals if stored[part].last_day >= span.first_day}
 
+    # An operation delivered before the whole batch wins by its date, so its other columns stay unread.
+    contest = valid_deliveries(deliveries).selectExpr("*", "true AS is_new")
+    for parts, columns in ((beatable, DELIVERY_ORDER), (rivals - beatable, ["file_date"])):
+        if parts:
+            known = fact.scan(parts).selectExpr("transaction_id", *columns, "false AS is_new")
+            contest = contest.unionByName(known, allowMissingColumns=True)
 
-def _stored_rivals(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The stored operations that the batch could repeat, with only the columns that the contest needs.
+    added, losers = replace(fact, columns=surplus.columns).write_dated(_judge(contest, deliveries), batch)
+    losers = losers.withColumn("business_date", F.expr(BUSINESS_DATE))
+    surplus.append(losers.where("reason = 'repeated'"), batch)
 
-    Files outside the batch's range of ids are skipped by their statistics. An operation delivered before
-    the whole batch wins by its date alone, so its other columns are neither read nor shuffled.
-    """
-    first_id, last_id, first_day = deliveries.selectExpr(
-        "min(nullif(transaction_id, ''))", "max(transaction_id)", "min(file_date)"
-    ).first()
-    in_range = stored.where(F.col("transaction_id").between(first_id, last_id)).selectExpr("*", "false AS is_new")
-    is_earlier = F.col("file_date") < F.lit(first_day)
-    earlier = in_range.where(is_earlier).selectExpr("transaction_id", "file_date", "is_new")
-    return in_range.where(~is_earlier).drop("business_date").unionByName(earlier, allowMissingColumns=True)
+    displaced, retired = losers.where("reason = 'displaced'"), set()
+    if beatable and (days := set(map(str, distinct_days(displaced, "business_date")))):
+        surplus.append(displaced, _displaced_by(batch))
+        retired = {part for part in beatable if part.day in days}
+        added += fact.write(fact.scan(retired).join(displaced, "transaction_id", "left_anti"))
+    fact.publish(added, lambda part: part.batch == batch or part in retired, notes={batch: span})
 
 
 def _judge(contest: DataFrame, raw: DataFrame) -> DataFrame:
-    """New rows that win, and all rows that lose, with a reason. A stored row wins a tie."""
+    """New rows that win, with a business date, and all rows that lose, with a reason. A stored row wins a tie."""
     marked = mark_least(contest, ["transaction_id"], [*DELIVERY_ORDER, "is_new"], like=raw)
     return marked.where("is_new OR NOT is_least").selectExpr(
         "*",
@@ -82,17 +94,15 @@ def _judge(contest: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
-def _remove_displaced(
-    warehouse: Warehouse, stored_parts: list[Part], displaced: DataFrame, batch: str
-) -> tuple[set[Part], list[Part]]:
-    """The stored parts of the days that lose an operation, and their replacements. Usually there are none."""
-    days = set(map(str, distinct_days(displaced, "business_date"))) if stored_parts else set()
-    if not days:
-        return set(), []
-    warehouse.surplus_deliveries.append(displaced, _displaced_by(batch))
-    retired = {part for part in stored_parts if part.day in days}
-    survivors = warehouse.fact.scan(retired).join(displaced, "transaction_id", "left_anti")
-    return retired, warehouse.fact.write(survivors)
+def _span(deliveries: DataFrame) -> Span:
+    ids, days = "nullif(transaction_id, '')", "file_date"
+    bounds = (f"nvl(string({bound}({values})), '')" for values in (ids, days) for bound in ("min", "max"))
+    return Span(*deliveries.selectExpr(*bounds).first())
+
+
+def _stored_spans(fact: Table) -> dict[Part, Span]:
+    notes = fact.notes()
+    return {part: Span(*notes.get(part.batch, ANY_SPAN)) for part in fact.parts()}
 
 
 def _displaced_by(batch: str) -> str:

@@ -40,7 +40,7 @@ def append_clean_files(warehouse: Warehouse, deliveries: DataFrame, batch: str)
     """Write the files without a key offence whole, and nothing of the others. Returns the offences."""
     log = offences_table(warehouse)
     log.append(key_offences(deliveries), batch)
-    offences = log.read(lambda part: part.batch == batch)
+    offences = log.read_batch(batch)
     guarded_table(warehouse).append(_without_files(deliveries, offences), batch)
     return offences
 
@@ -57,7 +57,7 @@ def reload_latest_day(warehouse: Warehouse, deliveries: DataFrame, batch: str) -
     offending = counted.where("transaction_id IS NULL OR count IS NOT NULL")
     log, fact = refused_files_table(warehouse), latest_day_table(warehouse)
     log.append(offending.select("file_name", "file_date").distinct(), batch)
-    fact.overwrite(_without_files(rows, log.read(lambda part: part.batch == batch)))
+    fact.overwrite(_without_files(rows, log.read_batch(batch)))
     return fact.read()
 
 

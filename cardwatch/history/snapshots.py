@@ -1,7 +1,6 @@
 """Cleaning full snapshots, so that each holds every key once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwatch.history.specs import HistorySpec
 from cardwatch.operators.duplicates import least_per_key, mark_least
@@ -18,10 +17,11 @@ def clean_snapshots(raw: DataFrame, spec: HistorySpec) -> DataFrame:
     return least_per_key(keyed, [spec.key, "snapshot_date"], spec.attributes)
 
 
-def set_aside_rows(raw: DataFrame, spec: HistorySpec) -> DataFrame:
-    """What `clean_snapshots` leaves out, as 'keyless' or 'surplus'. Each row stands for `n_rows` copies."""
-    rows = normalize(raw, spec, "snapshot_date")
-    keyless = rows.where(f"{spec.key} IS NULL").groupBy(*rows.columns).agg(F.expr("count(*) AS n_rows"))
-    marked = mark_least(rows.where(f"{spec.key} IS NOT NULL"), [spec.key, "snapshot_date"], spec.attributes)
-    surplus = marked.where("NOT is_least").selectExpr(*rows.columns, "n_rows", "'surplus' AS reason")
-    return surplus.unionByName(keyless.selectExpr("*", "'keyless' AS reason"))
+def screen_snapshots(raw: DataFrame, spec: HistorySpec) -> DataFrame:
+    """All rows, those that `clean_snapshots` leaves out with the `reason` 'keyless' or 'surplus'.
+
+    Each row stands for `n_rows` copies.
+    """
+    marked = mark_least(normalize(raw, spec, "snapshot_date"), [spec.key, "snapshot_date"], spec.attributes)
+    reason = f"CASE WHEN {spec.key} IS NULL THEN 'keyless' WHEN NOT is_least THEN 'surplus' END AS reason"
+    return marked.selectExpr(*spec.columns, "snapshot_date", reason, "n_rows")

@@ -4,8 +4,9 @@ WITH incoming AS (
     WHERE entity = 'clients' AND snapshot_date = (SELECT min(snapshot_date) FROM client_snapshots)
 ), live AS (
     SELECT client_id AS key, [
-        nullif(value, '')
-        FOR value IN [last_name, first_name, patronymic, date_of_birth::TEXT, passport_num, passport_valid_to::TEXT, phone]
+        nullif(value, '') FOR value IN [
+            last_name, first_name, patronymic, date_of_birth::TEXT, passport_num, passport_valid_to::TEXT, phone
+        ]
     ] AS record
     FROM stored_client_hist
     WHERE client_id <> '' AND deleted_flg = 0

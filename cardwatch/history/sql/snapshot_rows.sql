@@ -4,7 +4,8 @@ FROM (
     SELECT
         'clients' AS entity,
         client_id AS key,
-        [last_name, first_name, patronymic, date_of_birth::TEXT, passport_num, passport_valid_to::TEXT, phone] AS record,
+        [last_name, first_name, patronymic, date_of_birth::TEXT, passport_num, passport_valid_to::TEXT, phone]
+            AS record,
         update_dt,
         snapshot_date
     FROM client_snapshots

@@ -3,16 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.functions.times import OPEN_END
+from cardwatch.functions.times import OPEN_END, day_literal
 from cardwatch.history.merge import merge_snapshots, rewind
-from cardwatch.history.snapshots import clean_snapshots, set_aside_rows
-from cardwatch.history.specs import HistorySpec
+from cardwatch.history.snapshots import clean_snapshots, screen_snapshots
+from cardwatch.history.specs import CORRECTED_SPECS, HistorySpec
 from cardwatch.operators.calendar import distinct_days, on_days
-from cardwatch.session import run_together
 from cardwatch.storage.table import Table
 from cardwatch.storage.warehouse import Warehouse
 
@@ -30,7 +31,7 @@ class HistoryStore:
     warehouse: Warehouse
     spec: HistorySpec
 
-    @property
+    @cached_property
     def table(self) -> Table:
         columns = self.spec.columns | schemas.VERSION | {"end_month": "date"}
         return self.warehouse.table(f"history/{self.spec.entity}", columns, "end_month", HISTORY_DEFAULTS)
@@ -38,8 +39,9 @@ class HistoryStore:
     @property
     def set_aside(self) -> Table:
         """The keyless and surplus rows of the loaded snapshots."""
-        columns = self.spec.columns | schemas.SNAPSHOT_DATE | {"reason": "string", "n_rows": "bigint"}
-        return self.warehouse.table(f"quarantine/{self.spec.entity}", columns)
+        details = {"reason": "string", "n_rows": "bigint", "set_aside_on": "date"}
+        columns = self.spec.columns | schemas.SNAPSHOT_DATE | details
+        return self.warehouse.table(f"quarantine/{self.spec.entity}", columns, "set_aside_on")
 
     def loaded_days(self) -> list[date]:
         return [date.fromisoformat(day) for day in self.table.notes().get("loaded_days", [])]
@@ -70,11 +72,13 @@ class HistoryStore:
 
     def load(self, raw: DataFrame) -> None:
         """Merge each snapshot in `raw` that is newer than the last one loaded; all of them or none."""
-        self.table.create_if_missing()
         loaded = self.loaded_days()
-        pending = [day for day in distinct_days(raw, "snapshot_date") if not loaded or day > loaded[-1]]
-        if pending:
-            self._merge(raw, pending, earlier_days=loaded)
+        pending = raw.where(f"snapshot_date > {day_literal(loaded[-1])}") if loaded else raw
+        snapshots, days = self._screen(pending)
+        if days:
+            self._merge(snapshots, days, earlier_days=loaded)
+        else:
+            self.table.create_if_missing()
 
     def withdraw(self, day: date, raw: DataFrame) -> None:
         """Take back a loaded day and replay the later ones from `raw`, published as one change."""
@@ -85,20 +89,33 @@ class HistoryStore:
         later = loaded[position + 1 :]
         if missing := set(later) - set(distinct_days(raw, "snapshot_date")):
             raise ValueError(f"cannot replay without the {self.spec.entity} snapshot of {min(missing)}")
-        self._merge(raw, later, earlier_days=loaded[:position], undo_from=day)
+        snapshots = clean_snapshots(raw.where(on_days("snapshot_date", later)), self.spec)
+        self._merge(snapshots, later, earlier_days=loaded[:position], undo_from=day)
+
+    def _screen(self, raw: DataFrame) -> tuple[DataFrame, list[date]]:
+        """In one pass, quarantine the keyless and surplus rows, and find the clean rows and their dates."""
+        quarantine, seen = self.set_aside, Observation()
+        screened = screen_snapshots(raw, self.spec).observe(seen, F.expr("collect_set(snapshot_date) AS days"))
+        dated = screened.selectExpr("*", "if(reason IS NULL, NULL, snapshot_date) AS set_aside_on")
+        set_aside, clean = quarantine.write_dated(dated)
+        days = sorted(seen.get["days"])
+        if days:
+            quarantine.publish(set_aside, replacing=lambda part: date.fromisoformat(part.day) in days)
+        return clean, days
 
     def _merge(
-        self, raw: DataFrame, days: list[date], earlier_days: Sequence[date], undo_from: date | None = None
+        self, snapshots: DataFrame, days: Sequence[date], earlier_days: Sequence[date], undo_from: date | None = None
     ) -> None:
-        table, raw = self.table, raw.where(on_days("snapshot_date", days))
-        first_month = ((undo_from or days[0]) - timedelta(days=1)).replace(day=1)
+        table, first_month = self.table, ((undo_from or days[0]) - timedelta(days=1)).replace(day=1)
         # Older months matter only if a key that was ever deleted must be recognised and kept out.
         recent = {part for part in table.parts() if part.day >= str(first_month) or not self.spec.keys_return}
         history = table.scan(recent).drop("end_month")
         if undo_from:
             history = rewind(history, undo_from, self.spec)
-        steps = [lambda: table.write(merge_snapshots(history, clean_snapshots(raw, self.spec), days, self.spec))]
-        if not undo_from:
-            steps.append(lambda: self.set_aside.append(set_aside_rows(raw, self.spec), batch=str(days[0])))
-        written, *_ = run_together(self.warehouse.spark, *steps)
-        table.publish(written, lambda part: part in recent, loaded_days=[str(day) for day in [*earlier_days, *days]])
+        written = table.write(merge_snapshots(history, snapshots, days, self.spec))
+        table.publish(written, lambda part: part in recent, {"loaded_days": list(map(str, [*earlier_days, *days]))})
+
+
+def stored_histories(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The five stored histories by entity."""
+    return {entity: HistoryStore(warehouse, spec).read() for entity, spec in CORRECTED_SPECS.items()}

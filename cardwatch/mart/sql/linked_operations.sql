@@ -1,4 +1,5 @@
 -- Each operation with its four links, looked up in the latest snapshots up to its day; null where one fails.
+-- No version lasts beyond the open end.
 WITH in_force AS (
     SELECT business_date, entity, max(snapshot_date) AS snapshot_date
     FROM (SELECT DISTINCT business_date FROM operations)
@@ -26,6 +27,7 @@ SELECT
 FROM operations
 LEFT JOIN known AS terminals
     ON terminals.entity = 'terminals' AND terminals.day = business_date AND terminals.key = terminal
+    AND transaction_date <= TIMESTAMP '2999-12-31'
 LEFT JOIN known AS cards
     ON cards.entity = 'cards' AND cards.day = business_date AND cards.key = card_num
 LEFT JOIN known AS accounts

@@ -1,36 +1,49 @@
-"""Rebuilding the stored mart and report from everything that the warehouse now knows."""
+"""Bulk jobs: loading many days at once, and rebuilding mart and report from all that is now known."""
 
 import math
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
+from cardwatch.facts.load import merge_deliveries
 from cardwatch.history.specs import BLACKLIST, CORRECTED_SPECS
-from cardwatch.history.store import HistoryStore
-from cardwatch.mart.point_in_time import LINKS, build_mart
+from cardwatch.history.store import HistoryStore, stored_histories
+from cardwatch.mart.point_in_time import build_mart
 from cardwatch.operators.calendar import on_days
 from cardwatch.rules.corrected import DEFAULT_RULES, CorrectedRules
 from cardwatch.rules.report import publish_report
+from cardwatch.session import run_together
+from cardwatch.sources.tables import read_input
 from cardwatch.storage.warehouse import Warehouse
 
 
+def backfill(warehouse: Warehouse, data_dir: str) -> None:
+    """Load every date of a folder of input tables into the fact and the histories, one pass for each."""
+    spark = warehouse.spark
+    loads = [partial(merge_deliveries, warehouse, read_input(spark, data_dir, "card_transactions"), batch=data_dir)]
+    for spec in CORRECTED_SPECS.values():
+        loads.append(partial(HistoryStore(warehouse, spec).load, read_input(spark, data_dir, spec.source)))
+    run_together(spark, *loads)
+
+
 def rebuild_mart(warehouse: Warehouse, days: Sequence[date] | None = None) -> None:
     """Store the mart of the given business days, or of all, from the stored fact and histories."""
-    histories = {entity: HistoryStore(warehouse, CORRECTED_SPECS[entity]).read() for entity in LINKS}
-    fact = warehouse.fact.read()
+    histories = stored_histories(warehouse)
     if days is None:
-        warehouse.mart.overwrite(build_mart(fact, histories))
+        warehouse.mart.overwrite(build_mart(warehouse.fact.read(), histories))
     else:
-        warehouse.mart.overwrite_days(build_mart(fact.where(on_days("business_date", days)), histories), days)
+        warehouse.mart.overwrite_days(build_mart(warehouse.fact.read_days(days), histories), days)
 
 
 def rebuild_report(
     warehouse: Warehouse, days: Sequence[date] | None = None, rules: CorrectedRules = DEFAULT_RULES
 ) -> None:
     """Publish the current report for the given business days, or for all, from the stored mart."""
-    mart, wanted = warehouse.mart.read(), "true"
-    if days is not None:
+    if days is None:
+        mart, wanted = warehouse.mart.read(), "true"
+    else:
         reach = range(math.ceil(timedelta(seconds=rules.looks_back) / timedelta(days=1)) + 1)
-        mart = mart.where(on_days("business_date", [day - timedelta(back) for day in days for back in reach]))
+        mart = warehouse.mart.read_days(day - timedelta(back) for day in days for back in reach)
         wanted = on_days("business_date", days)
     hits = rules.hits_in_mart(mart, HistoryStore(warehouse, BLACKLIST).read()).where(wanted)
     publish_report(warehouse.current_report, hits.withColumnRenamed("business_date", "report_dt"), days)

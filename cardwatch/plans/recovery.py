@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from cardwatch.functions.times import OPEN_END
 from cardwatch.history.specs import CORRECTED_SPECS
 from cardwatch.history.store import HistoryStore
-from cardwatch.plans.daily import load_extracts, run_day
+from cardwatch.plans.daily import load_day, run_day
 from cardwatch.sources.inputs import Inputs
 from cardwatch.storage.warehouse import Warehouse
 
 
 def recovery_drill(warehouse: Warehouse, day: date, inputs: Inputs) -> None:
     """Abandon a run between its loads and its report, recover it, and then run the finished day again."""
-    load_extracts(warehouse, inputs.read_day(warehouse, day), str(day))
+    load_day(warehouse, inputs, day)
     run_day(warehouse.spark, day, inputs, warehouse.folder)
     run_day(warehouse.spark, day, inputs, warehouse.folder)
 

@@ -3,6 +3,7 @@ WITH seen AS (
     SELECT operations.*, run_date
     FROM operations
     JOIN (SELECT DISTINCT file_date AS run_date FROM operations) ON file_date <= run_date
+    WHERE transaction_date <= TIMESTAMP '2999-12-31'
 ), in_force AS (
     SELECT day, entity, max(snapshot_date) AS snapshot_date
     FROM (SELECT DISTINCT least(business_date, run_date) AS day FROM seen)

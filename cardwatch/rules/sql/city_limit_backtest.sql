@@ -2,7 +2,8 @@ WITH nearest AS (
     SELECT this.transaction_id, this.card_num, this.business_date, min(epoch(this.event_dt - other.event_dt)) AS seconds
     FROM mart_rows AS this
     LEFT JOIN mart_rows AS other
-        ON other.card_num = this.card_num AND other.terminal_city <> this.terminal_city AND other.event_dt <= this.event_dt
+        ON other.card_num = this.card_num AND other.terminal_city <> this.terminal_city
+        AND other.event_dt <= this.event_dt
     GROUP BY ALL
 )
 SELECT

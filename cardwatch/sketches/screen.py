@@ -27,7 +27,7 @@ def store_filter(table: Table, rows: DataFrame, column: str) -> None:
     values = rows.where(f"{column} IS NOT NULL")
     words = max(1, math.ceil(values.count() / VALUES_PER_WORD))
     filled = values.groupBy(F.expr(_word(column, words))).agg(F.expr(f"bit_or({_bits(column)}) AS bits"))
-    table.overwrite(filled, words=words)
+    table.overwrite(filled, notes={"words": words})
 
 
 def possibly_listed(rows: DataFrame, column: str, table: Table) -> DataFrame:

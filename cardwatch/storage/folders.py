@@ -1,5 +1,6 @@
 """Folder metadata through the session's Hadoop file system, so any store Spark can write to works."""
 
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,8 @@ class Folder:
     """A folder on a shared file system. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark = spark
+        self._hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,10 +20,12 @@ class Folder:
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def names(self) -> list[str]:
-        """Sorted names of the entries that Spark does not treat as hidden."""
+        """Sorted names of the entries that Spark does not treat as hidden, fetched from the JVM in one piece."""
         if not self._files.exists(self._path):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        paths = _java_class(self._spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        listing = _java_class(self._spark, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
@@ -49,3 +53,8 @@ class Folder:
             raise FileExistsError(self.uri)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+
+@cache
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

@@ -43,17 +43,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@cache
-def _application_folder(spark: SparkSession) -> str:
-    path = f"{_shared_folder(spark).rstrip('/')}/cardwatch-{uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
-
-
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return tempfile.mkdtemp(prefix="cardwatch-")
+
+
+@cache
+def _application_folder(spark: SparkSession) -> str:
+    path = f"{shared_folder(spark).rstrip('/')}/cardwatch-{uuid4().hex}"
+    Folder(spark, path).create_temporary()
+    return path

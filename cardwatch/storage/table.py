@@ -11,6 +11,7 @@ import json
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -54,42 +55,51 @@ class Table:
     def parts(self) -> list[Part]:
         return [Part(*part) for part in self._current()["parts"]]
 
-    def read(self, only: Callable[[Part], bool] = lambda part: True) -> DataFrame:
+    def read(self) -> DataFrame:
         """The published rows. A table that was never written is empty."""
-        return self.scan(filter(only, self.parts()))
+        return self.scan(self.parts())
 
-    def overwrite(self, rows: DataFrame, **notes) -> None:
-        self.publish(self.write(rows), replacing=lambda part: True, **notes)
+    def read_batch(self, batch: str) -> DataFrame:
+        return self.scan(part for part in self.parts() if part.batch == batch)
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some partitions. The others are not even listed."""
+        wanted = set(map(str, days))
+        return self.scan(part for part in self.parts() if part.day in wanted)
+
+    def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        self.publish(self.write(rows), lambda part: True, notes)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows under a batch name. Sending a batch again replaces it, so retries double nothing."""
         self.publish(self.write(rows, batch), replacing=lambda part: part.batch == batch)
 
-    def overwrite_days(self, rows: DataFrame, days: Iterable[date | str]) -> None:
+    def overwrite_days(self, rows: DataFrame, days: Iterable[date]) -> None:
         """Replace the partitions that `rows` fall into, and empty the rest of `days`."""
         parts = self.write(rows)
         replaced = set(map(str, days)) | {part.day for part in parts}
         self.publish(parts, replacing=lambda part: part.day in replaced)
 
     def write(self, rows: DataFrame, batch: str | None = None) -> list[Part]:
-        """Write rows to a new folder. No reader sees them until `publish`."""
-        given = set(rows.columns)
-        values = {name: name if name in given else self.defaults.get(name, name) for name in self.columns}
-        writer = rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS {name}" for name, kind in self.columns.items()))
+        """Write the table's columns of the rows to a new folder. No reader sees them until `publish`."""
+        missing = {name: sql for name, sql in self.defaults.items() if name not in rows.columns}
+        values = (f"CAST({missing.get(name, name)} AS {kind}) AS {name}" for name, kind in self.columns.items())
         folder = f"write=w{uuid4().hex}"
-        writer.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
-        if not self.partition_by:
-            return [Part(folder, None, batch)]
-        days = {name: name.partition("=")[2] for name in Folder(self.spark, f"{self.path}/{folder}").names()}
-        return [Part(f"{folder}/{name}", None if day == NULL_PARTITION else day, batch) for name, day in days.items()]
+        rows.selectExpr(*values).write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        return self._parts_in(folder, batch)
 
-    def publish(self, parts: Iterable[Part], replacing: Callable[[Part], bool], **notes) -> None:
-        """In one step, put written parts in force and retire those that they replace."""
+    def write_dated(self, rows: DataFrame, batch: str | None = None) -> tuple[list[Part], DataFrame]:
+        """Divide rows in a single pass: parts of those with a partition date, and the others read back."""
+        parts = self.write(rows, batch)
+        return [part for part in parts if part.day], self.scan(part for part in parts if not part.day)
+
+    def publish(self, parts: Iterable[Part], replacing: Callable[[Part], bool], notes: Mapping | None = None) -> None:
+        """In one step, put written parts in force, retire those that they replace and update the notes."""
         current = self._current()
         kept = [part for part in current["parts"] if not replacing(Part(*part))]
         number = current["number"] + 1
-        version = {"number": number, "parts": [*kept, *parts], "notes": current["notes"] | notes}
-        self._versions().publish_text(f"{number:010d}.json", json.dumps(version))
+        version = {"number": number, "parts": [*kept, *parts], "notes": {**current["notes"], **(notes or {})}}
+        self._versions.publish_text(f"{number:010d}.json", json.dumps(version))
 
     def scan(self, parts: Iterable[Part]) -> DataFrame:
         """The rows of the given parts, published or not."""
@@ -100,14 +110,20 @@ class Table:
         return reader.parquet(*paths).selectExpr(*self.columns)
 
     def unused_folders(self) -> list[str]:
-        """Replaced and abandoned writes, for a retention job to remove once no reader needs them."""
-        used = {part.folder.partition("/")[0] for part in self.parts()}
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
+        """Replaced and abandoned parts, for a retention job to remove once no reader or writer needs them."""
+        written = (part.folder for name in Folder(self.spark, self.path).names() for part in self._parts_in(name))
+        return [f"{self.path}/{folder}" for folder in sorted(set(written) - {part.folder for part in self.parts()})]
+
+    def _parts_in(self, folder: str, batch: str | None = None) -> list[Part]:
+        if not self.partition_by:
+            return [Part(folder, None, batch)]
+        days = {name: name.partition("=")[2] for name in Folder(self.spark, f"{self.path}/{folder}").names()}
+        return [Part(f"{folder}/{name}", None if day == NULL_PARTITION else day, batch) for name, day in days.items()]
 
+    @cached_property
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions")
 
     def _current(self) -> dict:
-        versions = self._versions()
-        names = versions.names()
-        return json.loads(versions.read_text(names[-1])) if names else {"number": 0, "parts": [], "notes": {}}
+        names = self._versions.names()
+        return json.loads(self._versions.read_text(names[-1])) if names else {"number": 0, "parts": [], "notes": {}}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardwatch import schemas
 from cardwatch.facts.sequences import IS_REJECT, card_timelines
 from cardwatch.mart.point_in_time import Histories, card_holders, enrich, with_city
-from cardwatch.operators.calendar import Scope, on_days
+from cardwatch.operators.calendar import Scope
 from cardwatch.rules.amount_probe import mark_amount_probe
 from cardwatch.rules.city_change import mark_city_change
 from cardwatch.rules.corrected import DEFAULT_RULES, CorrectedRules
@@ -54,9 +54,9 @@ class AlertTable:
         scope = Scope.affected_by(changed, self.key, "transaction_date", self.looks_back, self.looks_ahead)
         if scope.wanted_days:
             table = self.table(warehouse)
-            nearby = warehouse.fact.read().where(on_days("business_date", scope.needed_days))
+            nearby = warehouse.fact.read_days(scope.needed_days)
             results = self.compute(scope.needed(nearby, "transaction_date"), nearby).selectExpr(*self.columns)
-            stored = table.read().where(on_days("day", scope.wanted_days)).drop("day")
+            stored = table.read_days(scope.wanted_days).drop("day")
             merged = scope.wanted(results, self.time).unionByName(scope.unwanted(stored, self.time))
             table.overwrite_days(merged, scope.wanted_days)
         return scope.wanted_days
@@ -73,7 +73,7 @@ class CurrentReport:
 
     def refresh(self, warehouse: Warehouse, changed: DataFrame) -> None:
         if days := self.hits.refresh(warehouse, changed):
-            hits = self.hits.table(warehouse).read().where(on_days("day", days))
+            hits = self.hits.table(warehouse).read_days(days)
             publish_report(warehouse.current_report, hits.withColumnRenamed("day", "report_dt"), days)
 
 

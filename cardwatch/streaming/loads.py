@@ -12,7 +12,7 @@ from cardwatch.facts.load import changed_by, merge_deliveries
 from cardwatch.history.store import HistoryStore
 from cardwatch.session import run_together
 from cardwatch.sources.drop_folder import FILE_NAME, discover
-from cardwatch.sources.staging import archive_batch, stage_all_kinds
+from cardwatch.sources.staging import archive_batch, stage_files
 from cardwatch.storage.scratch import stage_and_measure
 from cardwatch.storage.warehouse import Warehouse
 from cardwatch.streaming.batches import start
@@ -59,9 +59,14 @@ def _take_files(warehouse: Warehouse, folder: str, arrived: DataFrame, batch: st
     """Take the batch's files, and any empty ones, which give a stream no row. The ledger rules out repeats."""
     pending = discover(warehouse.spark, folder).where("status = 'pending'")
     offered = pending.join(arrived.selectExpr("file_name", "true AS arrived"), "file_name", "left")
-    taken_before = warehouse.loaded_files.read(lambda part: part.batch != batch)
+    ledger = warehouse.loaded_files
+    taken_before = ledger.scan(part for part in ledger.parts() if part.batch != batch)
     new = offered.where("arrived OR size_bytes = 0").join(taken_before, "file_name", "left_anti")
-    new, names = stage_and_measure(new, "collect_list(if(arrived, file_name, NULL))")
-    if names:
-        stage_all_kinds(warehouse, folder, batch, F.col("file_name").isin(list(names)))
+    new, files = stage_and_measure(new, "collect_list(if(arrived, struct(kind, file_name), NULL))")
+
+    def stage_kind(kind: str) -> None:
+        names = [file.file_name for file in files if file.kind == kind]
+        stage_files(warehouse, folder, kind, batch, F.col("file_name").isin(names))
+
+    run_together(warehouse.spark, *(partial(stage_kind, kind) for kind in {file.kind for file in files}))
     archive_batch(warehouse, folder, new, batch)
