@@ -24,7 +24,7 @@ class Folder:
         if not self._files.exists(self._path):
             return []
         paths = _java_class(self._spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
-        listing = _java_class(self._spark, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
+        listing = _java_class(self._spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 

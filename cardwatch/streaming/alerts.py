@@ -118,7 +118,8 @@ def reject_bursts(period_seconds: int = 3600, step_seconds: int = 1200, min_reje
 
     def compute(operations: DataFrame, like: DataFrame) -> DataFrame:
         period = F.window("transaction_date", f"{period_seconds} seconds", f"{step_seconds} seconds")
-        totals = operations.groupBy("terminal", period).agg(
+        periods = operations.where("terminal IS NOT NULL").groupBy("terminal", period)
+        totals = periods.agg(
             F.expr("count(*) AS n_operations"),
             F.expr(f"count_if({IS_REJECT}) AS n_rejects"),
             F.expr(f"sum(if({IS_REJECT}, amount, NULL)) AS rejected_amount"),
