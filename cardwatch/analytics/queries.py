@@ -6,9 +6,9 @@ from cardwatch.analytics import cases, controls, identity, verdicts
 from cardwatch.history.specs import BLACKLIST, CLIENTS
 from cardwatch.history.store import stored_histories
 from cardwatch.mart.point_in_time import LINKS, mark_in_mart
+from cardwatch.plans.ad_hoc import Bank, read_operations
 from cardwatch.plans.daily import Rules, run_all_days
-from cardwatch.plans.views import InputViews
-from cardwatch.rules.corrected import CorrectedRules
+from cardwatch.rules.corrected import DEFAULT_RULES
 from cardwatch.rules.literal import LiteralRules
 from cardwatch.session import run_together
 from cardwatch.sources.inputs import TableInputs
@@ -18,29 +18,28 @@ from cardwatch.storage.warehouse import Warehouse
 
 def fraud_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud report by day, rule and city, with subtotals."""
-    return cases.daily_summary(InputViews(spark, data_dir).flagged_mart())
+    return cases.daily_summary(Bank.load(spark, data_dir).flagged_mart())
 
 
 def client_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One case file per flagged client."""
-    return cases.case_files(InputViews(spark, data_dir).flagged_mart())
+    return cases.case_files(Bank.load(spark, data_dir).flagged_mart())
 
 
 def fraud_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of flagged operations, so that one burst raises one case."""
-    return cases.incidents(InputViews(spark, data_dir).flagged_mart())
+    return cases.incidents(Bank.load(spark, data_dir).flagged_mart())
 
 
 def terminal_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's ten terminals with the most flagged operations."""
-    return cases.riskiest_terminals(InputViews(spark, data_dir).flagged_mart())
+    return cases.riskiest_terminals(Bank.load(spark, data_dir).flagged_mart())
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily control totals that account for every received row, from extract to mart."""
-    views = InputViews(spark, data_dir)
-    operations = mark_in_mart(views.operations, views.histories(*LINKS), views.valid)
-    return controls.reconciliation(views.deliveries, operations)
+    bank, deliveries = Bank.load(spark, data_dir, LINKS), read_input(spark, data_dir, "card_transactions")
+    return controls.reconciliation(deliveries, mark_in_mart(bank.operations, bank.histories))
 
 
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,42 +47,40 @@ def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     run_all_days(spark, TableInputs(data_dir), warehouse.folder)
     published = warehouse.daily_report.read().withColumnRenamed("report_dt", "file_date")
-    return controls.restatements(published, CorrectedRules().hits(warehouse.fact.read(), stored_histories(warehouse)))
+    return controls.restatements(published, DEFAULT_RULES.hits(warehouse.fact.read(), stored_histories(warehouse)))
 
 
 def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What moving from the literal rules to the corrected ones changes, rule by rule and day by day."""
 
     def hits(rules: Rules) -> DataFrame:
-        views = InputViews(spark, data_dir, rules.history_specs)
-        return rules.hits(views.operations, views.histories(), views.valid)
+        bank = Bank.load(spark, data_dir, specs=rules.history_specs)
+        return rules.hits(bank.operations, bank.histories)
 
-    corrected, literal = run_together(spark, lambda: hits(CorrectedRules()), lambda: hits(LiteralRules()))
+    corrected, literal = run_together(spark, lambda: hits(DEFAULT_RULES), lambda: hits(LiteralRules()))
     return controls.compare_rule_sets(corrected, literal)
 
 
 def blacklist_late_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was spent between a passport's entry date and the day the bank first saw it listed."""
-    views = InputViews(spark, data_dir)
-    return controls.late_notices(views.histories()["blacklist"], views.mart())
+    bank = Bank.load(spark, data_dir)
+    return controls.late_notices(bank.histories["blacklist"], bank.mart())
 
 
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fraud rule scored against the analysts' verdicts."""
-    views = InputViews(spark, data_dir)
-    return verdicts.rule_precision(views.flagged_mart(), views.operations, _verdicts(views))
+    bank = Bank.load(spark, data_dir)
+    return verdicts.rule_precision(bank.flagged_mart(), bank.operations, _verdicts(spark, data_dir))
 
 
 def common_point_of_compromise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminals that several cards visited before their first confirmed fraud."""
-    views = InputViews(spark, data_dir)
-    return verdicts.compromised_terminals(verdicts.card_visits(views.operations, _verdicts(views)))
+    return verdicts.compromised_terminals(_card_visits(spark, data_dir))
 
 
 def terminal_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each terminal's risk after suspicion has spread from the cards with confirmed fraud."""
-    views = InputViews(spark, data_dir)
-    return verdicts.propagate_risk(verdicts.card_visits(views.operations, _verdicts(views)))
+    return verdicts.propagate_risk(_card_visits(spark, data_dir))
 
 
 def identity_rings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +94,9 @@ def blacklist_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.distance_to_blacklist(clients, blacklist)
 
 
-def _verdicts(views: InputViews) -> DataFrame:
-    return verdicts.final_verdicts(views.table("case_reviews"))
+def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verdicts.final_verdicts(read_input(spark, data_dir, "case_reviews"))
+
+
+def _card_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return verdicts.card_visits(read_operations(spark, data_dir), _verdicts(spark, data_dir))

@@ -9,9 +9,9 @@ from cardwatch.facts.cleaning import invalid_deliveries
 from cardwatch.facts.corrections import merge_corrections, read_corrected
 from cardwatch.facts.load import merge_deliveries
 from cardwatch.facts.primary_key import append_clean_files, latest_day_table, reload_latest_day
-from cardwatch.facts.sequences import card_timelines, numbered_ledger, previous_operations, recent_activity
+from cardwatch.facts.sequences import ATTEMPT, card_timelines, numbered_ledger, previous_operations, recent_activity
 from cardwatch.operators.calendar import day_by_day
-from cardwatch.plans.views import InputViews
+from cardwatch.plans.ad_hoc import read_operations
 from cardwatch.sources.tables import read_input
 from cardwatch.storage.scratch import stage
 from cardwatch.storage.warehouse import Warehouse
@@ -55,20 +55,17 @@ def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_three_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operation with the amounts and results of its card's previous three."""
-    views = InputViews(spark, data_dir)
-    operations = views.operations.select("transaction_id", "card_num", "transaction_date", "amount", "oper_result")
-    return previous_operations(card_timelines(operations, views.valid))
+    return previous_operations(card_timelines(stage(read_operations(spark, data_dir).selectExpr(*ATTEMPT))))
 
 
 def recent_card_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each operation with what else its card did in the last hour."""
-    views = InputViews(spark, data_dir)
-    return recent_activity(views.operations, views.valid)
+    return recent_activity(stage(read_operations(spark, data_dir).selectExpr(*ATTEMPT)))
 
 
 def export_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """All operations, numbered without gaps and written in time order."""
-    ledger = numbered_ledger(stage(InputViews(spark, data_dir).operations.selectExpr(*schemas.TRANSACTION)))
+    ledger = numbered_ledger(stage(read_operations(spark, data_dir).selectExpr(*schemas.TRANSACTION)))
     table = Warehouse.temporary(spark).table("export/ledger", {"seq_no": "bigint"} | schemas.TRANSACTION)
     table.overwrite(ledger)
     return table.read()

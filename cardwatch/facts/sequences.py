@@ -8,6 +8,7 @@ from cardwatch.operators.ranges import with_sequence_number
 from cardwatch.operators.timelines import Timelines
 
 TIME_ORDER = ("transaction_date", "transaction_id")
+ATTEMPT = ("transaction_id", "card_num", "transaction_date", "amount", "oper_result")
 IS_REJECT = "oper_result <=> 'REJECT'"
 IS_SUCCESS = "oper_result <=> 'SUCCESS'"
 
@@ -21,17 +22,13 @@ def previous_operations(cards: Timelines, depth: int = 3) -> DataFrame:
     """Each operation with the amounts (lag_n) and results (oper_n) of its card's previous ones."""
     steps = range(1, depth + 1)
     return cards.with_lags("previous", ["amount", "oper_result"], depth).rows.selectExpr(
-        "transaction_id",
-        "card_num",
-        "transaction_date",
-        "amount",
-        "oper_result",
+        *ATTEMPT,
         *(f"previous_{n}.amount AS lag_{n}" for n in steps),
         *(f"previous_{n}.oper_result AS oper_{n}" for n in steps),
     )
 
 
-def recent_activity(operations: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def recent_activity(operations: DataFrame) -> DataFrame:
     """Each operation with totals over its card's other operations of the last sixty and twenty minutes."""
     bands = {
         "n_60min": Band("sum", "1L", 3600),
@@ -39,8 +36,8 @@ def recent_activity(operations: DataFrame, like: DataFrame | None = None) -> Dat
         "max_amount_60min": Band("max", "amount", 3600),
         "n_rejects_20min": Band("sum", f"if({IS_REJECT}, 1L, NULL)", 1200),
     }
-    rows = operations.select("transaction_id", "card_num", "transaction_date", "amount", "oper_result")
-    banded = with_bands(rows, "card_num", "transaction_date", bands, like).drop("amount", "oper_result")
+    rows = operations.selectExpr(*ATTEMPT)
+    banded = with_bands(rows, "card_num", "transaction_date", bands).drop("amount", "oper_result")
     return banded.withColumn("amount_60min", banded.amount_60min.cast("decimal(28,2)"))
 
 

@@ -26,7 +26,7 @@ from cardwatch.history.specs import (
 )
 from cardwatch.history.store import HistoryStore
 from cardwatch.operators.calendar import day_by_day
-from cardwatch.plans.views import InputViews
+from cardwatch.plans.ad_hoc import stage_histories
 from cardwatch.session import run_together
 from cardwatch.sources.tables import read_input
 from cardwatch.storage.warehouse import Warehouse
@@ -139,7 +139,7 @@ def client_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_owner_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods during which each card belonged to each client."""
-    periods = changes.ownership_periods(**InputViews(spark, data_dir).histories("cards", "accounts"))
+    periods = changes.ownership_periods(**stage_histories(spark, data_dir, ["cards", "accounts"]))
     return periods.withColumns({name: F.expr(time_as_text(name)) for name in ("owned_from", "owned_to")})
 
 

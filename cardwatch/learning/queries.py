@@ -8,8 +8,9 @@ from cardwatch.analytics.verdicts import final_verdicts, with_verdict
 from cardwatch.facts.sequences import card_timelines
 from cardwatch.functions.times import day_literal
 from cardwatch.learning import fraud_score, segments, unusual
-from cardwatch.plans.views import InputViews
-from cardwatch.storage.scratch import stage, stage_and_measure
+from cardwatch.plans.ad_hoc import Bank, read_operations
+from cardwatch.sources.tables import read_input
+from cardwatch.storage.scratch import stage_and_measure
 from cardwatch.storage.warehouse import Warehouse
 
 UNINFORMED_SCORE = 0.5
@@ -17,12 +18,12 @@ UNINFORMED_SCORE = 0.5
 
 def fraud_scores(spark: SparkSession, data_dir: str, test_from: date = date(2021, 3, 6)) -> DataFrame:
     """Every operation's fraud score. Verdicts on operations from `test_from` on are held out for evaluation."""
-    views = InputViews(spark, data_dir)
-    rows = fraud_score.features(card_timelines(views.with_city("left"), views.valid))
+    bank = Bank.load(spark, data_dir, ["terminals"])
+    rows = fraud_score.features(card_timelines(bank.with_city("left"), like=bank.operations))
     split = f"""CASE
         WHEN is_fraud IS NULL THEN 'unlabelled' WHEN business_date < {day_literal(test_from)} THEN 'train' ELSE 'test'
     END AS data_split"""
-    labelled = with_verdict(rows, final_verdicts(views.table("case_reviews"))).selectExpr("*", split)
+    labelled = with_verdict(rows, final_verdicts(read_input(spark, data_dir, "case_reviews"))).selectExpr("*", split)
     labelled, training_rows = stage_and_measure(labelled, "count_if(data_split = 'train')")
     if not training_rows:
         return labelled.selectExpr("transaction_id", "data_split", f"{UNINFORMED_SCORE}D AS score")
@@ -33,9 +34,9 @@ def fraud_scores(spark: SparkSession, data_dir: str, test_from: date = date(2021
 
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card in one of five peer groups, so that limits can differ by group."""
-    return segments.segment_cards(InputViews(spark, data_dir).operations)
+    return segments.segment_cards(read_operations(spark, data_dir))
 
 
 def unusual_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operation, ranked by how far it departs from its card's usual amounts, hours and places."""
-    return unusual.rank_unusual(stage(InputViews(spark, data_dir).with_city("left").selectExpr(*unusual.SHOWN)))
+    return unusual.rank_unusual(Bank.load(spark, data_dir, ["terminals"]).with_city("left"))

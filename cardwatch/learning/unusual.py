@@ -32,8 +32,8 @@ SHOWN = ("transaction_id", "card_num", "transaction_date", "amount", "terminal_c
 
 
 def rank_unusual(operations: DataFrame) -> DataFrame:
-    """Stored operations with their city, given a surprise per habit, a `score` and an `unusual_rank` from 1."""
-    rows = operations.selectExpr(*SHOWN, *TRAITS)
+    """Operations with their city, given a surprise per habit, a `score` and an `unusual_rank` from 1."""
+    rows = stage(operations.selectExpr(*SHOWN)).selectExpr("*", *TRAITS)
     known = spread_join(rows, learn_habits(rows), ["card_num", "place"], salt_by=["transaction_id"])
     weight = f"(n_card - 1 + {PRIOR_OPERATIONS})"
     usual = f"((size_sum - size) / {weight})"

@@ -3,7 +3,7 @@
 Cards, accounts and clients are joined to one another first, at their own small size. The operations
 then meet two lookups instead of four, and are shuffled only for a lookup too large to broadcast.
 
-`histories` maps entity names to stored histories. `like` is explained at `spread_join`.
+Operations and `histories`, which are named by entity, should be stored: joins check their size and sample them.
 """
 
 from collections.abc import Mapping
@@ -25,9 +25,9 @@ LINKS = {
 }
 
 
-def build_mart(operations: DataFrame, histories: Histories, like: DataFrame | None = None) -> DataFrame:
+def build_mart(operations: DataFrame, histories: Histories) -> DataFrame:
     """One row per operation that has a live terminal, card, account and client."""
-    return enrich(operations, histories["terminals"], card_holders(histories), like)
+    return enrich(operations, histories["terminals"], card_holders(histories))
 
 
 def card_holders(histories: Histories) -> DataFrame:
@@ -37,39 +37,36 @@ def card_holders(histories: Histories) -> DataFrame:
     return stage(join_overlapping(with_accounts, clients, "client", child_id="card_num"))
 
 
-def enrich(operations: DataFrame, terminals: DataFrame, holders: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def enrich(operations: DataFrame, terminals: DataFrame, holders: DataFrame) -> DataFrame:
     """`build_mart` for callers that reuse the same `card_holders` for many batches."""
-    like = operations if like is None else like
-    return _link(with_city(operations, terminals, like=like), holders, "card_num", like=like).selectExpr(*schemas.MART)
+    return _link(with_city(operations, terminals), holders, "card_num", like=operations).selectExpr(*schemas.MART)
 
 
-def with_city(
-    operations: DataFrame, terminals: DataFrame, how: str = "inner", like: DataFrame | None = None
-) -> DataFrame:
+def with_city(operations: DataFrame, terminals: DataFrame, how: str = "inner") -> DataFrame:
     """Add `terminal_city` from the terminal history."""
-    return _link(operations, _live(terminals, "terminals"), "terminal", how, like)
+    return _link(operations, _live(terminals, "terminals"), "terminal", how)
 
 
-def with_account(operations: DataFrame, cards: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add `account` from the card history, dropping operations without a live card."""
-    return _link(operations, _live(cards, "cards"), "card_num", like=like)
+def with_city_and_account(operations: DataFrame, histories: Histories) -> DataFrame:
+    """The operations with a live terminal and card, and their `terminal_city` and `account`."""
+    cards = _live(histories["cards"], "cards")
+    return _link(with_city(operations, histories["terminals"]), cards, "card_num", like=operations)
 
 
-def mark_in_mart(operations: DataFrame, histories: Histories, like: DataFrame | None = None) -> DataFrame:
+def mark_in_mart(operations: DataFrame, histories: Histories) -> DataFrame:
     """All operations, with `in_mart` true for those that `build_mart` keeps."""
-    like = operations if like is None else like
     holders = card_holders(histories).selectExpr("card_num", *PERIOD, "true AS has_holder")
-    located = _link(operations, _found(histories["terminals"], "terminals"), "terminal", "left", like)
-    linked = _link(located, holders, "card_num", "left", like)
+    located = _link(operations, _found(histories["terminals"], "terminals"), "terminal", "left")
+    linked = _link(located, holders, "card_num", "left", like=operations)
     return linked.selectExpr(*operations.columns, "(in_terminals AND has_holder) IS TRUE AS in_mart")
 
 
-def unmatched(operations: DataFrame, histories: Histories, like: DataFrame | None = None) -> DataFrame:
+def unmatched(operations: DataFrame, histories: Histories) -> DataFrame:
     """The operations that `build_mart` drops, with the first `missing_link` and the `missing_key` sought.
 
     Only operations that fail the mart's two lookups go on to be traced link by link.
     """
-    traced = stage(mark_in_mart(operations, histories, like).where("NOT in_mart"))
+    traced = stage(mark_in_mart(operations, histories).where("NOT in_mart"))
     for entity, (key, _) in LINKS.items():
         traced = _link(traced, _found(histories[entity], entity), key, "left")
     reasons = " ".join(

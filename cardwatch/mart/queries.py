@@ -5,35 +5,34 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch import schemas
 from cardwatch.history.specs import LITERAL_SPECS
 from cardwatch.mart.all_versions import build_literal_mart
-from cardwatch.mart.point_in_time import LINKS, unmatched, with_account
-from cardwatch.plans.views import InputViews
+from cardwatch.mart.point_in_time import LINKS, unmatched, with_city_and_account
+from cardwatch.plans.ad_hoc import Bank
 from cardwatch.storage.warehouse import Warehouse
 
 
 def full_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart: each operation with its terminal, card, account and client at the time."""
     table = Warehouse.temporary(spark).mart
-    table.overwrite(InputViews(spark, data_dir).mart())
+    table.overwrite(Bank.load(spark, data_dir, LINKS).mart())
     return table.read().selectExpr(*schemas.ENRICHED_TRANSACTION, "business_date")
 
 
 def literal_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored literal mart: each operation with every combination of the versions known on its delivery."""
-    table, views = Warehouse.temporary(spark).mart, InputViews(spark, data_dir, LITERAL_SPECS)
-    table.overwrite(build_literal_mart(views.operations, views.histories(*LINKS), views.valid))
+    table, bank = Warehouse.temporary(spark).mart, Bank.load(spark, data_dir, LINKS, LITERAL_SPECS)
+    table.overwrite(build_literal_mart(bank.operations, bank.histories))
     return table.read().selectExpr(*schemas.ENRICHED_TRANSACTION, "amount_text", "file_date")
 
 
 def operations_with_city_and_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations that have a live terminal and card, with their city and account."""
-    views = InputViews(spark, data_dir)
-    cards = views.histories("terminals", "cards")["cards"]
-    linked = with_account(views.with_city(), cards, views.valid)
+    bank = Bank.load(spark, data_dir, ["terminals", "cards"])
+    linked = with_city_and_account(bank.operations, bank.histories)
     return linked.selectExpr(*schemas.TRANSACTION, "terminal_city", "account")
 
 
 def unmatched_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations that drop out of the mart, and so escape every fraud rule."""
-    views = InputViews(spark, data_dir)
-    operations = views.operations.select("transaction_id", "transaction_date", "amount", "terminal", "card_num")
-    return unmatched(operations, views.histories(*LINKS), views.valid).drop("terminal", "card_num")
+    bank = Bank.load(spark, data_dir, LINKS)
+    operations = bank.operations.select("transaction_id", "transaction_date", "amount", "terminal", "card_num")
+    return unmatched(operations, bank.histories).drop("terminal", "card_num")

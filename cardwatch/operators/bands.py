@@ -25,20 +25,14 @@ class Band(NamedTuple):
     seconds: int
 
 
-def with_bands(
-    rows: DataFrame, key: str, time: str, bands: Mapping[str, Band], like: DataFrame | None = None
-) -> DataFrame:
-    """Add one column per band. Key and time are not null, and each band's length divides the longest.
-
-    `like` is sampled for busy keys in place of costly `rows`.
-    """
+def with_bands(rows: DataFrame, key: str, time: str, bands: Mapping[str, Band]) -> DataFrame:
+    """Add one column per band to stored rows. Key and time are not null; each band's length divides the longest."""
     longest = max(band.seconds for band in bands.values())
     if any(band.seconds <= 0 or longest % band.seconds for band in bands.values()):
         raise ValueError("every band's length must be positive and divide the longest")
-    busy = find_busy_keys(rows if like is None else like, [key])
+    busy = find_busy_keys(rows, [key])
     if not busy:
         return _sweep(rows, key, time, bands)
-    rows = rows if like is None else stage(rows)
     quiet = _sweep(rows.where(f"NOT {busy.contains()}"), key, time, bands)
     return quiet.unionByName(_sweep_by_second(rows.where(busy.contains()), key, time, bands))
 

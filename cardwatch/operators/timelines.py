@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from cardwatch.functions.times import EPOCH
 from cardwatch.operators.ranges import sample_cuts, with_range_number
 from cardwatch.operators.skew import find_busy_keys
-from cardwatch.storage.scratch import stage
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -43,8 +42,9 @@ class Timelines:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Self:
         """Look for busy keys and slice them.
 
-        If the rows are costly to compute, pass as `like` a cheap DataFrame with about the same keys and
-        order. It is sampled in their place, and they are staged only if summaries have to read them again.
+        The rows of busy keys are read again for each summary, so `rows` should be stored, or derived from
+        stored rows by steps that a filter on the keys can pass. Those stored rows can be given as `like`,
+        to be sampled in their place.
         """
         sampled = rows if like is None else like
         busy = find_busy_keys(sampled, keys)
@@ -52,7 +52,7 @@ class Timelines:
             return cls(rows, keys, order, is_sliced=False)
         position = f"struct({busy.key_hash} AS key_hash, {', '.join(order)})"
         cuts = sample_cuts(sampled.where(busy.contains()), position, busy.rows_per_slice, sum(busy.slices.values()))
-        marked = (rows if like is None else stage(rows)).selectExpr("*", f"{busy.contains()} AS _busy")
+        marked = rows.selectExpr("*", f"{busy.contains()} AS _busy")
         return cls(with_range_number(marked, "_slice", f"if(_busy, {position}, NULL)", cuts), keys, order, True)
 
     @property

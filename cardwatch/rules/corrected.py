@@ -40,10 +40,9 @@ class CorrectedRules:
         hits = one_row_per_hit(self.flag(mart, blacklist, like), self.labels)
         return hits.selectExpr(*HIT_COLUMNS, "event_type", "card_num", "business_date", "file_date")
 
-    def hits(self, operations: DataFrame, histories: Histories, like: DataFrame | None = None) -> DataFrame:
-        """`hits_in_mart` for the mart of these operations."""
-        like = operations if like is None else like
-        return self.hits_in_mart(build_mart(operations, histories, like), histories["blacklist"], like)
+    def hits(self, operations: DataFrame, histories: Histories) -> DataFrame:
+        """`hits_in_mart` for the mart of these stored operations."""
+        return self.hits_in_mart(build_mart(operations, histories), histories["blacklist"], like=operations)
 
 
 DEFAULT_RULES = CorrectedRules()

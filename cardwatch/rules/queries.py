@@ -2,108 +2,106 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.facts.sequences import card_timelines
+from cardwatch.facts.sequences import ATTEMPT, card_timelines
 from cardwatch.history.specs import LITERAL_SPECS
 from cardwatch.mart.all_versions import build_literal_mart
 from cardwatch.mart.point_in_time import LINKS
-from cardwatch.plans.views import InputViews
+from cardwatch.plans.ad_hoc import Bank, read_operations
 from cardwatch.rules import amount_probe, city_change, status
-from cardwatch.rules.corrected import CorrectedRules
+from cardwatch.rules.corrected import DEFAULT_RULES
 from cardwatch.rules.literal import LiteralRules
 from cardwatch.rules.report import HIT_COLUMNS, publish_report
+from cardwatch.storage.scratch import stage
 from cardwatch.storage.warehouse import Warehouse
 
-RULES = CorrectedRules()
 LITERAL_RULES = LiteralRules()
 BACKTEST_MINUTES = (5, 15, 30, 60, 120, 1440)
 
 
 def fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of all four rules over all days, each hit on the day that it happened."""
-    views, report = InputViews(spark, data_dir), Warehouse.temporary(spark).current_report
-    hits = RULES.hits(views.operations, views.histories(), views.valid)
+    bank, report = Bank.load(spark, data_dir), Warehouse.temporary(spark).current_report
+    hits = DEFAULT_RULES.hits(bank.operations, bank.histories)
     publish_report(report, hits.withColumnRenamed("business_date", "report_dt"))
     return report.read()
 
 
 def blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful operations by clients whose passport was blacklisted at the time."""
-    views = InputViews(spark, data_dir)
-    blacklist = views.histories()["blacklist"]
-    return status.mark_blacklisted(views.mart(), blacklist).where("blacklist").selectExpr(*HIT_COLUMNS)
+    bank = Bank.load(spark, data_dir)
+    return status.mark_blacklisted(bank.mart(), bank.histories["blacklist"]).where("blacklist").selectExpr(*HIT_COLUMNS)
 
 
 def expired_account_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful operations after the account's contract had ended."""
-    marked = status.mark_expired_account(InputViews(spark, data_dir).mart())
+    marked = status.mark_expired_account(Bank.load(spark, data_dir, LINKS).mart())
     return marked.where("expired_account").selectExpr(*HIT_COLUMNS)
 
 
 def expired_passport_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful operations after the client's passport had expired."""
-    marked = status.mark_expired_passport(InputViews(spark, data_dir).mart())
+    marked = status.mark_expired_passport(Bank.load(spark, data_dir, LINKS).mart())
     return marked.where("expired_passport").selectExpr(*HIT_COLUMNS, "passport_valid_to")
 
 
 def city_change_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations within an hour after the same card was used in another city."""
-    marked = city_change.mark_city_change(InputViews(spark, data_dir).mart_timelines(), RULES.city_seconds)
+    cards = Bank.load(spark, data_dir, LINKS).mart_timelines()
+    marked = city_change.mark_city_change(cards, DEFAULT_RULES.city_seconds)
     return marked.rows.where("city_change").selectExpr(*HIT_COLUMNS)
 
 
 def city_change_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each different-cities hit with the earlier operation that makes it suspicious."""
-    return city_change.evidence(InputViews(spark, data_dir).mart_timelines(), RULES.city_seconds)
+    return city_change.evidence(Bank.load(spark, data_dir, LINKS).mart_timelines(), DEFAULT_RULES.city_seconds)
 
 
 def city_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts the different-cities rule would raise under other time limits."""
-    return city_change.backtest(InputViews(spark, data_dir).mart_timelines(), BACKTEST_MINUTES)
+    return city_change.backtest(Bank.load(spark, data_dir, LINKS).mart_timelines(), BACKTEST_MINUTES)
 
 
 def amount_probe_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successes after three rejects, with falling amounts, within twenty minutes."""
-    cards = InputViews(spark, data_dir).mart_timelines()
-    marked = amount_probe.mark_amount_probe(cards, RULES.probe_rejects, RULES.probe_seconds)
+    cards = Bank.load(spark, data_dir, LINKS).mart_timelines()
+    marked = amount_probe.mark_amount_probe(cards, DEFAULT_RULES.probe_rejects, DEFAULT_RULES.probe_seconds)
     return marked.rows.where("amount_probe").selectExpr(*HIT_COLUMNS)
 
 
 def probe_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount probing of any length and speed, on known and unknown cards alike."""
-    views = InputViews(spark, data_dir)
-    operations = views.operations.select("transaction_id", "card_num", "transaction_date", "amount", "oper_result")
-    return amount_probe.falling_chains(card_timelines(operations, views.valid))
+    operations = stage(read_operations(spark, data_dir).selectExpr(*ATTEMPT))
+    return amount_probe.falling_chains(card_timelines(operations))
 
 
 def literal_blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The literal blacklist rule: any passport ever listed counts."""
-    views = InputViews(spark, data_dir, LITERAL_SPECS)
-    blacklist = views.histories()["blacklist"]
-    return LITERAL_RULES.blacklist(_literal_mart(views), blacklist)
+    bank = Bank.load(spark, data_dir, specs=LITERAL_SPECS)
+    return LITERAL_RULES.blacklist(_literal_mart(bank), bank.histories["blacklist"])
 
 
 def literal_expired_account_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The literal expired-contract rule, with its fixed cutoff."""
-    return LITERAL_RULES.expired_account(_literal_mart(InputViews(spark, data_dir, LITERAL_SPECS)))
+    return LITERAL_RULES.expired_account(_literal_mart(Bank.load(spark, data_dir, LINKS, LITERAL_SPECS)))
 
 
 def literal_city_change_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The literal different-cities rule, with one row per other city."""
-    views = InputViews(spark, data_dir, LITERAL_SPECS)
-    return LITERAL_RULES.city_change(_literal_mart(views), views.operations, views.history("terminals"), views.valid)
+    bank = Bank.load(spark, data_dir, LINKS, LITERAL_SPECS)
+    return LITERAL_RULES.city_change(_literal_mart(bank), bank.operations, bank.histories["terminals"])
 
 
 def literal_probe_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the literal probing rule examines."""
-    views = InputViews(spark, data_dir, LITERAL_SPECS)
-    return LITERAL_RULES.probe_candidates(_literal_mart(views), views.valid)
+    bank = Bank.load(spark, data_dir, LINKS, LITERAL_SPECS)
+    return LITERAL_RULES.probe_candidates(_literal_mart(bank), like=bank.operations)
 
 
 def literal_amount_probe_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The literal probing rule, which orders ids and amounts as text."""
-    views = InputViews(spark, data_dir, LITERAL_SPECS)
-    return LITERAL_RULES.amount_probe(_literal_mart(views), views.valid)
+    bank = Bank.load(spark, data_dir, LINKS, LITERAL_SPECS)
+    return LITERAL_RULES.amount_probe(_literal_mart(bank), like=bank.operations)
 
 
-def _literal_mart(views: InputViews) -> DataFrame:
-    return build_literal_mart(views.operations, views.histories(*LINKS), views.valid)
+def _literal_mart(bank: Bank) -> DataFrame:
+    return build_literal_mart(bank.operations, bank.histories)

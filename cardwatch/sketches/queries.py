@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardwatch.history.snapshots import clean_snapshots
 from cardwatch.history.specs import BLACKLIST, CLIENTS, HistorySpec
 from cardwatch.operators.calendar import distinct_days, on_days
-from cardwatch.plans.views import InputViews
+from cardwatch.plans.ad_hoc import Bank, read_operations
 from cardwatch.sketches import activity, screen
 from cardwatch.sources.tables import read_input
 from cardwatch.storage.warehouse import Warehouse
@@ -14,18 +14,18 @@ from cardwatch.storage.warehouse import Warehouse
 def active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cards per city, for each day and so far, from stored daily summaries."""
     summaries = activity.card_summaries_table(Warehouse.temporary(spark))
-    summaries.overwrite(activity.summarize_cards(InputViews(spark, data_dir).with_city()))
+    summaries.overwrite(activity.summarize_cards(Bank.load(spark, data_dir, ["terminals"]).with_city()))
     return activity.active_cards(summaries.read())
 
 
 def amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usual and extreme amounts per operation type and result, for setting alert limits."""
-    return activity.amount_quantiles(InputViews(spark, data_dir).operations)
+    return activity.amount_quantiles(read_operations(spark, data_dir))
 
 
 def frequent_reject_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminals that account for a notable share of all rejects."""
-    return activity.frequent_reject_terminals(InputViews(spark, data_dir).operations)
+    return activity.frequent_reject_terminals(read_operations(spark, data_dir))
 
 
 def blacklist_screen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from cardwatch.rules.city_change import mark_city_change
 from cardwatch.rules.corrected import DEFAULT_RULES, CorrectedRules
 from cardwatch.rules.report import HIT_COLUMNS, one_row_per_hit, publish_report
 from cardwatch.rules.status import mark_blacklisted, mark_expired_account
+from cardwatch.storage.scratch import stage
 from cardwatch.storage.table import Table
 from cardwatch.storage.warehouse import Warehouse
 
@@ -29,14 +30,11 @@ CARD_EVENT = {"transaction_id": "string", "card_num": "string", "event_dt": "tim
 
 @dataclass(frozen=True)
 class AlertTable:
-    """A result whose row for a `key` and `time` depends only on that key's operations around that time.
-
-    `compute` takes operations, and a cheaper DataFrame like them in which to look for busy keys.
-    """
+    """A result whose row for a `key` and `time` depends only on that key's operations around that time."""
 
     name: str
     columns: schemas.Columns
-    compute: Callable[[DataFrame, DataFrame], DataFrame]
+    compute: Callable[[DataFrame], DataFrame]
     key: str
     time: str = "event_dt"
     looks_back: int = 0
@@ -55,7 +53,7 @@ class AlertTable:
         if scope.wanted_days:
             table = self.table(warehouse)
             nearby = warehouse.fact.read_days(scope.needed_days)
-            results = self.compute(scope.needed(nearby, "transaction_date"), nearby).selectExpr(*self.columns)
+            results = self.compute(stage(scope.needed(nearby, "transaction_date"))).selectExpr(*self.columns)
             stored = table.read_days(scope.wanted_days).drop("day")
             merged = scope.wanted(results, self.time).unionByName(scope.unwanted(stored, self.time))
             table.overwrite_days(merged, scope.wanted_days)
@@ -82,8 +80,8 @@ def status_alerts(histories: Histories, rules: CorrectedRules = DEFAULT_RULES) -
     holders = card_holders(histories)
     labels = {rule: rules.labels[rule] for rule in ("blacklist", "expired_account")}
 
-    def compute(operations: DataFrame, like: DataFrame) -> DataFrame:
-        mart = enrich(operations, histories["terminals"], holders, like)
+    def compute(operations: DataFrame) -> DataFrame:
+        mart = enrich(operations, histories["terminals"], holders)
         flagged = mark_blacklisted(mark_expired_account(mart), histories["blacklist"])
         return one_row_per_hit(flagged, labels).selectExpr(*HIT_COLUMNS, "event_type")
 
@@ -93,8 +91,8 @@ def status_alerts(histories: Histories, rules: CorrectedRules = DEFAULT_RULES) -
 def city_change_alerts(terminals: DataFrame, rules: CorrectedRules = DEFAULT_RULES) -> AlertTable:
     """Cards, known or not, used in two cities within the rules' limit."""
 
-    def compute(operations: DataFrame, like: DataFrame) -> DataFrame:
-        cards = card_timelines(with_city(operations, terminals, like=like), like)
+    def compute(operations: DataFrame) -> DataFrame:
+        cards = card_timelines(with_city(operations, terminals), like=operations)
         hits = mark_city_change(cards, rules.city_seconds).rows.where("city_change")
         return hits.withColumnRenamed("transaction_date", "event_dt")
 
@@ -105,8 +103,8 @@ def city_change_alerts(terminals: DataFrame, rules: CorrectedRules = DEFAULT_RUL
 def amount_probe_alerts(rules: CorrectedRules = DEFAULT_RULES) -> AlertTable:
     """Amount probing on any card at any terminal, with the first amount that was tried."""
 
-    def compute(operations: DataFrame, like: DataFrame) -> DataFrame:
-        marked = mark_amount_probe(card_timelines(operations, like), rules.probe_rejects, rules.probe_seconds)
+    def compute(operations: DataFrame) -> DataFrame:
+        marked = mark_amount_probe(card_timelines(operations), rules.probe_rejects, rules.probe_seconds)
         return marked.rows.where("amount_probe").withColumnRenamed("transaction_date", "event_dt")
 
     columns = CARD_EVENT | {"amount": "decimal(18,2)", "first_amount": "decimal(18,2)"}
@@ -116,7 +114,7 @@ def amount_probe_alerts(rules: CorrectedRules = DEFAULT_RULES) -> AlertTable:
 def reject_bursts(period_seconds: int = 3600, step_seconds: int = 1200, min_rejects: int = 3) -> AlertTable:
     """Totals of the sliding periods of event time in which a terminal had several rejects."""
 
-    def compute(operations: DataFrame, like: DataFrame) -> DataFrame:
+    def compute(operations: DataFrame) -> DataFrame:
         period = F.window("transaction_date", f"{period_seconds} seconds", f"{step_seconds} seconds")
         periods = operations.where("terminal IS NOT NULL").groupBy("terminal", period)
         totals = periods.agg(
@@ -140,9 +138,9 @@ def current_report(histories: Histories, rules: CorrectedRules = DEFAULT_RULES)
     """The whole fraud report, each hit on the day that it happened."""
     holders = card_holders(histories)
 
-    def compute(operations: DataFrame, like: DataFrame) -> DataFrame:
-        mart = enrich(operations, histories["terminals"], holders, like)
-        return rules.hits_in_mart(mart, histories["blacklist"], like)
+    def compute(operations: DataFrame) -> DataFrame:
+        mart = enrich(operations, histories["terminals"], holders)
+        return rules.hits_in_mart(mart, histories["blacklist"], like=operations)
 
     columns = schemas.HIT | {"card_num": "string"}
     return CurrentReport(AlertTable("hits", columns, compute, key="card_num", looks_back=rules.looks_back))

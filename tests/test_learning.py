@@ -9,7 +9,7 @@ import pytest
 from cardwatch import schemas
 from cardwatch.facts.sequences import card_timelines
 from cardwatch.learning import fraud_score, queries, unusual
-from cardwatch.plans.views import InputViews
+from cardwatch.plans.ad_hoc import Bank
 from tests.messy_bank import messy_tables
 from tests.support import at, bag, frame, sql_rows, write_tables
 
@@ -48,7 +48,7 @@ def test_held_out_verdicts_change_no_score(spark, messy, tmp_path):
 
 
 def test_features_never_look_ahead(spark, messy, at_any_size):
-    operations = InputViews(spark, messy).with_city("left")
+    operations = Bank.load(spark, messy, ["terminals"]).with_city("left")
     early = operations.where(f"struct(transaction_date, transaction_id) <= struct(TIMESTAMP_NTZ'{at(3)}', '5')")
     from_early_rows = bag(fraud_score.features(card_timelines(early)))
     assert len(from_early_rows) > 100 and from_early_rows < bag(fraud_score.features(card_timelines(operations)))

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from cardwatch.plans.views import InputViews
+from cardwatch.plans.ad_hoc import Bank
 from cardwatch.rules.corrected import CorrectedRules
 from cardwatch.rules.literal import LiteralRules
 from cardwatch.rules.report import LABELS, with_report_id
@@ -76,8 +76,8 @@ def cases(tmp_path_factory):
 
 
 def hits(spark, data_dir, rules):
-    views = InputViews(spark, data_dir, rules.history_specs)
-    return rules.hits(views.operations, views.histories(), views.valid)
+    bank = Bank.load(spark, data_dir, specs=rules.history_specs)
+    return rules.hits(bank.operations, bank.histories)
 
 
 @pytest.mark.parametrize(("rules", "column", "name"), [(CorrectedRules(), 1, "Ро Ан"), (LiteralRules(), 2, "Ро Ан ")])
@@ -101,6 +101,6 @@ def test_report_ids_do_not_depend_on_how_hits_are_divided(spark, cases):
 
 def test_all_four_rules_share_one_shuffle_by_card_and_stay_in_the_jvm(spark, cases):
     plan = final_plan(hits(spark, cases, CorrectedRules()))
-    # By id to find first deliveries, by card for the rules, and the blacklist alone by passport.
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["card_num", "transaction_id", "passport_num"]
+    # The operations by card, and the blacklist alone by passport.
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["card_num", "passport_num"]
     assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))

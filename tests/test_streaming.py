@@ -8,7 +8,7 @@ from cardwatch import schemas
 from cardwatch.history.merge import with_text_period
 from cardwatch.history.specs import TERMINALS
 from cardwatch.history.store import HistoryStore
-from cardwatch.plans.views import InputViews
+from cardwatch.plans.ad_hoc import Bank
 from cardwatch.portable_sql import relation
 from cardwatch.sources.staging import staging_table
 from cardwatch.storage.table import Table
@@ -47,8 +47,8 @@ def stop_at(monkeypatch, table_name, start):
 
 
 def test_alerts_do_not_depend_on_batch_boundaries_or_stops(spark, messy, warehouse, landing, monkeypatch):
-    views = InputViews(spark, messy)
-    histories = views.histories()
+    bank = Bank.load(spark, messy)
+    histories = bank.histories
     tables = [
         alerts.status_alerts(histories),
         alerts.city_change_alerts(histories["terminals"]),
@@ -68,7 +68,7 @@ def test_alerts_do_not_depend_on_batch_boundaries_or_stops(spark, messy, warehou
     assert_matches(warehouse.invalid_deliveries.read(), messy, relation("invalid_deliveries"))
     assert_matches(without_checked_id(report.read(warehouse)), messy, relation("report_hits"))
     for table in tables:
-        at_once = bag(table.compute(views.operations, views.valid).selectExpr(*table.columns))
+        at_once = bag(table.compute(bank.operations).selectExpr(*table.columns))
         assert at_once and bag(table.read(warehouse)) == at_once
 
 
