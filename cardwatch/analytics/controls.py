@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.facts.cleaning import REJECTION_REASON
+from cardwatch.facts.cleaning import REJECTION_REASON, VALUE_ORDER
 from cardwatch.facts.sequences import IS_SUCCESS
 from cardwatch.operators.duplicates import least_per_key
 from cardwatch.operators.skew import spread_join
@@ -32,6 +32,18 @@ def reconciliation(deliveries: DataFrame, operations: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_deliveries(surplus: DataFrame, operations: DataFrame) -> DataFrame:
+    """Per transaction and file, the surplus rows that disagree with the loaded operation, and in which fields."""
+    loaded = operations.selectExpr("transaction_id", f"struct(file_date, {', '.join(VALUE_ORDER)}) AS loaded")
+    pairs = spread_join(surplus, loaded, ["transaction_id"], salt_by=surplus.columns)
+    fields = ", ".join(f"if({name} <=> loaded.{name}, NULL, '{name}')" for name in VALUE_ORDER)
+    conflicts = pairs.selectExpr("*", "loaded.file_date AS loaded_on", f"array_compact(array({fields})) AS differing")
+    grouped = conflicts.where("size(differing) > 0").groupBy(
+        "transaction_id", "loaded_on", "file_date", "file_name", "differing"
+    )
+    return grouped.agg(F.expr("sum(n_rows) AS n_rows"))
+
+
 def restatements(published: DataFrame, current: DataFrame) -> DataFrame:
     """Hits that only the `current` knowledge gives ('added'), or that only the daily report has ('withdrawn').
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.analytics import cases, controls, identity, verdicts
+from cardwatch.facts.load import merge_deliveries
 from cardwatch.history.specs import BLACKLIST, CLIENTS
 from cardwatch.history.store import stored_histories
 from cardwatch.mart.point_in_time import LINKS, mark_in_mart
@@ -42,6 +43,13 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return controls.reconciliation(deliveries, mark_in_mart(bank.operations, bank.histories))
 
 
+def conflicting_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-sent transactions that disagree with the delivery that was loaded, to take up with the sender."""
+    warehouse = Warehouse.temporary(spark)
+    merge_deliveries(warehouse, read_input(spark, data_dir, "card_transactions"), batch="all")
+    return controls.conflicting_deliveries(warehouse.surplus_deliveries.read(), warehouse.fact.read())
+
+
 def report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What late operations and backdated blacklist entries change in the reports that the daily job published."""
     warehouse = Warehouse.temporary(spark)

@@ -3,14 +3,14 @@
 Histories are returned with their periods as text.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.functions.times import time_as_text
+from cardwatch.functions.times import midnight, time_as_text
 from cardwatch.history import changes, damage, quality
 from cardwatch.history.merge import build_history, find_changes, live_at, with_text_period
 from cardwatch.history.snapshots import clean_snapshots
@@ -25,7 +25,7 @@ from cardwatch.history.specs import (
     HistorySpec,
 )
 from cardwatch.history.store import HistoryStore
-from cardwatch.operators.calendar import day_by_day
+from cardwatch.operators.calendar import day_by_day, distinct_days
 from cardwatch.plans.ad_hoc import stage_histories
 from cardwatch.session import run_together
 from cardwatch.sources.tables import read_input
@@ -132,6 +132,16 @@ def repaired_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_period(store.read())
 
 
+def migrated_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sound card history: the stored one, repaired, up to the first snapshot, and the snapshots from there on."""
+    store, raw = HistoryStore(Warehouse.temporary(spark), CARDS), read_input(spark, data_dir, CARDS.source)
+    handover = midnight(min(distinct_days(raw, "snapshot_date"), default=date.max))
+    stored = read_input(spark, data_dir, "stored_card_hist").where(f"effective_from < {handover}")
+    store.adopt(damage.repair(stored, CARDS))
+    store.load(raw)
+    return with_text_period(store.read())
+
+
 def client_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which client attribute changed on which day, from what to what."""
     return changes.attribute_changes(build_history(read_input(spark, data_dir, CLIENTS.source), CLIENTS), CLIENTS)

@@ -1,16 +1,20 @@
 """The fraud rules and the report, each applied to a folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.facts.sequences import ATTEMPT, card_timelines
-from cardwatch.history.specs import LITERAL_SPECS
+from cardwatch.history.specs import CARDS, LITERAL_SPECS
 from cardwatch.mart.all_versions import build_literal_mart
-from cardwatch.mart.point_in_time import LINKS
-from cardwatch.plans.ad_hoc import Bank, read_operations
+from cardwatch.mart.point_in_time import LINKS, card_holders
+from cardwatch.operators.calendar import distinct_days
+from cardwatch.plans.ad_hoc import Bank, read_operations, stage_histories
 from cardwatch.rules import amount_probe, city_change, status
 from cardwatch.rules.corrected import DEFAULT_RULES
 from cardwatch.rules.literal import LiteralRules
 from cardwatch.rules.report import HIT_COLUMNS, publish_report
+from cardwatch.sources.tables import read_input
 from cardwatch.storage.scratch import stage
 from cardwatch.storage.warehouse import Warehouse
 
@@ -44,6 +48,13 @@ def expired_passport_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.where("expired_passport").selectExpr(*HIT_COLUMNS, "passport_valid_to")
 
 
+def cards_to_block(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards live in the latest card snapshot whose holder is blacklisted or whose contract or passport has expired."""
+    histories = stage_histories(spark, data_dir, ["cards", "accounts", "clients", "blacklist"])
+    latest = max(distinct_days(read_input(spark, data_dir, CARDS.source), "snapshot_date"), default=date.min)
+    return status.cards_to_block(card_holders(histories), histories["blacklist"], latest)
+
+
 def city_change_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operations within an hour after the same card was used in another city."""
     cards = Bank.load(spark, data_dir, LINKS).mart_timelines()

@@ -1,12 +1,16 @@
 """Rules that judge a successful operation by the standing of its client or account.
 
-Each adds one boolean column to the mart.
+Each `mark_` function adds one boolean column to the mart.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.facts.sequences import IS_SUCCESS
+from cardwatch.functions.text import full_name
+from cardwatch.functions.times import day_literal, midnight
 from cardwatch.operators.skew import spread_join
 
 
@@ -33,5 +37,21 @@ def mark_expired_passport(mart: DataFrame) -> DataFrame:
     return mart.selectExpr("*", f"{_succeeded_after('passport_valid_to')} AS expired_passport")
 
 
+def cards_to_block(holders: DataFrame, blacklist: DataFrame, day: date) -> DataFrame:
+    """The cards on which any success at the start of `day` would break one of these rules, with the `reasons`."""
+    now = midnight(day)
+    attempts = holders.where(f"{now} BETWEEN effective_from AND effective_to").selectExpr(
+        "*",
+        "card_num AS transaction_id",
+        f"{now} AS transaction_date",
+        f"{day_literal(day)} AS business_date",
+        "'SUCCESS' AS oper_result",
+    )
+    marked = mark_expired_passport(mark_expired_account(mark_blacklisted(attempts, blacklist)))
+    reasons = ", ".join(f"if({rule}, '{rule}', NULL)" for rule in ("blacklist", "expired_account", "expired_passport"))
+    contact = ("card_num", "account", "client_id", f"{full_name()} AS fio", "phone")
+    return marked.selectExpr(*contact, f"array_compact(array({reasons})) AS reasons").where("size(reasons) > 0")
+
+
 def _succeeded_after(last_day: str) -> str:
     return f"{IS_SUCCESS} AND (business_date > {last_day}) IS TRUE"

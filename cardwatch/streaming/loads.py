@@ -58,7 +58,7 @@ def start_drop_folder_stream(
 def _take_files(warehouse: Warehouse, folder: str, arrived: DataFrame, batch: str) -> None:
     """Take the batch's files, and any empty ones, which give a stream no row. The ledger rules out repeats."""
     pending = discover(warehouse.spark, folder).where("status = 'pending'")
-    offered = pending.join(arrived.selectExpr("file_name", "true AS arrived"), "file_name", "left")
+    offered = pending.join(arrived.selectExpr("file_name", "true AS arrived").distinct(), "file_name", "left")
     ledger = warehouse.loaded_files
     taken_before = ledger.scan(part for part in ledger.parts() if part.batch != batch)
     new = offered.where("arrived OR size_bytes = 0").join(taken_before, "file_name", "left_anti")

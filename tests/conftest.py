@@ -2,11 +2,10 @@ import os
 
 import pytest
 
-from cardwatch.operators.skew import SLICE_ROWS_SETTING
 from cardwatch.session import build_session
 from cardwatch.storage.warehouse import Warehouse
 from tests.messy_bank import messy_tables
-from tests.support import settings, write_tables
+from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -47,8 +46,7 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for large data: no lookup is broadcast, and a key with a few rows is busy."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "2"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -10,10 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cardwatch import schemas
+from cardwatch.operators.skew import SLICE_ROWS_SETTING
 from cardwatch.portable_sql import with_relations
 
 OPEN_END = datetime(2999, 12, 31)
 
+# Take the paths meant for large data: no lookup is broadcast, and a key with a few rows is busy.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SLICE_ROWS_SETTING: "2"}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),

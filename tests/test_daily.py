@@ -54,10 +54,11 @@ def test_files_and_a_database_give_the_same_report_as_tables(spark, messy, wareh
     drop.mkdir()
     lines = [row for row in tables["card_transactions"] if "\n" not in "".join(filter(None, row[:7]))]
     for number in (1, 2):
+        dated = {name: [row[:-1] for row in rows if row[-1] == day(number)] for name, rows in tables.items()}
         files = {
             "transactions": extract(row[:7] for row in lines if row[-1] == day(number)),
-            "terminals": workbook(text_rows(row[:4] for row in tables["terminal_snapshots"] if row[4] == day(number))),
-            "passport_blacklist": workbook(text_rows(r[:2] for r in tables["blacklist_snapshots"] if r[2] == day(number))),
+            "terminals": workbook(text_rows(dated["terminal_snapshots"])),
+            "passport_blacklist": workbook(text_rows(dated["blacklist_snapshots"])),
         }
         for kind, content in files.items():
             (drop / f"{kind}_{day(number):%Y%m%d}").write_bytes(content)

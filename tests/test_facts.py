@@ -31,8 +31,8 @@ def test_text_is_typed_without_losing_zeros_or_cents(spark):
 
 
 def test_the_first_reason_that_applies_is_given(spark):
-    rows = deliveries(spark, delivery("", "nan"), delivery("1", "nan", card=" "), delivery("2", card=" "), delivery("3"))
-    reasons = invalid_deliveries(rows).select("transaction_id", "reason")
+    rows = [delivery("", "nan"), delivery("1", "nan", card=" "), delivery("2", card=" "), delivery("3")]
+    reasons = invalid_deliveries(deliveries(spark, *rows)).select("transaction_id", "reason")
     assert bag(reasons) == bag([("", "missing_id"), ("1", "bad_amount"), ("2", "missing_card")])
 
 
@@ -63,7 +63,8 @@ def test_a_correction_moves_its_row_and_counts_once(spark, warehouse):
     merge_corrections(warehouse, deliveries(spark, delivery("1", "5"), delivery("2", "6")), "first")
     for _ in range(2):
         merge_corrections(warehouse, deliveries(spark, delivery("1", "9", 3, 2), delivery("2", "bad", 3)), "second")
-    kept = read_corrected(warehouse).select("transaction_id", "amount", "business_date", "last_file_date", "n_deliveries")
+    columns = ["transaction_id", "amount", "business_date", "last_file_date", "n_deliveries"]
+    kept = read_corrected(warehouse).select(*columns)
     assert bag(kept) == bag([("1", 9, day(2), day(3), 2), ("2", 6, day(1), day(1), 1)])
     assert warehouse.invalid_deliveries.read().count() == 1
 

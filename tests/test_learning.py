@@ -14,8 +14,8 @@ from tests.messy_bank import messy_tables
 from tests.support import at, bag, frame, sql_rows, write_tables
 
 USAGE = """
-    SELECT card_num, ln(count(*)), avg(ln(1 + abs(amount::DOUBLE))), count(*) FILTER (oper_result = 'REJECT') / count(*),
-        count(*) FILTER (hour(transaction_date) < 6) / count(*)
+    SELECT card_num, ln(count(*)), avg(ln(1 + abs(amount::DOUBLE))),
+        count(*) FILTER (oper_result = 'REJECT') / count(*), count(*) FILTER (hour(transaction_date) < 6) / count(*)
     FROM operations GROUP BY card_num"""
 
 

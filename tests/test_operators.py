@@ -70,7 +70,7 @@ def test_lags_reach_across_slices_that_are_short_or_empty(spark, as_if_large):
     rows = frame(spark, EVENT, events())
     line = Timelines.of(rows.where("id % 13 = 0"), ["key"], ["time", "id"], like=rows).with_lags("previous", ["id"], 3)
     groups = by_key(row for row in events() if row[2] % 13 == 0)
-    expected = [(row[2], rows[place - 3][2] if place > 2 else None) for rows in groups for place, row in enumerate(rows)]
+    expected = [(row[2], rows[n - 3][2] if n > 2 else None) for rows in groups for n, row in enumerate(rows)]
     assert line.is_sliced
     assert bag(line.rows.selectExpr("id", "previous_3.id AS three")) == bag(expected)
 
@@ -109,7 +109,7 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
 
 
 def test_bands_equal_comparing_all_pairs(spark, at_any_size):
-    rows = events(keys=["hot", "hot", "warm", *"abcdefghijklmnopqrstuvwxyz"[:6]], count=90) + [("alone", at(1), 99, 1)]
+    rows = events(keys=["hot", "hot", "warm", *"abcdef"], count=90) + [("alone", at(1), 99, 1)]
     bands = {"total": Band("sum", "value", 60), "top": Band("max", "value", 60), "recent": Band("max", "value", 20)}
 
     def band(row, seconds):
@@ -132,7 +132,8 @@ def test_the_least_row_is_marked_once_and_no_copy_is_lost(spark, at_any_size):
     for key, value, is_least, n_rows in bag(mark_least(rows, ["key"], ["value"])).elements():
         counted[key, value, is_least] += n_rows
     least = [("hot", 2), ("a", None), (None, 1)]
-    assert counted == bag((*row, True) for row in least) + bag((*r, False) for r in (bag(copies) - bag(least)).elements())
+    others = (bag(copies) - bag(least)).elements()
+    assert counted == bag((*row, True) for row in least) + bag((*row, False) for row in others)
     assert bag(least_per_key(rows, ["key"], ["value"])) == bag(least)
 
 

@@ -41,7 +41,7 @@ def test_quantiles_are_occurring_amounts_of_the_right_rank(spark, data_dir):
 
 
 def test_frequent_terminals_are_neither_missed_nor_invented(spark, data_dir):
-    rejects = "SELECT terminal, count(*) FROM operations WHERE oper_result = 'REJECT' AND terminal NOT NULL GROUP BY ALL"
+    rejects = "SELECT terminal, count(*) FROM operations WHERE oper_result = 'REJECT' AND terminal NOT NULL GROUP BY 1"
     check_frequent(queries.frequent_reject_terminals(spark, data_dir), dict(sql_rows(data_dir, rejects)))
 
 
@@ -84,7 +84,8 @@ def test_the_filter_misses_nothing_and_passes_few_others(spark, warehouse, at_an
 
 def test_the_screen_finds_every_currently_listed_client(spark, medium_tables):
     listed = """
-        SELECT client_id, passport_num FROM client_history AS clients JOIN blacklist_history USING (passport_num, effective_to)
+        SELECT client_id, passport_num
+        FROM client_history AS clients JOIN blacklist_history USING (passport_num, effective_to)
         WHERE effective_to > '2999' AND clients.deleted_flg = 0"""
     expected, found = bag(sql_rows(medium_tables, listed)), bag(queries.blacklist_screen(spark, medium_tables))
     assert expected and expected <= found and len(found) <= len(expected) + 3

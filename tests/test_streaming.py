@@ -76,7 +76,7 @@ def test_late_operations_complete_a_chain_across_midnight_and_then_break_it(spar
     probes = alerts.amount_probe_alerts()
 
     def send(*operations):
-        rows = [(str(n), str(at(2, seconds)), str(n), "1", "", result, "", "f", day(3)) for n, seconds, result in operations]
+        rows = [(str(n), str(at(2, time)), str(n), "1", "", result, "", "f", day(3)) for n, time, result in operations]
         stream = arrive(spark, landing, "card_transactions", rows)
         start_transaction_stream(stream, warehouse, [probes]).awaitTermination()
         return bag(probes.read(warehouse).select("amount", "first_amount"))
