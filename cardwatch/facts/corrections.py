@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from cardwatch import schemas
 from cardwatch.facts.cleaning import BUSINESS_DATE, VALUE_ORDER, invalid_deliveries, valid_deliveries
-from cardwatch.operators.calendar import distinct_days
 from cardwatch.operators.duplicates import least_per_key
 from cardwatch.session import run_together
+from cardwatch.storage.scratch import stage, stage_and_measure
 from cardwatch.storage.table import Table
 from cardwatch.storage.warehouse import Warehouse
 
@@ -34,18 +34,20 @@ def read_corrected(warehouse: Warehouse) -> DataFrame:
 
 
 def _upsert(table: Table, valid: DataFrame) -> None:
-    """Rewrite only the business days that hold a re-sent transaction."""
-    resent = table.read().join(valid.select("transaction_id").distinct(), "transaction_id", "left_semi")
-    days = set(map(str, distinct_days(resent, "business_date")))
+    """Add the batch's rows, and rewrite only the business days that hold a re-sent transaction."""
+    incoming = stage(_latest(valid))
+    resent = table.read().join(incoming, "transaction_id", "left_semi")
+    resent, days = stage_and_measure(resent, "collect_set(string(business_date))")
     touched = {part for part in table.parts() if part.day in days}
-    stored = table.scan(touched)
-    candidates = valid.selectExpr(*schemas.TRANSACTION, "file_date").unionByName(
-        stored.selectExpr(*schemas.TRANSACTION, "explode(file_dates) AS file_date")
-    )
-    latest = least_per_key(
-        candidates.selectExpr("*", "-unix_date(file_date) AS age"),
-        ["transaction_id"],
-        ["age", *VALUE_ORDER],
-        file_dates="sort_array(collect_set(file_date))",
-    )
-    table.publish(table.write(latest), replacing=lambda part: part in touched)
+
+    contested = incoming.join(resent, "transaction_id", "left_semi").unionByName(resent.drop("business_date"))
+    corrected = _latest(contested.selectExpr(*schemas.TRANSACTION, "explode(file_dates) AS file_date"))
+    others = table.scan(touched).drop("business_date").unionByName(incoming).join(resent, "transaction_id", "left_anti")
+    table.publish(table.write(others.unionByName(corrected)), replacing=lambda part: part in touched)
+
+
+def _latest(deliveries: DataFrame) -> DataFrame:
+    """Each transaction's values from its last delivery date, and all of its `file_dates`."""
+    aged = deliveries.selectExpr("*", "-unix_date(file_date) AS age")
+    dates = "sort_array(collect_set(file_date))"
+    return least_per_key(aged, ["transaction_id"], ["age", *VALUE_ORDER], file_dates=dates).drop("age")

@@ -6,11 +6,13 @@ then meet two lookups instead of four, and are shuffled only for a lookup too la
 Operations and `histories`, which are named by entity, should be stored: joins check their size and sample them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from cardwatch import schemas
+from cardwatch.functions.times import midnight
 from cardwatch.operators.intervals import PERIOD, join_as_of, join_overlapping
 from cardwatch.storage.scratch import stage
 
@@ -37,6 +39,12 @@ def card_holders(histories: Histories) -> DataFrame:
     return stage(join_overlapping(with_accounts, clients, "client", child_id="card_num"))
 
 
+def for_days(histories: Histories, days: Iterable[date]) -> Histories:
+    """The histories without the versions that no operation of these days can be linked to."""
+    holds = [f"(effective_from < {midnight(day)} + INTERVAL 1 DAY AND effective_to >= {midnight(day)})" for day in days]
+    return {**histories, **{entity: histories[entity].where(" OR ".join(holds) or "false") for entity in LINKS}}
+
+
 def enrich(operations: DataFrame, terminals: DataFrame, holders: DataFrame) -> DataFrame:
     """`build_mart` for callers that reuse the same `card_holders` for many batches."""
     return _link(with_city(operations, terminals), holders, "card_num", like=operations).selectExpr(*schemas.MART)

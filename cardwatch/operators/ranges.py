@@ -27,7 +27,7 @@ def sample_cuts(rows: DataFrame, position: str, rows_per_range: float, ranges: i
 
 
 def with_range_number(rows: DataFrame, name: str, position: str, cuts: Sequence[str]) -> DataFrame:
-    """Add the number of cuts at or below each row's position; 0 where the position is null.
+    """Add the number of cuts at or below each row's position.
 
     This is a binary search with one projection per level, which keeps it in generated code.
     """

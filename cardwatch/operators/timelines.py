@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.times import EPOCH
 from cardwatch.operators.ranges import sample_cuts, with_range_number
 from cardwatch.operators.skew import find_busy_keys
+from cardwatch.storage.scratch import stage
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -40,11 +41,10 @@ class Timelines:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Self:
-        """Look for busy keys and slice them.
+        """Look for busy keys, and stage their rows with slice numbers for the summaries to read.
 
-        The rows of busy keys are read again for each summary, so `rows` should be stored, or derived from
-        stored rows by steps that a filter on the keys can pass. Those stored rows can be given as `like`,
-        to be sampled in their place.
+        `rows` should be stored, or derived from stored rows by steps that a filter on the keys can pass.
+        Those stored rows can be given as `like`, to be sampled in their place.
         """
         sampled = rows if like is None else like
         busy = find_busy_keys(sampled, keys)
@@ -52,8 +52,9 @@ class Timelines:
             return cls(rows, keys, order, is_sliced=False)
         position = f"struct({busy.key_hash} AS key_hash, {', '.join(order)})"
         cuts = sample_cuts(sampled.where(busy.contains()), position, busy.rows_per_slice, sum(busy.slices.values()))
-        marked = rows.selectExpr("*", f"{busy.contains()} AS _busy")
-        return cls(with_range_number(marked, "_slice", f"if(_busy, {position}, NULL)", cuts), keys, order, True)
+        sliced = stage(with_range_number(rows.where(busy.contains()), "_slice", position, cuts))
+        quiet = rows.where(f"NOT {busy.contains()}").selectExpr("*", "0 AS _slice", "false AS _busy")
+        return cls(quiet.unionByName(sliced.selectExpr("*", "true AS _busy")), keys, order, is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -154,7 +155,7 @@ class Timelines:
     def _combine(self, summary: DataFrame, values: Mapping[str, str]) -> Self:
         """Give each row its slice's summary, compute `values` from both, and drop the summary again."""
         renamed = {name: f"_summary_{name}" for name in [*self.keys, "_slice"]}
-        summary = summary.withColumnsRenamed(renamed)
+        summary = stage(summary.withColumnsRenamed(renamed))
         same_slice = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
         joined = replace(self, frame=self.frame.join(F.broadcast(summary), same_slice, "left"))
         return joined.with_columns(**values).drop(*summary.columns)
