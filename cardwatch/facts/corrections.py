@@ -1,9 +1,12 @@
 """A fact table in which a re-sent transaction corrects the stored one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cardwatch import schemas
 from cardwatch.facts.cleaning import BUSINESS_DATE, VALUE_ORDER, invalid_deliveries, valid_deliveries
+from cardwatch.operators.calendar import day_by_day
 from cardwatch.operators.duplicates import least_per_key
 from cardwatch.session import run_together
 from cardwatch.storage.scratch import stage, stage_and_measure
@@ -17,13 +20,14 @@ def corrected_fact(warehouse: Warehouse) -> Table:
     return warehouse.table("fact/corrected_transactions", columns, "business_date", {"business_date": BUSINESS_DATE})
 
 
-def merge_corrections(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> None:
-    """Insert new transactions and replace known ones with their latest delivery; quarantine invalid rows."""
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.invalid_deliveries.append(invalid_deliveries(deliveries), batch),
-        lambda: _upsert(corrected_fact(warehouse), valid_deliveries(deliveries)),
-    )
+def merge_corrections(warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Merge each whole day of deliveries: insert new transactions, replace known ones and quarantine invalid rows."""
+    for day, rows in day_by_day(deliveries, "file_date"):
+        run_together(
+            warehouse.spark,
+            partial(warehouse.invalid_deliveries.append, invalid_deliveries(rows), str(day)),
+            partial(_upsert_day, corrected_fact(warehouse), valid_deliveries(rows)),
+        )
 
 
 def read_corrected(warehouse: Warehouse) -> DataFrame:
@@ -33,9 +37,9 @@ def read_corrected(warehouse: Warehouse) -> DataFrame:
     return corrected_fact(warehouse).read().selectExpr(*schemas.TRANSACTION, "business_date", *summary)
 
 
-def _upsert(table: Table, valid: DataFrame) -> None:
-    """Add the batch's rows, and rewrite only the business days that hold a re-sent transaction."""
-    incoming = stage(_latest(valid))
+def _upsert_day(table: Table, valid: DataFrame) -> None:
+    """Add the day's rows, and rewrite only the business days that hold a re-sent transaction."""
+    incoming = stage(least_per_key(valid, ["transaction_id"], VALUE_ORDER, file_dates="array(max(file_date))"))
     resent = table.read().join(incoming, "transaction_id", "left_semi")
     resent, days = stage_and_measure(resent, "collect_set(string(business_date))")
     touched = {part for part in table.parts() if part.day in days}

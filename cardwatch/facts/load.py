@@ -60,40 +60,66 @@ def changed_by(warehouse: Warehouse, batch: str) -> DataFrame:
 
 
 def _merge_valid(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> None:
+    """One pass over the batch writes its timely winners and diverts the few other rows, which are then sorted out."""
     fact, surplus, span = warehouse.fact, warehouse.surplus_deliveries, _span(deliveries)
     stored = {part: covered for part, covered in _stored_spans(fact).items() if part.batch != batch}
     rivals = {part for part, covered in stored.items() if covered.may_share_ids(span)}
     beatable = {part for part in rivals if stored[part].last_day >= span.first_day}
 
-    # An operation delivered before the whole batch wins by its date, so its other columns stay unread.
-    contest = valid_deliveries(deliveries).selectExpr("*", "true AS is_new")
-    for parts, columns in ((beatable, DELIVERY_ORDER), (rivals - beatable, ["file_date"])):
-        if parts:
-            known = fact.scan(parts).selectExpr("transaction_id", *columns, "false AS is_new")
-            contest = contest.unionByName(known, allowMissingColumns=True)
+    contest = _contest(deliveries, fact, beatable, earlier=rivals - beatable)
+    timely, diverted = replace(fact, columns=surplus.columns).write_dated(_decide(contest, deliveries), batch)
+    diverted = diverted.withColumn("business_date", F.expr(BUSINESS_DATE))
+    late, (retired, rewritten), _ = run_together(
+        warehouse.spark,
+        lambda: fact.write(diverted.where("reason IS NULL").hint("rebalance", "business_date"), batch),
+        lambda: _remove_displaced(warehouse, beatable, diverted.where("reason = 'displaced'"), batch),
+        lambda: surplus.append(diverted.where("reason = 'repeated'"), batch),
+    )
+    fact.publish([*timely, *late, *rewritten], lambda part: part.batch == batch or part in retired, {batch: span})
+
+
+def _contest(deliveries: DataFrame, fact: Table, beatable: set[Part], earlier: set[Part]) -> DataFrame:
+    """The batch's valid rows (`is_new`) and the stored operations that compete with them.
 
-    added, losers = replace(fact, columns=surplus.columns).write_dated(_judge(contest, deliveries), batch)
-    losers = losers.withColumn("business_date", F.expr(BUSINESS_DATE))
-    surplus.append(losers.where("reason = 'repeated'"), batch)
+    An operation delivered before the whole batch wins by its date, so its other columns stay unread.
+    """
+    contest = valid_deliveries(deliveries).selectExpr("*", "true AS is_new")
+    if beatable:
+        rivals = fact.scan(beatable).selectExpr("transaction_id", *DELIVERY_ORDER, "false AS is_new")
+        contest = contest.unionByName(rivals, allowMissingColumns=True)
+    if earlier:
+        known = fact.scan(earlier).selectExpr("transaction_id", "file_date", "false AS is_new")
+        resent = known.join(deliveries.select("transaction_id").distinct(), "transaction_id", "left_semi")
+        contest = contest.unionByName(resent, allowMissingColumns=True)
+    return contest
 
-    displaced, retired = losers.where("reason = 'displaced'"), set()
-    if beatable and (days := set(map(str, distinct_days(displaced, "business_date")))):
-        surplus.append(displaced, _displaced_by(batch))
-        retired = {part for part in beatable if part.day in days}
-        added += fact.write(fact.scan(retired).join(displaced, "transaction_id", "left_anti"))
-    fact.publish(added, lambda part: part.batch == batch or part in retired, notes={batch: span})
 
+def _decide(contest: DataFrame, raw: DataFrame) -> DataFrame:
+    """New rows that win, and all rows that lose, with a `reason`. A stored row wins a tie.
 
-def _judge(contest: DataFrame, raw: DataFrame) -> DataFrame:
-    """New rows that win, with a business date, and all rows that lose, with a reason. A stored row wins a tie."""
+    Only timely winners get their business date: stray dates would make every task write many tiny files.
+    """
     marked = mark_least(contest, ["transaction_id"], [*DELIVERY_ORDER, "is_new"], like=raw)
+    is_timely = f"datediff(file_date, {BUSINESS_DATE}) IN (0, 1)"
     return marked.where("is_new OR NOT is_least").selectExpr(
         "*",
-        f"if(is_least, {BUSINESS_DATE}, NULL) AS business_date",
+        f"if(is_least AND {is_timely}, {BUSINESS_DATE}, NULL) AS business_date",
         "CASE WHEN is_least THEN NULL WHEN is_new THEN 'repeated' ELSE 'displaced' END AS reason",
     )
 
 
+def _remove_displaced(
+    warehouse: Warehouse, beatable: set[Part], displaced: DataFrame, batch: str
+) -> tuple[set[Part], list[Part]]:
+    """The stored parts that may lose an operation, and their replacements. Usually there are none."""
+    days = set(map(str, distinct_days(displaced, "business_date"))) if beatable else set()
+    if not days:
+        return set(), []
+    warehouse.surplus_deliveries.append(displaced, _displaced_by(batch))
+    retired = {part for part in beatable if part.day in days}
+    return retired, warehouse.fact.write(warehouse.fact.scan(retired).join(displaced, "transaction_id", "left_anti"))
+
+
 def _span(deliveries: DataFrame) -> Span:
     ids, days = "nullif(transaction_id, '')", "file_date"
     bounds = (f"nvl(string({bound}({values})), '')" for values in (ids, days) for bound in ("min", "max"))

@@ -48,8 +48,7 @@ def guard_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact in which the latest delivery wins, after merging one day after another."""
     warehouse = Warehouse.temporary(spark)
-    for day, deliveries in day_by_day(read_input(spark, data_dir, "card_transactions"), "file_date"):
-        merge_corrections(warehouse, deliveries, batch=str(day))
+    merge_corrections(warehouse, read_input(spark, data_dir, "card_transactions"))
     return read_corrected(warehouse)
 
 

@@ -19,6 +19,7 @@ from cardwatch.history.snapshots import clean_snapshots, normalize
 from cardwatch.history.specs import HistorySpec
 from cardwatch.operators.calendar import distinct_days
 from cardwatch.operators.skew import spread_join
+from cardwatch.storage.scratch import stage
 
 
 def live_at(instant: str) -> str:
@@ -33,8 +34,13 @@ def with_text_period(history: DataFrame) -> DataFrame:
 
 def build_history(raw: DataFrame, spec: HistorySpec) -> DataFrame:
     """The history that loading all of the raw snapshots into an empty one gives."""
-    empty = schemas.no_rows(raw.sparkSession, spec.columns | schemas.VERSION)
-    return merge_snapshots(empty, clean_snapshots(raw, spec), distinct_days(raw, "snapshot_date"), spec)
+    return first_history(clean_snapshots(raw, spec), distinct_days(raw, "snapshot_date"), spec)
+
+
+def first_history(snapshots: DataFrame, days: Sequence[date], spec: HistorySpec) -> DataFrame:
+    """`merge_snapshots` for an empty history, where there is nothing to close."""
+    empty = schemas.no_rows(snapshots.sparkSession, spec.columns | schemas.VERSION)
+    return _opened_rows(empty, snapshots, _dated_changes(empty, snapshots, days, spec), days, spec) if days else empty
 
 
 def merge_snapshots(history: DataFrame, snapshots: DataFrame, days: Sequence[date], spec: HistorySpec) -> DataFrame:
@@ -45,13 +51,9 @@ def merge_snapshots(history: DataFrame, snapshots: DataFrame, days: Sequence[dat
     """
     if not days:
         return history
-    if spec.group:
-        changes, opened = _group_changes(history, snapshots, days, spec)
-    else:
-        changes = opened = _with_periods(find_changes(history, snapshots, days, spec), spec)
-    if not spec.tombstones:
-        opened = opened.where("deleted_flg = 0")
-    return _close_versions(history, changes, spec).unionByName(opened.selectExpr(*history.columns))
+    # Few keys change, so once staged the changes can usually be broadcast to the history.
+    changes = stage(_dated_changes(history, snapshots, days, spec))
+    return _close_versions(history, changes, spec).unionByName(_opened_rows(history, snapshots, changes, days, spec))
 
 
 def find_changes(history: DataFrame, snapshots: DataFrame, days: Sequence[date], spec: HistorySpec) -> DataFrame:
@@ -68,13 +70,14 @@ def find_changes(history: DataFrame, snapshots: DataFrame, days: Sequence[date],
         .selectExpr(spec.key, f"if({live_at(midnight(days[0]))}, {ranked}, NULL) AS live")
     )
     listed = snapshots.selectExpr(spec.key, f"struct(snapshot_date, {record} AS record) AS listing")
+    listings = "collect_list(listing)" if len(days) > 1 else "array_compact(array(max(listing)))"
     keys = (
         listed.unionByName(stored, allowMissingColumns=True)
         .groupBy(spec.key)
         .agg(
             F.expr("min(live).record AS live"),
             F.expr("bool_or(listing IS NULL) AS known"),
-            F.expr("collect_list(listing) AS listings"),
+            F.expr(f"{listings} AS listings"),
         )
     )
     changes = keys.selectExpr(spec.key, f"inline({_replay_sql(spec, days)})")
@@ -115,8 +118,17 @@ def _replay_sql(spec: HistorySpec, days: Sequence[date]) -> str:
         state -> state.changes)"""
 
 
-def _with_periods(changes: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Turn each change into a history row that lasts until the key's next change that closes rows."""
+def _dated_changes(history: DataFrame, snapshots: DataFrame, days: Sequence[date], spec: HistorySpec) -> DataFrame:
+    """The changes of keys, or of whole groups, each with a period that lasts until the next one that closes rows.
+
+    A group's only attribute is the date of the snapshot that supplied its members, so the members of
+    a large group can be joined to its changes instead of being gathered.
+    """
+    if spec.group:
+        history, snapshots = _with_supply_date(history, snapshots, spec)
+        spec = replace(spec, columns={spec.group: "string", "supplied_on": "date"}, key=spec.group, tracked=())
+        snapshots = snapshots.selectExpr(*spec.columns, "snapshot_date").distinct()
+    changes = find_changes(history, snapshots, days, spec)
     closes = "true" if spec.return_closes_tombstone else "change_type <> 'new'"
     later = f"PARTITION BY {spec.key} ORDER BY snapshot_date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return changes.selectExpr(
@@ -139,19 +151,21 @@ def _close_versions(history: DataFrame, changes: DataFrame, spec: HistorySpec) -
     return joined.withColumn("effective_to", F.expr(ends)).selectExpr(*history.columns)
 
 
-def _group_changes(
-    history: DataFrame, snapshots: DataFrame, days: Sequence[date], spec: HistorySpec
-) -> tuple[DataFrame, DataFrame]:
-    """Changes of whole groups, and the member rows that they open.
+def _opened_rows(
+    history: DataFrame, snapshots: DataFrame, changes: DataFrame, days: Sequence[date], spec: HistorySpec
+) -> DataFrame:
+    """The versions and tombstones that the changes add."""
+    opened = changes if spec.tombstones else changes.where("deleted_flg = 0")
+    if spec.group:
+        stored, listed = _with_supply_date(history, snapshots, spec)
+        members = listed.unionByName(stored.where(live_at(midnight(days[0]))), allowMissingColumns=True)
+        members = members.selectExpr(*spec.columns, "supplied_on")
+        opened = spread_join(members, opened, [spec.group, "supplied_on"], salt_by=[spec.key])
+    return opened.selectExpr(*history.columns)
 
-    A group's only attribute is the date of the snapshot that supplied its members, so the members of
-    a large group are joined to its changes instead of being gathered.
-    """
-    groups = replace(spec, columns={spec.group: "string", "supplied_on": "date"}, key=spec.group, tracked=())
-    stored = history.selectExpr("*", f"{day_literal(date.min)} AS supplied_on")
-    listed = snapshots.where(f"{spec.group} IS NOT NULL").selectExpr("*", "snapshot_date AS supplied_on")
-    present = listed.selectExpr(*groups.columns, "snapshot_date").distinct()
-    changes = _with_periods(find_changes(stored, present, days, groups), groups)
-    members = listed.unionByName(stored.where(live_at(midnight(days[0]))), allowMissingColumns=True)
-    members = members.selectExpr(*spec.columns, "supplied_on")
-    return changes, spread_join(members, changes, list(groups.columns), salt_by=[spec.key])
+
+def _with_supply_date(history: DataFrame, snapshots: DataFrame, spec: HistorySpec) -> tuple[DataFrame, DataFrame]:
+    return (
+        history.selectExpr("*", f"{day_literal(date.min)} AS supplied_on"),
+        snapshots.where(f"{spec.group} IS NOT NULL").selectExpr("*", "snapshot_date AS supplied_on"),
+    )

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.functions.times import OPEN_END, day_literal
-from cardwatch.history.merge import merge_snapshots, rewind
+from cardwatch.history.merge import first_history, merge_snapshots, rewind
 from cardwatch.history.snapshots import clean_snapshots, screen_snapshots
 from cardwatch.history.specs import CORRECTED_SPECS, HistorySpec
 from cardwatch.operators.calendar import distinct_days, on_days
@@ -112,7 +112,8 @@ class HistoryStore:
         history = table.scan(recent).drop("end_month")
         if undo_from:
             history = rewind(history, undo_from, self.spec)
-        written = table.write(merge_snapshots(history, snapshots, days, self.spec))
+        merge = partial(merge_snapshots, history) if recent else first_history
+        written = table.write(merge(snapshots, days, self.spec))
         table.publish(written, lambda part: part in recent, {"loaded_days": list(map(str, [*earlier_days, *days]))})
 
 

@@ -18,6 +18,12 @@ def distinct_days(rows: DataFrame, day: str) -> list[date]:
     return sorted(row[0] for row in rows.selectExpr(day).distinct().collect())
 
 
+def with_days_before(days: Sequence[date], seconds: int) -> list[date]:
+    """The days, and those that looking back so many seconds from them can reach."""
+    reach = range(math.ceil(seconds / (24 * HOUR)) + 1)
+    return sorted({date.fromordinal(max(1, day.toordinal() - back)) for day in days for back in reach})
+
+
 def on_days(column: str, days: Sequence[date]) -> str:
     """A filter that Spark can use to skip partitions."""
     return f"{column} IN ({', '.join(map(day_literal, days))})" if days else "false"
@@ -69,7 +75,8 @@ class Scope:
             .agg({"_wanted": "max"})
             .toDF(key, "_hour", "_wanted")
         )
-        cells, days = stage_and_measure(cells, f"collect_set(struct({day_of_hour('_hour')} AS day, _wanted))")
+        day = f"greatest({day_literal(date.min)}, least({day_literal(date.max)}, {day_of_hour('_hour')}))"
+        cells, days = stage_and_measure(cells, f"collect_set(struct({day} AS day, _wanted))")
         return cls(key, cells, sorted({day for day, wanted in days if wanted}), sorted({day for day, _ in days}))
 
     def _select(self, rows: DataFrame, time: str, cells: DataFrame, how: str) -> DataFrame:

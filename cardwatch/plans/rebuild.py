@@ -1,15 +1,14 @@
 """Bulk jobs: loading many days at once, and rebuilding mart and report from all that is now known."""
 
-import math
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from cardwatch.facts.load import merge_deliveries
 from cardwatch.history.specs import BLACKLIST, CORRECTED_SPECS
 from cardwatch.history.store import HistoryStore, stored_histories
 from cardwatch.mart.point_in_time import build_mart
-from cardwatch.operators.calendar import on_days
+from cardwatch.operators.calendar import on_days, with_days_before
 from cardwatch.rules.corrected import DEFAULT_RULES, CorrectedRules
 from cardwatch.rules.report import publish_report
 from cardwatch.session import run_together
@@ -42,8 +41,7 @@ def rebuild_report(
     if days is None:
         mart, wanted = warehouse.mart.read(), "true"
     else:
-        reach = range(math.ceil(timedelta(seconds=rules.looks_back) / timedelta(days=1)) + 1)
-        mart = warehouse.mart.read_days(day - timedelta(back) for day in days for back in reach)
+        mart = warehouse.mart.read_days(with_days_before(days, rules.looks_back))
         wanted = on_days("business_date", days)
     hits = rules.hits_in_mart(mart, HistoryStore(warehouse, BLACKLIST).read()).where(wanted)
     publish_report(warehouse.current_report, hits.withColumnRenamed("business_date", "report_dt"), days)

@@ -93,7 +93,7 @@ def _transactions(random):
             result = "SUCCESS" if place == len(amounts) - 1 else "REJECT"
             deliver(f"0{burst:02}{place}", str(at(number, start + place * step)), str(amount), card, result, number)
     # The first of these times does not exist on New York's clocks.
-    for time in ["2021-03-14 02:30:00", "1960-01-01 00:00:00", "3000-01-01 00:00:00"]:
+    for time in ["2021-03-14 02:30:00", "1960-01-01 00:00:00", "0001-01-01 00:00:00", "9999-12-31 23:59:59"]:
         deliver(f"y{time[:4]}", time, "1", CARDS[0], "SUCCESS", 2)
     good = str(at(2, 50))
     for time in ["2021-02-30 00:00:00", "2021-03-01 24:00:00", "2021-3-1 1:00:00", f"{good}\n", f"{good}.5", "", None]:

@@ -60,9 +60,9 @@ def test_an_earlier_delivery_displaces_the_stored_one_even_when_retried(spark, w
 
 
 def test_a_correction_moves_its_row_and_counts_once(spark, warehouse):
-    merge_corrections(warehouse, deliveries(spark, delivery("1", "5"), delivery("2", "6")), "first")
+    merge_corrections(warehouse, deliveries(spark, delivery("1", "5"), delivery("2", "6")))
     for _ in range(2):
-        merge_corrections(warehouse, deliveries(spark, delivery("1", "9", 3, 2), delivery("2", "bad", 3)), "second")
+        merge_corrections(warehouse, deliveries(spark, delivery("1", "9", 3, 2), delivery("2", "bad", 3)))
     columns = ["transaction_id", "amount", "business_date", "last_file_date", "n_deliveries"]
     kept = read_corrected(warehouse).select(*columns)
     assert bag(kept) == bag([("1", 9, day(2), day(3), 2), ("2", 6, day(1), day(1), 1)])
