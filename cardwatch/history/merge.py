@@ -40,7 +40,9 @@ def build_history(raw: DataFrame, spec: HistorySpec) -> DataFrame:
 def first_history(snapshots: DataFrame, days: Sequence[date], spec: HistorySpec) -> DataFrame:
     """`merge_snapshots` for an empty history, where there is nothing to close."""
     empty = schemas.no_rows(snapshots.sparkSession, spec.columns | schemas.VERSION)
-    return _opened_rows(empty, snapshots, _dated_changes(empty, snapshots, days, spec), days, spec) if days else empty
+    if not days:
+        return empty
+    return _opened_rows(empty, snapshots, _dated_changes(empty, snapshots, days, spec), days, spec)
 
 
 def merge_snapshots(history: DataFrame, snapshots: DataFrame, days: Sequence[date], spec: HistorySpec) -> DataFrame:
@@ -70,6 +72,7 @@ def find_changes(history: DataFrame, snapshots: DataFrame, days: Sequence[date],
         .selectExpr(spec.key, f"if({live_at(midnight(days[0]))}, {ranked}, NULL) AS live")
     )
     listed = snapshots.selectExpr(spec.key, f"struct(snapshot_date, {record} AS record) AS listing")
+    # For the usual single day, a plain aggregate is cheaper than building lists.
     listings = "collect_list(listing)" if len(days) > 1 else "array_compact(array(max(listing)))"
     keys = (
         listed.unionByName(stored, allowMissingColumns=True)

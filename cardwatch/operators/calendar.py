@@ -56,12 +56,15 @@ class Scope:
         return cls._build(events.selectExpr(key, hours), key, looks_back, looks_ahead)
 
     def needed(self, rows: DataFrame, time: str) -> DataFrame:
+        """The input rows on which the wanted results depend."""
         return self._select(rows, time, self.cells, "left_semi")
 
     def wanted(self, rows: DataFrame, time: str) -> DataFrame:
+        """The result rows inside the scope."""
         return self._select(rows, time, self.cells.where("_wanted"), "left_semi")
 
     def unwanted(self, rows: DataFrame, time: str) -> DataFrame:
+        """The result rows outside the scope."""
         return self._select(rows, time, self.cells.where("_wanted"), "left_anti")
 
     @classmethod

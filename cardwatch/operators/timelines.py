@@ -58,6 +58,7 @@ class Timelines:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
         return self.frame.drop("_busy", "_slice")
 
     def with_columns(self, **values: str) -> Self:
