@@ -1,6 +1,7 @@
 """The daily job and the command line. All rows are made up for the tests."""
 
 import json
+import shutil
 
 import pytest
 
@@ -14,7 +15,7 @@ from cardwatch.sources.inputs import BankInputs, TableInputs
 from cardwatch.storage.table import Table
 from tests.files import extract, in_memory_database, text_rows, workbook
 from tests.messy_bank import messy_tables
-from tests.support import assert_matches, bag, day, frame, without_checked_id
+from tests.support import assert_matches, bag, day, frame, without_checked_id, write_tables
 
 FIRST_TWO_DAYS = with_relations(f"SELECT * FROM daily_hits WHERE report_dt <= '{day(2)}'")
 
@@ -49,6 +50,12 @@ def test_stops_and_reruns_lose_and_double_nothing(spark, messy, warehouse, monke
     assert contents(warehouse) == finished
 
 
+def test_runs_with_busy_keys_split(spark, messy, warehouse, as_if_large):
+    for number in (1, 2):
+        run_day(spark, day(number), TableInputs(messy), warehouse.folder)
+    assert_matches(without_checked_id(warehouse.daily_report.read()), messy, FIRST_TWO_DAYS)
+
+
 def test_files_and_a_database_give_the_same_report_as_tables(spark, messy, warehouse, tmp_path):
     tables, drop, database = messy_tables(), tmp_path / "drop", in_memory_database(spark)
     drop.mkdir()
@@ -110,3 +117,13 @@ def test_steps_run_alone_from_the_command_line(messy, warehouse, capsys):
     assert HistoryStore(warehouse, CARDS).loaded_days() == [day(1), day(3), day(4)]
     run("status")
     assert "transactions" in capsys.readouterr().out
+
+
+def test_the_transaction_stream_runs_from_the_command_line(messy, warehouse, tmp_path):
+    snapshots_only = write_tables(tmp_path / "inputs", messy_tables() | {"card_transactions": []})
+    main(["backfill", "--tables", snapshots_only, "--warehouse", warehouse.folder])
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    shutil.copy(f"{messy}/card_transactions.parquet", landing)
+    main(["watch-transactions", str(landing), "--warehouse", warehouse.folder])
+    assert_matches(without_checked_id(warehouse.current_report.read()), messy, relation("report_hits"))
