@@ -34,10 +34,11 @@ def decompose(documents: DataFrame, tokenizer_file: str, max_length: int = 1024,
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared_tokenizer = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared_tokenizer.value)
+        encoder = Encoder(*shared.value)
         for batch in batches:
             for rows, texts in chunks(batch["text"]):
                 ids, offsets = encoder.encode(texts)

@@ -11,7 +11,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from cardwatch.llm.arrays import binary_array, offsets_of, utf8
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 64
 WORDS_PER_CALL = 256
 
@@ -28,12 +28,12 @@ class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens added.
 
     A byte-level BPE never merges across words, so with one of these each distinct word is encoded once and
-    remembered. Any other tokenizer is given the whole texts.
+    remembered in `known`, until that is full. Any other tokenizer is given the whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes] | None = None):
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
+        self._known = {} if known is None else known
         self._token_bytes = _token_sizes(tokenizer) if _encodes_words_apart(tokenizer) else None
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,21 +48,19 @@ class Encoder:
         return ids.view(TOKEN_ID), word_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
 
     def _ids_of(self, words: np.ndarray) -> pa.LargeBinaryArray:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
         found = np.fromiter(map(self._known.get, words), object, len(words))
         new = np.flatnonzero(np.equal(found, None))
         sizes = np.fromiter(map(len, words[new]), np.int64, len(new))
         ids = np.fromiter(chain.from_iterable(map(self._encode_words, batched(words[new], WORDS_PER_CALL))), TOKEN_ID)
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes))
         found[new] = binary_array(ids, offsets).to_numpy(zero_copy_only=False)
-        short = new[sizes <= LONGEST_REMEMBERED_WORD]
+        short = new[sizes <= LONGEST_REMEMBERED_WORD][: REMEMBERED_WORDS - len(self._known)]
         self._known.update(zip(words[short], found[short]))
         return pa.array(found, pa.large_binary())
 
     def _encode_words(self, words: tuple[bytes, ...]) -> list[int]:
         sequence = [word.decode() for word in words]
-        return self._tokenizer.encode(sequence, is_pretokenized=True, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([sequence], is_pretokenized=True, add_special_tokens=False)[0].ids
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
