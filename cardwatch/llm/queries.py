@@ -12,7 +12,7 @@ from cardwatch.llm.neighbours import nearest_neighbours
 from cardwatch.llm.packing import bucket_by_length, decompose
 from cardwatch.llm.pii import find_personal_data
 from cardwatch.llm.quality import train_quality_model, with_quality
-from cardwatch.llm.subwords import sample_segmentations, with_decoded_text
+from cardwatch.llm.subwords import sample_segmentations
 from cardwatch.llm.tokens import tokenizer_path
 from cardwatch.llm.warc import base32, field, warc_header
 from cardwatch.storage.scratch import scratch_path
@@ -92,8 +92,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct sampled segmentations of each document, each with the digest of the text that it decodes to."""
-    model = tokenizer_path(SUBWORD_MODEL)
-    decoded = with_decoded_text(sample_segmentations(read_corpus(spark, data_dir, "documents"), model), model)
+    documents = read_corpus(spark, data_dir, "documents")
+    decoded = sample_segmentations(documents, tokenizer_path(SUBWORD_MODEL), decode=True)
     return decoded.withColumns({"n_pieces": F.size("ids"), "decoded_sha256": F.sha2("text", 256)}).drop("text")
 
 

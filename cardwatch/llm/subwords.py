@@ -22,7 +22,7 @@ DECODED_AT_ONCE = 1 << 19
 
 
 def sample_segmentations(
-    documents: DataFrame, model_file: str, samples: int = 2, alpha: float = 0.2, seed: int = 1
+    documents: DataFrame, model_file: str, samples: int = 2, alpha: float = 0.2, seed: int = 1, decode: bool = False
 ) -> DataFrame:
     """(doc_id, sample, ids, log_prob, log_inclusion): `samples` segmentations of each whole text, none twice.
 
@@ -31,7 +31,8 @@ def sample_segmentations(
     on `seed`, doc_id and the text, so a retried task and a repeated row repeat it; a null id is a key like any other.
 
     A text with fewer segmentations gives all of them, and a null or empty one the single empty one. Other columns
-    are ignored, and no rows give no rows.
+    are ignored, and no rows give no rows. `decode` does `with_decoded_text` in the same pass, which spares the ids
+    a trip to a second Python worker.
     """
     if samples < 1:
         raise ValueError("samples must be at least 1")
@@ -39,15 +40,18 @@ def sample_segmentations(
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*shared.value)
-        trie = PieceTrie(vocabulary)
+        trie, surfaces = PieceTrie(vocabulary), _surfaces(vocabulary)
         for batch in batches:
             for rows, texts in chunks(batch["text"]):
                 data, offsets = utf8(texts)
                 lattice = Lattice(data, offsets, vocabulary, trie, alpha)
-                yield _draw(lattice, offsets, batch[rows], samples)
+                drawn = _draw(lattice, offsets, batch[rows], samples)
+                yield drawn.append_column("text", _join_pieces(surfaces, drawn["ids"])) if decode else drawn
 
     spaced = "if(text <> '', ' ' || make_valid_utf8(text), '') AS text"
     keyed = pick(documents, TEXT).selectExpr("doc_id", f"xxhash64({seed}L, doc_id) AS key", spaced)
+    if decode:
+        return _as_text(keyed.mapInArrow(segment, f"{SEGMENTATION}, text binary"))
     return keyed.mapInArrow(segment, SEGMENTATION)
 
 
@@ -57,22 +61,31 @@ def with_decoded_text(segmentations: DataFrame, model_file: str) -> DataFrame:
     Null ids give null. Control pieces, null elements and numbers outside the vocabulary stand for nothing, and
     bytes that are not UTF-8 become the replacement character.
     """
-    surfaces = pa.array([*Vocabulary.load(model_file).surfaces, b""], pa.large_binary())
-    shared = segmentations.sparkSession.sparkContext.broadcast(surfaces)
-
-    def join_pieces(lists: pa.ListArray) -> pa.BinaryArray:
-        ids, nothing = lists.flatten().fill_null(-1).to_numpy(), len(shared.value) - 1
-        data, bounds = utf8(shared.value.take(np.minimum(ids.view(np.uint32), nothing)))
-        return binary_array(data, bounds[list_offsets(lists)]).cast(pa.binary())
+    shared = segmentations.sparkSession.sparkContext.broadcast(_surfaces(Vocabulary.load(model_file)))
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         parts = pairwise(run_offsets(list_offsets(lists)[:-1] // DECODED_AT_ONCE).tolist())
-        return pa.concat_arrays([join_pieces(lists[start:stop]) for start, stop in parts])
+        return pa.concat_arrays([_join_pieces(shared.value, lists[start:stop]) for start, stop in parts])
+
+    return _as_text(segmentations.withColumn("text", decode(F.col("ids").cast("array<int>"))))
+
+
+def _surfaces(vocabulary: Vocabulary) -> pa.LargeBinaryArray:
+    """The bytes of each id, and last none, for numbers that are no id."""
+    return pa.array([*vocabulary.surfaces, b""], pa.large_binary())
+
+
+def _join_pieces(surfaces: pa.LargeBinaryArray, lists: pa.ListArray) -> pa.BinaryArray:
+    ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
+    data, bounds = utf8(surfaces.take(np.minimum(ids, len(surfaces) - 1)))
+    return binary_array(data, bounds[list_offsets(lists)]).cast(pa.binary())
+
 
-    spaced = segmentations.withColumn("text", decode(F.col("ids").cast("array<int>")))
+def _as_text(joined: DataFrame) -> DataFrame:
+    """Turn the joined pieces in `text` into a string without its leading space."""
     text = "make_valid_utf8(CAST(if(startswith(text, X'20'), substring(text, 2), text) AS string))"
-    return spaced.withColumn("text", F.expr(f"if(ids IS NULL, NULL, {text})"))
+    return joined.withColumn("text", F.expr(f"if(ids IS NULL, NULL, {text})"))
 
 
 def _draw(lattice: Lattice, offsets: np.ndarray, rows: pa.RecordBatch, samples: int) -> pa.RecordBatch:
