@@ -68,7 +68,7 @@ def nearest_neighbours(
     points = stage(layout.to_own_shard(points))
     at_home = layout.to_own_shard(queries, as_queries=True)
     first = stage(_search(points, at_home.withColumn("floor", F.lit(-math.inf)), layout, k))
-    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(F.min("score").alias("floor"), F.count("*").alias("n"))
+    floors = first.groupBy("query_id").agg(F.min("score"), F.count("*")).toDF("vec_id", "floor", "n")
     bounded = at_home.join(floors.where(f"n = {k}").drop("n"), "vec_id", "left").fillna({"floor": -math.inf})
     found = first.union(_search(points, layout.to_other_shards(bounded), layout, k))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -93,7 +93,8 @@ class _Layout:
         draw = F.pmod(F.xxhash64("vec_id", F.lit(settings.seed)), F.lit(count))
         sample = points.where(draw < settings.sample_rows).select("vec_id", project("embedding").alias("projected"))
         projected = flatten(sample.orderBy("vec_id").limit(settings.sample_rows).toArrow()["projected"])[0]
-        top = KdTree.build(projected.reshape(-1, settings.projections), ((count - 1) // settings.shard_rows).bit_length())
+        depth = ((count - 1) // settings.shard_rows).bit_length()
+        top = KdTree.build(projected.reshape(-1, settings.projections), depth)
         by_leaf = cls(space, top._replace(leaves=[]), np.arange(len(top.leaves) + 1))
         shards = np.ones(len(top.leaves), np.int64)
         for leaf, size in by_leaf.to_own_shard(points).groupBy("shard").count().collect():

@@ -29,7 +29,8 @@ def versions(spark, pairs):
 
 
 def test_roots_of_sample_and_odd_texts(spark, small_tables):
-    rows = [*ODD_ROWS, (8, "a\n\n\nb?! c\r\n"), *((r["doc_id"], r["text"]) for r in read_rows(small_tables, "documents"))]
+    rows = [*ODD_ROWS, (8, "a\n\n\nb?! c\r\n")]
+    rows += [(row["doc_id"], row["text"]) for row in read_rows(small_tables, "documents")]
     documents = texts(spark, rows).selectExpr("*", "1 AS tree", "2 AS fingerprint")
     found = with_fingerprint(documents).select("doc_id", "fingerprint", "tree.length")
     assert bag(found) == bag((doc_id, root(text), len(text or "")) for doc_id, text in rows)

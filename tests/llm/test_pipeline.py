@@ -26,7 +26,7 @@ def test_each_stage_takes_effect_and_the_run_chains_them(spark, small_tables):
     assert kept["language"] == kept["quality"]
     assert set(kept["near_duplicates"]) == {row[2] for row in by_all_pairs(kept["language"])} != set(kept["language"])
     private = {doc_id for doc_id, text in kept["near_duplicates"].items() if plain_spans(text)}
-    assert private == {doc_id for doc_id, text in kept["near_duplicates"].items() if kept["personal_data"][doc_id] != text}
+    assert private == {doc_id for doc_id, _ in kept["near_duplicates"].items() ^ kept["personal_data"].items()}
     assert private and not any(map(plain_spans, kept["personal_data"].values()))
     packed = bag(corpus_pipeline.run(spark, small_tables))
     assert packed == bag(STAGES["packing"](spark, docs, small_tables))

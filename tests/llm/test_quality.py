@@ -68,7 +68,8 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels_or_other_columns(spar
 
 def test_metadata_is_learned_and_odd_rows_are_scored(spark):
     rows = [*ODD_ROWS, *((number, prose(number // 2, 40)) for number in range(10, 90))]
-    marks = [(number, number % 2) for number in range(10, 70)] + [(1, None), (None, 1), (4, 0), (4, 1), (5, 7), (999, 1)]
+    marks = [(number, number % 2) for number in range(10, 70)]
+    marks += [(1, None), (None, 1), (4, 0), (4, 1), (5, 7), (999, 1)]
     documents = texts(spark, rows).selectExpr("*", "doc_id % 2 AS site", "'extra' AS quality_score")
     model = train_quality_model(documents, table(spark, LABEL, marks), ["site"], max_examples=50)
     scored = with_quality(documents, model)
