@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.operators.skew import spread_join
+from cardwatch.operators.skew import repeated_join, spread_join
 from cardwatch.rules.report import LABELS
 from cardwatch.storage.scratch import stage
 
@@ -68,7 +68,7 @@ def propagate_risk(visits: DataFrame, iterations: int = 10, seed_weight: float =
 
     In each iteration a terminal takes the mean risk of its cards, and then a card takes a blend of its
     seed and the mean risk of its terminals. Each side's risks are staged, so the plan stays one join deep
-    and the join can tell whether they are small enough to broadcast.
+    and the join can tell whether they are small enough to broadcast. If not, the edges are partitioned once per side.
     """
     seeds = visits.groupBy("card_num").agg(F.expr("double(count(first_fraud) > 0) AS seed"))
     located = visits.where("terminal IS NOT NULL").select("card_num", "terminal")
@@ -78,8 +78,12 @@ def propagate_risk(visits: DataFrame, iterations: int = 10, seed_weight: float =
     def terminal_risks(rated_edges: DataFrame) -> DataFrame:
         return rated_edges.groupBy("terminal").agg(F.expr("count(*) AS n_cards"), F.expr("avg(card_risk) AS risk"))
 
-    terminals = terminal_risks(edges.withColumnRenamed("seed", "card_risk"))
-    for _ in range(iterations - 1):
-        cards = spread_join(edges, stage(terminals), ["terminal"], salt_by=["card_num"]).groupBy("card_num").agg(blend)
-        terminals = terminal_risks(spread_join(edges, stage(cards), ["card_num"], salt_by=["terminal"]))
+    terminals = stage(terminal_risks(edges.withColumnRenamed("seed", "card_risk")))
+    with (
+        repeated_join(edges, "terminal", salt_by=["card_num"]) as with_terminals,
+        repeated_join(edges, "card_num", salt_by=["terminal"]) as with_cards,
+    ):
+        for _ in range(iterations - 1):
+            cards = stage(with_terminals(terminals).groupBy("card_num").agg(blend))
+            terminals = stage(terminal_risks(with_cards(cards)))
     return terminals

@@ -1,4 +1,4 @@
-"""Connected components and shortest distances in undirected graphs with text node names.
+"""Connected components and shortest distances in undirected graphs.
 
 Edges are rows of (src, dst). Every step is staged in the shared scratch folder, so lineage stays short
 and a lost executor costs one step. A node's neighbours are only ever aggregated, never gathered.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators.skew import min_slice_rows, shuffle_partitions, spread_join
 from cardwatch.storage.scratch import stage, stage_and_measure
 
-FIRST_STRIDE = 8
+HUB_LEVELS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,28 +39,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """(node, distance, source) for the `sources` (node) and every node that they reach.
 
-    `source` is the least one at the fewest edges. Components of checked, bounded size are searched
-    inside tasks however deep they are. Larger ones advance level by level as joins; what is left of
-    them is then split into components again, since taking out a hub leaves mostly small pieces.
+    Nodes are named by text, and `source` is the least one at the fewest edges. Components of checked, bounded size
+    are searched inside tasks however deep they are. Larger ones first advance a few levels as joins and are then
+    split again, since taking out a hub leaves mostly small pieces. What is still large has its paths contracted.
     """
     frontier = stage(sources.selectExpr("node", "node AS source").distinct())
-    reached = [frontier.selectExpr("node", "0 AS distance", "source")]
-    distance, stride = 0, FIRST_STRIDE
-    while True:
-        small, edges = _split_by_component_size(edges, frontier)
-        reached.append(_search_in_tasks(small, frontier, distance))
-        if edges.isEmpty():
-            return reduce(DataFrame.unionByName, reached)
-        passed = []
-        for _ in range(stride):
-            passed.append(frontier)
-            frontier, found = stage_and_measure(_next_level(edges, frontier, passed[-2:]), "count(*)")
-            if not found:
-                return reduce(DataFrame.unionByName, reached)
-            distance += 1
-            reached.append(frontier.selectExpr("node", f"{distance} AS distance", "source"))
-        edges = stage(_without_nodes(edges, reduce(DataFrame.unionByName, passed)))
-        stride *= 2
+    small, large = _split_by_component_size(edges, frontier)
+    reached, passed = [frontier.selectExpr("node", "0 AS distance", "source"), _search_in_tasks(small, frontier, 0)], []
+    goes_on = not large.isEmpty()
+    while goes_on and len(passed) < HUB_LEVELS:
+        passed.append(frontier)
+        frontier, goes_on = stage_and_measure(_next_level(large, frontier, passed[-2:]), "count(*) > 0")
+        reached.append(frontier.selectExpr("node", f"{len(passed)} AS distance", "source"))
+    if goes_on:
+        remaining = stage(_without_nodes(large, reduce(DataFrame.unionByName, passed)))
+        small, large = _split_by_component_size(remaining, frontier)
+        reached += [_search_in_tasks(small, frontier, HUB_LEVELS), _search_contracted(large, frontier, HUB_LEVELS)]
+    return reduce(DataFrame.unionByName, reached)
 
 
 def _both_ways(edges: DataFrame, *columns: str) -> DataFrame:
@@ -112,6 +107,51 @@ def _search_in_tasks(edges: DataFrame, frontier: DataFrame, start: int) -> DataF
     return links.groupBy("bucket").applyInArrow(search, "node string, distance int, source string")
 
 
+def _search_contracted(edges: DataFrame, frontier: DataFrame, start: int) -> DataFrame:
+    """The nodes beyond the frontier. Junctions are settled first, a whole path at a step, and then the paths' nodes."""
+    arcs = _arcs_to_junctions(edges, frontier)
+
+    def offers(along: DataFrame, junctions: DataFrame) -> DataFrame:
+        joined = spread_join(along, junctions.withColumnRenamed("node", "junction"), ["junction"], salt_by=["src"])
+        return joined.selectExpr("src AS node", "distance + length AS distance", "source", "true AS improved")
+
+    def best(offered: DataFrame) -> DataFrame:
+        least = F.min(F.struct("distance", "source", "improved")).alias("best")
+        return offered.groupBy("node").agg(least).select("node", "best.*")
+
+    known, improved = frontier.selectExpr("node", f"{start} AS distance", "source", "true AS improved"), True
+    while improved:
+        offered = offers(arcs.where("NOT on_path"), known.where("improved"))
+        known = best(known.withColumn("improved", F.lit(False)).union(offered))
+        known, improved = stage_and_measure(known, "count_if(improved)")
+    found = known.where(f"distance > {start}").union(best(offers(arcs.where("on_path"), known)))
+    return found.drop("improved")
+
+
+def _arcs_to_junctions(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+    """For each edge in each direction, the first `junction` that it leads to and the `length` of the way there.
+
+    A node is `on_path` if it has two neighbours and is not in the frontier; all others are junctions. Every
+    unfinished way is extended by the one that continues it, so a path of n nodes takes log n passes.
+    """
+    links = stage(_both_ways(edges.where("src <> dst")).distinct())
+    ends = links.groupBy("src").agg(F.count("*").alias("degree"), F.array(F.min("dst"), F.max("dst")).alias("ends"))
+    path_nodes = stage(ends.where("degree = 2").join(frontier.selectExpr("node AS src"), "src", "left_anti"))
+    marked = spread_join(links, path_nodes.selectExpr("src", "true AS on_path"), ["src"], "left", salt_by=["dst"])
+    targets = path_nodes.selectExpr("src AS dst", "ends")
+    onward = spread_join(marked, targets, ["dst"], "left", salt_by=["src"], like=links)
+    way = ["dst AS junction", "if(ends[0] = src, ends[1], ends[0]) AS next", "1 AS length"]
+    arcs = onward.selectExpr("src", "dst", "on_path IS TRUE AS on_path", *way)
+    while True:
+        arcs, unfinished = stage_and_measure(arcs, "count(next)")
+        if not unfinished:
+            return arcs
+        continuing = arcs.where("on_path").select("src", "dst", F.struct("junction", "next", "length"))
+        extended = arcs.where("next IS NOT NULL").join(continuing.toDF("junction", "next", "way"), ["junction", "next"])
+        longer = extended.selectExpr("src", "dst", "on_path", "way.junction", "way.next", "length + way.length")
+        arcs = arcs.where("next IS NULL").union(longer)
+
+
 def _next_level(edges: DataFrame, frontier: DataFrame, last_levels: list[DataFrame]) -> DataFrame:
     """Neighbours of the frontier. Any that were reached before lie in the last two levels."""
     offers = spread_join(_both_ways(edges), frontier.withColumnRenamed("node", "src"), ["src"], salt_by=["dst"])

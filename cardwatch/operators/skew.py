@@ -5,8 +5,10 @@ Busy keys are found in a sample. The sample decides only how work is divided, ne
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,9 +108,43 @@ def spread_join(
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
     elif busy := find_busy_keys(rows if like is None else like, keys):
-        salts = busy.salt_count()
-        rows = rows.selectExpr("*", f"CAST(pmod(xxhash64({', '.join(salt_by)}), {salts}) AS int) AS _salt")
-        lookup = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _lookup_salt")
+        rows, lookup = _salted(rows, busy.salt_count(), salt_by), _for_each_salt(lookup, busy.salt_count())
         matches.append("_salt = _lookup_salt")
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join([*matches, f"({where})"])), how)
     return joined.drop(*renamed.values(), "_salt", "_lookup_salt")
+
+
+@contextmanager
+def repeated_join(rows: DataFrame, key: str, *, salt_by: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner `spread_join` of the same stored rows to one lookup after another.
+
+    When a lookup is first too large to broadcast, the rows are sampled, salted, partitioned and sorted, and they
+    stay so on the executors until the block ends. From then on only the lookups are shuffled.
+    """
+
+    @cache
+    def partitioned() -> tuple[DataFrame, str]:
+        busy = find_busy_keys(rows, [key])
+        salts = busy.salt_count() if busy else "1"
+        spread = _salted(rows, salts, salt_by).repartition(shuffle_partitions(rows.sparkSession), key, "_salt")
+        kept = spread.sortWithinPartitions(key, "_salt").persist()
+        cleanup.callback(kept.unpersist)
+        return kept, salts
+
+    def join(lookup: DataFrame) -> DataFrame:
+        if fits_broadcast(lookup):
+            return rows.join(F.broadcast(lookup), key)
+        kept, salts = partitioned()
+        copies = _for_each_salt(lookup, salts).withColumnRenamed("_lookup_salt", "_salt")
+        return kept.join(copies, [key, "_salt"]).drop("_salt")
+
+    with ExitStack() as cleanup:
+        yield join
+
+
+def _salted(rows: DataFrame, salts: str, salt_by: Sequence[str]) -> DataFrame:
+    return rows.selectExpr("*", f"CAST(pmod(xxhash64({', '.join(salt_by)}), {salts}) AS int) AS _salt")
+
+
+def _for_each_salt(lookup: DataFrame, salts: str) -> DataFrame:
+    return lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _lookup_salt")

@@ -9,7 +9,7 @@ import pytest
 from cardwatch.analytics.queries import terminal_risk_propagation
 from cardwatch.operators.graph import connected_components, nearest_sources
 from cardwatch.operators.skew import SLICE_ROWS_SETTING
-from tests.support import bag, frame, settings, sql_rows
+from tests.support import bag, frame, measured, settings, sql_rows
 
 EDGE = {"src": "string", "dst": "string"}
 
@@ -56,6 +56,19 @@ def test_distances_when_one_component_is_too_large_for_a_task(spark):
     assert bag(found) == bag((node, *min(offered)) for node, offered in offers.items())
 
 
+def test_a_long_chain_too_large_for_a_task_needs_far_fewer_jobs_than_it_has_links(spark):
+    nodes = [f"n{number:04}" for number in range(3000)]
+    edges = [*zip(nodes, nodes[1:]), ("n0500", "n0900"), ("n1500", "side"), ("n2000", "ring"), ("ring", "n2001")]
+    offers = defaultdict(list)
+    for source in ("n0000", "n2999"):
+        for node, distance in distances(edges, source).items():
+            offers[node].append((distance, source))
+    with settings(spark, {SLICE_ROWS_SETTING: "1000"}), measured(spark) as work:
+        found = nearest_sources(frame(spark, EDGE, edges), frame(spark, {"node": "string"}, [("n0000",), ("n2999",)]))
+    assert bag(found) == bag((node, *min(offered)) for node, offered in offers.items())
+    assert work["jobs"] < 500
+
+
 def test_risk_propagation_equals_ten_plain_iterations(spark, messy, at_any_size):
     seeds, cards_at, terminals_of = defaultdict(float), defaultdict(set), defaultdict(set)
     for card, terminal, verdict in sql_rows(messy, "SELECT card_num, terminal, is_fraud FROM judged_operations"):
