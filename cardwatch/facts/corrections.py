@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 from cardwatch import schemas
 from cardwatch.facts.cleaning import BUSINESS_DATE, VALUE_ORDER, invalid_deliveries, valid_deliveries
+from cardwatch.facts.load import parts_holding
+from cardwatch.operators.bloom import screened_semi_join
 from cardwatch.operators.calendar import day_by_day
 from cardwatch.operators.duplicates import least_per_key
 from cardwatch.session import run_together
-from cardwatch.storage.scratch import stage, stage_and_measure
+from cardwatch.storage.scratch import stage
 from cardwatch.storage.table import Table
 from cardwatch.storage.warehouse import Warehouse
 
@@ -38,16 +40,19 @@ def read_corrected(warehouse: Warehouse) -> DataFrame:
 
 
 def _upsert_day(table: Table, valid: DataFrame) -> None:
-    """Add the day's rows, and rewrite only the business days that hold a re-sent transaction."""
+    """Add the day's rows, and rewrite only the parts that hold a re-sent transaction."""
     incoming = stage(least_per_key(valid, ["transaction_id"], VALUE_ORDER, file_dates="array(max(file_date))"))
-    resent = table.read().join(incoming, "transaction_id", "left_semi")
-    resent, days = stage_and_measure(resent, "collect_set(string(business_date))")
-    touched = {part for part in table.parts() if part.day in days}
+    touched = parts_holding(table, set(table.parts()), incoming)
+    stored = table.scan(touched).drop("business_date")
+    resent = stage(screened_semi_join(stored, incoming, "transaction_id"))
 
-    contested = incoming.join(resent, "transaction_id", "left_semi").unionByName(resent.drop("business_date"))
+    contested = incoming.join(resent, "transaction_id", "left_semi").unionByName(resent)
     corrected = _latest(contested.selectExpr(*schemas.TRANSACTION, "explode(file_dates) AS file_date"))
-    others = table.scan(touched).drop("business_date").unionByName(incoming).join(resent, "transaction_id", "left_anti")
-    table.publish(table.write(others.unionByName(corrected)), replacing=lambda part: part in touched)
+    delivered = incoming.join(resent, "transaction_id", "left_anti").unionByName(corrected)
+    by_day = delivered.selectExpr("*", f"{BUSINESS_DATE} AS business_date").hint("rebalance", "business_date")
+    unchanged = stored.join(resent, "transaction_id", "left_anti")
+    kept, added = run_together(table.spark, partial(table.write, unchanged), partial(table.write, by_day))
+    table.publish([*kept, *added], replacing=lambda part: part in touched)
 
 
 def _latest(deliveries: DataFrame) -> DataFrame:

@@ -2,22 +2,30 @@
 
 The fact always holds the first delivery of every transaction seen so far. So batches may be of any
 size, come in any order and come twice, and the daily job and the streams share this one merge.
+Stored ids are scanned however old they are, but only those that the batch sends again are shuffled.
 """
 
 from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardwatch.facts.cleaning import BUSINESS_DATE, DELIVERY_ORDER, invalid_deliveries, valid_deliveries
-from cardwatch.operators.calendar import distinct_days
+from cardwatch.operators.bloom import screened_semi_join
 from cardwatch.operators.duplicates import mark_least
+from cardwatch.operators.skew import spread_join
 from cardwatch.session import run_together
+from cardwatch.storage.scratch import stage
 from cardwatch.storage.table import Part, Table
 from cardwatch.storage.warehouse import Warehouse
 
+FILE = ["file_date", "file_name"]
+
+# Joins the names of the winning and the losing batch to that of the surplus rows which the one took from the other.
+DISPLACES = " displaces "
+
 
 class Span(NamedTuple):
     """The ids and delivery dates that a batch covers. Noted with the fact, it tells which folders to leave unread."""
@@ -30,68 +38,111 @@ class Span(NamedTuple):
     def may_share_ids(self, other: "Span") -> bool:
         return self.first_id <= other.last_id and other.first_id <= self.last_id
 
+    def may_share_days(self, other: "Span") -> bool:
+        return self.first_day <= other.last_day and other.first_day <= self.last_day
+
 
 ANY_SPAN = Span("", chr(0x10FFFF), str(date.min), str(date.max))
 
 
-def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> None:
+def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: str, whole_files: bool = True) -> None:
     """Load raw rows: each ends up in the fact, among the invalid rows or among the surplus ones.
 
-    Loading under the same `batch` name again replaces that batch in all three tables.
+    Loading under the same `batch` name again replaces that batch in all three tables. A file that another batch
+    has loaded under the same date and name is passed over, unless `whole_files` is false because a file's rows
+    may be spread over several batches.
     """
+    files, span = _survey(warehouse, deliveries, batch)
+    spans = warehouse.fact.notes()
+    others = {name for name in spans if name != batch and span.may_share_days(Span(*spans[name]))}
+    if whole_files and others:
+        loaded = warehouse.delivered_files.read_batches(others).select(*FILE).distinct()
+        deliveries = stage(spread_join(deliveries, loaded, FILE, "left_anti", salt_by=deliveries.columns))
+        files, span = _survey(warehouse, deliveries, batch)
+    warehouse.delivered_files.publish(files, replacing=lambda part: part.batch == batch)
     run_together(
         warehouse.spark,
-        lambda: warehouse.invalid_deliveries.append(invalid_deliveries(deliveries), batch),
-        lambda: _merge_valid(warehouse, deliveries, batch),
+        lambda: warehouse.invalid_deliveries.append(_by_day(invalid_deliveries(deliveries), "file_date", span), batch),
+        lambda: _merge_valid(warehouse, deliveries, batch, span),
     )
 
 
 def delivered_on(warehouse: Warehouse, day: date) -> DataFrame:
     """The stored operations with that `file_date`."""
-    spans = _stored_spans(warehouse.fact)
-    parts = (part for part, span in spans.items() if span.first_day <= str(day) <= span.last_day)
-    return warehouse.fact.scan(parts).where(f"file_date = '{day}'")
+    return warehouse.fact.scan(_parts_delivered_on(warehouse.fact, day)).where(f"file_date = '{day}'")
+
+
+def business_days_of(warehouse: Warehouse, day: date) -> list[date]:
+    """At least the business dates of the operations with that `file_date`. No row is read."""
+    return sorted({date.fromisoformat(part.day) for part in _parts_delivered_on(warehouse.fact, day)})
 
 
 def changed_by(warehouse: Warehouse, batch: str) -> DataFrame:
     """The operations that a batch added to the fact, and those that it pushed out."""
-    added = warehouse.fact.read_batch(batch)
-    return added.unionByName(warehouse.surplus_deliveries.read_batch(_displaced_by(batch)).selectExpr(*added.columns))
+    added, surplus = warehouse.fact.read_batch(batch), warehouse.surplus_deliveries
+    displaced = surplus.scan(part for part in surplus.parts() if part.batch.startswith(batch + DISPLACES))
+    return added.unionByName(displaced.selectExpr(*added.columns))
+
+
+def parts_holding(table: Table, parts: set[Part], transactions: DataFrame) -> set[Part]:
+    """Those of the parts that hold any of these transactions. Only their ids are read."""
+    if not parts:
+        return set()
+    located = table.scan_with_folder(parts).select("transaction_id", "folder")
+    found = screened_semi_join(located, transactions, "transaction_id").select("folder").distinct()
+    folders = {row.folder for row in found.collect()}
+    return {part for part in parts if part.folder in folders}
 
 
-def _merge_valid(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> None:
+def _survey(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> tuple[list[Part], Span]:
+    """In one pass over three columns, write the list of the batch's files and find its span."""
+    ids, seen = "nullif(transaction_id, '')", Observation()
+    per_file = ["count(*) AS n_rows", f"min({ids}) AS first_id", f"max({ids}) AS last_id"]
+    bounds = zip(["min(first_id)", "max(last_id)", "min(file_date)", "max(file_date)"], Span._fields)
+    files = deliveries.groupBy(*FILE).agg(*map(F.expr, per_file))
+    observed = files.observe(seen, *(F.expr(f"nvl(string({bound}), '') AS {name}") for bound, name in bounds))
+    return warehouse.delivered_files.write(observed, batch), Span(**seen.get)
+
+
+def _merge_valid(warehouse: Warehouse, deliveries: DataFrame, batch: str, span: Span) -> None:
     """One pass over the batch writes its timely winners and diverts the few other rows, which are then sorted out."""
-    fact, surplus, span = warehouse.fact, warehouse.surplus_deliveries, _span(deliveries)
+    fact, surplus = warehouse.fact, warehouse.surplus_deliveries
     stored = {part: covered for part, covered in _stored_spans(fact).items() if part.batch != batch}
     rivals = {part for part, covered in stored.items() if covered.may_share_ids(span)}
     beatable = {part for part in rivals if stored[part].last_day >= span.first_day}
 
-    contest = _contest(deliveries, fact, beatable, earlier=rivals - beatable)
-    timely, diverted = replace(fact, columns=surplus.columns).write_dated(_decide(contest, deliveries), batch)
+    decided = _decide(_contest(deliveries, fact, beatable, earlier=rivals - beatable), deliveries)
+    with_reasons = replace(fact, columns=surplus.columns)
+    timely, diverted = with_reasons.write_dated(_by_day(decided, "business_date", span), batch)
     diverted = diverted.withColumn("business_date", F.expr(BUSINESS_DATE))
-    late, (retired, rewritten), _ = run_together(
+    late, (retired, rewritten), repeated = run_together(
         warehouse.spark,
         lambda: fact.write(diverted.where("reason IS NULL").hint("rebalance", "business_date"), batch),
         lambda: _remove_displaced(warehouse, beatable, diverted.where("reason = 'displaced'"), batch),
-        lambda: surplus.append(diverted.where("reason = 'repeated'"), batch),
+        lambda: surplus.write(diverted.where("reason = 'repeated'"), batch),
     )
+    # What other batches once took from this one is now among its own repeated rows.
+    surplus.publish(repeated, replacing=lambda part: part.batch.rpartition(DISPLACES)[2] == batch)
     fact.publish([*timely, *late, *rewritten], lambda part: part.batch == batch or part in retired, {batch: span})
 
 
+def _by_day(rows: DataFrame, day: str, span: Span) -> DataFrame:
+    """Cluster a batch of several days, of which every task would otherwise write a file each."""
+    return rows if span.first_day == span.last_day else rows.hint("rebalance", day)
+
+
 def _contest(deliveries: DataFrame, fact: Table, beatable: set[Part], earlier: set[Part]) -> DataFrame:
-    """The batch's valid rows (`is_new`) and the stored operations that compete with them.
+    """The batch's valid rows (`is_new`) and the stored operations that they send again.
 
     An operation delivered before the whole batch wins by its date, so its other columns stay unread.
     """
     contest = valid_deliveries(deliveries).selectExpr("*", "true AS is_new")
-    if beatable:
-        rivals = fact.scan(beatable).selectExpr("transaction_id", *DELIVERY_ORDER, "false AS is_new")
-        contest = contest.unionByName(rivals, allowMissingColumns=True)
-    if earlier:
-        known = fact.scan(earlier).selectExpr("transaction_id", "file_date", "false AS is_new")
-        resent = known.join(deliveries.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        contest = contest.unionByName(resent, allowMissingColumns=True)
-    return contest
+    if not beatable and not earlier:
+        return contest
+    dates_only = fact.scan(earlier).select("transaction_id", "file_date")
+    stored = fact.scan(beatable).select("transaction_id", *DELIVERY_ORDER).unionByName(dates_only, True)
+    resent = screened_semi_join(stored, deliveries, "transaction_id").selectExpr("*", "false AS is_new")
+    return contest.unionByName(resent, allowMissingColumns=True)
 
 
 def _decide(contest: DataFrame, raw: DataFrame) -> DataFrame:
@@ -111,19 +162,16 @@ def _decide(contest: DataFrame, raw: DataFrame) -> DataFrame:
 def _remove_displaced(
     warehouse: Warehouse, beatable: set[Part], displaced: DataFrame, batch: str
 ) -> tuple[set[Part], list[Part]]:
-    """The stored parts that may lose an operation, and their replacements. Usually there are none."""
-    days = set(map(str, distinct_days(displaced, "business_date"))) if beatable else set()
-    if not days:
+    """The stored parts that lose an operation, and their replacements, which stay with the same batches."""
+    if not beatable or displaced.isEmpty():
         return set(), []
-    warehouse.surplus_deliveries.append(displaced, _displaced_by(batch))
-    retired = {part for part in beatable if part.day in days}
-    return retired, warehouse.fact.write(warehouse.fact.scan(retired).join(displaced, "transaction_id", "left_anti"))
-
-
-def _span(deliveries: DataFrame) -> Span:
-    ids, days = "nullif(transaction_id, '')", "file_date"
-    bounds = (f"nvl(string({bound}({values})), '')" for values in (ids, days) for bound in ("min", "max"))
-    return Span(*deliveries.selectExpr(*bounds).first())
+    retired, rewritten = parts_holding(warehouse.fact, beatable, displaced), []
+    for loser in sorted({part.batch for part in retired}):
+        rows = warehouse.fact.scan(part for part in retired if part.batch == loser)
+        lost = screened_semi_join(rows.select("transaction_id"), displaced, "transaction_id")
+        warehouse.surplus_deliveries.append(displaced.join(lost, "transaction_id"), f"{batch}{DISPLACES}{loser}")
+        rewritten += warehouse.fact.write(rows.join(displaced, "transaction_id", "left_anti"), loser)
+    return retired, rewritten
 
 
 def _stored_spans(fact: Table) -> dict[Part, Span]:
@@ -131,6 +179,5 @@ def _stored_spans(fact: Table) -> dict[Part, Span]:
     return {part: Span(*notes.get(part.batch, ANY_SPAN)) for part in fact.parts()}
 
 
-def _displaced_by(batch: str) -> str:
-    """A batch name of its own, since a retry no longer finds these rows and must not erase them."""
-    return f"{batch}/displaced"
+def _parts_delivered_on(fact: Table, day: date) -> list[Part]:
+    return [part for part, span in _stored_spans(fact).items() if span.first_day <= str(day) <= span.last_day]

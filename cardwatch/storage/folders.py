@@ -1,9 +1,11 @@
 """Folder metadata through the session's Hadoop file system, so any store Spark can write to works."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 
 class Folder:
@@ -49,11 +51,35 @@ class Folder:
 
     def create_temporary(self) -> None:
         """Create the folder, to be removed when the application ends. An existing one is an error."""
-        if self._files.exists(self._path):
-            raise FileExistsError(self.uri)
-        self._files.mkdirs(self._path)
+        self._create(self._path)
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Create a folder with a new, random name inside this one, give that name, and remove the folder afterwards."""
+        name = f"step-{uuid4().hex}"
+        made = self._hadoop_path(self._path, name)
+        self._create(made)
+        try:
+            yield name
+        finally:
+            self._files.delete(made, True)
+
+    def _create(self, path) -> None:
+        if self._files.exists(path):
+            raise FileExistsError(path.toString())
+        self._files.mkdirs(path)
+
+
+def load_listed(reader: DataFrameReader, paths: DataFrame) -> DataFrame | None:
+    """Load the files whose paths are the rows of `paths`, or None if there are none.
+
+    The paths stay in the JVM, where Spark keeps the file list of every scan.
+    """
+    spark = paths.sparkSession
+    listed = getattr(paths._jdf, "as")(_java_class(spark, "org.apache.spark.sql.Encoders").STRING()).collect()
+    return DataFrame(reader._jreader.load(listed), spark) if len(listed) else None
+
 
 @cache
 def _java_class(spark: SparkSession, name: str):

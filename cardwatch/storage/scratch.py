@@ -3,21 +3,40 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.storage.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OWN_FOLDER_PROPERTY = "cardwatch.scratchFolder"
+
+_folders: dict[SparkContext, str] = {}
+_folders_lock = Lock()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach and that lasts as long as the application."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex[:12]}"
+    """An unused path that every executor can reach. Outside `own_scratch` it lasts as long as the application."""
+    own = spark.sparkContext.getLocalProperty(OWN_FOLDER_PROPERTY)
+    return "/".join(filter(None, [_application_folder(spark), own, f"{purpose}-{uuid4().hex[:12]}"]))
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block, and the steps that it runs together, a scratch folder that is removed when the block ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(OWN_FOLDER_PROPERTY)
+    with Folder(spark, _application_folder(spark)).temporary_subfolder() as name:
+        context.setLocalProperty(OWN_FOLDER_PROPERTY, name)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(OWN_FOLDER_PROPERTY, outer)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -53,8 +72,11 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.mkdtemp(prefix="cardwatch-")
 
 
-@cache
 def _application_folder(spark: SparkSession) -> str:
-    path = f"{shared_folder(spark).rstrip('/')}/cardwatch-{uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
+    """One for all sessions of the application: a stream hands each batch a session of its own."""
+    with _folders_lock:
+        if spark.sparkContext not in _folders:
+            path = f"{shared_folder(spark).rstrip('/')}/cardwatch-{uuid4().hex}"
+            Folder(spark, path).create_temporary()
+            _folders[spark.sparkContext] = path
+        return _folders[spark.sparkContext]

@@ -8,7 +8,7 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
@@ -59,8 +59,15 @@ class Table:
         """The published rows. A table that was never written is empty."""
         return self.scan(self.parts())
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether a part of the batch is in force. In a partitioned table, a batch without rows has none."""
+        return any(part.batch == batch for part in self.parts())
+
     def read_batch(self, batch: str) -> DataFrame:
-        return self.scan(part for part in self.parts() if part.batch == batch)
+        return self.read_batches({batch})
+
+    def read_batches(self, batches: Container[str]) -> DataFrame:
+        return self.scan(part for part in self.parts() if part.batch in batches)
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The rows of some partitions. The others are not even listed."""
@@ -103,17 +110,23 @@ class Table:
 
     def scan(self, parts: Iterable[Part]) -> DataFrame:
         """The rows of the given parts, published or not."""
-        paths = [f"{self.path}/{part.folder}" for part in parts]
-        if not paths:
-            return no_rows(self.spark, self.columns)
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
-        return reader.parquet(*paths).selectExpr(*self.columns)
+        parts = list(parts)
+        return self._files(parts).selectExpr(*self.columns) if parts else no_rows(self.spark, self.columns)
+
+    def scan_with_folder(self, parts: Iterable[Part]) -> DataFrame:
+        """The rows of one or more dated parts, each with its part's `folder`."""
+        folder = f"'write=' || write || '/{self.partition_by}=' || {self.partition_by} AS folder"
+        return self._files(parts).selectExpr(*self.columns, folder)
 
     def unused_folders(self) -> list[str]:
         """Replaced and abandoned parts, for a retention job to remove once no reader or writer needs them."""
         written = (part.folder for name in Folder(self.spark, self.path).names() for part in self._parts_in(name))
         return [f"{self.path}/{folder}" for folder in sorted(set(written) - {part.folder for part in self.parts()})]
 
+    def _files(self, parts: Iterable[Part]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{part.folder}" for part in parts))
+
     def _parts_in(self, folder: str, batch: str | None = None) -> list[Part]:
         if not self.partition_by:
             return [Part(folder, None, batch)]

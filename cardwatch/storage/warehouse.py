@@ -13,10 +13,14 @@ from cardwatch.storage.table import Table
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Holds no state of its own: two instances on one folder are the same warehouse."""
+    """Holds no state of its own: two instances on one folder are the same warehouse.
+
+    The names of its views begin with `view_prefix`, which keeps several warehouses of one session apart.
+    """
 
     spark: SparkSession
     folder: str
+    view_prefix: str = "live"
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -51,13 +55,18 @@ class Warehouse:
         columns = schemas.OPERATION | {"file_name": "string", "reason": "string", "n_rows": "bigint"}
         return self.table("quarantine/surplus_transactions", columns)
 
+    @property
+    def delivered_files(self) -> Table:
+        """The extracts whose rows each batch of the fact accounts for."""
+        return self.table("control/delivered_files", {"file_date": "date", "file_name": "string", "n_rows": "bigint"})
+
     @property
     def mart(self) -> Table:
         return self.table("mart/operations", schemas.MART, "business_date")
 
     @property
     def daily_report(self) -> Table:
-        """Hits by the day on which they were delivered. Later input never changes a published day."""
+        """Hits by the day on which they were delivered. A later day's input never changes a published day."""
         return self.table("report/daily", schemas.REPORT, "report_dt")
 
     @property

@@ -13,7 +13,7 @@ from cardwatch.facts.primary_key import append_clean_files, guarded_table, refus
 from cardwatch.facts.queries import export_ledger
 from cardwatch.portable_sql import relation
 from cardwatch.sources.tables import read_input
-from tests.support import assert_matches, at, bag, day, frame
+from tests.support import assert_matches, at, bag, day, frame, measured, settings
 
 
 def delivery(identifier, amount="1", arrived=1, happened=1, file="a", card="0000 0001"):
@@ -24,6 +24,11 @@ def deliveries(spark, *rows):
     return frame(spark, schemas.DELIVERY, rows)
 
 
+def rows_accounted_for(warehouse):
+    surplus = warehouse.surplus_deliveries.read().selectExpr("sum(n_rows)").first()[0]
+    return warehouse.fact.read().count() + warehouse.invalid_deliveries.read().count() + surplus
+
+
 def test_text_is_typed_without_losing_zeros_or_cents(spark):
     row = valid_deliveries(deliveries(spark, delivery("007", "-1046,4"))).first()
     assert (row.transaction_id, row.amount, row.amount_text) == ("007", Decimal("-1046.40"), "-1046.4")
@@ -42,12 +47,31 @@ def test_batches_in_any_order_give_the_same_fact_and_account_for_every_row(spark
         merge_deliveries(warehouse, raw.where(f"pmod(hash(file_name), 3) = {piece}"), batch=str(piece))
     assert_matches(warehouse.fact.read(), messy, relation("operations"))
     assert_matches(warehouse.invalid_deliveries.read(), messy, relation("invalid_deliveries"))
-    surplus = warehouse.surplus_deliveries.read().selectExpr("sum(n_rows)").first()[0]
-    assert warehouse.fact.read().count() + warehouse.invalid_deliveries.read().count() + surplus == raw.count()
+    assert rows_accounted_for(warehouse) == raw.count()
 
     merge_deliveries(warehouse, raw.where("pmod(hash(file_name), 3) = 2"), batch="2")
     merge_deliveries(warehouse, raw, batch="everything again")
     assert_matches(warehouse.fact.read(), messy, relation("operations"))
+    assert rows_accounted_for(warehouse) == raw.count()
+
+
+def test_a_daily_load_after_a_backfill_doubles_nothing(spark, messy, warehouse):
+    raw = read_input(spark, messy, "card_transactions")
+    merge_deliveries(warehouse, raw, batch="backfill")
+    last_day = raw.where(f"file_date = '{day(4)}'").union(deliveries(spark, delivery("new", arrived=4, file="new")))
+    merge_deliveries(warehouse, last_day, batch=str(day(4)))
+    assert rows_accounted_for(warehouse) == raw.count() + 1
+
+
+def test_a_load_shuffles_its_batch_and_not_the_stored_ids(spark, warehouse):
+    values = [f"'{value}'" for value in delivery("")[1:-1]]
+    stored = spark.range(50_000).selectExpr("string(id)", *values, f"DATE'{day(1)}'").toDF(*schemas.DELIVERY)
+    merge_deliveries(warehouse, stored, "months ago")
+    batch = deliveries(spark, *(delivery(f"{n}x", arrived=200) for n in range(99)), delivery("777", "5", arrived=200))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark) as work:
+        merge_deliveries(warehouse, batch, "today")
+    assert 100 <= work["shuffled_records"] < 1000
+    assert bag(warehouse.surplus_deliveries.read().select("transaction_id", "amount")) == bag([("777", 5)])
 
 
 def test_an_earlier_delivery_displaces_the_stored_one_even_when_retried(spark, warehouse):
