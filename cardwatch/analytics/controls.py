@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.facts.cleaning import REJECTION_REASON, VALUE_ORDER
 from cardwatch.facts.sequences import IS_SUCCESS
+from cardwatch.mart.point_in_time import LINKS, Histories, build_mart
 from cardwatch.operators.duplicates import least_per_key
 from cardwatch.operators.skew import spread_join
 from cardwatch.storage.scratch import stage
@@ -66,13 +67,16 @@ def compare_rule_sets(corrected: DataFrame, literal: DataFrame) -> DataFrame:
     )
 
 
-def late_notices(blacklist: DataFrame, mart: DataFrame) -> DataFrame:
+def late_notices(operations: DataFrame, histories: Histories) -> DataFrame:
     """Passports first seen on the list after their entry date, with what was spent in between."""
-    first = least_per_key(blacklist, ["passport_num"], ["effective_from", "entry_dt"])
+    first = least_per_key(histories["blacklist"], ["passport_num"], ["effective_from", "entry_dt"])
     noticed = first.selectExpr("passport_num", "entry_dt", "CAST(effective_from AS date) AS noticed_on")
     late = stage(noticed.selectExpr("*", "datediff(noticed_on, entry_dt) AS delay_days").where("delay_days > 0"))
     unnoticed = "business_date >= entry_dt AND business_date < noticed_on"
-    spent = spread_join(mart.where(IS_SUCCESS), late, ["passport_num"], salt_by=["transaction_id"], where=unnoticed)
+    clients = spread_join(histories["clients"], late, ["passport_num"], "left_semi", salt_by=["client_id"])
+    concerned = {entity: histories[entity] for entity in LINKS} | {"clients": stage(clients)}
+    successes = stage(build_mart(operations.where(IS_SUCCESS), concerned))
+    spent = spread_join(successes, late, ["passport_num"], salt_by=["transaction_id"], where=unnoticed)
     totals = {"n_operations": "count(*)", "n_clients": "count(DISTINCT client_id)", "exposed_amount": "sum(amount)"}
     exposure = spent.groupBy("passport_num").agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))
     return late.join(exposure, "passport_num", "left").selectExpr(

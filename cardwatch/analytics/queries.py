@@ -72,7 +72,7 @@ def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def blacklist_late_notice(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was spent between a passport's entry date and the day the bank first saw it listed."""
     bank = Bank.load(spark, data_dir)
-    return controls.late_notices(bank.histories["blacklist"], bank.mart())
+    return controls.late_notices(bank.operations, bank.histories)
 
 
 def rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pathlib import Path
 
 from cardwatch.history.specs import CORRECTED_SPECS
-from cardwatch.history.store import HistoryStore, stored_histories
+from cardwatch.history.store import HistoryStore
 from cardwatch.plans import daily, rebuild
 from cardwatch.plans.recovery import row_counts
 from cardwatch.rules.corrected import DEFAULT_RULES
@@ -19,10 +19,9 @@ from cardwatch.sources.tables import read_input
 from cardwatch.storage.warehouse import Warehouse
 from cardwatch.streaming import alerts
 from cardwatch.streaming.batches import read_arrivals
-from cardwatch.streaming.loads import start_drop_folder_stream, start_transaction_stream
+from cardwatch.streaming.loads import start_drop_folder_stream, start_transaction_stream, start_warehouse_stream
 
 Options = argparse.Namespace
-STATUS_ROWS = 70
 
 
 def run_daily(warehouse: Warehouse, options: Options) -> None:
@@ -30,6 +29,11 @@ def run_daily(warehouse: Warehouse, options: Options) -> None:
     daily.run_day(warehouse.spark, options.day, _inputs(options), warehouse.folder, options.rules)
 
 
+def load_missed_day(warehouse: Warehouse, options: Options) -> None:
+    """Load a date whose inputs turned up late, and publish its report and all later ones anew."""
+    daily.load_missed_day(warehouse.spark, options.day, _inputs(options), warehouse.folder, options.rules)
+
+
 def load_transactions(warehouse: Warehouse, options: Options) -> None:
     """Load one date's transactions into the fact."""
     daily.load_transactions(warehouse, _inputs(options), options.day)
@@ -37,7 +41,8 @@ def load_transactions(warehouse: Warehouse, options: Options) -> None:
 
 def load_history(warehouse: Warehouse, options: Options) -> None:
     """Merge one date's snapshot into an entity's history."""
-    daily.load_history(warehouse, _inputs(options), options.day, options.rules.history_specs[options.entity])
+    spec = options.rules.history_specs[options.entity]
+    daily.load_history(warehouse, _inputs(options), options.day, spec, options.again)
 
 
 def withdraw_snapshot(warehouse: Warehouse, options: Options) -> None:
@@ -62,20 +67,25 @@ def rebuild_report(warehouse: Warehouse, options: Options) -> None:
 
 
 def watch_drops(warehouse: Warehouse, options: Options) -> None:
-    """Stage and archive each file of a drop folder exactly once."""
+    """Load each file of a drop folder, as it arrives, into the fact or the terminal or blacklist history."""
+    start_warehouse_stream(options.folder, warehouse, every=options.every, zone=options.zone).awaitTermination()
+
+
+def stage_drops(warehouse: Warehouse, options: Options) -> None:
+    """Only stage and archive each file of a drop folder, exactly once."""
     start_drop_folder_stream(options.folder, warehouse, every=options.every).awaitTermination()
 
 
 def watch_transactions(warehouse: Warehouse, options: Options) -> None:
     """Keep the fact and the current report up to date as Parquet files of raw rows arrive."""
     arrivals = read_arrivals(warehouse.spark, options.folder, "card_transactions")
-    followers = [alerts.current_report(stored_histories(warehouse)), alerts.reject_bursts()]
+    followers = [alerts.current_report(warehouse), alerts.reject_bursts()]
     start_transaction_stream(arrivals, warehouse, followers, options.every).awaitTermination()
 
 
 def status(warehouse: Warehouse, options: Options) -> None:
     """Show the row counts of the latest loads."""
-    row_counts(warehouse).orderBy("load_date", "table_name", ascending=[False, True]).show(STATUS_ROWS)
+    row_counts(warehouse).orderBy("load_date", "table_name", ascending=[False, True]).show(options.rows)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -104,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     entity = option("entity", choices=list(CORRECTED_SPECS))
     rules = option("--literal", dest="rules", action="store_const", const=LiteralRules(), help="use the literal rules")
     rules.set_defaults(rules=DEFAULT_RULES)
+    again = option("--again", action="store_true", help="put a corrected snapshot in for a loaded or withdrawn one")
     tables = option("--tables", required=True, help="a folder of Parquet input tables")
     stream = option("folder", help="the folder to watch")
     stream.add_argument("--every", help="keep running, with a batch every '1 minute' or so; else stop when caught up")
@@ -120,13 +131,15 @@ def _parser() -> argparse.ArgumentParser:
         commands.add_parser(name, parents=[warehouse, *parents], help=command.__doc__).set_defaults(command=command)
 
     add(run_daily, day, inputs, rules)
+    add(load_missed_day, day, inputs, rules)
     add(load_transactions, day, inputs)
-    add(load_history, entity, day, inputs, rules)
+    add(load_history, entity, day, inputs, rules, again)
     add(withdraw_snapshot, entity, day, tables, rules)
     add(backfill, tables)
     add(rebuild_mart, days)
     add(rebuild_report, days)
-    add(watch_drops, stream)
+    add(watch_drops, stream, option("--zone", default="UTC", help="the time zone in which a file's day is taken"))
+    add(stage_drops, stream)
     add(watch_transactions, stream)
-    add(status)
+    add(status, option("--rows", type=int, default=70, help="how many rows to show"))
     return parser

@@ -19,7 +19,7 @@ from cardwatch.history.snapshots import clean_snapshots, normalize
 from cardwatch.history.specs import HistorySpec
 from cardwatch.operators.calendar import distinct_days
 from cardwatch.operators.skew import spread_join
-from cardwatch.storage.scratch import stage
+from cardwatch.storage.scratch import stage_and_measure
 
 
 def live_at(instant: str) -> str:
@@ -50,11 +50,14 @@ def merge_snapshots(history: DataFrame, snapshots: DataFrame, days: Sequence[dat
 
     `days` is ascending and lists every date that had a snapshot, even one without a usable row. Rows are
     judged live at the first of them, so merge day by day if stored rows begin or end in between.
+    If nothing changes, `history` itself is returned.
     """
     if not days:
         return history
     # Few keys change, so once staged the changes can usually be broadcast to the history.
-    changes = stage(_dated_changes(history, snapshots, days, spec))
+    changes, n_changes = stage_and_measure(_dated_changes(history, snapshots, days, spec), "count(*)")
+    if not n_changes:
+        return history
     return _close_versions(history, changes, spec).unionByName(_opened_rows(history, snapshots, changes, days, spec))
 
 
@@ -105,7 +108,7 @@ def _replay_sql(spec: HistorySpec, days: Sequence[date]) -> str:
         return f"struct(next.record AS live, true AS known, concat(state.changes, array({change})) AS changes)"
 
     absences = f"""transform(
-        array_except({day_array(days)}, listings.snapshot_date),
+        array_except({day_array(day for day in days if day not in spec.partial_days)}, listings.snapshot_date),
         day -> struct(day AS snapshot_date, CAST(NULL AS {record_type}) AS record))"""
     no_changes = f"CAST(array() AS array<struct<snapshot_date: date, change_type: string, record: {record_type}>>)"
     return f"""aggregate(
@@ -134,14 +137,13 @@ def _dated_changes(history: DataFrame, snapshots: DataFrame, days: Sequence[date
     changes = find_changes(history, snapshots, days, spec)
     closes = "true" if spec.return_closes_tombstone else "change_type <> 'new'"
     later = f"PARTITION BY {spec.key} ORDER BY snapshot_date DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    next_closing = f"min(closes_at) OVER ({later})" if len(days) > 1 else "CAST(NULL AS timestamp_ntz)"
     return changes.selectExpr(
         "*",
         "CAST(snapshot_date AS timestamp_ntz) AS effective_from",
         f"if({closes}, CAST(snapshot_date AS timestamp_ntz), NULL) AS closes_at",
         "if(change_type = 'deleted', 1, 0) AS deleted_flg",
-    ).selectExpr(
-        "*", f"nvl(min(closes_at) OVER ({later}) - INTERVAL {spec.gap_seconds} SECONDS, {OPEN_END}) AS effective_to"
-    )
+    ).selectExpr("*", f"nvl({next_closing} - INTERVAL {spec.gap_seconds} SECONDS, {OPEN_END}) AS effective_to")
 
 
 def _close_versions(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:

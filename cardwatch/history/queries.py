@@ -3,14 +3,16 @@
 Histories are returned with their periods as text.
 """
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial, reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.functions.times import midnight, time_as_text
+from cardwatch.functions.times import day_literal, midnight, time_as_text
 from cardwatch.history import changes, damage, quality
 from cardwatch.history.merge import build_history, find_changes, live_at, with_text_period
 from cardwatch.history.snapshots import clean_snapshots
@@ -24,8 +26,8 @@ from cardwatch.history.specs import (
     TERMINALS,
     HistorySpec,
 )
-from cardwatch.history.store import HistoryStore
-from cardwatch.operators.calendar import day_by_day, distinct_days
+from cardwatch.history.store import HistoryStore, offer_live_views
+from cardwatch.operators.calendar import day_by_day, distinct_days, on_days
 from cardwatch.plans.ad_hoc import stage_histories
 from cardwatch.session import run_together
 from cardwatch.sources.tables import read_input
@@ -108,6 +110,30 @@ def account_history_after_withdrawal(spark: SparkSession, data_dir: str) -> Data
     return with_text_period(store.read())
 
 
+def live_view_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader who asked for the five live views once finds in them after each day's loads."""
+    warehouse = replace(Warehouse.temporary(spark), view_prefix=f"live_{uuid4().hex}")
+    views = offer_live_views(warehouse)
+    raw = {entity: read_input(spark, data_dir, spec.source) for entity, spec in CORRECTED_SPECS.items()}
+    columns = {"load_date": "date", "entity": "string", "entity_key": "string", "attributes": "array<string>"}
+    readings = warehouse.table("export/live_view_readings", columns)
+
+    def load_and_read(spec: HistorySpec, day: date) -> DataFrame:
+        HistoryStore(warehouse, spec).load(raw[spec.entity].where(on_days("snapshot_date", [day])))
+        is_time = {name: spec.columns[name] == "timestamp_ntz" for name in spec.attributes}
+        texts = ", ".join(time_as_text(name) if is_time[name] else f"string({name})" for name in is_time)
+        values = [day_literal(day), f"'{spec.entity}'", spec.key, f"array({texts})"]
+        return spark.table(views[spec.entity]).selectExpr(*values).toDF(*columns)
+
+    dates = reduce(DataFrame.union, (rows.select("snapshot_date") for rows in raw.values()))
+    for day in distinct_days(dates, "snapshot_date"):
+        steps = [partial(load_and_read, spec, day) for spec in CORRECTED_SPECS.values()]
+        readings.append(_combined(spark, steps), str(day))
+    for name in views.values():
+        spark.catalog.dropTempView(name)
+    return readings.read()
+
+
 def never_seen_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards in the snapshots that the stored history has never known."""
     raw, stored = read_input(spark, data_dir, CARDS.source), read_input(spark, data_dir, "stored_card_hist")
@@ -178,9 +204,8 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_history(spark: SparkSession, data_dir: str, spec: HistorySpec) -> DataFrame:
     store = HistoryStore(Warehouse.temporary(spark), spec)
     store.load(read_input(spark, data_dir, spec.source))
-    store.register_live_view()
     return with_text_period(store.read())
 
 
-def _combined(spark: SparkSession, checks: list) -> DataFrame:
-    return reduce(DataFrame.unionByName, run_together(spark, *checks))
+def _combined(spark: SparkSession, steps: list) -> DataFrame:
+    return reduce(DataFrame.unionByName, run_together(spark, *steps))

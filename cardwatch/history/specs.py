@@ -1,6 +1,7 @@
 """The five entities that have a history, and the two sets of rules for keeping it."""
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from cardwatch import schemas
 from cardwatch.functions.text import card_number, empty_as_null
@@ -27,6 +28,8 @@ class HistorySpec:
     gap_seconds: int = 1
     # If set, rows come and go in groups: only the presence of this column's value is compared.
     group: str | None = None
+    # The dates whose snapshot may lack keys that still exist, and so deletes none.
+    partial_days: frozenset[date] = frozenset()
 
     @property
     def attributes(self) -> list[str]:

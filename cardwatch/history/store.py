@@ -1,7 +1,7 @@
 """An entity's history as a warehouse table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import cached_property, partial
 
@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.functions.times import OPEN_END, day_literal
-from cardwatch.history.merge import first_history, merge_snapshots, rewind
+from cardwatch.functions.times import OPEN_END, day_array
+from cardwatch.history.merge import first_history, live_at, merge_snapshots, rewind
 from cardwatch.history.snapshots import clean_snapshots, screen_snapshots
 from cardwatch.history.specs import CORRECTED_SPECS, HistorySpec
 from cardwatch.operators.calendar import distinct_days, on_days
+from cardwatch.operators.intervals import holds_on_any
 from cardwatch.storage.table import Table
 from cardwatch.storage.warehouse import Warehouse
 
@@ -44,15 +45,32 @@ class HistoryStore:
         return self.warehouse.table(f"quarantine/{self.spec.entity}", columns, "set_aside_on")
 
     def loaded_days(self) -> list[date]:
-        return [date.fromisoformat(day) for day in self.table.notes().get("loaded_days", [])]
+        return self._noted("loaded_days")
+
+    def partial_days(self) -> list[date]:
+        """The loaded days whose snapshot was incomplete, and so deleted nothing."""
+        return self._noted("partial_days")
+
+    def settled_days(self) -> list[date]:
+        """The days that were loaded or withdrawn."""
+        return self._noted("loaded_days", "withdrawn_days")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("end_month")
 
-    def as_loaded_on(self, day: date) -> DataFrame:
-        """The history as it stood after that day's load."""
-        later = [loaded for loaded in self.loaded_days() if loaded > day]
-        return rewind(self.read(), later[0], self.spec) if later else self.read()
+    def as_loaded_on(self, day: date, during: Sequence[date] | None = None) -> DataFrame:
+        """The history as it stood after that day's load; with `during`, only versions that hold on one of these days.
+
+        The months that ended before the first of them are then not even listed.
+        """
+        loaded, parts, holds = self.loaded_days(), self.table.parts(), "true"
+        if during is not None:
+            beginning = loaded[0] if loaded and not self.table.notes().get("adopted") else date.min
+            during = [needed for needed in during if needed >= beginning]
+            first_month = min([day, *during]).replace(day=1)
+            parts, holds = [part for part in parts if part.day >= str(first_month)], holds_on_any(during)
+        history, later = self.table.scan(parts).drop("end_month"), [other for other in loaded if other > day]
+        return (rewind(history, later[0], self.spec) if later else history).where(holds)
 
     def live(self) -> DataFrame:
         """The entities as of the latest load. Reads only the partition of open rows."""
@@ -60,37 +78,60 @@ class HistoryStore:
         return self.table.read().where(f"{is_open} AND deleted_flg = 0").selectExpr(*self.spec.columns)
 
     def register_live_view(self) -> str:
-        """Offer `live` to SQL users of the session as live_<entity>, and return that name."""
-        name = f"live_{self.spec.entity}"
+        """Offer `live` to SQL users of the session as live_<entity>, and return that name. Every change renews it."""
+        name = f"{self.warehouse.view_prefix}_{self.spec.entity}"
         self.live().createOrReplaceTempView(name)
         return name
 
     def adopt(self, history: DataFrame) -> None:
         """Start from a copy of a history that was kept elsewhere. Does nothing once the table exists."""
         if not self.table.exists():
-            self.table.overwrite(history)
+            self.table.overwrite(history, notes={"adopted": True})
+        self.register_live_view()
 
-    def load(self, raw: DataFrame) -> None:
-        """Merge each snapshot in `raw` that is newer than the last one loaded; all of them or none."""
-        loaded = self.loaded_days()
-        pending = raw.where(f"snapshot_date > {day_literal(loaded[-1])}") if loaded else raw
+    def load(self, raw: DataFrame, is_partial: bool = False, again: bool = False) -> None:
+        """Merge the snapshots in `raw`, all of them or none. Partial ones add and change keys, but delete none.
+
+        Days that were loaded or withdrawn are passed over, unless they are to be loaded `again`, as corrections.
+        A snapshot older than the last one loaded takes its place before the later ones, which are replayed.
+        """
+        pending = raw if again else raw.where(f"NOT {on_days('snapshot_date', self.settled_days())}")
         snapshots, days = self._screen(pending)
-        if days:
-            self._merge(snapshots, days, earlier_days=loaded)
-        else:
+        if not days:
             self.table.create_if_missing()
+            self.register_live_view()
+            return
+        later = [day for day in self.loaded_days() if day > days[0] and day not in days]
+        if later:
+            snapshots = snapshots.unionByName(self._past_snapshots(later), allowMissingColumns=True)
+        partial_days = set(self.partial_days()).difference(days).union(days if is_partial else [])
+        self._merge_from(days[0], snapshots, sorted(days + later), partial_days)
 
     def withdraw(self, day: date, raw: DataFrame) -> None:
         """Take back a loaded day and replay the later ones from `raw`, published as one change."""
         loaded = self.loaded_days()
         if day not in loaded:
             raise ValueError(f"no {self.spec.entity} snapshot of {day} is loaded")
-        position = loaded.index(day)
-        later = loaded[position + 1 :]
+        later = loaded[loaded.index(day) + 1 :]
         if missing := set(later) - set(distinct_days(raw, "snapshot_date")):
             raise ValueError(f"cannot replay without the {self.spec.entity} snapshot of {min(missing)}")
         snapshots = clean_snapshots(raw.where(on_days("snapshot_date", later)), self.spec)
-        self._merge(snapshots, later, earlier_days=loaded[:position], undo_from=day)
+        self._merge_from(day, snapshots, later, set(self.partial_days()) - {day})
+
+    def _noted(self, *names: str) -> list[date]:
+        notes = self.table.notes()
+        return sorted(date.fromisoformat(day) for name in names for day in notes.get(name, []))
+
+    def _past_snapshots(self, days: Sequence[date]) -> DataFrame:
+        """The cleaned snapshots of loaded days. A history that keeps every change shows them as its live rows."""
+        keeps_everything = self.spec.tracked is None and self.spec.nulls_differ and self.spec.keys_return
+        if not keeps_everything or self.spec.group or set(days) & set(self.partial_days()):
+            raise ValueError(
+                f"the {self.spec.entity} history does not show the snapshots from {days[0]} on in full; "
+                "load them again together with the earlier one"
+            )
+        dated = self.as_loaded_on(days[-1], days).selectExpr("*", f"explode({day_array(days)}) AS snapshot_date")
+        return dated.where(live_at("CAST(snapshot_date AS timestamp_ntz)")).select(*self.spec.columns, "snapshot_date")
 
     def _screen(self, raw: DataFrame) -> tuple[DataFrame, list[date]]:
         """In one pass, quarantine the keyless and surplus rows, and find the clean rows and their dates."""
@@ -103,20 +144,28 @@ class HistoryStore:
             quarantine.publish(set_aside, replacing=lambda part: date.fromisoformat(part.day) in days)
         return clean, days
 
-    def _merge(
-        self, snapshots: DataFrame, days: Sequence[date], earlier_days: Sequence[date], undo_from: date | None = None
-    ) -> None:
-        table, first_month = self.table, ((undo_from or days[0]) - timedelta(days=1)).replace(day=1)
+    def _merge_from(self, start: date, snapshots: DataFrame, days: Sequence[date], partial_days: set[date]) -> None:
+        """Put these snapshots in the place of whatever was loaded for `start` and later."""
+        table, loaded = self.table, self.loaded_days()
+        earlier, first_month = [day for day in loaded if day < start], (start - timedelta(days=1)).replace(day=1)
         # Older months matter only if a key that was ever deleted must be recognised and kept out.
         recent = {part for part in table.parts() if part.day >= str(first_month) or not self.spec.keys_return}
-        history = table.scan(recent).drop("end_month")
-        if undo_from:
-            history = rewind(history, undo_from, self.spec)
+        stored = table.scan(recent).drop("end_month")
+        history = stored if earlier == loaded else rewind(stored, start, self.spec)
         merge = partial(merge_snapshots, history) if recent else first_history
-        written = table.write(merge(snapshots, days, self.spec))
-        table.publish(written, lambda part: part in recent, {"loaded_days": list(map(str, [*earlier_days, *days]))})
+        merged = merge(snapshots, days, replace(self.spec, partial_days=frozenset(partial_days)))
+        written, retired = ([], set()) if merged is stored else (table.write(merged), recent)
+        kept = {*earlier, *days}
+        dates = {"loaded_days": kept, "partial_days": partial_days, "withdrawn_days": set(self.settled_days()) - kept}
+        table.publish(written, lambda part: part in retired, {name: sorted(map(str, dates[name])) for name in dates})
+        self.register_live_view()
 
 
 def stored_histories(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The five stored histories by entity."""
     return {entity: HistoryStore(warehouse, spec).read() for entity, spec in CORRECTED_SPECS.items()}
+
+
+def offer_live_views(warehouse: Warehouse) -> dict[str, str]:
+    """Register the five live views, and return their names by entity. They follow every load of this session."""
+    return {entity: HistoryStore(warehouse, spec).register_live_view() for entity, spec in CORRECTED_SPECS.items()}

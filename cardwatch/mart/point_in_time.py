@@ -6,14 +6,14 @@ then meet two lookups instead of four, and are shuffled only for a lookup too la
 Operations and `histories`, which are named by entity, should be stored: joins check their size and sample them.
 """
 
-from collections.abc import Iterable, Mapping
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.functions.times import midnight
 from cardwatch.operators.intervals import PERIOD, join_as_of, join_overlapping
+from cardwatch.operators.skew import spread_join
 from cardwatch.storage.scratch import stage
 
 Histories = Mapping[str, DataFrame]
@@ -26,6 +26,15 @@ LINKS = {
     "clients": ("client", ["client_id AS client", *(name for name in schemas.CLIENT if name in schemas.MART)]),
 }
 
+# The columns of `card_holders`.
+HOLDER = (
+    schemas.CARD
+    | schemas.ACCOUNT
+    | {name: kind for name, kind in schemas.CLIENT.items() if name in schemas.MART}
+    | dict.fromkeys(PERIOD, "timestamp_ntz")
+    | {"barred": "array<struct<since: timestamp_ntz, until: timestamp_ntz>>"}
+)
+
 
 def build_mart(operations: DataFrame, histories: Histories) -> DataFrame:
     """One row per operation that has a live terminal, card, account and client."""
@@ -33,21 +42,31 @@ def build_mart(operations: DataFrame, histories: Histories) -> DataFrame:
 
 
 def card_holders(histories: Histories) -> DataFrame:
-    """Each card with its account and client, one row per period in which none of the three changes."""
+    """Each card with its account and client, one row per period in which none of the three changes.
+
+    If the blacklist is among the histories, the rows carry the `barred` periods of the client's passport.
+    """
     cards, accounts, clients = (_live(histories[entity], entity) for entity in ("cards", "accounts", "clients"))
     with_accounts = join_overlapping(cards, accounts, "account", child_id="card_num")
-    return stage(join_overlapping(with_accounts, clients, "client", child_id="card_num"))
+    holders = join_overlapping(with_accounts, clients, "client", child_id="card_num")
+    return stage(with_barred_periods(holders, histories["blacklist"]) if "blacklist" in histories else holders)
 
 
-def for_days(histories: Histories, days: Iterable[date]) -> Histories:
-    """The histories without the versions that no operation of these days can be linked to."""
-    holds = [f"(effective_from < {midnight(day)} + INTERVAL 1 DAY AND effective_to >= {midnight(day)})" for day in days]
-    return {**histories, **{entity: histories[entity].where(" OR ".join(holds) or "false") for entity in LINKS}}
+def with_barred_periods(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Add `barred`: the periods in which the row's passport is barred, or null.
+
+    A version bars from its entry date, or from its own start if it has none, until the version ends.
+    A passport has at most one version per snapshot, so its periods fit in one row.
+    """
+    period = "struct(nvl(CAST(entry_dt AS timestamp_ntz), effective_from) AS since, effective_to AS until)"
+    barred = blacklist.groupBy("passport_num").agg(F.expr(f"collect_list({period}) AS barred"))
+    return spread_join(rows, barred, ["passport_num"], "left", salt_by=rows.columns)
 
 
 def enrich(operations: DataFrame, terminals: DataFrame, holders: DataFrame) -> DataFrame:
     """`build_mart` for callers that reuse the same `card_holders` for many batches."""
-    return _link(with_city(operations, terminals), holders, "card_num", like=operations).selectExpr(*schemas.MART)
+    linked = _link(with_city(operations, terminals), holders, "card_num", like=operations)
+    return linked.selectExpr(*schemas.MART, *{"barred"}.intersection(holders.columns))
 
 
 def with_city(operations: DataFrame, terminals: DataFrame, how: str = "inner") -> DataFrame:

@@ -1,13 +1,26 @@
 """Joins with versioned rows, which hold from `effective_from` to `effective_to`, both included."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.functions.times import day_array, midnight
 from cardwatch.operators.skew import spread_join
 
 PERIOD = ("effective_from", "effective_to")
 
 
+def holds_on_any(days: Iterable[date]) -> str:
+    """SQL that is true for versions that hold at some time of one of the days."""
+    days = sorted(days)
+    if not days:
+        return "false"
+    on_one = f"exists({day_array(days)}, day -> day >= date(effective_from) AND day <= date(effective_to))"
+    return f"effective_to >= {midnight(days[0])} AND {on_one}"
+
+
 def join_as_of(
     events: DataFrame,
     versions: DataFrame,

@@ -74,4 +74,4 @@ class Bank:
 
     def flagged_mart(self) -> DataFrame:
         """The mart with a boolean column for each of the four rules."""
-        return DEFAULT_RULES.flag(self.mart(), self.histories["blacklist"], like=self.operations)
+        return DEFAULT_RULES.flag(self.mart(), like=self.operations)

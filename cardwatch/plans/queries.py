@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.plans.daily import run_all_days, run_day
+from cardwatch.plans.daily import load_missed_day, run_all_days, run_day
 from cardwatch.plans.recovery import recovery_drill, row_counts
 from cardwatch.rules.literal import LiteralRules
+from cardwatch.rules.report import compare_reports
 from cardwatch.sources.inputs import TableInputs
 from cardwatch.storage.warehouse import Warehouse
 
@@ -32,3 +33,16 @@ def daily_load_with_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     if days:
         recovery_drill(warehouse, days[-1], inputs)
     return row_counts(warehouse)
+
+
+def report_changes_from_missed_day(spark: SparkSession, data_dir: str, days_late: int = 2) -> DataFrame:
+    """What becomes of each published hit when one day's inputs turn up only after the last `days_late` runs."""
+    warehouse, inputs = Warehouse.temporary(spark), TableInputs(data_dir)
+    days = inputs.days(spark)
+    missed = days.pop(-days_late - 1) if len(days) > days_late else None
+    for day in days:
+        run_day(spark, day, inputs, warehouse.folder)
+    before = warehouse.daily_report.read()
+    if missed:
+        load_missed_day(spark, missed, inputs, warehouse.folder)
+    return compare_reports(before, warehouse.daily_report.read())

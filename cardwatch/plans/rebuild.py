@@ -7,7 +7,7 @@ from functools import partial
 from cardwatch.facts.load import merge_deliveries
 from cardwatch.history.specs import BLACKLIST, CORRECTED_SPECS
 from cardwatch.history.store import HistoryStore, stored_histories
-from cardwatch.mart.point_in_time import build_mart
+from cardwatch.mart.point_in_time import build_mart, with_barred_periods
 from cardwatch.operators.calendar import on_days, with_days_before
 from cardwatch.rules.corrected import DEFAULT_RULES, CorrectedRules
 from cardwatch.rules.report import publish_report
@@ -43,5 +43,5 @@ def rebuild_report(
     else:
         mart = warehouse.mart.read_days(with_days_before(days, rules.looks_back))
         wanted = on_days("business_date", days)
-    hits = rules.hits_in_mart(mart, HistoryStore(warehouse, BLACKLIST).read()).where(wanted)
+    hits = rules.hits_in_mart(with_barred_periods(mart, HistoryStore(warehouse, BLACKLIST).read())).where(wanted)
     publish_report(warehouse.current_report, hits.withColumnRenamed("business_date", "report_dt"), days)

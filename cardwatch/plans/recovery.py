@@ -1,4 +1,4 @@
-"""Proving that the daily job recovers from a stop."""
+"""Proving that the daily job recovers from a stop, and the control totals by which to tell."""
 
 from datetime import date
 from functools import reduce
@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import OPEN_END
-from cardwatch.history.specs import CORRECTED_SPECS
-from cardwatch.history.store import HistoryStore
+from cardwatch.history.store import stored_histories
 from cardwatch.plans.daily import load_day, run_day
 from cardwatch.sources.inputs import Inputs
 from cardwatch.storage.warehouse import Warehouse
@@ -23,17 +22,26 @@ def recovery_drill(warehouse: Warehouse, day: date, inputs: Inputs) -> None:
 
 def row_counts(warehouse: Warehouse) -> DataFrame:
     """Stored rows per table and load date, and how many of a history's are still open."""
+    return control_totals(warehouse).drop("total_amount", "n_deleted")
 
-    def dated(rows: DataFrame, name: str, loaded: str, is_open: str = "NULL") -> DataFrame:
-        return rows.selectExpr(f"'{name}' AS table_name", f"date({loaded}) AS load_date", f"int({is_open}) AS is_open")
 
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """`row_counts`, with the sum of the operations' amounts and the number of a history's tombstones."""
+
+    def dated(rows: DataFrame, name: str, loaded: str, *measures: str) -> DataFrame:
+        return rows.selectExpr(f"'{name}' AS table_name", f"date({loaded}) AS load_date", *measures)
+
+    standing = [f"int(effective_to = {OPEN_END}) AS is_open", "deleted_flg"]
     tables = [
-        dated(warehouse.fact.read(), "transactions", "file_date"),
+        dated(warehouse.fact.read(), "transactions", "file_date", "amount"),
         dated(warehouse.daily_report.read(), "report", "report_dt"),
-        *(
-            dated(HistoryStore(warehouse, spec).read(), entity, "effective_from", f"effective_to = {OPEN_END}")
-            for entity, spec in CORRECTED_SPECS.items()
-        ),
+        *(dated(rows, entity, "effective_from", *standing) for entity, rows in stored_histories(warehouse).items()),
     ]
-    counted = reduce(DataFrame.unionByName, tables).groupBy("table_name", "load_date")
-    return counted.agg(F.expr("count(*) AS n_rows"), F.expr("sum(is_open) AS n_open"))
+    totals = {
+        "n_rows": "count(*)",
+        "total_amount": "sum(amount)",
+        "n_open": "sum(is_open)",
+        "n_deleted": "sum(deleted_flg)",
+    }
+    grouped = reduce(lambda rows, more: rows.unionByName(more, True), tables).groupBy("table_name", "load_date")
+    return grouped.agg(*(F.expr(f"{sql} AS {name}") for name, sql in totals.items()))

@@ -29,20 +29,20 @@ class CorrectedRules:
         """How many seconds of a card's earlier operations can decide whether one is a hit."""
         return max(self.city_seconds, self.probe_seconds)
 
-    def flag(self, mart: DataFrame, blacklist: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """The mart with one boolean column per rule. The mart is read, shuffled and sorted once for all four."""
-        cards = mark_amount_probe(card_timelines(mart, like), self.probe_rejects, self.probe_seconds)
-        marked = mark_city_change(cards, self.city_seconds).rows
-        return mark_blacklisted(mark_expired_account(marked), blacklist, like=mart)
+    def flag(self, mart: DataFrame, like: DataFrame | None = None) -> DataFrame:
+        """A mart with `barred` periods, given one boolean column per rule. It is shuffled and sorted once for all."""
+        cards = card_timelines(mark_blacklisted(mart), like)
+        probed = mark_amount_probe(cards, self.probe_rejects, self.probe_seconds)
+        return mark_expired_account(mark_city_change(probed, self.city_seconds).rows)
 
-    def hits_in_mart(self, mart: DataFrame, blacklist: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    def hits_in_mart(self, mart: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """One row per operation and rule that it breaks, with its `business_date` and `file_date`."""
-        hits = one_row_per_hit(self.flag(mart, blacklist, like), self.labels)
+        hits = one_row_per_hit(self.flag(mart, like), self.labels)
         return hits.selectExpr(*HIT_COLUMNS, "event_type", "card_num", "business_date", "file_date")
 
     def hits(self, operations: DataFrame, histories: Histories) -> DataFrame:
         """`hits_in_mart` for the mart of these stored operations."""
-        return self.hits_in_mart(build_mart(operations, histories), histories["blacklist"], like=operations)
+        return self.hits_in_mart(build_mart(operations, histories), like=operations)
 
 
 DEFAULT_RULES = CorrectedRules()

@@ -32,8 +32,7 @@ def fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blacklist_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful operations by clients whose passport was blacklisted at the time."""
-    bank = Bank.load(spark, data_dir)
-    return status.mark_blacklisted(bank.mart(), bank.histories["blacklist"]).where("blacklist").selectExpr(*HIT_COLUMNS)
+    return status.mark_blacklisted(Bank.load(spark, data_dir).mart()).where("blacklist").selectExpr(*HIT_COLUMNS)
 
 
 def expired_account_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def cards_to_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards live in the latest card snapshot whose holder is blacklisted or whose contract or passport has expired."""
     histories = stage_histories(spark, data_dir, ["cards", "accounts", "clients", "blacklist"])
     latest = max(distinct_days(read_input(spark, data_dir, CARDS.source), "snapshot_date"), default=date.min)
-    return status.cards_to_block(card_holders(histories), histories["blacklist"], latest)
+    return status.cards_to_block(card_holders(histories), latest)
 
 
 def city_change_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,18 @@ def with_report_id(hits: DataFrame) -> DataFrame:
 
 def publish_report(report: Table, hits: DataFrame, days: Iterable[date] | None = None) -> None:
     """Replace the given report days, or the whole report, with `hits`. A day without hits becomes empty."""
+    by_day = with_report_id(hits).hint("rebalance", "report_dt")
     if days is None:
-        report.overwrite(with_report_id(hits))
+        report.overwrite(by_day)
     else:
-        report.overwrite_days(with_report_id(hits), days)
+        report.overwrite_days(by_day, days)
+
+
+def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each hit of either report with its latest values and its `outcome`: added, withdrawn, changed or kept."""
+    key, values = ["transaction_id", "event_type"], "struct(event_dt, fio, phone, passport_num, report_dt)"
+    outcome = """CASE
+        WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'withdrawn' WHEN old <=> new THEN 'kept' ELSE 'changed'
+    END AS outcome"""
+    paired = before.selectExpr(*key, f"{values} AS old").join(after.selectExpr(*key, f"{values} AS new"), key, "full")
+    return paired.selectExpr(*key, outcome, "coalesce(new, old) AS latest").select(*key, "outcome", "latest.*")

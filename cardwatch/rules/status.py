@@ -6,25 +6,16 @@ Each `mark_` function adds one boolean column to the mart.
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardwatch.facts.sequences import IS_SUCCESS
 from cardwatch.functions.text import full_name
 from cardwatch.functions.times import day_literal, midnight
-from cardwatch.operators.skew import spread_join
 
 
-def mark_blacklisted(mart: DataFrame, blacklist: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add `blacklist`: the passport was barred at the time, by an entry that may have been listed later.
-
-    A version bars from its entry date, or from its own start if it has none, until the version ends.
-    A passport has at most one version per snapshot, so its periods fit in one row.
-    """
-    period = "struct(nvl(CAST(entry_dt AS timestamp_ntz), effective_from) AS since, effective_to AS until)"
-    barred = blacklist.groupBy("passport_num").agg(F.expr(f"collect_list({period}) AS barred"))
-    joined = spread_join(mart, barred, ["passport_num"], "left", salt_by=["transaction_id"], like=like)
+def mark_blacklisted(mart: DataFrame) -> DataFrame:
+    """Turn `barred` into `blacklist`: the passport was barred at the time, by an entry perhaps listed later."""
     is_barred = "exists(barred, period -> transaction_date >= period.since AND transaction_date <= period.until)"
-    return joined.selectExpr(*mart.columns, f"{IS_SUCCESS} AND barred IS NOT NULL AND {is_barred} AS blacklist")
+    return mart.selectExpr("*", f"{IS_SUCCESS} AND barred IS NOT NULL AND {is_barred} AS blacklist").drop("barred")
 
 
 def mark_expired_account(mart: DataFrame) -> DataFrame:
@@ -37,17 +28,16 @@ def mark_expired_passport(mart: DataFrame) -> DataFrame:
     return mart.selectExpr("*", f"{_succeeded_after('passport_valid_to')} AS expired_passport")
 
 
-def cards_to_block(holders: DataFrame, blacklist: DataFrame, day: date) -> DataFrame:
+def cards_to_block(holders: DataFrame, day: date) -> DataFrame:
     """The cards on which any success at the start of `day` would break one of these rules, with the `reasons`."""
     now = midnight(day)
     attempts = holders.where(f"{now} BETWEEN effective_from AND effective_to").selectExpr(
         "*",
-        "card_num AS transaction_id",
         f"{now} AS transaction_date",
         f"{day_literal(day)} AS business_date",
         "'SUCCESS' AS oper_result",
     )
-    marked = mark_expired_passport(mark_expired_account(mark_blacklisted(attempts, blacklist)))
+    marked = mark_expired_passport(mark_expired_account(mark_blacklisted(attempts)))
     reasons = ", ".join(f"if({rule}, '{rule}', NULL)" for rule in ("blacklist", "expired_account", "expired_passport"))
     contact = ("card_num", "account", "client_id", f"{full_name()} AS fio", "phone")
     return marked.selectExpr(*contact, f"array_compact(array({reasons})) AS reasons").where("size(reasons) > 0")

@@ -8,13 +8,16 @@ The rules are the batch ones, which is why the outcome cannot depend on where ba
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.facts.sequences import IS_REJECT, card_timelines
-from cardwatch.mart.point_in_time import Histories, card_holders, enrich, with_city
+from cardwatch.history.specs import CORRECTED_SPECS
+from cardwatch.history.store import HistoryStore, stored_histories
+from cardwatch.mart.point_in_time import HOLDER, Histories, card_holders, enrich, with_city
 from cardwatch.operators.calendar import Scope
 from cardwatch.rules.amount_probe import mark_amount_probe
 from cardwatch.rules.city_change import mark_city_change
@@ -75,14 +78,16 @@ class CurrentReport:
             publish_report(warehouse.current_report, hits.withColumnRenamed("day", "report_dt"), days)
 
 
-def status_alerts(histories: Histories, rules: CorrectedRules = DEFAULT_RULES) -> AlertTable:
-    """Blacklisted passports and expired contracts. Each operation is judged on its own."""
-    holders = card_holders(histories)
+def status_alerts(source: Histories | Warehouse, rules: CorrectedRules = DEFAULT_RULES) -> AlertTable:
+    """Blacklisted passports and expired contracts. Each operation is judged on its own.
+
+    `source` is a fixed set of histories, or a warehouse whose histories are followed as they are loaded.
+    """
+    to_mart = _mart_builder(source, "status")
     labels = {rule: rules.labels[rule] for rule in ("blacklist", "expired_account")}
 
     def compute(operations: DataFrame) -> DataFrame:
-        mart = enrich(operations, histories["terminals"], holders)
-        flagged = mark_blacklisted(mark_expired_account(mart), histories["blacklist"])
+        flagged = mark_blacklisted(mark_expired_account(to_mart(operations)))
         return one_row_per_hit(flagged, labels).selectExpr(*HIT_COLUMNS, "event_type")
 
     return AlertTable("status", schemas.HIT, compute, key="transaction_id")
@@ -134,13 +139,29 @@ def reject_bursts(period_seconds: int = 3600, step_seconds: int = 1200, min_reje
     return AlertTable("reject_bursts", columns, compute, "terminal", "period_start", looks_ahead=period_seconds)
 
 
-def current_report(histories: Histories, rules: CorrectedRules = DEFAULT_RULES) -> CurrentReport:
-    """The whole fraud report, each hit on the day that it happened."""
-    holders = card_holders(histories)
+def current_report(source: Histories | Warehouse, rules: CorrectedRules = DEFAULT_RULES) -> CurrentReport:
+    """The whole fraud report, each hit on the day that it happened. `source` is as for `status_alerts`."""
+    to_mart = _mart_builder(source, "hits")
 
     def compute(operations: DataFrame) -> DataFrame:
-        mart = enrich(operations, histories["terminals"], holders)
-        return rules.hits_in_mart(mart, histories["blacklist"], like=operations)
+        return rules.hits_in_mart(to_mart(operations), like=operations)
 
     columns = schemas.HIT | {"card_num": "string"}
     return CurrentReport(AlertTable("hits", columns, compute, key="card_num", looks_back=rules.looks_back))
+
+
+def _mart_builder(source: Histories | Warehouse, name: str) -> Callable[[DataFrame], DataFrame]:
+    """A function from operations to their mart. Card holders are joined anew only after a history has changed."""
+    if not isinstance(source, Warehouse):
+        return partial(enrich, terminals=source["terminals"], holders=card_holders(source))
+    holders = source.table(f"alerts/{name}_card_holders", HOLDER)
+
+    def to_mart(operations: DataFrame) -> DataFrame:
+        stores = (HistoryStore(source, spec) for spec in CORRECTED_SPECS.values())
+        built_from = {"histories": [part.folder for store in stores for part in store.table.parts()]}
+        histories = stored_histories(source)
+        if holders.notes() != built_from:
+            holders.overwrite(card_holders(histories), built_from)
+        return enrich(operations, histories["terminals"], holders.read())
+
+    return to_mart

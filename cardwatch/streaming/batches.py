@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.schemas import INPUT_TABLES, ddl
+from cardwatch.storage.scratch import own_scratch
 from cardwatch.storage.warehouse import Warehouse
 
 
@@ -26,12 +27,14 @@ def start(
     """Call `job` with each batch and its unique name, resuming from the checkpoint in the warehouse.
 
     With `every`, such as '1 minute', the query runs until stopped; without, it ends when it has caught up.
+    Whatever a job stages is removed after its batch.
     """
 
     def run(rows: DataFrame, number: int) -> None:
         # Numbers start again with a new checkpoint, and so does the query id.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        job(rows, f"{name}-{query_id}-{number}")
+        with own_scratch(warehouse.spark):
+            job(rows, f"{name}-{query_id}-{number}")
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.facts.load import changed_by, merge_deliveries
+from cardwatch.history.specs import CORRECTED_SPECS
 from cardwatch.history.store import HistoryStore
 from cardwatch.session import run_together
-from cardwatch.sources.drop_folder import FILE_NAME, discover
-from cardwatch.sources.staging import archive_batch, stage_files
-from cardwatch.storage.scratch import stage_and_measure
+from cardwatch.sources.drop_folder import FILE_NAME, KINDS, discover
+from cardwatch.sources.intake import WORKBOOK_KINDS, Intake, is_partial_list, listed_on
+from cardwatch.storage.scratch import stage
 from cardwatch.storage.warehouse import Warehouse
 from cardwatch.streaming.batches import start
 
+FILES_PER_BATCH = 5000
+
 
 class Follower(Protocol):
     def refresh(self, warehouse: Warehouse, changed: DataFrame) -> object:
@@ -29,7 +32,7 @@ def start_transaction_stream(
     """Merge each batch of raw rows into the fact, then refresh the alert tables that follow it."""
 
     def load(rows: DataFrame, batch: str) -> None:
-        merge_deliveries(warehouse, rows, batch)
+        merge_deliveries(warehouse, rows, batch, whole_files=False)
         changed = changed_by(warehouse, batch)
         run_together(warehouse.spark, *(partial(follower.refresh, warehouse, changed) for follower in followers))
 
@@ -37,36 +40,64 @@ def start_transaction_stream(
 
 
 def start_history_stream(snapshots: DataFrame, store: HistoryStore, every: str | None = None) -> StreamingQuery:
-    """Merge snapshots into a history as they arrive. They must come in date order, each within one batch."""
+    """Merge snapshots into a history as they arrive. Each must come within one batch."""
     return start(snapshots, store.warehouse, store.spec.entity, lambda rows, batch: store.load(rows), every)
 
 
 def start_drop_folder_stream(
-    folder: str, warehouse: Warehouse, files_per_batch: int = 5000, every: str | None = None
+    folder: str, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
 ) -> StreamingQuery:
-    """Stage and archive each pending file of the drop folder exactly once.
+    """Stage and archive each pending file of the drop folder exactly once, and go no further."""
+
+    def consume(arrived: DataFrame, batch: str) -> None:
+        _take_files(Intake(warehouse, folder, batch), arrived, load_date="CAST(NULL AS date)").archive()
+
+    return start(_file_names(warehouse, folder, files_per_batch), warehouse, "drop_folder", consume, every)
+
 
-    The stream carries only file names. Content goes through the batch readers, which can split a large extract.
+def start_warehouse_stream(
+    folder: str,
+    warehouse: Warehouse,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+    zone: str = "UTC",
+) -> StreamingQuery:
+    """Carry each pending file of the drop folder into the fact, or into the terminal or blacklist history.
+
+    A file counts for the day on which it was last modified, in `zone`, so the result is that of one daily run per
+    day, however the batches fall. Should more of a day's workbooks follow later, its whole list is merged again.
     """
+
+    def load_list(intake: Intake, entity: str, kind: str) -> None:
+        store = HistoryStore(warehouse, CORRECTED_SPECS[entity])
+        for day in intake.days(kind):
+            store.load(listed_on(warehouse, kind, day), is_partial_list(warehouse, kind, day), again=True)
+
+    def load(arrived: DataFrame, batch: str) -> None:
+        arrival_day = f"date(convert_timezone('UTC', '{zone}', arrived_at))"
+        intake = _take_files(Intake(warehouse, folder, batch), arrived, arrival_day)
+        loads = [partial(load_list, intake, entity, kind) for entity, kind in WORKBOOK_KINDS.items()]
+        if intake.days("transactions"):
+            loads.append(partial(merge_deliveries, warehouse, intake.deliveries(), batch, whole_files=False))
+        run_together(warehouse.spark, *loads)
+        intake.archive()
+
+    return start(_file_names(warehouse, folder, files_per_batch), warehouse, "drops_to_warehouse", load, every)
+
+
+def _file_names(warehouse: Warehouse, folder: str, files_per_batch: int) -> DataFrame:
+    """The stream carries only names. Content goes through the batch readers, which can split a large extract."""
     listing = warehouse.spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
     files = listing.schema("path string, modificationTime timestamp, length bigint, content binary")
     # Spark would otherwise pass over a file whose own timestamp is a week behind the newest.
-    names = files.option("maxFileAge", "36500d").load(folder).selectExpr(FILE_NAME)
-    return start(names, warehouse, "drop_folder", partial(_take_files, warehouse, folder), every)
-
-
-def _take_files(warehouse: Warehouse, folder: str, arrived: DataFrame, batch: str) -> None:
-    """Take the batch's files, and any empty ones, which give a stream no row. The ledger rules out repeats."""
-    pending = discover(warehouse.spark, folder).where("status = 'pending'")
-    offered = pending.join(arrived.selectExpr("file_name", "true AS arrived").distinct(), "file_name", "left")
-    ledger = warehouse.loaded_files
-    taken_before = ledger.scan(part for part in ledger.parts() if part.batch != batch)
-    new = offered.where("arrived OR size_bytes = 0").join(taken_before, "file_name", "left_anti")
-    new, files = stage_and_measure(new, "collect_list(if(arrived, struct(kind, file_name), NULL))")
+    return files.option("maxFileAge", "36500d").load(folder).selectExpr(FILE_NAME)
 
-    def stage_kind(kind: str) -> None:
-        names = [file.file_name for file in files if file.kind == kind]
-        stage_files(warehouse, folder, kind, batch, F.col("file_name").isin(names))
 
-    run_together(warehouse.spark, *(partial(stage_kind, kind) for kind in {file.kind for file in files}))
-    archive_batch(warehouse, folder, new, batch)
+def _take_files(intake: Intake, arrived: DataFrame, load_date: str) -> Intake:
+    """Take the batch's files, and any empty ones, which give a stream no row."""
+    spark = intake.warehouse.spark
+    marks = arrived.selectExpr("file_name", "true AS arrived").distinct()
+    offered = discover(spark, intake.folder).join(marks, "file_name", "left").where("arrived OR size_bytes = 0")
+    offered = stage(offered.withColumn("load_date", F.expr(load_date)))
+    run_together(spark, *(partial(intake.take, kind, offered) for kind in KINDS))
+    return intake

@@ -7,15 +7,18 @@ import pytest
 
 from cardwatch import schemas
 from cardwatch.cli import main
-from cardwatch.history.specs import CARDS, CORRECTED_SPECS, TERMINALS
+from cardwatch.history.merge import with_text_period
+from cardwatch.history.specs import BLACKLIST, CARDS, CORRECTED_SPECS
 from cardwatch.history.store import HistoryStore, stored_histories
 from cardwatch.plans.daily import load_history, run_day
 from cardwatch.portable_sql import relation, with_relations
+from cardwatch.rules.report import compare_reports
 from cardwatch.sources.inputs import BankInputs, TableInputs
+from cardwatch.sources.intake import late_table
 from cardwatch.storage.table import Table
 from tests.files import extract, in_memory_database, text_rows, workbook
 from tests.messy_bank import messy_tables
-from tests.support import assert_matches, bag, day, frame, without_checked_id, write_tables
+from tests.support import assert_matches, at, bag, day, frame, without_checked_id, write_tables
 
 FIRST_TWO_DAYS = with_relations(f"SELECT * FROM daily_hits WHERE report_dt <= '{day(2)}'")
 
@@ -26,6 +29,10 @@ def contents(warehouse):
     return [bag(table.read()) for table in tables] + [bag(rows) for rows in stored_histories(warehouse).values()]
 
 
+def passports(*numbers):
+    return workbook(text_rows([None, number] for number in numbers))
+
+
 def test_stops_and_reruns_lose_and_double_nothing(spark, messy, warehouse, monkeypatch):
     inputs, publish = TableInputs(messy), Table.publish
     run_day(spark, day(1), inputs, warehouse.folder)
@@ -56,9 +63,9 @@ def test_runs_with_busy_keys_split(spark, messy, warehouse, as_if_large):
     assert_matches(without_checked_id(warehouse.daily_report.read()), messy, FIRST_TWO_DAYS)
 
 
-def test_files_and_a_database_give_the_same_report_as_tables(spark, messy, warehouse, tmp_path):
-    tables, drop, database = messy_tables(), tmp_path / "drop", in_memory_database(spark)
-    drop.mkdir()
+def test_files_and_a_database_give_the_same_report_as_tables(spark, messy, warehouse, drop, tmp_path):
+    tables, source, database = messy_tables(), tmp_path / "source.json", in_memory_database(spark)
+    source.write_text(json.dumps({"jdbc": database.options, "split_by": {"clients": '"date_of_birth"'}}))
     lines = [row for row in tables["card_transactions"] if "\n" not in "".join(filter(None, row[:7]))]
     for number in (1, 2):
         dated = {name: [row[:-1] for row in rows if row[-1] == day(number)] for name, rows in tables.items()}
@@ -69,10 +76,6 @@ def test_files_and_a_database_give_the_same_report_as_tables(spark, messy, wareh
         }
         for kind, content in files.items():
             (drop / f"{kind}_{day(number):%Y%m%d}").write_bytes(content)
-    source = tmp_path / "source.json"
-    source.write_text(json.dumps({"jdbc": database.options, "split_by": {"clients": '"date_of_birth"'}}))
-
-    for number in (1, 2):
         for entity in ("clients", "accounts", "cards"):
             name = CORRECTED_SPECS[entity].source
             live = frame(spark, schemas.INPUT_TABLES[name], [row for row in tables[name] if row[-1] == day(number)])
@@ -87,15 +90,68 @@ def test_files_and_a_database_give_the_same_report_as_tables(spark, messy, wareh
 
 
 @pytest.mark.parametrize("damaged", [b"", b"not a workbook"])
-def test_an_unreadable_workbook_deletes_no_terminals(warehouse, tmp_path, damaged):
-    drop = tmp_path / "drop"
-    drop.mkdir()
-    (drop / "terminals_20210301").write_bytes(workbook(text_rows([["T1"], ["T2"]])))
-    (drop / "terminals_20210302_a").write_bytes(workbook(text_rows([["T1"]])))
-    (drop / "terminals_20210302_b").write_bytes(damaged)
-    for number in (1, 2):
-        load_history(warehouse, BankInputs(str(drop)), day(number), TERMINALS)
-    assert HistoryStore(warehouse, TERMINALS).live().count() == 2
+def test_a_list_with_an_unreadable_workbook_adds_passports_but_removes_none(warehouse, drop, damaged):
+    store = HistoryStore(warehouse, BLACKLIST)
+
+    def run(number, *workbooks):
+        for branch, content in enumerate(workbooks):
+            (drop / f"passport_blacklist_{day(number):%Y%m%d}_{branch}").write_bytes(content)
+        load_history(warehouse, BankInputs(str(drop)), day(number), BLACKLIST)
+        return sorted(row.passport_num for row in store.live().collect())
+
+    assert run(1, passports("P1", "P2")) == ["P1", "P2"]
+    assert run(2, passports("P1", "P3"), damaged) == ["P1", "P2", "P3"]
+    assert run(3, damaged) == run(4) == ["P1", "P2", "P3"]
+    assert run(5, passports("P3")) == ["P3"]
+    assert (store.loaded_days(), store.partial_days()) == ([day(1), day(2), day(5)], [day(2)])
+
+
+def test_the_next_run_takes_whatever_awaits_and_a_rerun_needs_no_file(spark, warehouse, drop, tmp_path):
+    database = in_memory_database(spark)
+    for entity in ("clients", "accounts", "cards"):
+        frame(spark, CORRECTED_SPECS[entity].columns, []).write.save(format="jdbc", dbtable=entity, **database.options)
+    names = {1: ["20210301"], 2: ["20210301_late", "02032021", "undated"]}
+    for number, own in names.items():
+        for name in own:
+            (drop / f"transactions_{name}").write_bytes(extract([[name, str(at(1)), "1", "1", "", "", ""]]))
+            (drop / f"passport_blacklist_{name}").write_bytes(passports(name))
+        run_day(spark, day(number), BankInputs(str(drop), database), warehouse.folder)
+
+    loaded = [(name, day(number)) for number, own in names.items() for name in own]
+    assert bag(warehouse.fact.read().select("transaction_id", "file_date")) == bag(loaded)
+    assert warehouse.surplus_deliveries.read().isEmpty()
+    assert bag(spark.table("live_blacklist").select("passport_num")) == bag([("02032021",), ("undated",)])
+    late = late_table(warehouse, "passport_blacklist").read()
+    assert bag(late) == bag([("passport_blacklist_20210301_late", day(2))])
+    assert len(list((tmp_path / "warehouse" / "archive").iterdir())) == warehouse.loaded_files.read().count() == 8
+
+    finished = contents(warehouse)
+    (tmp_path / "emptied").mkdir()
+    for number in names:
+        run_day(spark, day(number), BankInputs(str(tmp_path / "emptied"), database), warehouse.folder)
+    assert contents(warehouse) == finished
+
+
+def test_a_missed_day_leaves_the_warehouse_as_if_it_had_come_in_its_turn(spark, messy, warehouse):
+    for number in (1, 3, 4):
+        run_day(spark, day(number), TableInputs(messy), warehouse.folder)
+    before, first_day = warehouse.daily_report.read(), warehouse.daily_report.parts()[0]
+    run_day(spark, day(2), TableInputs(messy), warehouse.folder)
+
+    after = warehouse.daily_report.read()
+    assert first_day in warehouse.daily_report.parts()
+    assert_matches(without_checked_id(after), messy, relation("daily_hits"))
+    assert_matches(warehouse.fact.read(), messy, relation("operations"))
+    for entity, history in stored_histories(warehouse).items():
+        assert_matches(with_text_period(history), messy, relation(f"{entity.removesuffix('s')}_history"))
+    old, new = ({(row[1], row[6]): (*row[2:6], row[7]) for row in bag(report)} for report in (before, after))
+    outcomes = dict.fromkeys(old, "withdrawn") | dict.fromkeys(new, "added")
+    outcomes |= {hit: "kept" if old[hit] == new[hit] else "changed" for hit in old.keys() & new.keys()}
+    assert bag(compare_reports(before, after)) == bag((*hit, outcomes[hit], *(old | new)[hit]) for hit in outcomes)
+
+    finished = contents(warehouse)
+    main(["load-missed-day", "--day", str(day(2)), "--tables", messy, "--warehouse", warehouse.folder])
+    assert contents(warehouse) == finished
 
 
 def test_steps_run_alone_from_the_command_line(messy, warehouse, capsys):

@@ -11,7 +11,7 @@ from cardwatch.history.damage import audit, repair
 from cardwatch.history.merge import build_history
 from cardwatch.history.queries import continued_client_history
 from cardwatch.history.specs import ACCOUNTS, BLACKLIST, CARDS, LITERAL_SPECS
-from cardwatch.history.store import HistoryStore
+from cardwatch.history.store import HistoryStore, offer_live_views
 from cardwatch.operators.calendar import day_by_day
 from cardwatch.sources.tables import read_input
 from cardwatch.storage.table import Table
@@ -70,7 +70,44 @@ def test_keyless_and_surplus_rows_are_set_aside_and_live_rows_have_a_view(spark,
     assert bag(store.set_aside.read().select("card_num", "account", "reason")) == bag(
         [("1", None, "surplus"), (None, "A", "keyless")]
     )
-    assert bag(spark.table(store.register_live_view())) == bag([("1", "C")])
+    assert bag(spark.table("live_cards")) == bag([("1", "C")])
+
+
+def test_the_live_view_follows_loads_and_withdrawals(spark, warehouse):
+    raw, store = cards(spark, ("1", "A", 1), ("1", "B", 2)), HistoryStore(warehouse, CARDS)
+    view = offer_live_views(warehouse)["cards"]
+    assert spark.table(view).isEmpty()
+    for (_, snapshot), account in zip(day_by_day(raw, "snapshot_date"), "AB"):
+        store.load(snapshot)
+        assert bag(spark.table(view)) == bag([("1", account)])
+    store.withdraw(day(2), raw)
+    assert bag(spark.table(view)) == bag([("1", "A")])
+
+
+@pytest.mark.parametrize("spec", [ACCOUNTS, BLACKLIST], ids=lambda spec: spec.entity)
+def test_snapshots_may_come_in_any_order(spark, messy, warehouse, spec):
+    raw, store = read_input(spark, messy, spec.source), HistoryStore(warehouse, spec)
+    for number in (4, 1, 3, 2):
+        store.load(raw.where(f"snapshot_date = '{day(number)}'"))
+    assert bag(store.read()) == bag(build_history(raw, spec))
+
+
+def test_a_history_that_drops_changes_needs_the_later_snapshots_to_take_an_earlier_one(spark, warehouse):
+    raw, spec = cards(spark, ("1", "A", 1), ("1", None, 2), ("1", "B", 3)), LITERAL_SPECS["cards"]
+    store = HistoryStore(warehouse, spec)
+    store.load(raw.where(f"snapshot_date > '{day(1)}'"))
+    with pytest.raises(ValueError, match="load them again together"):
+        store.load(raw)
+    store.load(raw, again=True)
+    assert bag(store.read()) == bag(build_history(raw, spec))
+
+
+def test_a_snapshot_without_changes_rewrites_nothing(spark, warehouse):
+    store = HistoryStore(warehouse, CARDS)
+    store.load(cards(spark, ("1", "A", 1)))
+    parts = store.table.parts()
+    store.load(cards(spark, ("1", "A", 2)))
+    assert (store.table.parts(), store.loaded_days()) == (parts, [day(1), day(2)])
 
 
 def test_old_months_are_not_rewritten_yet_a_long_delisted_passport_stays_out(spark, warehouse):
@@ -101,6 +138,8 @@ def test_a_withdrawal_that_cannot_finish_changes_nothing(spark, warehouse, monke
     store.withdraw(day(2), raw)
     store.load(raw)
     assert bag(store.read()) == bag([("1", "A", at(1), at(3, -1), 0), ("1", "B", at(3), OPEN_END, 0)])
+    store.load(cards(spark, ("1", "corrected", 2)), again=True)
+    assert [row.account for row in store.read().orderBy("effective_from").collect()] == ["A", "corrected", "B"]
 
 
 def test_a_repaired_history_passes_the_audit_and_needs_no_second_repair(spark, messy):

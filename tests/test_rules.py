@@ -101,6 +101,6 @@ def test_report_ids_do_not_depend_on_how_hits_are_divided(spark, cases):
 
 def test_all_four_rules_share_one_shuffle_by_card_and_stay_in_the_jvm(spark, cases):
     plan = final_plan(hits(spark, cases, CorrectedRules()))
-    # The operations by card, and the blacklist alone by passport.
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["card_num", "passport_num"]
+    # The blacklist has met the card holders before, so only the operations are left to shuffle.
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["card_num"]
     assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Python", "SinglePartition"))

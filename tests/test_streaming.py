@@ -1,23 +1,34 @@
 """Streams against their batch counterparts. All rows and files are made up for the tests."""
 
+import os
+from datetime import UTC
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cardwatch import schemas
 from cardwatch.history.merge import with_text_period
-from cardwatch.history.specs import TERMINALS
+from cardwatch.history.specs import CORRECTED_SPECS, TERMINALS
 from cardwatch.history.store import HistoryStore
 from cardwatch.plans.ad_hoc import Bank
+from cardwatch.plans.recovery import control_totals
 from cardwatch.portable_sql import relation
 from cardwatch.sources.staging import staging_table
+from cardwatch.storage.scratch import scratch_path
 from cardwatch.storage.table import Table
 from cardwatch.streaming import alerts
 from cardwatch.streaming.batches import read_arrivals
-from cardwatch.streaming.loads import start_drop_folder_stream, start_history_stream, start_transaction_stream
+from cardwatch.streaming.loads import (
+    start_drop_folder_stream,
+    start_history_stream,
+    start_transaction_stream,
+    start_warehouse_stream,
+)
 from tests.files import extract, text_rows, workbook
 from tests.messy_bank import messy_tables
-from tests.support import arrow_table, assert_matches, at, bag, day, without_checked_id
+from tests.support import OPEN_END, arrow_table, assert_matches, at, bag, day, frame, without_checked_id
 
 
 @pytest.fixture
@@ -28,7 +39,8 @@ def landing(tmp_path):
 
 def arrive(spark, landing, table, rows):
     name = f"{len(list(landing.iterdir()))}.parquet"
-    pq.write_table(arrow_table(schemas.INPUT_TABLES[table], rows), landing / name)
+    pq.write_table(arrow_table(schemas.INPUT_TABLES[table], rows), landing / f".{name}")
+    (landing / f".{name}").rename(landing / name)
     return read_arrivals(spark, str(landing), table)
 
 
@@ -87,6 +99,80 @@ def test_late_operations_complete_a_chain_across_midnight_and_then_break_it(spar
     assert not send((1, -10, "TIMEOUT"))
 
 
+def test_reject_bursts_are_hours_that_start_every_twenty_minutes(spark, warehouse, landing):
+    bursts = alerts.reject_bursts()
+    for batch in ([(0, "REJECT"), (1200, "REJECT"), (1199, "SUCCESS"), (3600, "REJECT")], [(3599, "REJECT")]):
+        rows = [(str(time), str(at(2, time)), str(time), "1", "", result, "T", "f", day(2)) for time, result in batch]
+        stream = arrive(spark, landing, "card_transactions", rows)
+        start_transaction_stream(stream, warehouse, [bursts]).awaitTermination()
+    assert bag(bursts.read(warehouse)) == bag([("T", at(2), 4, 3, 4799), ("T", at(2, 1200), 3, 3, 8399)])
+
+
+def test_a_late_cause_raises_alerts_up_to_an_hour_after_it(spark, warehouse, landing):
+    versions = [(city, "POS", city, None, at(1), OPEN_END, 0) for city in ("Омск", "Тула")]
+    changes = alerts.city_change_alerts(frame(spark, schemas.TERMINAL | schemas.VERSION, versions))
+    for batch, flagged in (([(n, "Омск") for n in (-601, 3000, 3001)], []), ([(-600, "Тула")], ["-600", "3000"])):
+        rows = [(str(time), str(at(2, time)), "1", "1", "", "SUCCESS", city, "f", day(3)) for time, city in batch]
+        stream = arrive(spark, landing, "card_transactions", rows)
+        start_transaction_stream(stream, warehouse, [changes]).awaitTermination()
+        assert sorted(row.transaction_id for row in changes.read(warehouse).collect()) == flagged
+
+
+def test_a_running_stream_sees_a_new_card_and_leaves_no_scratch(spark, warehouse, landing):
+    def load(entity, number, row):
+        spec = CORRECTED_SPECS[entity]
+        snapshot = frame(spark, spec.columns | schemas.SNAPSHOT_DATE, [row | {"snapshot_date": day(number)}])
+        HistoryStore(warehouse, spec).load(snapshot)
+
+    load("terminals", 1, {"terminal_id": "T"})
+    load("clients", 1, {"client_id": "C"})
+    load("accounts", 1, {"account": "A", "client": "C", "valid_to": at(0)})
+    report, scratch = alerts.current_report(warehouse), Path(scratch_path(spark, "probe")).parent
+    query = start_transaction_stream(arrive(spark, landing, "card_transactions", []), warehouse, [report], "1 second")
+    try:
+        query.processAllAvailable()
+        for number in (1, 2):
+            load("cards", number, {"card_num": str(number), "account": "A"})
+            staged = set(scratch.iterdir())
+            row = (str(number), str(at(number)), "1", str(number), "", "SUCCESS", "T", "f", day(number))
+            arrive(spark, landing, "card_transactions", [row])
+            query.processAllAvailable()
+            assert set(scratch.iterdir()) == staged
+    finally:
+        query.stop()
+    assert bag(report.read(warehouse).select("transaction_id")) == bag([("1",), ("2",)])
+
+
+def test_dropped_files_reach_the_fact_and_histories_however_batches_fall(warehouse, drop, monkeypatch):
+    def send(number, **files):
+        for name, content in files.items():
+            (drop / name).write_bytes(content)
+            os.utime(drop / name, (at(number, 3600).replace(tzinfo=UTC).timestamp(),) * 2)
+
+    def start():
+        return start_warehouse_stream(str(drop), warehouse, files_per_batch=2)
+
+    def payments(*amounts):
+        return extract([[str(place), str(at(1)), amount, "1", "", "", ""] for place, amount in enumerate(amounts)])
+
+    lists = {name: workbook(text_rows([[name]])) for name in "ABCDE"}
+    send(1, transactions_a=payments("5"), terminals_a=lists["A"], terminals_b=lists["B"], terminals_c=lists["C"])
+    stop_at(monkeypatch, "history/terminals", start)
+    send(2, transactions_b=payments("6", "7", "bad"), terminals_d=lists["D"], terminals_empty=b"")
+    send(3, terminals_20210302=lists["E"], terminals_20210303=lists["A"])
+    start().awaitTermination()
+    assert bag(control_totals(warehouse)) == bag(
+        [
+            ("transactions", day(1), 1, 5, None, None),
+            ("transactions", day(2), 1, 7, None, None),
+            ("terminals", day(1), 3, None, 1, 0),
+            ("terminals", day(2), 1, None, 0, 0),
+            ("terminals", day(3), 3, None, 3, 3),
+        ]
+    )
+    assert warehouse.loaded_files.read().count() == 9
+
+
 def test_history_stream_ignores_empty_and_repeated_batches(spark, messy, warehouse, landing):
     store, rows = HistoryStore(warehouse, TERMINALS), messy_tables()[TERMINALS.source]
     for numbers in ([1, 2], [], [2], [4]):
