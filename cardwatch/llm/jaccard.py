@@ -12,7 +12,6 @@ Shingles are compared by hashes of at least 48 bits. Counting links is quadratic
 that are all near copies of one another, but that work is spread over tasks of bounded size.
 """
 
-import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -34,7 +33,7 @@ from cardwatch.llm.arrays import (
     select_rows,
 )
 from cardwatch.llm.corpus import TEXT, one_row_per_id
-from cardwatch.llm.packets import PACKET, pack, unpack
+from cardwatch.llm.packets import PACKET, Route, by_bucket, unpack
 from cardwatch.llm.set_skipping import Sets, least_size, similar_sets
 from cardwatch.llm.shingles import shingle_sets
 from cardwatch.operators.graph import connected_components
@@ -72,8 +71,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80, blo
     spark, texts = documents.sparkSession, one_row_per_id(documents, TEXT)
     profiles, n_shingles = stage_and_measure(_profiles(texts, width), "nvl(sum(n_shingles), 0)")
     classes, common = run_together(spark, lambda: stage(_classes(profiles)), lambda: _common_shingles(profiles))
-    buckets = max(shuffle_partitions(spark), math.ceil(n_shingles / BUCKET_SHINGLES))
-    sets = stage(_linkable_sets(_shared_tokens(texts, width, common, buckets), classes, percent, buckets))
+    tasks = shuffle_partitions(spark)
+    route = Route.to(tasks * (1 + n_shingles // (tasks * BUCKET_SHINGLES)))
+    sets = stage(_linkable_sets(_shared_tokens(texts, width, common, route), classes, percent, route))
     links = stage(_join_blocks(_paired_blocks(sets, block_sets), percent))
 
     components = connected_components(links.selectExpr("class_id AS src", "root AS dst"))
@@ -138,7 +138,7 @@ def _common_shingles(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray, np.nd
     return table["shingle"].to_numpy(), tokens, table["leader"].to_numpy()
 
 
-def _shared_tokens(texts: DataFrame, width: int, common: tuple[np.ndarray, ...], buckets: int) -> DataFrame:
+def _shared_tokens(texts: DataFrame, width: int, common: tuple[np.ndarray, ...], route: Route) -> DataFrame:
     """Packets of (doc_id, token, leader) for the shingles that several documents hold, bucketed by document.
 
     A shingle's holders meet in one bucket to be counted. Those of a common shingle need not, and are spread evenly;
@@ -152,8 +152,8 @@ def _shared_tokens(texts: DataFrame, width: int, common: tuple[np.ndarray, ...],
                 shingles, offsets = shingle_sets(chunk, width)
                 holders = np.repeat(batch["doc_id"][rows].to_numpy(), np.diff(offsets))
                 places = find(shared_common.value[0], shingles)
-                targets = _id_hash(np.where(places < 0, shingles, holders)) % buckets
-                yield pack(targets, holders, np.where(places < 0, shingles & SHINGLE_MASK, ~places))
+                targets = _id_hash(np.where(places < 0, shingles, holders))
+                yield route.send(targets, holders, np.where(places < 0, shingles & SHINGLE_MASK, ~places))
 
     def count(key: tuple[pa.Scalar], packets: pa.Table) -> pa.Table:
         _, common_tokens, common_leaders = shared_common.value
@@ -171,13 +171,12 @@ def _shared_tokens(texts: DataFrame, width: int, common: tuple[np.ndarray, ...],
         leaders[: len(common_places)] = common_leaders[common_places]
         by_holder = np.argsort(holders, kind="stable")
         holders, held = holders[by_holder], row_numbers(bounds)[by_holder]
-        return pa.table(pack(_id_hash(holders) % buckets, holders, tokens[held], leaders[held]))
+        return pa.table(route.send(_id_hash(holders), holders, tokens[held], leaders[held]))
 
-    dealt = texts.mapInArrow(deal, PACKET).repartitionById(buckets, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(count, PACKET)
+    return route.deliver(texts.mapInArrow(deal, PACKET), width=2).applyInArrow(count, PACKET)
 
 
-def _linkable_sets(shared: DataFrame, classes: DataFrame, percent: int, buckets: int) -> DataFrame:
+def _linkable_sets(shared: DataFrame, classes: DataFrame, percent: int, route: Route) -> DataFrame:
     """The classes with enough shared tokens for a link: those tokens in order, and the leader of each in the prefix."""
 
     def assemble(packets: pa.Table, members: pa.Table) -> pa.Table:
@@ -197,9 +196,9 @@ def _linkable_sets(shared: DataFrame, classes: DataFrame, percent: int, buckets:
             .append_column("leaders", list_array(leaders[kept][in_prefix], offsets_of(in_prefix)[sets.offsets]))
         )
 
-    members = classes.selectExpr(f"int(id_hash % {buckets}) AS bucket", "class_id", "n_shingles", "copies")
+    members = classes.selectExpr(f"int(id_hash % {route.buckets}) AS bucket", "class_id", "n_shingles", "copies")
     schema = "class_id bigint, n_shingles bigint, copies bigint, tokens array<bigint>, leaders array<bigint>"
-    return shared.groupBy("bucket").cogroup(members.groupBy("bucket")).applyInArrow(assemble, schema)
+    return route.deliver(shared, width=3).cogroup(by_bucket(members)).applyInArrow(assemble, schema)
 
 
 def _paired_blocks(sets: DataFrame, block_sets: int) -> DataFrame:

@@ -4,15 +4,59 @@ A Spark row costs far more than the two or three numbers in it. A packet holds a
 bucket, stored byte plane by byte plane, so that unused high bytes and runs of one id take next to no room.
 """
 
+import math
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
-from cardwatch.llm.arrays import run_offsets
+from cardwatch.llm.arrays import mix, run_offsets
+from cardwatch.operators.skew import shuffle_partitions
 
 PACKET = "bucket int, packet binary"
+DIRECT_BUCKETS = 1 << 14
+
+
+@dataclass(frozen=True)
+class Route:
+    """How records reach `buckets` buckets.
+
+    With very many buckets, a batch has only a record or two for each. Buckets are then gathered into groups of
+    `lanes`, the square root of their number. A batch sends each group a single packet, through one of the group's
+    lanes, and a second shuffle sorts each lane's records out. So packets stay large and tasks small.
+    """
+
+    buckets: int
+    lanes: int
+
+    @classmethod
+    def to(cls, buckets: int) -> "Route":
+        return cls(buckets, 1 if buckets <= DIRECT_BUCKETS else math.isqrt(buckets))
+
+    def send(self, hashes: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """Packets that take each record to the bucket that is its hash modulo `buckets`."""
+        groups, places = np.divmod(hashes % self.buckets, self.lanes)
+        if self.lanes == 1:
+            return pack(groups, *columns)
+        lane = int(mix(hashes.sum(keepdims=True))[0]) % self.lanes
+        return pack(groups * self.lanes + lane, places, *columns)
+
+    def deliver(self, packets: DataFrame, width: int) -> GroupedData:
+        """Sent packets of records with `width` columns, grouped by their final bucket."""
+
+        def forward(key: tuple[pa.Scalar], lane: pa.Table) -> pa.Table:
+            places, *columns = unpack(lane, width + 1)
+            return pa.table(pack(key[0].as_py() // self.lanes * self.lanes + places, *columns))
+
+        return by_bucket(packets if self.lanes == 1 else by_bucket(packets).applyInArrow(forward, PACKET))
+
+
+def by_bucket(rows: DataFrame) -> GroupedData:
+    """Group by `bucket`, dealing the buckets out to the tasks in turn; hashing them would load tasks unevenly."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
 
 
 def pack(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cardwatch.llm import jaccard, packets
 from cardwatch.llm.arrays import offsets_of
 from cardwatch.llm.jaccard import near_duplicates
 from cardwatch.llm.queries import near_duplicate_groups
@@ -69,7 +70,9 @@ def test_chains_and_shared_passages(spark):
     assert bag(near_duplicates(texts(spark, documents.items()))) == by_all_pairs(documents)
 
 
-def test_large_groups_are_split_without_losing_or_doubling_a_link(spark, as_if_large):
+def test_large_groups_are_split_without_losing_or_doubling_a_link(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard, "BUCKET_SHINGLES", 500)
+    monkeypatch.setattr(packets, "DIRECT_BUCKETS", 10)
     documents = drifting_copies(2)
     found = near_duplicates(texts(spark, documents.items()), width=3, percent=60, block_sets=16)
     assert bag(found) == by_all_pairs(documents, 3, 60)
