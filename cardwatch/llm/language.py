@@ -19,6 +19,7 @@ from cardwatch.llm.corpus import pick
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
 BUCKET_BITS = 16
+CHANCE = -np.log(1 << BUCKET_BITS)
 MAX_LANGUAGES = 512
 TEXT_BYTES = 1 << 19
 
@@ -70,7 +71,10 @@ def train_language_model(documents: DataFrame, smoothing: float = 0.1) -> Langua
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `lang_pred` and its probability `lang_score` for each whole `text`, replacing columns of these names.
+    """Add `lang_pred` and `lang_score` for each whole `text`, replacing columns of these names.
+
+    The score is the language's probability, times the share of the text's n-grams that are likelier in it than
+    by chance. So a text in a script that was never learned scores low, although some language must win.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows no language.
     A tie goes to the language that sorts first. Rows are neither moved nor merged.
@@ -85,9 +89,11 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         evidence = [counts.dot(row) / LONGEST_NGRAM + prior for row, prior in zip(matrix.value, log_priors)]
         best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         if evidence:
-            has_letters = np.diff(counts.offsets) > 0
-            best = (np.argmax(evidence, axis=0) + 1) * has_letters
-            score = has_letters / np.exp(evidence - np.max(evidence, axis=0)).sum(axis=0)
+            winners = np.argmax(evidence, axis=0)
+            is_typical = matrix.value[winners[row_numbers(counts.offsets)], counts.columns] > CHANCE
+            typical, total = (row_sums(counts.values * share, counts.offsets) for share in (is_typical, 1))
+            best = (winners + 1) * (total > 0)
+            score = typical / np.maximum(total, 1) / np.exp(evidence - np.max(evidence, axis=0)).sum(axis=0)
         return pa.StructArray.from_arrays([names.take(best), score], ["lang", "score"])
 
     @F.arrow_udf("lang string, score double")

@@ -20,7 +20,7 @@ ODD_ROWS = [
     (5, "a lesser text"),
     (5, "the greater text"),
     (None, "no id"),
-    (-6, LONG_TEXT),
+    (-7, LONG_TEXT),
 ]
 ODD_DOCUMENTS = {doc_id: text for doc_id, text in ODD_ROWS if doc_id is not None}
 

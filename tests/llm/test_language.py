@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from statistics import mean
 
 import pytest
 
@@ -42,16 +43,20 @@ def test_scores_equal_a_plain_naive_bayes(spark):
             total = counts[name].total() + 0.1 * 2**BUCKET_BITS
             odds[name] = prior * math.prod((counts[name][ngram] + 0.1) / total for ngram in ngrams(row.text)) ** (1 / 3)
         assert row.lang_pred == max(odds, key=odds.get)
-        assert row.lang_score == pytest.approx(max(odds.values()) / sum(odds.values()), abs=1e-4)
+        typical = mean(ngram in counts[row.lang_pred] for ngram in ngrams(row.text))
+        assert row.lang_score == pytest.approx(typical * max(odds.values()) / sum(odds.values()), abs=1e-4)
 
 
 def test_odd_rows_and_ties(spark):
     model = train_language_model(table(spark, LABELLED, [(1, "same", "b"), (2, "same", "a"), (3, None, "c")]))
-    documents = texts(spark, [*ODD_ROWS, (7, "12 + 3 🦔")]).selectExpr("*", "1 AS lang_pred", "'extra' AS lang_score")
-    expected = [(doc_id, *(("und", 0) if doc_id in (1, 2, 3) else ("a", 0.5))) for doc_id, _ in ODD_ROWS]
+    rows = [*ODD_ROWS, (7, "12 + 3 🦔"), (8, "Same"), (9, "совсем другое письмо")]
+    documents = texts(spark, rows).selectExpr("*", "1 AS lang_pred", "'extra' AS lang_score")
     identified = with_language(documents, model)
     assert identified.columns == documents.columns
-    assert bag(identified.select("doc_id", "lang_pred", "lang_score")) == bag([*expected, (7, "und", 0)])
+    expected = [(doc_id, "und" if doc_id in (1, 2, 3, 7) else "a") for doc_id, _ in rows]
+    assert bag(identified.select("doc_id", "lang_pred")) == bag(expected)
+    scores = dict(identified.select("doc_id", "lang_score").collect())
+    assert [scores[doc_id] for doc_id in (1, 2, 3, 7, 8)] == [0, 0, 0, 0, 0.5] and 0 < scores[9] < 0.1
 
 
 def test_the_end_of_a_long_text_counts(spark):
