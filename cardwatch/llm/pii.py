@@ -66,11 +66,12 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy("doc_id", "first")
         .agg(F.expr("struct(first AS start, max(end) AS end, max(if(opens, kind, NULL)) AS kind) AS span"))
     )
-    name = "_" + max(documents.columns, key=len)
-    cuts = stage(merged.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias(name)))
-    joined = spread_join(documents, cuts, ["doc_id"], "left", salt_by=["text"])
-    replaced = bind(F.split("text", ""), lambda characters: _replace(characters, F.col(name)))
-    return joined.withColumn("text", F.when(F.col(name).isNull(), F.col("text")).otherwise(replaced)).drop(name)
+    cuts = stage(merged.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("cuts")))
+    wrapped = documents.select("doc_id", F.struct("*").alias("row"))
+    joined = spread_join(wrapped, cuts, ["doc_id"], "left", salt_by=["row.text"])
+    replaced = bind(F.split("row.text", ""), lambda characters: _replace(characters, F.col("cuts")))
+    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(replaced)
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _beliefs(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
