@@ -90,19 +90,18 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat(), turn
 
     messages = F.expr("transform(sort_array(turns), turn -> struct(turn.role, turn.text AS content))")
     rendered = render(messages, F.col("part") * turns_per_part, "n_turns").alias("rendered")
-    n_parts = F.expr(f"(n_turns - 1) DIV {turns_per_part} + 1 AS n_parts")
-    parts = _parts(turns, turns_per_part).select("conv_id", "part", n_parts, rendered)
+    parts = _parts(turns, turns_per_part).select("conv_id", "part", "n_parts", rendered)
     return parts.select("conv_id", "part", "n_parts", "rendered.*")
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """(conv_id, part, n_turns, turns), where `n_turns` counts the whole conversation."""
+    """(conv_id, part, n_parts, n_turns, turns), where `n_turns` counts the whole conversation."""
     filled = ["conv_id", "turn IS NULL AS unnumbered", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text"]
     turns = pick(turns, TURN).where("conv_id IS NOT NULL").selectExpr(*filled)
     gathered, counted = F.collect_list(F.struct(*TURN_ORDER)).alias("turns"), F.count("*").alias("n_turns")
 
     def whole(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("conv_id").agg(F.expr("0L AS part"), counted, gathered)
+        return rows.groupBy("conv_id").agg(F.expr("0L AS part"), F.expr("1L AS n_parts"), counted, gathered)
 
     sizes = turns.groupBy("conv_id").agg(counted)
     long, found = stage_and_measure(sizes.where(f"n_turns > {turns_per_part}"), "count(*)")
@@ -115,7 +114,8 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     firsts = stage(numbered.groupBy("conv_id").agg(F.min("number").alias("first")))
     part = F.expr(f"(number - first) DIV {turns_per_part} AS part")
     split = spread_join(numbered, firsts, ["conv_id"], salt_by=["number"]).groupBy("conv_id", part, "n_turns")
-    return whole(short).unionByName(split.agg(gathered))
+    n_parts = F.expr(f"(n_turns - 1) DIV {turns_per_part} + 1")
+    return whole(short).unionByName(split.agg(gathered).withColumn("n_parts", n_parts))
 
 
 def _render(template: Template, messages: list[dict], first_turn: int, length: int) -> tuple[str, list[tuple]]:
