@@ -34,12 +34,9 @@ def identify_languages(documents: DataFrame) -> DataFrame:
     return with_language(documents, train_language_model(documents.where(f"NOT {HELD_OUT}")))
 
 
-def plan_sequences(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = decompose(documents, tokenizer_path(PACKING_TOKENIZER))
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*columns)
-    return bucket_by_length(summed).select(*columns, "sequence_id", "offset", "bucket")
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' power-of-two pieces, each with the CRC-32 of its `ids`."""
+    return decompose(documents, tokenizer_path(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +77,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as training sequences whose lengths are powers of two."""
-    return plan_sequences(read_corpus(spark, data_dir, "documents"))
+    """All documents as training sequences whose lengths are powers of two, with checksums in place of the ids."""
+    sequences = bucket_by_length(checksummed_pieces(read_corpus(spark, data_dir, "documents")).drop("ids"))
+    return sequences.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "bucket")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,21 +30,21 @@ def test_each_stage_takes_effect_and_the_run_chains_them(spark, small_tables):
     assert private and not any(map(plain_spans, kept["personal_data"].values()))
     packed = bag(corpus_pipeline.run(spark, small_tables))
     assert packed == bag(STAGES["packing"](spark, docs, small_tables))
-    assert {piece[0] for piece in packed} == set(kept["personal_data"])
+    assert {piece[1] for piece in packed} == set(kept["personal_data"])
 
 
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
         ("quality", {*ODD_DOCUMENTS, None}),
-        ("language", {4, 5, None, -6}),
+        ("language", {4, 5, None, -7}),
         ("near_duplicates", set(ODD_DOCUMENTS)),
         ("personal_data", set(ODD_DOCUMENTS)),
         ("packing", set(ODD_DOCUMENTS)),
     ],
 )
 def test_odd_rows(spark, empty_tables, name, kept):
-    rows = [(doc_id, text, None if doc_id == 2 else "en", None, None) for doc_id, text in ODD_ROWS]
+    rows = [(key, text if key else "the text", None if key == 2 else "en", None, None) for key, text in ODD_ROWS]
     result = STAGES[name](spark, table(spark, DOCUMENT, rows).selectExpr("*", "1 AS TEXT"), empty_tables)
     assert name == "packing" or result.columns == list(DOCUMENT)
     assert {row["doc_id"] for row in as_dicts(result)} == kept
