@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.corpus import DOCUMENT, one_row_per_id, pick, read_corpus
 from cardwatch.llm.jaccard import near_duplicates
+from cardwatch.llm.packing import bucket_by_length
 from cardwatch.llm.pii import find_personal_data, redact
-from cardwatch.llm.queries import QUALITY_THRESHOLD, identify_languages, judge_quality, plan_sequences
+from cardwatch.llm.queries import QUALITY_THRESHOLD, checksummed_pieces, identify_languages, judge_quality
 from cardwatch.operators.skew import spread_join
 from cardwatch.session import build_session
 from cardwatch.storage.scratch import stage
@@ -30,9 +31,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that are in a learned language with a probability of at least LANGUAGE_THRESHOLD.
+    """Keep the rows that are in a learned language with a score of at least LANGUAGE_THRESHOLD.
 
-    Texts that are null or have no letter go, and so does everything if no row to learn from names a language.
+    Texts that are null, have no letter or are in another script go, and so does everything if no row to learn
+    from names a language.
     """
     identified = identify_languages(pick(docs, DOCUMENT))
     return identified.where(F.col("lang_score") >= LANGUAGE_THRESHOLD).select(*DOCUMENT)
@@ -52,8 +54,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per training sequence. A null text is empty, and each id is packed once."""
-    return plan_sequences(docs)
+    """One row per training sequence, with its token `ids`. A null text is empty, and each doc_id is packed once."""
+    return bucket_by_length(checksummed_pieces(docs))
 
 
 STAGES = [
