@@ -33,14 +33,16 @@ QUERY_BLOCK = 1024
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Each true neighbour is found with a probability of at least `confidence`, which is so the expected recall.
+    """Each true neighbour is found with a probability of at least `confidence`: a floor under the expected recall.
 
-    `shard_rows` bounds a task's vectors, and `sample_rows` the sample on which the top of the tree is fitted.
+    There is about one shard per shuffle partition, as far as `min_shard_rows` and `max_shard_bytes` allow: fewer
+    shards mean fewer copies of each query. `sample_rows` bounds the sample on which the top of the tree is fitted.
     """
 
     projections: int = 16
     confidence: float = 0.95
-    shard_rows: int = 8192
+    min_shard_rows: int = 8192
+    max_shard_bytes: int = 32 << 20
     sample_rows: int = 100_000
     seed: int = 1
 
@@ -93,12 +95,14 @@ class _Layout:
         draw = F.pmod(F.xxhash64("vec_id", F.lit(settings.seed)), F.lit(count))
         sample = points.where(draw < settings.sample_rows).select("vec_id", project("embedding").alias("projected"))
         projected = flatten(sample.orderBy("vec_id").limit(settings.sample_rows).toArrow()["projected"])[0]
-        depth = ((count - 1) // settings.shard_rows).bit_length()
+        wanted_rows = max(settings.min_shard_rows, count // shuffle_partitions(points.sparkSession))
+        shard_rows = min(wanted_rows, math.ceil(settings.max_shard_bytes / space.directions[:, 0].nbytes))
+        depth = ((count - 1) // shard_rows).bit_length()
         top = KdTree.build(projected.reshape(-1, settings.projections), depth)
         by_leaf = cls(space, top._replace(leaves=[]), np.arange(len(top.leaves) + 1))
         shards = np.ones(len(top.leaves), np.int64)
         for leaf, size in by_leaf.to_own_shard(points).groupBy("shard").count().collect():
-            shards[leaf] = math.ceil(size / settings.shard_rows)
+            shards[leaf] = math.ceil(size / shard_rows)
         return cls(space, by_leaf.top, offsets_of(shards))
 
     def to_own_shard(self, vectors: DataFrame, as_queries: bool = False) -> DataFrame:

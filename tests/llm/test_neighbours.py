@@ -43,7 +43,7 @@ def test_recall_over_many_shards_with_uneven_norms_and_a_third_in_copies(spark):
     matrix = random.normal(size=(1500, 24)) * random.uniform(0.2, 3, (1500, 1))
     matrix[::3] = 2 * matrix[0]
     points = vectors(spark, list(enumerate(matrix.tolist())))
-    small_shards = SearchSettings(shard_rows=90, sample_rows=400)
+    small_shards = SearchSettings(min_shard_rows=90, max_shard_bytes=20_000, sample_rows=400)
     found = nearest_neighbours(points.where("vec_id % 25 = 0"), points, 10, small_shards)
     assert recall(found, matrix, range(0, 1500, 25), 10) >= 0.9
 
