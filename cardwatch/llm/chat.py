@@ -96,8 +96,8 @@ def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat(), turn
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """(conv_id, part, n_parts, n_turns, turns), where `n_turns` counts the whole conversation."""
-    filled = ["conv_id", "turn IS NULL AS unnumbered", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text"]
-    turns = pick(turns, TURN).where("conv_id IS NOT NULL").selectExpr(*filled)
+    filled = {name: F.expr(f"make_valid_utf8(nvl({name}, ''))") for name in ("role", "text")}
+    turns = pick(turns, TURN).where("conv_id IS NOT NULL").withColumns({"unnumbered": F.isnull("turn"), **filled})
     gathered, counted = F.collect_list(F.struct(*TURN_ORDER)).alias("turns"), F.count("*").alias("n_turns")
 
     def whole(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 SUBWORD_MODEL = "piece_bpe_32k.model"
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def rate_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with their `quality_score`, learned from the labels that are not held out."""
     return with_quality(documents, train_quality_model(documents, labels.where(f"NOT {HELD_OUT}"), QUALITY_METADATA))
 
@@ -52,7 +52,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict."""
-    scored = judge_quality(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels"))
+    scored = rate_quality(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels"))
     predicted = f"int(quality_score >= {QUALITY_THRESHOLD}D) AS predicted"
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "quality_score AS score", predicted)
 

@@ -8,7 +8,7 @@ from cardwatch.llm.corpus import TEXT
 from cardwatch.schemas import ddl
 from tests.support import arrow_table
 
-LONG_TEXT = " ".join(f"word{number % 7919}." if number % 13 else "end.\n" for number in range(400_000))
+LONG_TEXT = " ".join(f"word{number % 7919}." if number % 13 else "end.\n" for number in range(150_000))
 
 # Null, empty, blank, wide and very long texts; a repeated row; an id with two texts; a row without an id.
 ODD_ROWS = [

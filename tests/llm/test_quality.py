@@ -9,7 +9,7 @@ from cardwatch.llm.arrays import SparseRows, offsets_of
 from cardwatch.llm.corpus import HELD_OUT, read_corpus
 from cardwatch.llm.factorisation import FactorisationMachine
 from cardwatch.llm.quality import train_quality_model, with_quality
-from cardwatch.llm.queries import judge_quality, quality_scores
+from cardwatch.llm.queries import rate_quality, quality_scores
 from tests.llm.corpus_support import ODD_ROWS, as_dicts, prose, read_rows, table, texts
 from tests.support import bag
 
@@ -62,7 +62,7 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels_or_other_columns(spar
 
     documents = read_corpus(spark, medium_tables, "documents").drop("lang", "source").repartition(5)
     flipped = f"if({HELD_OUT}, 1 - quality, quality) AS quality"
-    again = judge_quality(documents, read_corpus(spark, medium_tables, "labels").selectExpr("doc_id", flipped))
+    again = rate_quality(documents, read_corpus(spark, medium_tables, "labels").selectExpr("doc_id", flipped))
     assert bag(again.select("doc_id", "quality_score")) == bag((row["doc_id"], row["score"]) for row in scores)
 
 
