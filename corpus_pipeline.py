@@ -16,7 +16,7 @@ from cardwatch.llm.corpus import DOCUMENT, one_row_per_id, pick, read_corpus
 from cardwatch.llm.jaccard import near_duplicates
 from cardwatch.llm.packing import bucket_by_length
 from cardwatch.llm.pii import find_personal_data, redact
-from cardwatch.llm.queries import QUALITY_THRESHOLD, checksummed_pieces, identify_languages, judge_quality
+from cardwatch.llm.queries import QUALITY_THRESHOLD, checksummed_pieces, identify_languages, rate_quality
 from cardwatch.operators.skew import spread_join
 from cardwatch.session import build_session
 from cardwatch.storage.scratch import stage
@@ -26,7 +26,7 @@ LANGUAGE_THRESHOLD = 0.5
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that score at least QUALITY_THRESHOLD. A null text scores as empty; without labels all stay."""
-    scored = judge_quality(pick(docs, DOCUMENT), read_corpus(spark, sf_dir, "labels"))
+    scored = rate_quality(pick(docs, DOCUMENT), read_corpus(spark, sf_dir, "labels"))
     return scored.where(F.col("quality_score") >= QUALITY_THRESHOLD).select(*DOCUMENT)
 
 
