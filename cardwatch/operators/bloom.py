@@ -17,29 +17,33 @@ KEYS_PER_BLOCK = 24
 BLOCKS_PER_PASS = 1 << 20
 
 
-def screened_semi_join(
-    rows: DataFrame, batch: DataFrame, key: str, blocks_per_pass: int = BLOCKS_PER_PASS
-) -> DataFrame:
-    """Exactly those stored rows whose `key` is in the batch. What is shuffled grows with the batch alone.
+def screen(rows: DataFrame, keys: DataFrame, blocks_per_pass: int = BLOCKS_PER_PASS) -> DataFrame:
+    """Of the stored rows, all that match a row of `keys` in its columns and few others. None of them is shuffled.
 
-    Keys within the broadcast threshold are broadcast. Otherwise the rows are first screened with a Bloom filter of
-    the keys. It is broadcast at most `blocks_per_pass` blocks at a time, so a larger batch costs further scans.
+    The Bloom filter of the keys is broadcast at most `blocks_per_pass` blocks at a time, so a larger one costs
+    further scans. Keys within the broadcast threshold need no screen: a join with them shuffles nothing anyway.
     """
-    keys = batch.select(key)
     if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    blocks = max(1, math.ceil(keys.count() / KEYS_PER_BLOCK))
+        return rows
+    key, blocks = ", ".join(keys.columns), max(1, math.ceil(keys.count() / KEYS_PER_BLOCK))
     block = f"pmod(xxhash64({key}), {blocks}) AS _block"
     pieces = (f"int(shiftright(xxhash64({key}, 1), {6 * word}) & 63)" for word in range(WORDS_PER_BLOCK))
     bits = {f"_word_{word}": f"shiftleft(1L, {piece})" for word, piece in enumerate(pieces)}
     filled = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
     all_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
 
-    def screen(first_block: int) -> DataFrame:
+    def one_pass(first_block: int) -> DataFrame:
         in_pass = f"_block BETWEEN {first_block} AND {first_block + blocks_per_pass - 1}"
-        bloom = keys.selectExpr(key, block).where(in_pass).groupBy("_block").agg(*filled)
+        bloom = keys.selectExpr("*", block).where(in_pass).groupBy("_block").agg(*filled)
         probed = rows.selectExpr("*", block).join(F.broadcast(bloom), "_block")
         return stage(probed.where(all_set).select(*rows.columns))
 
-    passed = reduce(DataFrame.union, map(screen, range(0, blocks, blocks_per_pass)))
-    return passed.join(keys.distinct(), key, "left_semi")
+    return reduce(DataFrame.union, map(one_pass, range(0, blocks, blocks_per_pass)))
+
+
+def screened_semi_join(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Exactly those stored rows whose unique `key` is in the batch. What is shuffled grows with the batch alone."""
+    keys = batch.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return screen(rows, keys).join(keys.distinct(), key, "left_semi")

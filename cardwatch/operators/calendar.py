@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from cardwatch.functions.times import HOUR, day_literal, day_of_hour, epoch_hour
+from cardwatch.operators.bloom import screen
 from cardwatch.operators.skew import spread_join
 from cardwatch.storage.scratch import stage_and_measure
 
@@ -56,8 +57,9 @@ class Scope:
         return cls._build(events.selectExpr(key, hours), key, looks_back, looks_ahead)
 
     def needed(self, rows: DataFrame, time: str) -> DataFrame:
-        """The input rows on which the wanted results depend."""
-        return self._select(rows, time, self.cells, "left_semi")
+        """The stored input rows on which the wanted results depend. The others are not shuffled."""
+        likely = screen(rows.selectExpr("*", f"{epoch_hour(time)} AS _hour"), self.cells.select(self.key, "_hour"))
+        return self._select(likely.drop("_hour"), time, self.cells, "left_semi")
 
     def wanted(self, rows: DataFrame, time: str) -> DataFrame:
         """The result rows inside the scope."""

@@ -2,18 +2,24 @@
 
 import pytest
 
-from cardwatch.operators.bloom import screened_semi_join
+from cardwatch.operators.bloom import screen, screened_semi_join
 from cardwatch.operators.skew import repeated_join
 from cardwatch.storage.scratch import stage
 from tests.support import bag, measured
 
 
 @pytest.mark.parametrize("blocks_per_pass", [1000, 7])
-def test_screening_is_exact_in_any_number_of_passes(spark, at_any_size, blocks_per_pass):
+def test_screening_misses_nothing_in_any_number_of_passes(spark, at_any_size, blocks_per_pass):
     rows = spark.range(30_000).selectExpr("nullif(string(id % 20000), '5') AS name", "id")
     batch = spark.range(400).selectExpr("nullif(string(id * 70 % 21000), '0') AS name")
-    assert bag(screened_semi_join(rows, batch, "name", blocks_per_pass)) == bag(rows.join(batch, "name", "left_semi"))
-    assert screened_semi_join(rows, batch.limit(0), "name", blocks_per_pass).isEmpty()
+    expected = bag(rows.join(batch, "name", "left_semi"))
+    assert bag(screened_semi_join(rows, batch, "name")) == expected <= bag(screen(rows, batch, blocks_per_pass))
+    assert screened_semi_join(rows, batch.limit(0), "name").isEmpty()
+
+
+def test_few_other_rows_pass_the_screen(spark, as_if_large):
+    rows = spark.range(100_000).selectExpr("string(id % 1000) AS name", "id DIV 1000 AS hour")
+    assert 1000 <= screen(rows, rows.where("hour = 7")).count() < 1100
 
 
 def test_a_repeated_join_shuffles_its_rows_only_once(spark, as_if_large):
