@@ -30,6 +30,9 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._path, name))
         try:

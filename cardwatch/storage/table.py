@@ -22,6 +22,8 @@ from cardwatch.storage.folders import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_last_seen: dict[str, int] = {}
+
 
 class Part(NamedTuple):
     """One folder of Parquet files, with its partition date and the batch that wrote it, if any."""
@@ -106,7 +108,7 @@ class Table:
         kept = [part for part in current["parts"] if not replacing(Part(*part))]
         number = current["number"] + 1
         version = {"number": number, "parts": [*kept, *parts], "notes": {**current["notes"], **(notes or {})}}
-        self._versions.publish_text(f"{number:010d}.json", json.dumps(version))
+        self._versions.publish_text(_version_name(number), json.dumps(version))
 
     def scan(self, parts: Iterable[Part]) -> DataFrame:
         """The rows of the given parts, published or not."""
@@ -138,5 +140,17 @@ class Table:
         return Folder(self.spark, f"{self.path}/_versions")
 
     def _current(self) -> dict:
-        names = self._versions.names()
-        return json.loads(self._versions.read_text(names[-1])) if names else {"number": 0, "parts": [], "notes": {}}
+        """The latest version. All are listed only at a process's first look; later ones start from the last seen."""
+        number = _last_seen.get(self.path, 0)
+        if not number or not self._versions.has(_version_name(number)):
+            number = max((int(name.removesuffix(".json")) for name in self._versions.names()), default=0)
+        while self._versions.has(_version_name(number + 1)):
+            number += 1
+        if not number:
+            return {"number": 0, "parts": [], "notes": {}}
+        _last_seen[self.path] = number
+        return json.loads(self._versions.read_text(_version_name(number)))
+
+
+def _version_name(number: int) -> str:
+    return f"{number:010d}.json"
