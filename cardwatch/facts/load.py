@@ -52,13 +52,13 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: str, wh
     has loaded under the same date and name is passed over, unless `whole_files` is false because a file's rows
     may be spread over several batches.
     """
-    files, span = _survey(warehouse, deliveries, batch)
+    files, span = _list_files(warehouse, deliveries, batch)
     spans = warehouse.fact.notes()
     others = {name for name in spans if name != batch and span.may_share_days(Span(*spans[name]))}
     if whole_files and others:
         loaded = warehouse.delivered_files.read_batches(others).select(*FILE).distinct()
         deliveries = stage(spread_join(deliveries, loaded, FILE, "left_anti", salt_by=deliveries.columns))
-        files, span = _survey(warehouse, deliveries, batch)
+        files, span = _list_files(warehouse, deliveries, batch)
     warehouse.delivered_files.publish(files, replacing=lambda part: part.batch == batch)
     run_together(
         warehouse.spark,
@@ -94,7 +94,7 @@ def parts_holding(table: Table, parts: set[Part], transactions: DataFrame) -> se
     return {part for part in parts if part.folder in folders}
 
 
-def _survey(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> tuple[list[Part], Span]:
+def _list_files(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> tuple[list[Part], Span]:
     """In one pass over three columns, write the list of the batch's files and find its span."""
     ids, seen = "nullif(transaction_id, '')", Observation()
     per_file = ["count(*) AS n_rows", f"min({ids}) AS first_id", f"max({ids}) AS last_id"]

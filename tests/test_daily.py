@@ -110,7 +110,7 @@ def test_the_next_run_takes_whatever_awaits_and_a_rerun_needs_no_file(spark, war
     database = in_memory_database(spark)
     for entity in ("clients", "accounts", "cards"):
         frame(spark, CORRECTED_SPECS[entity].columns, []).write.save(format="jdbc", dbtable=entity, **database.options)
-    names = {1: ["20210301"], 2: ["20210301_late", "02032021", "undated"]}
+    names = {1: ["20210301"], 2: ["20210301_late", "02032021", "undated"], 3: []}
     for number, own in names.items():
         for name in own:
             (drop / f"transactions_{name}").write_bytes(extract([[name, str(at(1)), "1", "1", "", "", ""]]))
