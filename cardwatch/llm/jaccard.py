@@ -45,6 +45,7 @@ from cardwatch.storage.scratch import stage, stage_and_measure
 BUCKET_SHINGLES = 1_500_000
 BLOCK_SHINGLES = 500_000
 BLOCK_SETS = 1024
+SMALL_GROUP = 128
 REPEATS_IN_CHUNK = 4
 COMMON_SIGHTINGS = 64
 MAX_COMMON = 1 << 18
@@ -202,15 +203,21 @@ def _linkable_sets(shared: DataFrame, classes: DataFrame, percent: int, route: R
 
 
 def _paired_blocks(sets: DataFrame, block_sets: int) -> DataFrame:
-    """Each set once for each of its leaders and each block of that leader's group; most groups are one block."""
+    """Each set once for each of its leaders and each block of that leader's group; most groups are one block.
+
+    A group is cut until its blocks fit a task, and beyond that for as long as tasks would otherwise stand idle.
+    """
+    tasks = shuffle_partitions(sets.sparkSession)
+    to_fit = f"count(*) / {block_sets}, sum(n_shingles) / {BLOCK_SHINGLES}"
+    to_share = f"least(count(*) / {SMALL_GROUP}, sqrt(2 * {tasks}))"
     led = sets.selectExpr("*", "explode(array_distinct(leaders)) AS leader")
-    needed = f"int(ceil(greatest(count(*) / {block_sets}, sum(n_shingles) / {BLOCK_SHINGLES}))) AS blocks"
-    large = stage(led.groupBy("leader").agg(F.expr(needed)).where("blocks > 1"))
+    groups = led.groupBy("leader").agg(F.expr(f"int(ceil(greatest({to_fit}, {to_share}))) AS blocks"))
     return (
-        spread_join(led, large, ["leader"], "left", salt_by=["class_id"])
+        spread_join(led, stage(groups.where("blocks > 1")), ["leader"], "left", salt_by=["class_id"])
         .fillna({"blocks": 1})
         .selectExpr("*", "int(pmod(xxhash64(class_id), blocks)) AS block", "explode(sequence(0, blocks - 1)) AS other")
         .selectExpr(*sets.columns, "leader", "block", "least(block, other) AS low", "greatest(block, other) AS high")
+        .selectExpr("*", f"int(pmod(hash(leader) + high * (high + 1L) DIV 2 + low, {tasks})) AS bucket")
     )
 
 
@@ -218,7 +225,7 @@ def _join_blocks(blocks: DataFrame, percent: int) -> DataFrame:
     """(class_id, n_links, root) per task and linked class: the documents it links to there, and its tree's root."""
 
     def join(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        leader, low, high = (part.as_py() for part in key)
+        _, leader, low, high = (part.as_py() for part in key)
         rows = rows.sort_by("class_id")
         ids, copies, block = (rows[name].to_numpy() for name in ("class_id", "copies", "block"))
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
@@ -233,4 +240,5 @@ def _join_blocks(blocks: DataFrame, percent: int) -> DataFrame:
                 roots[is_joined[roots]] = is_joined.argmax()
         return pa.table({"class_id": ids, "n_links": links, "root": ids[roots]}).filter(links > 0)
 
-    return blocks.groupBy("leader", "low", "high").applyInArrow(join, "class_id bigint, n_links bigint, root bigint")
+    block_pairs = by_bucket(blocks, "leader", "low", "high")
+    return block_pairs.applyInArrow(join, "class_id bigint, n_links bigint, root bigint")

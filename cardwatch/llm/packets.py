@@ -54,9 +54,9 @@ class Route:
         return by_bucket(packets if self.lanes == 1 else by_bucket(packets).applyInArrow(forward, PACKET))
 
 
-def by_bucket(rows: DataFrame) -> GroupedData:
-    """Group by `bucket`, dealing the buckets out to the tasks in turn; hashing them would load tasks unevenly."""
-    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
+def by_bucket(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group by `bucket` and any other keys. Buckets are dealt to the tasks in turn; hashing would be uneven."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket", *keys)
 
 
 def pack(buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
