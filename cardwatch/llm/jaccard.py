@@ -131,10 +131,14 @@ def _classes(profiles: DataFrame) -> DataFrame:
 
 
 def _common_shingles(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """At most MAX_COMMON shingles that could overload a task, ascending, with their tokens and their leaders."""
+    """The shingles that could overload a task, ascending, with their tokens and their leaders.
+
+    Each has more than one part in MAX_COMMON of all sightings, so there are fewer than that many.
+    """
     seen = profiles.select("doc_id", F.inline("repeated")).groupBy("shingle")
     seen = seen.agg(F.sum("sightings").alias("n"), F.min("doc_id").alias("leader")).where(f"n >= {COMMON_SIGHTINGS}")
-    table = seen.orderBy(F.desc("n"), "shingle").limit(MAX_COMMON).toArrow().sort_by("shingle")
+    seen, sightings = stage_and_measure(seen, "nvl(sum(n), 0)")
+    table = seen.where(f"n > {sightings // MAX_COMMON}").toArrow().sort_by("shingle")
     tokens = COMMON_CLASS << CLASS_SHIFT | np.argsort(np.argsort(table["n"].to_numpy(), kind="stable"))
     return table["shingle"].to_numpy(), tokens, table["leader"].to_numpy()
 

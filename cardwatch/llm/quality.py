@@ -26,7 +26,7 @@ from cardwatch.llm.arrays import (
 )
 from cardwatch.llm.corpus import pick
 from cardwatch.llm.factorisation import FactorisationMachine
-from cardwatch.storage.scratch import stage
+from cardwatch.storage.scratch import stage_and_measure
 
 CHARACTER_CLASSES = (string.ascii_uppercase, string.ascii_lowercase, string.digits, string.punctuation, ".", ",", "\n")
 STATISTICS = len(CHARACTER_CLASSES) + 5
@@ -65,7 +65,9 @@ def train_quality_model(
     marks = pick(labels, {"doc_id": "bigint", "quality": "int"}).where("quality IN (0, 1)")
     inputs = documents.select(F.col("doc_id").cast("bigint"), "text", _metadata_features(metadata).alias("metadata"))
     marks = marks.groupBy("doc_id").agg(F.min("quality").alias("label")).join(inputs, "doc_id", "left_semi")
-    chosen = stage(marks.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples))
+    marks, n_marks = stage_and_measure(marks, "greatest(count(*), 1)")
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(n_marks))
+    chosen = marks.where(draw < max_examples).orderBy(draw, "doc_id").limit(max_examples)
     one_text = F.max(F.struct("text", "metadata")).alias("row")
     examples = inputs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(one_text)
 
