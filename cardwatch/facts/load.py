@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from cardwatch.facts.cleaning import BUSINESS_DATE, DELIVERY_ORDER, invalid_deliveries, valid_deliveries
 from cardwatch.operators.bloom import screened_semi_join
 from cardwatch.operators.duplicates import mark_least
-from cardwatch.operators.skew import spread_join
+from cardwatch.operators.skew import min_slice_rows, spread_join
+from cardwatch.schemas import DELIVERY, no_rows
 from cardwatch.session import run_together
 from cardwatch.storage.scratch import stage
 from cardwatch.storage.table import Part, Table
@@ -52,18 +53,18 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: str, wh
     has loaded under the same date and name is passed over, unless `whole_files` is false because a file's rows
     may be spread over several batches.
     """
-    files, span = _list_files(warehouse, deliveries, batch)
+    files, span, size = _list_files(warehouse, deliveries, batch)
     spans = warehouse.fact.notes()
     others = {name for name in spans if name != batch and span.may_share_days(Span(*spans[name]))}
     if whole_files and others:
         loaded = warehouse.delivered_files.read_batches(others).select(*FILE).distinct()
         deliveries = stage(spread_join(deliveries, loaded, FILE, "left_anti", salt_by=deliveries.columns))
-        files, span = _list_files(warehouse, deliveries, batch)
+        files, span, size = _list_files(warehouse, deliveries, batch)
     warehouse.delivered_files.publish(files, replacing=lambda part: part.batch == batch)
     run_together(
         warehouse.spark,
         lambda: warehouse.invalid_deliveries.append(_by_day(invalid_deliveries(deliveries), "file_date", span), batch),
-        lambda: _merge_valid(warehouse, deliveries, batch, span),
+        lambda: _merge_valid(warehouse, deliveries, batch, span, size),
     )
 
 
@@ -94,24 +95,28 @@ def parts_holding(table: Table, parts: set[Part], transactions: DataFrame) -> se
     return {part for part in parts if part.folder in folders}
 
 
-def _list_files(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> tuple[list[Part], Span]:
-    """In one pass over three columns, write the list of the batch's files and find its span."""
+def _list_files(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> tuple[list[Part], Span, int]:
+    """In one pass over three columns, write the list of the batch's files and find its span and size."""
     ids, seen = "nullif(transaction_id, '')", Observation()
     per_file = ["count(*) AS n_rows", f"min({ids}) AS first_id", f"max({ids}) AS last_id"]
     bounds = zip(["min(first_id)", "max(last_id)", "min(file_date)", "max(file_date)"], Span._fields)
     files = deliveries.groupBy(*FILE).agg(*map(F.expr, per_file))
-    observed = files.observe(seen, *(F.expr(f"nvl(string({bound}), '') AS {name}") for bound, name in bounds))
-    return warehouse.delivered_files.write(observed, batch), Span(**seen.get)
+    measures = [*(f"nvl(string({bound}), '') AS {name}" for bound, name in bounds), "nvl(sum(n_rows), 0) AS size"]
+    written = warehouse.delivered_files.write(files.observe(seen, *map(F.expr, measures)), batch)
+    measured = seen.get
+    return written, Span(*map(measured.get, Span._fields)), measured["size"]
 
 
-def _merge_valid(warehouse: Warehouse, deliveries: DataFrame, batch: str, span: Span) -> None:
+def _merge_valid(warehouse: Warehouse, deliveries: DataFrame, batch: str, span: Span, size: int) -> None:
     """One pass over the batch writes its timely winners and diverts the few other rows, which are then sorted out."""
     fact, surplus = warehouse.fact, warehouse.surplus_deliveries
     stored = {part: covered for part, covered in _stored_spans(fact).items() if part.batch != batch}
     rivals = {part for part, covered in stored.items() if covered.may_share_ids(span)}
     beatable = {part for part in rivals if stored[part].last_day >= span.first_day}
 
-    decided = _decide(_contest(deliveries, fact, beatable, earlier=rivals - beatable), deliveries)
+    # No id of a small batch can be busy, so there is no need to sample it.
+    sampled = deliveries if size > min_slice_rows(warehouse.spark) else no_rows(warehouse.spark, DELIVERY)
+    decided = _decide(_contest(deliveries, fact, beatable, earlier=rivals - beatable), sampled)
     with_reasons = replace(fact, columns=surplus.columns)
     timely, diverted = with_reasons.write_dated(_by_day(decided, "business_date", span), batch)
     diverted = diverted.withColumn("business_date", F.expr(BUSINESS_DATE))
@@ -145,12 +150,12 @@ def _contest(deliveries: DataFrame, fact: Table, beatable: set[Part], earlier: s
     return contest.unionByName(resent, allowMissingColumns=True)
 
 
-def _decide(contest: DataFrame, raw: DataFrame) -> DataFrame:
+def _decide(contest: DataFrame, like: DataFrame) -> DataFrame:
     """New rows that win, and all rows that lose, with a `reason`. A stored row wins a tie.
 
     Only timely winners get their business date: stray dates would make every task write many tiny files.
     """
-    marked = mark_least(contest, ["transaction_id"], [*DELIVERY_ORDER, "is_new"], like=raw)
+    marked = mark_least(contest, ["transaction_id"], [*DELIVERY_ORDER, "is_new"], like=like)
     is_timely = f"datediff(file_date, {BUSINESS_DATE}) IN (0, 1)"
     return marked.where("is_new OR NOT is_least").selectExpr(
         "*",

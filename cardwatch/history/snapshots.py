@@ -1,11 +1,22 @@
 """Cleaning full snapshots, so that each holds every key once."""
 
+from collections.abc import Collection
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from cardwatch.history.specs import HistorySpec
 from cardwatch.operators.duplicates import least_per_key, mark_least
 
 
+class Snapshots(NamedTuple):
+    """Raw rows with their `snapshot_date`. The snapshots of `partial_days` may lack keys that still exist."""
+
+    rows: DataFrame
+    partial_days: Collection[date] = ()
+
+
 def normalize(rows: DataFrame, spec: HistorySpec, *keep: str) -> DataFrame:
     """The entity's columns as they are compared, followed by the `keep` columns."""
     return rows.selectExpr(*(f"{spec.cleaned(name)} AS {name}" for name in spec.columns), *keep)

@@ -1,6 +1,6 @@
 """An entity's history as a warehouse table."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import cached_property, partial
@@ -89,8 +89,8 @@ class HistoryStore:
             self.table.overwrite(history, notes={"adopted": True})
         self.register_live_view()
 
-    def load(self, raw: DataFrame, is_partial: bool = False, again: bool = False) -> None:
-        """Merge the snapshots in `raw`, all of them or none. Partial ones add and change keys, but delete none.
+    def load(self, raw: DataFrame, partial_days: Collection[date] = (), again: bool = False) -> None:
+        """Merge the snapshots in `raw`, all of them or none. Those of `partial_days` delete no key.
 
         Days that were loaded or withdrawn are passed over, unless they are to be loaded `again`, as corrections.
         A snapshot older than the last one loaded takes its place before the later ones, which are replayed.
@@ -104,8 +104,8 @@ class HistoryStore:
         later = [day for day in self.loaded_days() if day > days[0] and day not in days]
         if later:
             snapshots = snapshots.unionByName(self._past_snapshots(later), allowMissingColumns=True)
-        partial_days = set(self.partial_days()).difference(days).union(days if is_partial else [])
-        self._merge_from(days[0], snapshots, sorted(days + later), partial_days)
+        all_partial = (set(self.partial_days()) - set(days)) | (set(partial_days) & set(days))
+        self._merge_from(days[0], snapshots, sorted(days + later), all_partial)
 
     def withdraw(self, day: date, raw: DataFrame) -> None:
         """Take back a loaded day and replay the later ones from `raw`, published as one change."""

@@ -13,7 +13,7 @@ from cardwatch.history.specs import CORRECTED_SPECS
 from cardwatch.history.store import HistoryStore
 from cardwatch.session import run_together
 from cardwatch.sources.drop_folder import FILE_NAME, KINDS, discover
-from cardwatch.sources.intake import WORKBOOK_KINDS, Intake, is_partial_list, listed_on
+from cardwatch.sources.intake import WORKBOOK_KINDS, Intake, staged_lists
 from cardwatch.storage.scratch import stage
 from cardwatch.storage.warehouse import Warehouse
 from cardwatch.streaming.batches import start
@@ -70,8 +70,8 @@ def start_warehouse_stream(
 
     def load_list(intake: Intake, entity: str, kind: str) -> None:
         store = HistoryStore(warehouse, CORRECTED_SPECS[entity])
-        for day in intake.days(kind):
-            store.load(listed_on(warehouse, kind, day), is_partial_list(warehouse, kind, day), again=True)
+        if days := intake.days(kind):
+            store.load(*staged_lists(store, days), again=True)
 
     def load(arrived: DataFrame, batch: str) -> None:
         arrival_day = f"date(convert_timezone('UTC', '{zone}', arrived_at))"

@@ -106,6 +106,19 @@ def test_a_list_with_an_unreadable_workbook_adds_passports_but_removes_none(ware
     assert (store.loaded_days(), store.partial_days()) == ([day(1), day(2), day(5)], [day(2)])
 
 
+def test_a_missed_list_takes_its_place_before_a_partial_one_and_leaves_other_files_alone(warehouse, drop):
+    arrivals = {
+        1: {"20210301": passports("P1")},
+        3: {"20210303": passports("P3"), "20210303_empty": b""},
+        2: {"20210302": passports("P2"), "20210304": passports("P4")},
+    }
+    for number, files in arrivals.items():
+        for name, content in files.items():
+            (drop / f"passport_blacklist_{name}").write_bytes(content)
+        load_history(warehouse, BankInputs(str(drop)), day(number), BLACKLIST)
+    assert bag(HistoryStore(warehouse, BLACKLIST).live().select("passport_num")) == bag([("P2",), ("P3",)])
+
+
 def test_the_next_run_takes_whatever_awaits_and_a_rerun_needs_no_file(spark, warehouse, drop, tmp_path):
     database = in_memory_database(spark)
     for entity in ("clients", "accounts", "cards"):
