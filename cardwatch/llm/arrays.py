@@ -17,12 +17,19 @@ CHUNK_BYTES = 2 << 20
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, pa.LargeStringArray]]:
     """Runs of whole texts, of about `size` bytes each, with their places in the batch. Null becomes empty."""
+    release_memory()
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets = utf8(texts)
     for start, stop in pairwise(run_offsets(offsets[:-1] // size).tolist()):
         yield slice(start, stop), texts[start:stop]
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker is reused, and would otherwise hold the sum of its two allocators' peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def utf8(texts: pa.LargeStringArray | pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all the texts, not copied, and their offsets."""
     _, offsets, data = texts.buffers()
