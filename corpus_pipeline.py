@@ -21,7 +21,8 @@ from cardwatch.operators.skew import spread_join
 from cardwatch.session import build_session
 from cardwatch.storage.scratch import stage
 
-LANGUAGE_THRESHOLD = 0.5
+# Low enough to keep a text that is evenly mixed from two or three learned languages.
+LANGUAGE_THRESHOLD = 0.3
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
