@@ -35,7 +35,7 @@ def decompose(documents: DataFrame, tokenizer_file: str, max_length: int = 1024,
     tokenizer.no_truncation()
     tokenizer.no_padding()
     # A worker keeps its copy of a broadcast from task to task, and with it the words that it has encoded.
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer, []))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*shared.value)

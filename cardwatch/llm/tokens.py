@@ -1,19 +1,21 @@
 """Turning texts into token ids with a `tokenizers` file."""
 
 import os
+from functools import partial
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from cardwatch.llm.arrays import binary_array, offsets_of, utf8
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_WORDS = 500_000
-LONGEST_REMEMBERED_WORD = 64
+REMEMBERED_BYTES = 20 << 20
 WORDS_PER_CALL = 256
+KNOWN_WORDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 
 # The last byte but one of every white-space character outside ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -28,12 +30,12 @@ class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens added.
 
     A byte-level BPE never merges across words, so with one of these each distinct word is encoded once and
-    remembered in `known`, until that is full. Any other tokenizer is given the whole texts.
+    remembered in `known`, batches of (word, ids), until these are full. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes] | None = None):
+    def __init__(self, tokenizer: Tokenizer, known: list[pa.RecordBatch] | None = None):
         self._tokenizer = tokenizer
-        self._known = {} if known is None else known
+        self._known = [] if known is None else known
         self._token_bytes = _token_sizes(tokenizer) if _encodes_words_apart(tokenizer) else None
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,23 +46,25 @@ class Encoder:
         data, offsets = utf8(texts)
         cuts = _word_cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, word_offsets = utf8(self._ids_of(words.dictionary.to_numpy(zero_copy_only=False)).take(words.indices))
+        ids, word_offsets = utf8(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(TOKEN_ID), word_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
 
-    def _ids_of(self, words: np.ndarray) -> pa.LargeBinaryArray:
-        found = np.fromiter(map(self._known.get, words), object, len(words))
-        new = np.flatnonzero(np.equal(found, None))
-        sizes = np.fromiter(map(len, words[new]), np.int64, len(new))
-        ids = np.fromiter(chain.from_iterable(map(self._encode_words, batched(words[new], WORDS_PER_CALL))), TOKEN_ID)
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes))
-        found[new] = binary_array(ids, offsets).to_numpy(zero_copy_only=False)
-        short = new[sizes <= LONGEST_REMEMBERED_WORD][: REMEMBERED_WORDS - len(self._known)]
-        self._known.update(zip(words[short], found[short]))
-        return pa.array(found, pa.large_binary())
-
-    def _encode_words(self, words: tuple[bytes, ...]) -> list[int]:
-        sequence = [word.decode() for word in words]
-        return self._tokenizer.encode_batch_fast([sequence], is_pretokenized=True, add_special_tokens=False)[0].ids
+    def _ids_of(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The ids of each of the distinct words."""
+        known = pa.Table.from_batches(self._known, KNOWN_WORDS)
+        met = known.filter(pc.is_in(known["word"], words))
+        new = self._encode_words(words.filter(pc.invert(pc.is_in(words, met["word"]))))
+        if len(new) and known.nbytes < REMEMBERED_BYTES:
+            self._known.append(new)
+        found = pa.concat_batches([*met.to_batches(), new])
+        return found["ids"].take(pc.index_in(words, found["word"]))
+
+    def _encode_words(self, words: pa.LargeBinaryArray) -> pa.RecordBatch:
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        groups = batched(words.cast(pa.large_string()).to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        ids = np.fromiter(chain.from_iterable(encode([list(group)])[0].ids for group in groups), TOKEN_ID)
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), utf8(words)[1])
+        return pa.record_batch([words, binary_array(ids, offsets)], KNOWN_WORDS)
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
