@@ -5,7 +5,9 @@ sequences of one length. So nothing is padded, and attention never crosses from
 See Pouransari et al., "Dataset Decomposition" (2024).
 """
 
+import json
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,12 @@ from tokenizers import Tokenizer
 from cardwatch.llm.arrays import binary_array, chunks, offsets_of
 from cardwatch.llm.corpus import TEXT, one_row_per_id
 from cardwatch.llm.tokens import Encoder
-from cardwatch.operators.ranges import with_sequence_number
-from cardwatch.storage.scratch import stage
+from cardwatch.operators.ranges import sample_cuts, with_range_number
+from cardwatch.operators.skew import shuffle_partitions
+from cardwatch.storage.scratch import stage_and_measure
 
 PIECE = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+POSITION = "struct(doc_id, start)"
 
 
 def decompose(documents: DataFrame, tokenizer_file: str, max_length: int = 1024, end_id: int = 0) -> DataFrame:
@@ -61,12 +65,21 @@ def decompose(documents: DataFrame, tokenizer_file: str, max_length: int = 1024,
 def bucket_by_length(pieces: DataFrame) -> DataFrame:
     """Make each piece a sequence: add its `bucket` (log2 of its length), `sequence_id` and `offset`, always 0.
 
-    Sequences are numbered from 0 by length, doc_id and start. So a bucket is one run of ids, any stretch of it is
-    a batch, and written files hold one bucket after another. Large buckets are spread over many tasks.
+    Sequences are numbered from 0 by length, doc_id and start. So a bucket is one run of ids, and any stretch of it
+    is a batch. Each task numbers all lengths for a range of documents, which gives tasks equal shares of the tokens.
     """
-    pieces = stage(pieces.drop("sequence_id").withColumn("bucket", F.expr("bit_count(length - 1)")))
-    numbered = with_sequence_number(pieces, "sequence_id", ["bucket", "doc_id", "start"])
-    return numbered.withColumns({"sequence_id": F.expr("sequence_id - 1"), "offset": F.expr("0L")})
+    bucketed = pieces.withColumns({"bucket": F.expr("bit_count(length - 1)"), "offset": F.expr("0L")})
+    pieces, count = stage_and_measure(bucketed.drop("sequence_id"), "count(*)")
+    tasks = shuffle_partitions(pieces.sparkSession)
+    cuts = sample_cuts(pieces, POSITION, max(1.0, count / tasks), tasks)
+    ranged = with_range_number(pieces, "_range", POSITION, cuts)
+    cell = f"bucket * {len(cuts) + 1} + _range"
+    sizes = dict(ranged.groupBy(F.expr(cell)).count().collect())
+    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    first_id = F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.expr(cell)]
+    place = F.expr("row_number() OVER (PARTITION BY _range, bucket ORDER BY doc_id, start) - 1")
+    spread = ranged.repartitionById(len(cuts) + 1, "_range")
+    return spread.select((first_id + place).alias("sequence_id"), *pieces.columns)
 
 
 def _binary_pieces(sizes: np.ndarray, max_length: int) -> tuple[np.ndarray, np.ndarray]:
