@@ -18,9 +18,9 @@ from cardwatch.llm.corpus import pick
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 3
-BUCKET_BITS = 16
-CHANCE = -np.log(1 << BUCKET_BITS)
-MAX_LANGUAGES = 512
+BUCKET_BITS = 18
+RAREST_TYPICAL = 1e-7
+MAX_LANGUAGES = 256
 TEXT_BYTES = 1 << 19
 
 # Knuth's multiplicative hashing constant: 2 ** 32 divided by the golden ratio.
@@ -29,7 +29,7 @@ HASH_FACTOR = 0x9E3779B1
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`log_likelihoods` has a row per language and a column per hash bucket: 256 kB a language."""
+    """`log_likelihoods` has a row per language and a column per hash bucket: 1 MB a language."""
 
     languages: list[str]
     log_priors: np.ndarray
@@ -73,13 +73,14 @@ def train_language_model(documents: DataFrame, smoothing: float = 0.1) -> Langua
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and `lang_score` for each whole `text`, replacing columns of these names.
 
-    The score is the language's probability, times the share of the text's n-grams that are likelier in it than
-    by chance. So a text in a script that was never learned scores low, although some language must win.
+    The score is the language's probability, times the share of the text's n-grams that were seen in it more
+    than very rarely. So a text in a script that was never learned scores low, although some language must win.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows no language.
     A tie goes to the language that sorts first. Rows are neither moved nor merged.
     """
     names, log_priors = pa.array([UNDETERMINED, *model.languages]), model.log_priors
+    floors = np.maximum(model.log_likelihoods.min(axis=1), np.log(RAREST_TYPICAL))
     matrix = documents.sparkSession.sparkContext.broadcast(model.log_likelihoods)
 
     def identify_chunk(texts: pa.LargeStringArray) -> pa.StructArray:
@@ -90,7 +91,8 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
         best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         if evidence:
             winners = np.argmax(evidence, axis=0)
-            is_typical = matrix.value[winners[row_numbers(counts.offsets)], counts.columns] > CHANCE
+            owners = winners[row_numbers(counts.offsets)]
+            is_typical = matrix.value[owners, counts.columns] > floors[owners]
             typical, total = (row_sums(counts.values * share, counts.offsets) for share in (is_typical, 1))
             best = (winners + 1) * (total > 0)
             score = typical / np.maximum(total, 1) / np.exp(evidence - np.max(evidence, axis=0)).sum(axis=0)
