@@ -22,6 +22,16 @@ REJECTION_REASON = f"""CASE
     WHEN {card_number("card_num")} IS NULL THEN 'missing_card'
 END"""
 
+TYPED = {
+    "transaction_date": "try_cast(transaction_date AS timestamp_ntz)",
+    "amount": f"try_cast({with_decimal_point('amount')} AS decimal(18,2))",
+    "card_num": card_number("card_num"),
+    **{name: empty_as_null(name) for name in ("oper_type", "oper_result", "terminal")},
+    "amount_text": with_decimal_point("amount"),
+    "file_date": "file_date",
+    "file_name": "file_name",
+}
+
 
 def invalid_deliveries(deliveries: DataFrame) -> DataFrame:
     """The rows that cannot be loaded, unchanged, with the first `reason` that applies."""
@@ -30,16 +40,19 @@ def invalid_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def valid_deliveries(deliveries: DataFrame) -> DataFrame:
     """The other rows, typed. Card numbers lose their spaces, and empty text becomes null."""
-    return deliveries.where(f"{REJECTION_REASON} IS NULL").selectExpr(
-        "transaction_id",
-        "try_cast(transaction_date AS timestamp_ntz) AS transaction_date",
-        f"try_cast({with_decimal_point('amount')} AS decimal(18,2)) AS amount",
-        f"{card_number('card_num')} AS card_num",
-        *(f"{empty_as_null(name)} AS {name}" for name in ("oper_type", "oper_result", "terminal")),
-        f"{with_decimal_point('amount')} AS amount_text",
-        "file_date",
-        "file_name",
-    )
+    typed = (f"{value} AS {name}" for name, value in TYPED.items())
+    return deliveries.where(f"{REJECTION_REASON} IS NULL").selectExpr("transaction_id", *typed)
+
+
+def classified_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Valid and invalid rows in one pass, in the columns of `valid_deliveries` and the struct `rejected`.
+
+    An invalid row lies in `rejected`, unchanged and with its reason. Its typed columns are null, so it sorts
+    after every valid delivery of its transaction.
+    """
+    checked = deliveries.selectExpr(*schemas.DELIVERY, f"{REJECTION_REASON} AS reason")
+    typed = (f"if(reason IS NULL, {value}, NULL) AS {name}" for name, value in TYPED.items())
+    return checked.selectExpr("transaction_id", *typed, "if(reason IS NULL, NULL, struct(*)) AS rejected")
 
 
 def first_deliveries(valid: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cardwatch.facts.cleaning import BUSINESS_DATE, DELIVERY_ORDER, invalid_deliveries, valid_deliveries
+from cardwatch.facts.cleaning import BUSINESS_DATE, DELIVERY_ORDER, classified_deliveries
 from cardwatch.operators.bloom import screened_semi_join
-from cardwatch.operators.duplicates import mark_least
+from cardwatch.operators.duplicates import mark_least, restore_copies
 from cardwatch.operators.skew import min_slice_rows, spread_join
-from cardwatch.schemas import DELIVERY, no_rows
+from cardwatch.schemas import DELIVERY, ddl, no_rows
 from cardwatch.session import run_together
 from cardwatch.storage.scratch import stage
 from cardwatch.storage.table import Part, Table
@@ -27,6 +27,13 @@ FILE = ["file_date", "file_name"]
 # Joins the names of the winning and the losing batch to that of the surplus rows which the one took from the other.
 DISPLACES = " displaces "
 
+REASON = """CASE
+    WHEN rejected IS NOT NULL THEN 'invalid'
+    WHEN is_least THEN NULL
+    WHEN is_new THEN 'repeated'
+    ELSE 'displaced'
+END"""
+
 
 class Span(NamedTuple):
     """The ids and delivery dates that a batch covers. Noted with the fact, it tells which folders to leave unread."""
@@ -61,11 +68,7 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: str, wh
         deliveries = stage(spread_join(deliveries, loaded, FILE, "left_anti", salt_by=deliveries.columns))
         files, span, size = _list_files(warehouse, deliveries, batch)
     warehouse.delivered_files.publish(files, replacing=lambda part: part.batch == batch)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.invalid_deliveries.append(_by_day(invalid_deliveries(deliveries), "file_date", span), batch),
-        lambda: _merge_valid(warehouse, deliveries, batch, span, size),
-    )
+    _merge_rows(warehouse, deliveries, batch, span, size)
 
 
 def delivered_on(warehouse: Warehouse, day: date) -> DataFrame:
@@ -107,9 +110,9 @@ def _list_files(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> tupl
     return written, Span(*map(measured.get, Span._fields)), measured["size"]
 
 
-def _merge_valid(warehouse: Warehouse, deliveries: DataFrame, batch: str, span: Span, size: int) -> None:
+def _merge_rows(warehouse: Warehouse, deliveries: DataFrame, batch: str, span: Span, size: int) -> None:
     """One pass over the batch writes its timely winners and diverts the few other rows, which are then sorted out."""
-    fact, surplus = warehouse.fact, warehouse.surplus_deliveries
+    fact, surplus, invalid = warehouse.fact, warehouse.surplus_deliveries, warehouse.invalid_deliveries
     stored = {part: covered for part, covered in _stored_spans(fact).items() if part.batch != batch}
     rivals = {part for part, covered in stored.items() if covered.may_share_ids(span)}
     beatable = {part for part in rivals if stored[part].last_day >= span.first_day}
@@ -117,31 +120,33 @@ def _merge_valid(warehouse: Warehouse, deliveries: DataFrame, batch: str, span:
     # No id of a small batch can be busy, so there is no need to sample it.
     sampled = deliveries if size > min_slice_rows(warehouse.spark) else no_rows(warehouse.spark, DELIVERY)
     decided = _decide(_contest(deliveries, fact, beatable, earlier=rivals - beatable), sampled)
-    with_reasons = replace(fact, columns=surplus.columns)
-    timely, diverted = with_reasons.write_dated(_by_day(decided, "business_date", span), batch)
+    with_reasons = replace(fact, columns=surplus.columns | {"rejected": f"struct<{ddl(invalid.columns)}>"})
+    timely, diverted = with_reasons.write_dated(_by_day(decided, span), batch)
     diverted = diverted.withColumn("business_date", F.expr(BUSINESS_DATE))
-    late, (retired, rewritten), repeated = run_together(
+    rejected = diverted.where("reason = 'invalid'").select("rejected.*", "n_rows")
+    late, (retired, rewritten), repeated, _ = run_together(
         warehouse.spark,
         lambda: fact.write(diverted.where("reason IS NULL").hint("rebalance", "business_date"), batch),
         lambda: _remove_displaced(warehouse, beatable, diverted.where("reason = 'displaced'"), batch),
         lambda: surplus.write(diverted.where("reason = 'repeated'"), batch),
+        lambda: invalid.append(restore_copies(rejected), batch),
     )
     # What other batches once took from this one is now among its own repeated rows.
     surplus.publish(repeated, replacing=lambda part: part.batch.rpartition(DISPLACES)[2] == batch)
     fact.publish([*timely, *late, *rewritten], lambda part: part.batch == batch or part in retired, {batch: span})
 
 
-def _by_day(rows: DataFrame, day: str, span: Span) -> DataFrame:
+def _by_day(rows: DataFrame, span: Span) -> DataFrame:
     """Cluster a batch of several days, of which every task would otherwise write a file each."""
-    return rows if span.first_day == span.last_day else rows.hint("rebalance", day)
+    return rows if span.first_day == span.last_day else rows.hint("rebalance", "business_date")
 
 
 def _contest(deliveries: DataFrame, fact: Table, beatable: set[Part], earlier: set[Part]) -> DataFrame:
-    """The batch's valid rows (`is_new`) and the stored operations that they send again.
+    """The batch's rows (`is_new`) and the stored operations that they send again.
 
     An operation delivered before the whole batch wins by its date, so its other columns stay unread.
     """
-    contest = valid_deliveries(deliveries).selectExpr("*", "true AS is_new")
+    contest = classified_deliveries(deliveries).selectExpr("*", "true AS is_new")
     if not beatable and not earlier:
         return contest
     dates_only = fact.scan(earlier).select("transaction_id", "file_date")
@@ -151,7 +156,7 @@ def _contest(deliveries: DataFrame, fact: Table, beatable: set[Part], earlier: s
 
 
 def _decide(contest: DataFrame, like: DataFrame) -> DataFrame:
-    """New rows that win, and all rows that lose, with a `reason`. A stored row wins a tie.
+    """New rows that win, and all rows that lose or are invalid, with a `reason`. A stored row wins a tie.
 
     Only timely winners get their business date: stray dates would make every task write many tiny files.
     """
@@ -160,7 +165,7 @@ def _decide(contest: DataFrame, like: DataFrame) -> DataFrame:
     return marked.where("is_new OR NOT is_least").selectExpr(
         "*",
         f"if(is_least AND {is_timely}, {BUSINESS_DATE}, NULL) AS business_date",
-        "CASE WHEN is_least THEN NULL WHEN is_new THEN 'repeated' ELSE 'displaced' END AS reason",
+        f"{REASON} AS reason",
     )
 
 

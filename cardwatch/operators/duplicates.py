@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cardwatch.functions.ordering import rank_nulls_last
 from cardwatch.operators.skew import find_busy_keys
 
+COPIES_PER_RUN = 100_000
+
 
 def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
     """The `order` columns of each key's least row, nulls last, with any `totals` over all its rows.
@@ -37,6 +39,14 @@ def mark_least(rows: DataFrame, keys: Sequence[str], order: Sequence[str], like:
     return quiet.unionByName(_mark_busy(rows.where(busy.contains()), keys, order))
 
 
+def restore_copies(marked: DataFrame, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
+    """Each row `n_rows` times, without that column. Many copies are made in runs, which tasks share."""
+    columns = marked.drop("n_rows").columns
+    runs = marked.selectExpr("*", f"explode(sequence(0, n_rows - 1, {copies_per_run})) AS _first")
+    copies = f"explode(sequence(1, least(n_rows - _first, {copies_per_run}))) AS _copy"
+    return runs.repartition(*columns, "_first").selectExpr(*columns, copies).drop("_copy")
+
+
 def _mark_busy(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Compare rows with their key's least. `find_busy_keys` bounds the keys, hence the broadcast."""
     key, rank = f"struct({', '.join(keys)})", rank_nulls_last(order)

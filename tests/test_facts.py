@@ -3,7 +3,9 @@
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cardwatch import schemas
 from cardwatch.facts.cleaning import invalid_deliveries, valid_deliveries
@@ -55,6 +57,28 @@ def test_batches_in_any_order_give_the_same_fact_and_account_for_every_row(spark
     assert rows_accounted_for(warehouse) == raw.count()
 
 
+def test_invalid_rows_keep_their_copies_and_never_beat_a_valid_one(spark, warehouse, at_any_size):
+    merge_deliveries(warehouse, deliveries(spark, delivery("1", "5", arrived=3, file="later")), "later")
+    invalid = [delivery("1", "nan"), delivery("2", "nan"), delivery("3", "nan"), *[delivery(None)] * 40]
+    merge_deliveries(warehouse, deliveries(spark, *invalid, delivery("2", "6", arrived=2)), "earlier")
+    assert bag(warehouse.fact.read().select("transaction_id", "amount")) == bag([("1", 5), ("2", 6)])
+    assert bag(warehouse.invalid_deliveries.read().drop("reason")) == bag(invalid)
+    assert warehouse.surplus_deliveries.read().isEmpty()
+
+
+def test_a_load_parses_each_row_once(spark, warehouse):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(amounts: pa.Array) -> pa.Array:
+        parsed.add(len(amounts))
+        return amounts
+
+    batch = deliveries(spark, delivery("1"), delivery("1"), delivery("2", "nan"))
+    merge_deliveries(warehouse, batch.withColumn("amount", counted("amount")), "one")
+    assert parsed.value == rows_accounted_for(warehouse) == 3
+
+
 def test_a_daily_load_after_a_backfill_doubles_nothing(spark, messy, warehouse):
     raw = read_input(spark, messy, "card_transactions")
     merge_deliveries(warehouse, raw, batch="backfill")

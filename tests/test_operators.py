@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from cardwatch.operators.bands import Band, with_bands
-from cardwatch.operators.duplicates import least_per_key, mark_least
+from cardwatch.operators.duplicates import least_per_key, mark_least, restore_copies
 from cardwatch.operators.ranges import with_sequence_number
 from cardwatch.operators.skew import SLICE_ROWS_SETTING, find_busy_keys, spread_join
 from cardwatch.operators.timelines import Through, Timelines
@@ -143,3 +143,9 @@ def test_sequence_numbers_are_gapless_and_partitions_are_in_order(spark, count):
     numbered = with_sequence_number(frame(spark, EVENT, rows).repartition(5), "place", ["time", "-id"])
     in_order = sorted(rows, key=lambda row: (row[1], -row[2]))
     assert [(row.place, row.id) for row in numbered.collect()] == [(n, row[2]) for n, row in enumerate(in_order, 1)]
+
+
+def test_copies_are_restored_across_the_ends_of_runs(spark):
+    counts = [("one", 1), ("a run", 4), ("one more", 5), (None, 11)]
+    restored = restore_copies(spark.createDataFrame(counts, "key string, n_rows bigint"), copies_per_run=4)
+    assert bag(restored) == {(key,): count for key, count in counts}
