@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.corpus import PAGE, one_row_per_id, pick
 from cardwatch.llm.warc import IDENTICAL_PAYLOAD, RECORD_END, base32, field, header, target_uri, warc_header
+from cardwatch.operators.bloom import screened_semi_join
 from cardwatch.operators.skew import spread_join
+from cardwatch.storage.folders import Folder
 from cardwatch.storage.scratch import stage, stage_and_measure
 
 PAGE_URN = "urn:x-page:"
@@ -19,7 +21,8 @@ UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 class Archive:
     """Two Parquet tables in `folder`: `headers` (address, head) and `payloads` (address, payload).
 
-    An archive is written once, into a new folder. The headers come last, so none ever lacks its payload.
+    Crawl after crawl may be stored, by one writer at a time; each adds only the payloads that the archive lacks.
+    The headers come last, so none ever lacks its payload.
     """
 
     spark: SparkSession
@@ -34,13 +37,13 @@ class Archive:
         addressed = _with_address(records)
         headers = stage(addressed.select("address", "head"))
         self._store_payloads(addressed, headers.groupBy("address").count())
-        headers.write.parquet(f"{self.folder}/headers", compression="zstd")
+        self._append("headers", headers)
 
     def store_pages(self, pages: DataFrame, captured_at: datetime = UNKNOWN_TIME, min_revisit_bytes: int = 0) -> None:
         """Store one record per page (page_id, url, html), with the html in UTF-8 as its payload.
 
-        Of pages with equal payloads of at least `min_revisit_bytes`, the least page_id is a response and the others
-        revisit it. Null html is empty, and a null url is about:blank. Null and repeated ids are settled by
+        Of these pages with equal payloads of at least `min_revisit_bytes`, the least page_id is a response and the
+        others revisit it. Null html is empty, and a null url is about:blank. Null and repeated ids are settled by
         `one_row_per_id`, other columns are ignored, and no rows give an empty archive.
         """
         pages = one_row_per_id(pages, PAGE).selectExpr("page_id", "url", "CAST(html AS binary) AS payload")
@@ -52,7 +55,7 @@ class Archive:
         compared = spread_join(described, repeated, ["address"], "left", salt_by=["page_id"])
         original = F.expr(f"if(first < page_id AND size >= {min_revisit_bytes}, first, NULL)")
         headers = compared.select("address", _page_head(original, captured_at).cast("binary").alias("head"))
-        headers.write.parquet(f"{self.folder}/headers", compression="zstd")
+        self._append("headers", headers)
 
     def records(self) -> DataFrame:
         """(address, record, payload): each original record, put together again, and its full payload.
@@ -76,22 +79,28 @@ class Archive:
         return stored.withColumn("intact", F.expr("sha2(payload, 256) <=> address"))
 
     def _store_payloads(self, addressed: DataFrame, holders: DataFrame) -> DataFrame:
-        """Write each payload once, and return those `holders` (address, count) whose payload is repeated.
+        """Write each new payload once, and return those `holders` (address, count) whose payload is repeated.
 
         Only repeated payloads are grouped, and each task first reduces its own copies to one.
         """
         repeated, found = stage_and_measure(holders.where("count > 1"), "count(*)")
-        payloads = addressed.select("address", "payload")
+        salted = addressed.withColumn("salt", F.xxhash64(*addressed.drop("payload").columns))
+        if Folder(self.spark, self.folder).has("payloads"):
+            known = stage(screened_semi_join(self.payloads().select("address"), holders, "address"))
+            salted = spread_join(salted, known, ["address"], "left_anti", salt_by=["salt"])
+        payloads = salted.select("address", "payload")
         if found:
-            salted = addressed.withColumn("salt", F.xxhash64(*addressed.drop("payload").columns))
             single, copies = (
                 spread_join(salted, repeated, ["address"], how, salt_by=["salt"]).select("address", "payload")
                 for how in ("left_anti", "left_semi")
             )
             payloads = single.union(copies.dropDuplicates(["address"]))
-        payloads.write.parquet(f"{self.folder}/payloads", compression="zstd")
+        self._append("payloads", payloads)
         return repeated
 
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.folder}/{table}", mode="append", compression="zstd")
+
 
 def _with_address(rows: DataFrame) -> DataFrame:
     filled = rows.withColumn("payload", F.coalesce("payload", F.lit(b"")))

@@ -7,17 +7,24 @@ where the block is an HTTP message, the HTTP header.
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_END = "\r\n"
 RECORD_END = LINE_END * 2
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+GZIP_MAGIC = b"\x1f\x8b"
 BATCH_BYTES = 8 << 20
+WHOLE_FILE_BYTES = 64 << 20
+READ_AHEAD_BYTES = 4 << 20
 
 # The digits of base 32 as `conv` writes them, and as RFC 4648 does.
 NUMBER_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -63,41 +70,69 @@ def write_warc_files(records: DataFrame, folder: str) -> None:
     records.select(without_end).write.text(folder, compression="gzip", lineSep=RECORD_END)
 
 
-def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
+def read_warc_files(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """(file, position, head, payload) for each record of the plain or gzipped WARC files under `path`.
 
-    Each file is read by one task. A damaged one fails the job, with its name and the record's position.
+    Each file is read by one task. Spark reads those of up to `whole_file_bytes`; a larger one is streamed through
+    Arrow's file systems, so a task needs memory for its largest record and not for its largest file.
+    An empty file has no records. A damaged one fails the job, with its name and the record's position.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
         for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                stream = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
-                rows, size = [], 0
-                for position, (head, payload) in enumerate(_records(stream, name)):
-                    rows.append({"file": name, "position": position, "head": head, "payload": payload})
-                    size += len(head) + len(payload)
-                    if size >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows)
-                        rows, size = [], 0
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows)
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(read, "file string, position bigint, head binary, payload binary")
+            for name, uri, content in zip(batch["path"].to_pylist(), batch["uri"].to_pylist(), batch["content"]):
+                with _opened(uri, content) as stream:
+                    for position, (head, payload) in enumerate(_records(stream, name)):
+                        rows.append({"file": name, "position": position, "head": head, "payload": payload})
+                        size += len(head) + len(payload)
+                        if size >= BATCH_BYTES:
+                            yield pa.RecordBatch.from_pylist(rows)
+                            rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+    files = spark.read.format("binaryFile").load(path).withColumn("uri", F.col("_metadata.file_path"))
+    small = files.where(F.col("length") <= whole_file_bytes).select("path", "uri", "content")
+    large = files.where(F.col("length") > whole_file_bytes).select("path", "uri")
+    sources = small.unionByName(large, allowMissingColumns=True)
+    return sources.mapInArrow(read, "file string, position bigint, head binary, payload binary")
+
+
+@contextmanager
+def _opened(uri: str, content: pa.BinaryScalar) -> Iterator[BinaryIO]:
+    """A file's unpacked bytes: from `content` if Spark has read it, otherwise from its store."""
+    if content.is_valid:
+        source = pa.BufferReader(content.as_buffer())
+    else:
+        store, path = pyarrow.fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe="%/:@"))
+        source = store.open_input_file(path)
+    with io.BufferedReader(source, READ_AHEAD_BYTES) as stream:
+        yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(GZIP_MAGIC) else stream
 
 
 def _records(stream: BinaryIO, name: str) -> Iterator[tuple[bytes, bytes]]:
-    end, position = RECORD_END.encode(), 0
-    while head := stream.readline():
-        while head.startswith(b"WARC/") and not head.endswith(end) and (line := stream.readline()):
-            head += line
-        length = CONTENT_LENGTH.search(head) if head.startswith(b"WARC/") else None
-        block = stream.read(int(length[1])) if length else b""
-        if not length or stream.read(len(end)) != end:
-            raise ValueError(f"{name}: record {position} is damaged or cut off")
-        http_end = EMPTY_LINE.search(block) if HOLDS_HTTP.search(head) else None
-        cut = http_end.end() if http_end else 0
-        yield head + block[:cut], block[cut:]
-        position += 1
+    position = 0
+    try:
+        while first_line := stream.readline():
+            yield _record(first_line, stream)
+            position += 1
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+        raise ValueError(f"{name}: record {position} is damaged or cut off") from error
+
+
+def _record(head: bytes, stream: BinaryIO) -> tuple[bytes, bytes]:
+    """The head and the payload of the record that begins with the line `head`."""
+    end = RECORD_END.encode()
+    if not head.startswith(b"WARC/"):
+        raise ValueError("no version line")
+    while not head.endswith(end) and (line := stream.readline()):
+        head += line
+    if not (length := CONTENT_LENGTH.search(head)):
+        raise ValueError("no Content-Length")
+    block = stream.read(int(length[1]))
+    if stream.read(len(end)) != end:
+        raise ValueError("the block does not end where Content-Length says")
+    http_end = EMPTY_LINE.search(block) if HOLDS_HTTP.search(head) else None
+    cut = http_end.end() if http_end else 0
+    return head + block[:cut], block[cut:]

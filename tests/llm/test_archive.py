@@ -87,6 +87,41 @@ def test_foreign_records_come_back_byte_for_byte(spark, archive, tmp_path):
     assert bag(archive.records().select("record")) == bag((data,) for data in records)
 
 
+def test_a_later_crawl_adds_only_its_new_payloads(spark, archive, tmp_path, at_any_size):
+    crawls, records = [[b"kept", b"gone"], [b"kept", b"new", b"new", *[b"kept"] * 30], [b"gone"]], []
+    for number, payloads in enumerate(crawls):
+        crawl = [record(b"X-Crawl: %d\r\n" % number, payload) for payload in payloads]
+        (tmp_path / f"{number}.warc").write_bytes(b"".join(crawl))
+        archive.store_records(read_warc_files(spark, str(tmp_path / f"{number}.warc")))
+        records += crawl
+    assert bag(archive.payloads().select("payload")) == bag([(b"kept",), (b"gone",), (b"new",)])
+    assert bag(archive.records().select("record")) == bag((data,) for data in records)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 1000, 1 << 30])
+def test_streamed_and_whole_files_give_the_same_records(spark, tmp_path, whole_file_bytes):
+    payloads = [b"short", LIKE_A_RECORD.encode(), bytes(range(256)) * 40_000]
+    records = [record(b"", payload) for payload in payloads]
+    files = {
+        "a b+%20ü.warc": (b"".join(records), payloads),
+        "members.warc.gz": (b"".join(map(gzip.compress, records)), payloads),
+        "small.warc": (records[0], payloads[:1]),
+        "empty.warc": (b"", []),
+    }
+    for name, (content, _) in files.items():
+        (tmp_path / name).write_bytes(content)
+    read = read_warc_files(spark, str(tmp_path), whole_file_bytes)
+    expected = [(name, *numbered) for name, (_, held) in files.items() for numbered in enumerate(held)]
+    assert bag(read.selectExpr("substring_index(file, '/', -1)", "position", "payload")) == bag(expected)
+
+
+def test_a_cut_off_gzip_member_is_named(spark, tmp_path):
+    member = gzip.compress(record(b"", bytes(range(256))))
+    (tmp_path / "cut.warc.gz").write_bytes(member + member[:-100])
+    with pytest.raises(PySparkException, match="cut.warc.gz: record 1 is damaged or cut off"):
+        read_warc_files(spark, str(tmp_path), whole_file_bytes=0).collect()
+
+
 def test_damage_is_reported(spark, archive, tmp_path):
     archive.store_pages(table(spark, PAGE, PAGES[:1]))
     altered = Archive(spark, str(tmp_path / "altered"))
