@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.analytics import cases, controls, identity, verdicts
+from cardwatch.analytics import cases, charges, controls, identity, verdicts
 from cardwatch.facts.load import merge_deliveries
 from cardwatch.history.specs import BLACKLIST, CLIENTS
 from cardwatch.history.store import stored_histories
@@ -14,6 +14,7 @@ from cardwatch.rules.literal import LiteralRules
 from cardwatch.session import run_together
 from cardwatch.sources.inputs import TableInputs
 from cardwatch.sources.tables import read_input
+from cardwatch.storage.scratch import stage
 from cardwatch.storage.warehouse import Warehouse
 
 
@@ -37,6 +38,21 @@ def terminal_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return cases.riskiest_terminals(Bank.load(spark, data_dir).flagged_mart())
 
 
+def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges that a terminal made again on the same day, to be looked at before the client disputes them."""
+    return charges.duplicate_charges(stage(read_operations(spark, data_dir)))
+
+
+def unbacked_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds beyond what the card has paid at the terminal, a way of drawing money out of a merchant."""
+    return charges.unbacked_refunds(stage(read_operations(spark, data_dir)))
+
+
+def cash_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The withdrawals that took a client, over all cards, beyond the daily cash limit."""
+    return charges.cash_limit_breaches(Bank.load(spark, data_dir, LINKS).mart())
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily control totals that account for every received row, from extract to mart."""
     bank, deliveries = Bank.load(spark, data_dir, LINKS), read_input(spark, data_dir, "card_transactions")
