@@ -35,13 +35,17 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """`partition_by` names a date column. `defaults` holds SQL for columns that a write leaves out."""
+    """`partition_by` names a date column. `defaults` holds SQL for columns that a write leaves out.
+
+    `compression` names a Parquet codec to use in place of the session's.
+    """
 
     spark: SparkSession
     path: str
     columns: Columns
     partition_by: str | None = None
     defaults: Mapping[str, str] = field(default_factory=dict)
+    compression: str | None = None
 
     def exists(self) -> bool:
         return self._current()["number"] > 0
@@ -94,7 +98,8 @@ class Table:
         missing = {name: sql for name, sql in self.defaults.items() if name not in rows.columns}
         values = (f"CAST({missing.get(name, name)} AS {kind}) AS {name}" for name, kind in self.columns.items())
         folder = f"write=w{uuid4().hex}"
-        rows.selectExpr(*values).write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        typed = rows.selectExpr(*values)
+        typed.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by, compression=self.compression)
         return self._parts_in(folder, batch)
 
     def write_dated(self, rows: DataFrame, batch: str | None = None) -> tuple[list[Part], DataFrame]:
