@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cardwatch import schemas
-from cardwatch.facts.cleaning import BUSINESS_DATE, VALUE_ORDER, invalid_deliveries, valid_deliveries
+from cardwatch.facts.cleaning import BUSINESS_DATE, VALUE_ORDER, classified_deliveries
 from cardwatch.facts.load import parts_holding
 from cardwatch.operators.bloom import screened_semi_join
 from cardwatch.operators.calendar import day_by_day
-from cardwatch.operators.duplicates import least_per_key
+from cardwatch.operators.duplicates import least_per_key, restore_copies
 from cardwatch.session import run_together
 from cardwatch.storage.scratch import stage
 from cardwatch.storage.table import Table
@@ -25,10 +25,11 @@ def corrected_fact(warehouse: Warehouse) -> Table:
 def merge_corrections(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Merge each whole day of deliveries: insert new transactions, replace known ones and quarantine invalid rows."""
     for day, rows in day_by_day(deliveries, "file_date"):
+        incoming, invalid = _sort_out(rows)
         run_together(
             warehouse.spark,
-            partial(warehouse.invalid_deliveries.append, invalid_deliveries(rows), str(day)),
-            partial(_upsert_day, corrected_fact(warehouse), valid_deliveries(rows)),
+            partial(warehouse.invalid_deliveries.append, invalid, str(day)),
+            partial(_upsert_day, corrected_fact(warehouse), incoming),
         )
 
 
@@ -39,9 +40,17 @@ def read_corrected(warehouse: Warehouse) -> DataFrame:
     return corrected_fact(warehouse).read().selectExpr(*schemas.TRANSACTION, "business_date", *summary)
 
 
-def _upsert_day(table: Table, valid: DataFrame) -> None:
-    """Add the day's rows, and rewrite only the parts that hold a re-sent transaction."""
-    incoming = stage(least_per_key(valid, ["transaction_id"], VALUE_ORDER, file_dates="array(max(file_date))"))
+def _sort_out(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one pass over a day's rows: the least valid row of each transaction, and all invalid rows."""
+    totals = {"file_dates": "array(max(file_date))", "n_rows": "count(*)"}
+    classified = classified_deliveries(deliveries)
+    rows = stage(least_per_key(classified, ["transaction_id", "rejected"], VALUE_ORDER, **totals))
+    invalid = restore_copies(rows.where("rejected IS NOT NULL").select("rejected.*", "n_rows"))
+    return rows.where("rejected IS NULL").drop("rejected", "n_rows"), invalid
+
+
+def _upsert_day(table: Table, incoming: DataFrame) -> None:
+    """Add the day's transactions, and rewrite only the parts that hold a re-sent one."""
     touched = parts_holding(table, set(table.parts()), incoming)
     stored = table.scan(touched).drop("business_date")
     resent = stage(screened_semi_join(stored, incoming, "transaction_id"))

@@ -66,19 +66,33 @@ def test_invalid_rows_keep_their_copies_and_never_beat_a_valid_one(spark, wareho
     assert warehouse.surplus_deliveries.read().isEmpty()
 
 
-def test_a_load_parses_each_row_once(spark, warehouse):
-    parsed = spark.sparkContext.accumulator(0)
+def with_read_count(batch):
+    """The batch, and an accumulator of the amounts that have been read from it."""
+    parsed = batch.sparkSession.sparkContext.accumulator(0)
 
     @F.arrow_udf("string")
     def counted(amounts: pa.Array) -> pa.Array:
         parsed.add(len(amounts))
         return amounts
 
-    batch = deliveries(spark, delivery("1"), delivery("1"), delivery("2", "nan"))
-    merge_deliveries(warehouse, batch.withColumn("amount", counted("amount")), "one")
+    return batch.withColumn("amount", counted("amount")), parsed
+
+
+def test_a_load_parses_each_row_once(spark, warehouse):
+    batch, parsed = with_read_count(deliveries(spark, delivery("1"), delivery("1"), delivery("2", "nan")))
+    merge_deliveries(warehouse, batch, "one")
     assert parsed.value == rows_accounted_for(warehouse) == 3
 
 
+def test_corrections_parse_each_row_once_and_keep_every_invalid_copy(spark, warehouse):
+    invalid = [delivery("1", "nan"), delivery("1", "nan"), delivery(None)]
+    batch, parsed = with_read_count(deliveries(spark, delivery("1", "7"), delivery("1", "5"), *invalid))
+    merge_corrections(warehouse, batch)
+    assert parsed.value == 5
+    assert bag(read_corrected(warehouse).select("transaction_id", "amount")) == bag([("1", 5)])
+    assert bag(warehouse.invalid_deliveries.read().drop("reason")) == bag(invalid)
+
+
 def test_a_daily_load_after_a_backfill_doubles_nothing(spark, messy, warehouse):
     raw = read_input(spark, messy, "card_transactions")
     merge_deliveries(warehouse, raw, batch="backfill")
