@@ -18,6 +18,9 @@ from cardwatch.operators.skew import spread_join
 from cardwatch.session import run_together
 from cardwatch.storage.scratch import stage, stage_and_measure
 
+# Beliefs have settled when this repeats. Their number would not tell: firmer ones can bring in further patterns.
+BELIEFS_CHECKSUM = "bit_xor(xxhash64(entity, kind, confidence))"
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -86,7 +89,7 @@ def _beliefs(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap)
         lambda: stage(certain.groupBy("entity").agg(best_kind, F.lit(1.0).alias("confidence"))),
         lambda: stage(mentions.select("entity", F.explode("patterns").alias("pattern")).distinct()),
     )
-    beliefs, believed = certain, 0
+    beliefs, checksum = certain, None
     for _ in range(bootstrap.iterations):
         patterns, trusted = stage_and_measure(_trusted_patterns(edges, beliefs, bootstrap), "count(*)")
         if not trusted:
@@ -94,9 +97,9 @@ def _beliefs(mentions: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap)
         offers = spread_join(edges, patterns, ["pattern"], salt_by=["entity"])
         best = offers.groupBy("entity").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         found = best.select("entity", "best.*").join(certain, "entity", "left_anti")
-        previous, (found, believed) = believed, stage_and_measure(found, "count(*)")
+        previous, (found, checksum) = checksum, stage_and_measure(found, BELIEFS_CHECKSUM)
         beliefs = certain.unionByName(found)
-        if believed == previous:
+        if checksum == previous:
             break
     return beliefs
 

@@ -66,6 +66,13 @@ def test_patterns_discover_identifiers_and_these_discover_more(spark, at_any_siz
     assert discovered(spark, lines) == [*first_step, ("phone", "77-0199")]
 
 
+def test_an_iteration_that_only_firms_up_beliefs_is_not_the_last(spark):
+    local = [f"555 01{number:02}" for number in range(6)]
+    lines = [f"call +1 555 010 99{number:02}" for number in range(7)]
+    lines += [f"call {number}" for number in local] + [f"fax {number}" for number in [*local, "77-0199"]]
+    assert discovered(spark, lines) == sorted(("phone", number) for number in [*local, *local, "77-0199"])
+
+
 def test_mixed_contexts_and_copies_are_no_evidence(spark):
     lines = [f"see user{number}@example.com\nsee 10.0.0.{number}" for number in range(20)]
     lines += ["write to one@example.com"] * 50 + ["see ABC-1234", "write to DEF-5678"]
