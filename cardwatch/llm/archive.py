@@ -8,38 +8,45 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.corpus import PAGE, one_row_per_id, pick
 from cardwatch.llm.warc import IDENTICAL_PAYLOAD, RECORD_END, base32, field, header, target_uri, warc_header
-from cardwatch.operators.bloom import screened_semi_join
+from cardwatch.operators.bloom import screen, screened_semi_join
 from cardwatch.operators.skew import spread_join
-from cardwatch.storage.folders import Folder
 from cardwatch.storage.scratch import stage, stage_and_measure
+from cardwatch.storage.table import Table
 
 PAGE_URN = "urn:x-page:"
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
+HEADER = {"address": "string", "sha1": "string", "head": "binary"}
+PAYLOAD = {"address": "string", "payload": "binary"}
 
 
 @dataclass(frozen=True)
 class Archive:
-    """Two Parquet tables in `folder`: `headers` (address, head) and `payloads` (address, payload).
+    """Two tables in `folder`: the records' `headers`, and the `payloads` that they name by address.
 
     Crawl after crawl may be stored, by one writer at a time; each adds only the payloads that the archive lacks.
-    The headers come last, so none ever lacks its payload.
+    A crawl's headers are published last and at once, so none ever lacks its payload. Storing a crawl under the same
+    name again replaces it, so a job that stopped at any point can simply be repeated.
     """
 
     spark: SparkSession
     folder: str
 
-    def store_records(self, records: DataFrame) -> None:
+    def store_records(self, records: DataFrame, crawl: str) -> None:
         """Store existing records (head, payload), such as those of `read_warc_files`, to be restored byte for byte.
 
-        A null payload is empty, a row without a head is no record, and a repeated record is kept each time.
+        A revisit is linked to the payload, of this crawl or an earlier one, whose bytes have the SHA-1 that it
+        declares. If there is none, or more than one, its payload stays empty. A null payload is empty, a row without
+        a head is no record, and a repeated record is kept each time.
         """
         records = pick(records, {"head": "binary", "payload": "binary"}).where("head IS NOT NULL")
         addressed = _with_address(records)
-        headers = stage(addressed.select("address", "head"))
+        headers = stage(addressed.selectExpr("address", "sha1(payload) AS sha1", "head"))
         self._store_payloads(addressed, headers.groupBy("address").count())
-        self._append("headers", headers)
+        self._headers.append(self._link_revisits(headers), crawl)
 
-    def store_pages(self, pages: DataFrame, captured_at: datetime = UNKNOWN_TIME, min_revisit_bytes: int = 0) -> None:
+    def store_pages(
+        self, pages: DataFrame, crawl: str, captured_at: datetime = UNKNOWN_TIME, min_revisit_bytes: int = 0
+    ) -> None:
         """Store one record per page (page_id, url, html), with the html in UTF-8 as its payload.
 
         Of these pages with equal payloads of at least `min_revisit_bytes`, the least page_id is a response and the
@@ -54,17 +61,24 @@ class Archive:
         repeated = self._store_payloads(addressed, holders)
         compared = spread_join(described, repeated, ["address"], "left", salt_by=["page_id"])
         original = F.expr(f"if(first < page_id AND size >= {min_revisit_bytes}, first, NULL)")
-        headers = compared.select("address", _page_head(original, captured_at).cast("binary").alias("head"))
-        self._append("headers", headers)
+        self._headers.append(compared.withColumn("head", _page_head(original, captured_at)), crawl)
 
-    def records(self) -> DataFrame:
-        """(address, record, payload): each original record, put together again, and its full payload.
+    def crawls(self) -> list[str]:
+        """The names of the stored crawls, in the order in which they were last stored."""
+        return [part.batch for part in self._headers.parts()]
+
+    def records(self, crawl: str | None = None) -> DataFrame:
+        """(address, record, payload) for one crawl or all: each record, put together again, and its full payload.
 
         The record of a revisit holds no payload; the one beside it is that of the page that it revisits. A payload
-        that is missing, or no longer has the digest under which it was stored, fails the job.
+        that is missing, or no longer has the digest under which it was stored, fails the job. For a single crawl,
+        only its own payloads are shuffled.
         """
-        headers = self.spark.read.schema("address string, head binary").parquet(f"{self.folder}/headers")
-        joined = spread_join(headers, self.payloads(), ["address"], "left", salt_by=["head"])
+        headers, payloads = self._headers.read(), self._payloads.read()
+        if crawl is not None:
+            headers = self._headers.read_batch(crawl)
+            payloads = screened_semi_join(payloads, headers, "address")
+        joined = spread_join(headers, _with_verdict(payloads), ["address"], "left", salt_by=["head"])
         damaged = F.raise_error(F.concat(F.lit("missing or damaged payload "), "address"))
         verified = joined.withColumn("payload", F.when(F.col("intact"), F.col("payload")).otherwise(damaged))
         warc = warc_header(F.col("head"))
@@ -75,8 +89,15 @@ class Archive:
 
     def payloads(self) -> DataFrame:
         """(address, payload, intact) for every stored payload, where `intact` says that its digest is its address."""
-        stored = self.spark.read.schema("address string, payload binary").parquet(f"{self.folder}/payloads")
-        return stored.withColumn("intact", F.expr("sha2(payload, 256) <=> address"))
+        return _with_verdict(self._payloads.read())
+
+    @property
+    def _headers(self) -> Table:
+        return Table(self.spark, f"{self.folder}/headers", HEADER, compression="zstd")
+
+    @property
+    def _payloads(self) -> Table:
+        return Table(self.spark, f"{self.folder}/payloads", PAYLOAD, compression="zstd")
 
     def _store_payloads(self, addressed: DataFrame, holders: DataFrame) -> DataFrame:
         """Write each new payload once, and return those `holders` (address, count) whose payload is repeated.
@@ -85,7 +106,7 @@ class Archive:
         """
         repeated, found = stage_and_measure(holders.where("count > 1"), "count(*)")
         salted = addressed.withColumn("salt", F.xxhash64(*addressed.drop("payload").columns))
-        if Folder(self.spark, self.folder).has("payloads"):
+        if self._payloads.exists():
             known = stage(screened_semi_join(self.payloads().select("address"), holders, "address"))
             salted = spread_join(salted, known, ["address"], "left_anti", salt_by=["salt"])
         payloads = salted.select("address", "payload")
@@ -95,11 +116,35 @@ class Archive:
                 for how in ("left_anti", "left_semi")
             )
             payloads = single.union(copies.dropDuplicates(["address"]))
-        self._append("payloads", payloads)
+        self._payloads.publish(self._payloads.write(payloads), replacing=lambda part: False)
         return repeated
 
-    def _append(self, table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{table}", mode="append", compression="zstd")
+    def _link_revisits(self, headers: DataFrame) -> DataFrame:
+        """Give each revisit the digests of its original. Originals are known by their bytes, not by their claims."""
+        warc = warc_header(F.col("head"))
+        is_revisit = (field(warc, "WARC-Type") == "revisit") & (F.col("address") == F.sha2(F.lit(b""), 256))
+        claims = headers.withColumn("digest", F.when(is_revisit, F.upper(field(warc, "WARC-Payload-Digest"))))
+        revisits = claims.where("digest IS NOT NULL")
+        wanted, found = stage_and_measure(revisits.select("digest").distinct(), "count(*)")
+        if not found:
+            return headers
+        held = headers.unionByName(self._headers.read()).withColumn("digest", F.upper(_payload_digest()))
+        matching = spread_join(screen(held, wanted), wanted, ["digest"], "left_semi", salt_by=["head"])
+        only_one = F.expr("if(min(address) = max(address), min(struct(address, sha1)), NULL) AS original")
+        originals = stage(matching.groupBy("digest").agg(only_one))
+        linked = spread_join(revisits, originals, ["digest"], "left", salt_by=["head"]).selectExpr(
+            "nvl(original.address, address) AS address", "nvl(original.sha1, sha1) AS sha1", "head"
+        )
+        return claims.where("digest IS NULL").drop("digest").unionByName(linked)
+
+
+def _with_verdict(payloads: DataFrame) -> DataFrame:
+    return payloads.withColumn("intact", F.expr("sha2(payload, 256) <=> address"))
+
+
+def _payload_digest() -> Column:
+    """The column `sha1` as a WARC-Payload-Digest."""
+    return F.concat(F.lit("sha1:"), base32(F.col("sha1")))
 
 
 def _with_address(rows: DataFrame) -> DataFrame:
@@ -121,7 +166,7 @@ def _page_head(original: Column, captured_at: datetime) -> Column:
         "WARC-Target-URI": target_uri(F.col("url")),
         "WARC-Refers-To": record_id(original),
         "WARC-Profile": F.when(original.isNotNull(), IDENTICAL_PAYLOAD),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32(F.col("sha1"))),
+        "WARC-Payload-Digest": _payload_digest(),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.octet_length(http) + F.when(original.isNull(), F.col("size")).otherwise(0),
     }

@@ -64,7 +64,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.regexp_extract(field(F.col("header"), name), f"<{PAGE_URN}(.*)>", 1).cast("bigint")
 
     archive = Archive(spark, scratch_path(spark, "archive"))
-    archive.store_pages(read_corpus(spark, data_dir, "pages"))
+    archive.store_pages(read_corpus(spark, data_dir, "pages"), crawl="pages")
     restored = archive.records().withColumns({"header": warc_header(F.col("record")), "sha1": F.sha1("payload")})
     return restored.select(
         page_in("WARC-Record-ID").alias("page_id"),

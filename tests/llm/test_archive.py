@@ -4,17 +4,16 @@ import base64
 import gzip
 import hashlib
 from datetime import UTC, datetime
-from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from cardwatch.llm.archive import Archive
+from cardwatch.llm.archive import PAYLOAD, Archive
 from cardwatch.llm.corpus import PAGE
 from cardwatch.llm.queries import archived_pages
 from cardwatch.llm.warc import read_warc_files, write_warc_files
+from cardwatch.storage.table import Table
 from tests.llm.corpus_support import LONG_TEXT, read_rows, table
 from tests.support import arrow_table, bag
 
@@ -60,7 +59,7 @@ def test_copies_are_revisits_among_odd_rows(spark, tmp_path, at_any_size):
 
 
 def test_payloads_are_stored_once_and_records_survive_warc_files(spark, archive, tmp_path):
-    archive.store_pages(table(spark, PAGE, PAGES), datetime(2021, 3, 1, tzinfo=UTC), min_revisit_bytes=1)
+    archive.store_pages(table(spark, PAGE, PAGES), "march", datetime(2021, 3, 1, tzinfo=UTC), min_revisit_bytes=1)
     payloads = {(html or "").encode() for _, _, html in PAGES}
     assert bag(archive.payloads()) == bag((hashlib.sha256(data).hexdigest(), data, True) for data in payloads)
     records = [bytes(row.record) for row in archive.records().collect()]
@@ -72,6 +71,37 @@ def test_payloads_are_stored_once_and_records_survive_warc_files(spark, archive,
     assert sorted(row.head + row.payload + b"\r\n\r\n" for row in read) == sorted(records)
     assert {bytes(row.payload) for row in read} == payloads
 
+    imported = Archive(spark, str(tmp_path / "imported"))
+    imported.store_records(read_warc_files(spark, str(tmp_path / "files")), "march")
+    assert bag(imported.records()) == bag(archive.records())
+
+
+def test_a_revisit_finds_its_payload_in_an_earlier_crawl_by_its_true_digest(spark, archive, tmp_path, at_any_size):
+    def declaring(kind, payload, block=b""):
+        digest = base64.b32encode(hashlib.sha1(payload).digest())
+        return record(b"WARC-Type: %b\r\nWARC-Payload-Digest: sha1:%b\r\n" % (kind, digest), block)
+
+    found, lost = declaring(b"revisit", b"seen"), declaring(b"revisit", b"never seen")
+    crawls = {"first": [record(b"", b"seen"), declaring(b"response", b"never seen", b"impostor")]}
+    for name, records in (crawls | {"second": [lost, *[found] * 9]}).items():
+        (tmp_path / name).write_bytes(b"".join(records))
+        archive.store_records(read_warc_files(spark, str(tmp_path / name)), name)
+    assert bag(archive.records("second").select("record", "payload")) == bag([(lost, b""), *[(found, b"seen")] * 9])
+
+
+def test_a_stopped_or_repeated_store_doubles_nothing(spark, archive, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    pages = table(spark, PAGE, PAGES[:4])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", stop)
+        archive.store_pages(pages, "march")
+    assert archive.crawls() == [] and archive.records().isEmpty()
+    for _ in range(2):
+        archive.store_pages(pages, "march")
+    assert (archive.crawls(), archive.records().count(), archive.payloads().count()) == (["march"], 4, 2)
+
 
 def test_foreign_records_come_back_byte_for_byte(spark, archive, tmp_path):
     image = bytes(range(256))
@@ -82,7 +112,7 @@ def test_foreign_records_come_back_byte_for_byte(spark, archive, tmp_path):
         record(b"WARC-Type: metadata\r\n", b""),
     ]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
-    archive.store_records(read_warc_files(spark, str(tmp_path / "crawl.warc.gz")))
+    archive.store_records(read_warc_files(spark, str(tmp_path / "crawl.warc.gz")), "foreign")
     assert archive.payloads().count() == 2
     assert bag(archive.records().select("record")) == bag((data,) for data in records)
 
@@ -92,7 +122,7 @@ def test_a_later_crawl_adds_only_its_new_payloads(spark, archive, tmp_path, at_a
     for number, payloads in enumerate(crawls):
         crawl = [record(b"X-Crawl: %d\r\n" % number, payload) for payload in payloads]
         (tmp_path / f"{number}.warc").write_bytes(b"".join(crawl))
-        archive.store_records(read_warc_files(spark, str(tmp_path / f"{number}.warc")))
+        archive.store_records(read_warc_files(spark, str(tmp_path / f"{number}.warc")), str(number))
         records += crawl
     assert bag(archive.payloads().select("payload")) == bag([(b"kept",), (b"gone",), (b"new",)])
     assert bag(archive.records().select("record")) == bag((data,) for data in records)
@@ -123,19 +153,16 @@ def test_a_cut_off_gzip_member_is_named(spark, tmp_path):
 
 
 def test_damage_is_reported(spark, archive, tmp_path):
-    archive.store_pages(table(spark, PAGE, PAGES[:1]))
-    altered = Archive(spark, str(tmp_path / "altered"))
-    for name in ("headers", "payloads"):
-        stored = pq.read_table(Path(archive.folder, name))
-        stored = stored.set_column(1, "payload", pa.array([b"altered"])) if name == "payloads" else stored
-        pq.write_to_dataset(stored, Path(altered.folder, name))
+    archive.store_pages(table(spark, PAGE, PAGES[:1]), "march")
+    payloads = Table(spark, f"{archive.folder}/payloads", PAYLOAD)
+    payloads.overwrite(payloads.read().selectExpr("address", "'altered' AS payload"))
     with pytest.raises(PySparkException, match="missing or damaged payload"):
-        altered.records().collect()
+        archive.records().collect()
     (tmp_path / "cut.warc").write_bytes(record(b"", b"whole")[:-6])
     with pytest.raises(PySparkException, match="record 0 is damaged or cut off"):
         read_warc_files(spark, str(tmp_path / "cut.warc")).collect()
 
 
 def test_no_pages(spark, archive):
-    archive.store_pages(table(spark, PAGE, []))
+    archive.store_pages(table(spark, PAGE, []), "march")
     assert archive.records().isEmpty()
