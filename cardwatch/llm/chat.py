@@ -7,11 +7,11 @@ from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.corpus import TURN, pick
-from cardwatch.llm.templates import Template, compile_template
+from cardwatch.llm.templates import FIRST_MESSAGE, MESSAGE_COUNT, Refusal, Template, compile_template
 from cardwatch.operators.ranges import with_sequence_number
 from cardwatch.operators.skew import spread_join
 from cardwatch.storage.scratch import stage, stage_and_measure
@@ -35,6 +35,7 @@ INSTRUCTION_TURN = re.compile(r"\[INST](.*?)\[/INST]|\[ROLE](.*?)\[/ROLE](.*?)</
 ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 TURN_ORDER = ["unnumbered", "turn", "role", "text"]
 SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
+RENDERED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(SPAN), "refusal": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -71,37 +72,47 @@ def read_instruction_turns(formatted: str) -> Iterator[tuple[str, str]]:
 
 
 def format_conversations(turns: DataFrame, chat: ChatFormat = ChatFormat(), turns_per_part: int = 256) -> DataFrame:
-    """Render (conv_id, turn, role, text) rows as (conv_id, part, n_parts, text, loss_spans).
+    """Render (conv_id, turn, role, text) rows as (conv_id, part, n_parts, text, loss_spans, refusal).
 
     A conversation is one row, unless it has more than `turns_per_part` turns. It is then rendered by several tasks,
     in parts that give the whole text when joined in order. `loss_spans` lists the generation blocks as (start, end)
-    in the part's code points.
+    in the part's code points. A part that the template refuses has neither text nor spans, but the reason in
+    `refusal`; it does not stop the job.
 
     Turns go by number, null last, then by role and text; a repeated row is a turn each time. A null role or text is
     empty, rows without conv_id are left out, other columns are ignored, and no rows give no rows.
     """
     template = chat.compile()
 
-    @F.arrow_udf("text string, loss_spans array<struct<start int, end int>>")
-    def render(messages: pa.Array, first_turns: pa.Array, lengths: pa.Array) -> pa.Array:
-        parts = zip(messages.to_pylist(), first_turns.to_pylist(), lengths.to_pylist())
-        rendered = [_render(template, *part) for part in parts]
-        return pa.array(rendered, pa.struct({"text": pa.string(), "loss_spans": pa.list_(SPAN)}))
+    def render_or_refuse(*part: Any) -> tuple:
+        try:
+            return *_render(template, *part), None
+        except Refusal as refusal:
+            return None, None, str(refusal)
 
-    messages = F.expr("transform(sort_array(turns), turn -> struct(turn.role, turn.text AS content))")
-    rendered = render(messages, F.col("part") * turns_per_part, "n_turns").alias("rendered")
+    @F.arrow_udf("text string, loss_spans array<struct<start int, end int>>, refusal string")
+    def render(messages: pa.Array, openers: pa.Array, first_turns: pa.Array, lengths: pa.Array) -> pa.Array:
+        columns = (column.to_pylist() for column in (messages, openers, first_turns, lengths))
+        return pa.array(map(render_or_refuse, *columns), RENDERED)
+
+    def message(turn: Column) -> Column:
+        return F.struct(turn["role"].alias("role"), turn["text"].alias("content"))
+
+    messages, opener = F.transform(F.sort_array("turns"), message), message(F.col("opener"))
+    rendered = render(messages, opener, F.col("part") * turns_per_part, "n_turns").alias("rendered")
     parts = _parts(turns, turns_per_part).select("conv_id", "part", "n_parts", rendered)
     return parts.select("conv_id", "part", "n_parts", "rendered.*")
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """(conv_id, part, n_parts, n_turns, turns), where `n_turns` counts the whole conversation."""
+    """(conv_id, part, n_parts, turns), with the whole conversation's `n_turns` and, if it is split, its `opener`."""
     filled = {name: F.expr(f"make_valid_utf8(nvl({name}, ''))") for name in ("role", "text")}
     turns = pick(turns, TURN).where("conv_id IS NOT NULL").withColumns({"unnumbered": F.isnull("turn"), **filled})
     gathered, counted = F.collect_list(F.struct(*TURN_ORDER)).alias("turns"), F.count("*").alias("n_turns")
 
     def whole(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("conv_id").agg(F.expr("0L AS part"), F.expr("1L AS n_parts"), counted, gathered)
+        grouped = rows.groupBy("conv_id").agg(F.expr("0L AS part"), F.expr("1L AS n_parts"), counted, gathered)
+        return grouped.withColumn("opener", F.lit(None).cast("struct<role string, text string>"))
 
     sizes = turns.groupBy("conv_id").agg(counted)
     long, found = stage_and_measure(sizes.where(f"n_turns > {turns_per_part}"), "count(*)")
@@ -111,14 +122,18 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     # A row's place in the staged files parts identical turns, of which there may be too many for one task.
     placed = stage(rest).selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS place")
     numbered = stage(with_sequence_number(placed, "number", ["conv_id", *TURN_ORDER, "place"]))
-    firsts = stage(numbered.groupBy("conv_id").agg(F.min("number").alias("first")))
+    opener = F.expr("min_by(struct(role, text), number) AS opener")
+    firsts = stage(numbered.groupBy("conv_id").agg(F.min("number").alias("first"), opener))
     part = F.expr(f"(number - first) DIV {turns_per_part} AS part")
-    split = spread_join(numbered, firsts, ["conv_id"], salt_by=["number"]).groupBy("conv_id", part, "n_turns")
+    counted_from = spread_join(numbered, firsts.drop("opener"), ["conv_id"], salt_by=["number"])
+    split = counted_from.groupBy("conv_id", part, "n_turns")
     n_parts = F.expr(f"(n_turns - 1) DIV {turns_per_part} + 1")
-    return whole(short).unionByName(split.agg(gathered).withColumn("n_parts", n_parts))
+    parts = spread_join(split.agg(gathered), firsts.drop("first"), ["conv_id"], salt_by=["part"], like=numbered)
+    return whole(short).unionByName(parts.withColumn("n_parts", n_parts))
 
 
-def _render(template: Template, messages: list[dict], first_turn: int, length: int) -> tuple[str, list[tuple]]:
+def _render(template: Template, messages: list[dict], opener: dict, first_turn: int, length: int) -> tuple[str, list]:
+    conversation = {FIRST_MESSAGE: opener if first_turn else messages[0], MESSAGE_COUNT: length}
     pieces, spans, size = [], [], 0
 
     def emit(text: str, generated: bool) -> None:
@@ -130,10 +145,10 @@ def _render(template: Template, messages: list[dict], first_turn: int, length: i
         size += len(text)
 
     if first_turn == 0:
-        template.opening({}, emit)
+        template.opening(conversation, emit)
     for index, message in enumerate(messages, first_turn):
         loop = {"index0": index, "index": index + 1, "length": length, "first": index == 0, "last": index + 1 == length}
-        template.message({template.variable: message, "loop": loop}, emit)
+        template.message({**conversation, template.variable: message, "loop": loop}, emit)
     if first_turn + len(messages) == length:
-        template.closing({}, emit)
+        template.closing(conversation, emit)
     return "".join(pieces), spans

@@ -5,25 +5,37 @@ The language is a sandboxed part of the usual template syntax:
     {{ value }}   {# comment #}   {% if %} {% elif %} {% else %} {% endif %}
     {% for message in messages %} ... {% endfor %}     once, at the top level
     {% generation %} ... {% endgeneration %}           marks the text that a model is trained to produce
+    {% set name = value %}                             holds from here on, but inside the loop only for one message
 
 A `-` just inside a tag's braces removes the white space on that side. Expressions have literals, lists, names, fields,
-`+ - %`, comparisons, `in`, `and or not`, `a if test else b` and filters such as `text | trim`. A field is only ever
-a key of a mapping and only filters can be called, so a template reaches no Python object. It cannot loop or recurse
-on its own, so its work is linear in its input.
+`+ - % ~`, comparisons, `in`, `is defined`, `is none`, `is string`, `and or not`, `a if test else b`, filters such as
+`text | trim`, and `raise_exception(reason)` to refuse a conversation. Of the conversation as a whole a template sees
+`messages[0]` and `messages | length`, so that any stretch of a long one can be rendered on its own.
+
+A field is only ever a key of a mapping and nothing else can be called, so a template reaches no Python object. It
+cannot loop or recurse on its own and what it sets is bounded in size, so its work is linear in its input.
 """
 
 import ast
 import operator
 import re
 from collections.abc import Callable, Iterator, Mapping
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, NoReturn
 
 STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 TAG = re.compile(rf"(\{{#.*?#}}|\{{\{{(?:{STRING}|[^'\"])*?}}}}|\{{%(?:{STRING}|[^'\"])*?%}})", re.DOTALL)
-STRING_OR_FILTER = re.compile(rf"({STRING})|\|\s*(\w+)\s*(\()?")
+STRING_FILTER_OR_TILDE = re.compile(rf"({STRING})|\|\s*(\w+)\s*(\()?|~")
 LOOP = re.compile(r"(\w+)\s+in\s+messages")
+ASSIGNMENT = re.compile(r"(?!messages\b)(\w+)\s*=(.*)", re.DOTALL)
 FILTER_PREFIX = "filter_"
 
+# Keys of every scope. They are no names, so no template can set them.
+FIRST_MESSAGE = "messages[0]"
+MESSAGE_COUNT = "messages | length"
+
+# The most nodes and characters that a name may stand for; each `set` could otherwise double them.
+LARGEST_VALUE = 50_000
+
 Scope = Mapping[str, Any]
 # Receives each piece of output, and whether it lies inside a generation block.
 Emit = Callable[[str, bool], None]
@@ -34,12 +46,24 @@ class TemplateError(ValueError):
     """The template is malformed or leaves the sandbox."""
 
 
+class Refusal(Exception):
+    """The template does not accept the conversation that it is rendering."""
+
+
 class Constant(NamedTuple):
     value: Any
 
 
 class Variable(NamedTuple):
+    """A name that nothing defines is an error, or none if it is `optional`."""
+
     name: str
+    optional: bool = False
+
+
+class Assign(NamedTuple):
+    name: str
+    value: Any
 
 
 class Apply(NamedTuple):
@@ -70,7 +94,10 @@ class Loop(NamedTuple):
 
 
 class Template(NamedTuple):
-    """What comes before the messages, for each one (given `variable` and `loop`), and after them."""
+    """What comes before the messages, for each one (given `variable` and `loop`), and after them.
+
+    All three are also given FIRST_MESSAGE and MESSAGE_COUNT, and may raise `Refusal`.
+    """
 
     opening: Renderer
     variable: str
@@ -86,8 +113,18 @@ def _field(container: Any, key: Any) -> Any:
     return container.get(key) if isinstance(container, Mapping) else None
 
 
+def _refuse(reason: Any) -> NoReturn:
+    raise Refusal(_text(reason))
+
+
 LITERALS = {"true": True, "false": False, "none": None}
+TESTS = {
+    "defined": lambda value: value is not None,
+    "none": lambda value: value is None,
+    "string": lambda value: isinstance(value, str),
+}
 FILTERS = {
+    "capitalize": lambda value: _text(value).capitalize(),
     "default": lambda value, fallback: fallback if value is None else value,
     "length": len,
     "lower": lambda value: _text(value).lower(),
@@ -99,6 +136,7 @@ OPERATORS = {
     ast.Add: operator.add,
     ast.Sub: operator.sub,
     ast.Mod: lambda number, divisor: operator.index(number) % divisor,
+    ast.RShift: lambda left, right: _text(left) + _text(right),
     ast.USub: operator.neg,
     ast.Not: operator.not_,
     ast.Eq: operator.eq,
@@ -119,9 +157,11 @@ def compile_template(source: str, constants: Scope, filters: Mapping[str, Callab
     if len(loops) != 1:
         raise TemplateError("a template needs exactly one loop over messages, outside any other block")
     known = {name: Constant(value) for name, value in (LITERALS | dict(constants)).items()}
+    known |= {name: Variable(name) for name in (FIRST_MESSAGE, MESSAGE_COUNT)}
     variable, body = statements[loops[0]]
-    opening, closing = (fold(Block(part), known) for part in (statements[: loops[0]], statements[loops[0] + 1 :]))
+    opening = fold(Block(statements[: loops[0]]), known)
     body = fold(body, known | {name: Variable(name) for name in (variable, "loop")})
+    closing = fold(Block(statements[loops[0] + 1 :]), known)
     return Template(_closure(opening), variable, _closure(body), _closure(closing))
 
 
@@ -143,6 +183,8 @@ def parse(source: str, filters: Mapping[str, Callable]) -> Block:
                 statements.append(choice(rest, generated))
             elif word == "generation":
                 statements.append(block(True, "endgeneration")[0])
+            elif word == "set" and (assignment := ASSIGNMENT.fullmatch(rest)):
+                statements.append(Assign(assignment[1], _expression(assignment[2], filters)))
             elif word == "for" and (loop := LOOP.fullmatch(rest)):
                 statements.append(Loop(loop[1], block(generated, "endfor")[0]))
             else:
@@ -160,23 +202,29 @@ def parse(source: str, filters: Mapping[str, Callable]) -> Block:
     return block(False, "<end>")[0]
 
 
-def fold(node: Any, names: Mapping[str, Constant | Variable]) -> Any:
-    """Compute all that depends on constants alone, drop branches that cannot run, and merge fixed texts."""
+def fold(node: Any, names: dict[str, Any]) -> Any:
+    """Compute all that depends on constants alone, drop branches that cannot run, and merge fixed texts.
+
+    `names` holds the folded expression that each name stands for. Assignments update it and leave the tree.
+    """
     match node:
-        case Variable(name):
-            if name not in names:
+        case Variable(name, optional):
+            if name not in names and not optional:
                 raise TemplateError(f"unknown name {name}")
-            return names[name]
+            return names.get(name, Constant(None))
+        case Assign(name, value):
+            names[name] = _bounded(fold(value, names))
+            return Block(())
         case Apply(function, arguments):
             arguments = tuple(fold(argument, names) for argument in arguments)
-            if all(isinstance(argument, Constant) for argument in arguments):
+            if function is not _refuse and all(isinstance(argument, Constant) for argument in arguments):
                 return Constant(function(*(argument.value for argument in arguments)))
             return Apply(function, arguments)
         case Choice(test, then, otherwise):
             test = fold(test, names)
             if isinstance(test, Constant):
                 return fold(then if test.value else otherwise, names)
-            return Choice(test, fold(then, names), fold(otherwise, names))
+            return _fold_branches(Choice(test, then, otherwise), names)
         case Output(value, generated):
             return Output(fold(value, names), generated)
         case Block(statements):
@@ -186,6 +234,31 @@ def fold(node: Any, names: Mapping[str, Constant | Variable]) -> Any:
     return node
 
 
+def _fold_branches(choice: Choice, names: dict[str, Any]) -> Choice:
+    """Fold both branches. A name that either of them sets stands from then on for a choice between its two values."""
+    if_true, if_false = dict(names), dict(names)
+    folded = Choice(choice.test, fold(choice.then, if_true), fold(choice.otherwise, if_false))
+    for name in if_true | if_false:
+        if if_true.get(name) is not if_false.get(name):
+            values = (branch.get(name, Constant(None)) for branch in (if_true, if_false))
+            names[name] = _bounded(Choice(choice.test, *values))
+    return folded
+
+
+def _bounded(expression: Any) -> Any:
+    def size(node: Any) -> int:
+        match node:
+            case Constant(value):
+                return len(repr(value))
+            case Apply(_, parts) | (Choice() as parts):
+                return 1 + sum(map(size, parts))
+        return 1
+
+    if size(expression) > LARGEST_VALUE:
+        raise TemplateError("the template sets a value that is too large")
+    return expression
+
+
 def _merged(statements: Iterator[Any]) -> Block:
     merged = []
     for outer in statements:
@@ -241,10 +314,10 @@ def _tokens(source: str) -> Iterator[tuple[str, str]]:
 
 
 def _expression(source: str, filters: Mapping[str, Callable]) -> Any:
-    """Python's parser reads the expression, once filters are written as the method calls that they bind like."""
+    """Python's parser reads the expression, once filters are written as method calls and `~` as `>>`."""
 
-    def as_call(found: re.Match) -> str:
-        return found[1] or f" .{FILTER_PREFIX}{found[2]}{found[3] or '()'} "
+    def as_python(found: re.Match) -> str:
+        return " >> " if found[0] == "~" else found[1] or f" .{FILTER_PREFIX}{found[2]}{found[3] or '()'} "
 
     def convert(node: ast.expr) -> Any:
         match node:
@@ -252,6 +325,17 @@ def _expression(source: str, filters: Mapping[str, Callable]) -> Any:
                 return Constant(value)
             case ast.Name(name):
                 return Variable(name)
+            case ast.Subscript(ast.Name("messages"), ast.Constant(0)):
+                return Variable(FIRST_MESSAGE)
+            case ast.Call(ast.Attribute(ast.Name("messages"), name), [], []) if name == f"{FILTER_PREFIX}length":
+                return Variable(MESSAGE_COUNT)
+            case ast.Call(ast.Name("raise_exception"), [reason], []):
+                return Apply(_refuse, (convert(reason),))
+            case ast.Compare(value, [ast.Is()], [ast.Name(test)]) if test in TESTS:
+                tested = Variable(value.id, optional=True) if isinstance(value, ast.Name) else convert(value)
+                return Apply(TESTS[test], (tested,))
+            case ast.Compare(value, [ast.IsNot()], [test]):
+                return Apply(operator.not_, (convert(ast.Compare(value, [ast.Is()], [test])),))
             case ast.List(items) | ast.Tuple(items):
                 return Apply(lambda *values: values, tuple(map(convert, items)))
             case ast.Attribute(container, key):
@@ -273,6 +357,6 @@ def _expression(source: str, filters: Mapping[str, Callable]) -> Any:
 
     callable_names = {FILTER_PREFIX + name: function for name, function in filters.items()}
     try:
-        return convert(ast.parse(f"({STRING_OR_FILTER.sub(as_call, source)})", mode="eval").body)
+        return convert(ast.parse(f"({STRING_FILTER_OR_TILDE.sub(as_python, source)})", mode="eval").body)
     except SyntaxError as error:
         raise TemplateError(f"cannot read the expression {source!r}") from error

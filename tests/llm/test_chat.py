@@ -14,6 +14,20 @@ from tests.llm.corpus_support import LONG_TEXT, as_dicts, read_rows, table
 NUMBERED = """{{ 'start' | upper }}{% for turn in messages %}({{ loop.index }}/{{ loop.length }})
     {%- generation %}{{ turn['content'] }}{{ '.' if loop.last else ',' }}{% endgeneration %}{% endfor %}end"""
 
+# Moves a system turn into the last user turn, and insists that the other turns alternate.
+ALTERNATING = """
+{%- set skipped = 0 -%}
+{%- if messages[0]['role'] == 'system' %}{% set system = messages[0].content ~ '! ' %}{% set skipped = 1 %}{% endif -%}
+{%- for message in messages -%}
+    {%- if loop.index0 >= skipped -%}
+        {%- if (message.role == 'user') != ((loop.index0 - skipped) % 2 == 0) -%}
+            {{ raise_exception('turn ' ~ loop.index ~ ' is out of order') }}
+        {%- endif -%}
+        {%- set role = 'model' if message.role == 'assistant' else message.role -%}
+        <{{ role | capitalize }}>{{ system if loop.index == loop.length - 1 else '' }}{{ message.content }}
+    {%- endif -%}
+{%- endfor %}({{ messages | length - skipped }})"""
+
 
 def in_loop(body):
     return "{% for message in messages %}" + body + "{% endfor %}"
@@ -37,6 +51,11 @@ def read_back(formatted):
         ("{{ message.missing }}{{ message.missing | default('none') }}{{ message.missing or 7 }}", "none7"),
         ("{{ (message.content | length - 1) % 2 }}{{ 'x' if not false and limit > 2 and true else 'y' }}", "1x"),
         ("{{ message.__class__ }}{{ message.content.__class__ }}", ""),
+        ("{{ limit ~ '~' ~ message.missing ~ message.role | upper }}", "3~USER"),
+        ("{{ tools is defined }}{{ message.role is string }}{{ message.name is not none }}", "FalseTrueFalse"),
+        ("{% if tools is not defined %}{% set tools = 'no' %}{% endif %}{{ tools }}", "no"),
+        ("{% set a = message.role %}{% set b = a %}{% set a = a + '!' %}{{ b }}{{ a }}", "useruser!"),
+        ("{% set a = 1 %}{% if message.name %}{% set a = 2 %}{% else %}{% set b = 3 %}{% endif %}{{ a ~ b }}", "13"),
     ],
 )
 def test_the_language(body, expected):
@@ -60,6 +79,13 @@ def test_constants_are_folded_into_one_text():
         in_loop("{{ message | unknown }}"),
         in_loop("{{ unknown }}"),
         in_loop("{% include 'file' %}"),
+        in_loop("{{ messages[1] }}"),
+        in_loop("{{ message is unknown }}"),
+        in_loop("{% set messages = [] %}"),
+        in_loop("{% set inner = 1 %}") + "{{ inner }}",
+        in_loop("{% set a = 'x' %}" + "{% set a = a + a %}" * 60),
+        in_loop("{% set a = message.content %}" + "{% set a = [a, a] %}" * 60),
+        in_loop("{% set a = message.content %}" + "{% if a %}{% set a = 1 %}{% endif %}" * 60),
         in_loop("{% if true %}"),
         in_loop("{{ message"),
         in_loop(in_loop("")),
@@ -103,5 +129,17 @@ def test_a_long_conversation_is_rendered_in_parts_that_join_up(spark, at_any_siz
     assert all("".join(part.text for part in parts if part.conv_id == key) == row.text for key, row in whole.items())
 
 
+def test_every_part_sees_the_first_message_and_a_refusal_stops_nothing_else(spark, at_any_size):
+    roles = [["system", "user", "assistant", "user", "assistant"], ["user", "assistant"], ["user", "user"]]
+    rows = [(key, turn, role, f"t{turn}") for key, own in enumerate(roles) for turn, role in enumerate(own)]
+    parts = sorted(format_conversations(table(spark, TURN, rows), ChatFormat(ALTERNATING), turns_per_part=3).collect())
+    assert [(part.conv_id, part.text, part.refusal) for part in parts] == [
+        (0, "<User>t1<Model>t2", None),
+        (0, "<User>t0! t3<Model>t4(4)", None),
+        (1, "<User>t0<Model>t1(2)", None),
+        (2, None, "turn 2 is out of order"),
+    ]
+
+
 def test_no_conversations(spark):
     assert format_conversations(table(spark, TURN, [])).isEmpty()
