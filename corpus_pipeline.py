@@ -1,13 +1,13 @@
 """From raw documents to training sequences: filter, deduplicate, redact and pack.
 
-    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER [--work-folder FOLDER]
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return
 exactly the columns of `documents`: any others are dropped, whatever their names. An empty input gives an empty
 output, and long texts are always processed whole.
 """
 
-import sys
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from cardwatch.llm.pii import find_personal_data, redact
 from cardwatch.llm.queries import QUALITY_THRESHOLD, checksummed_pieces, identify_languages, rate_quality
 from cardwatch.operators.skew import spread_join
 from cardwatch.session import build_session
-from cardwatch.storage.scratch import stage
+from cardwatch.storage.scratch import own_scratch, scratch_path, stage
+from cardwatch.storage.table import Table
 
 # Low enough to keep a text that is evenly mixed from two or three learned languages.
 LANGUAGE_THRESHOLD = 0.3
@@ -70,12 +71,41 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each one's result is written to the shared folder and read by the next."""
-    docs = read_corpus(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    return resume(spark, sf_dir, scratch_path(spark, "pipeline"))["packing"]
+
+
+def resume(spark: SparkSession, sf_dir: str, work_folder: str) -> dict[str, DataFrame]:
+    """Each stage's result by its name, computing only those that `work_folder` does not hold yet.
+
+    A result is published whole or not at all, so a run that stopped loses no more than one stage. A stage's scratch
+    files go as soon as it ends. A work folder that was filled from another data folder is an error.
+    """
+    docs, results = read_corpus(spark, sf_dir, "documents"), {}
+    for name, apply in STAGES:
+        path = f"{work_folder}/{name}"
+        notes = Table(spark, path, {}).notes()
+        if not notes:
+            with own_scratch(spark):
+                result = apply(spark, docs, sf_dir)
+                notes = {"source": sf_dir, "columns": dict(result.dtypes)}
+                Table(spark, path, notes["columns"]).overwrite(result, notes)
+        if notes["source"] != sf_dir:
+            raise ValueError(f"{path} was computed from {notes['source']}, not from {sf_dir}")
+        docs = results[name] = Table(spark, path, notes["columns"]).read()
+    return results
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_folder", help="a new folder for the sequences")
+    parser.add_argument("--work-folder", help="keeps each stage's result, so that a stopped run can be resumed")
+    options, spark = parser.parse_args(), build_session()
+    results = resume(spark, options.data_folder, options.work_folder or scratch_path(spark, "pipeline"))
+    results["packing"].write.parquet(options.output_folder)
+    for name, rows in results.items():
+        print(f"{name}: {rows.count():,} rows")
 
 
 if __name__ == "__main__":
-    data_folder, output_folder = sys.argv[1:]
-    run(build_session(), data_folder).write.parquet(output_folder)
+    main()
