@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage and whole. The added rows are made up for the tests."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -50,6 +52,32 @@ def test_odd_rows(spark, empty_tables, name, kept):
     assert {row["doc_id"] for row in as_dicts(result)} == kept
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, small_tables, medium_tables, tmp_path, monkeypatch):
+    scratch_files = []
+
+    def keep_long(spark, docs, sf_dir):
+        kept = stage(docs.where("n_chars > 500"))
+        scratch_files.extend(Path(uri.removeprefix("file://")) for uri in kept.inputFiles())
+        return kept
+
+    def keep_ids(spark, docs, sf_dir):
+        return docs.select("doc_id")
+
+    def stop(spark, docs, sf_dir):
+        raise InterruptedError
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_long), ("second", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.resume(spark, small_tables, str(tmp_path))
+    assert scratch_files and not any(map(Path.exists, scratch_files))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("second", keep_ids)])
+    long = [(row["doc_id"],) for row in read_rows(small_tables, "documents") if row["n_chars"] > 500]
+    assert long and bag(corpus_pipeline.resume(spark, small_tables, str(tmp_path))["second"]) == bag(long)
+    with pytest.raises(ValueError, match="was computed from"):
+        corpus_pipeline.resume(spark, medium_tables, str(tmp_path))
+
+
 def test_no_documents(spark, empty_tables):
     assert corpus_pipeline.run(spark, empty_tables).isEmpty()
 
