@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.analytics import cases, charges, controls, identity, verdicts
+from cardwatch.analytics import cases, charges, controls, identity, misuse, verdicts
 from cardwatch.facts.load import merge_deliveries
 from cardwatch.history.specs import BLACKLIST, CLIENTS
 from cardwatch.history.store import stored_histories
@@ -53,6 +53,17 @@ def cash_limit_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.cash_limit_breaches(Bank.load(spark, data_dir, LINKS).mart())
 
 
+def suspected_takeovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients whose spending leapt right after their phone or passport changed, to be called on the old number."""
+    bank = Bank.load(spark, data_dir, LINKS)
+    return misuse.suspected_takeovers(bank.mart(), bank.histories["clients"])
+
+
+def pass_through_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdrawals that take most of a day's deposits out again, a sign of a money mule."""
+    return misuse.pass_through_withdrawals(read_operations(spark, data_dir))
+
+
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily control totals that account for every received row, from extract to mart."""
     bank, deliveries = Bank.load(spark, data_dir, LINKS), read_input(spark, data_dir, "card_transactions")
