@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,14 +12,12 @@ from cardwatch.facts.load import changed_by, merge_deliveries
 from cardwatch.history.specs import CORRECTED_SPECS
 from cardwatch.history.store import HistoryStore
 from cardwatch.session import run_together
-from cardwatch.sources.drop_folder import FILE_NAME, KINDS, discover
+from cardwatch.sources.drop_folder import FILE_NAME, KINDS, OPENING_BYTES, discover
 from cardwatch.sources.intake import WORKBOOK_KINDS, Intake, staged_lists
 from cardwatch.storage.scratch import stage
 from cardwatch.storage.warehouse import Warehouse
 from cardwatch.streaming.batches import start
 
-FILES_PER_BATCH = 5000
-
 
 class Follower(Protocol):
     def refresh(self, warehouse: Warehouse, changed: DataFrame) -> object:
@@ -45,9 +43,13 @@ def start_history_stream(snapshots: DataFrame, store: HistoryStore, every: str |
 
 
 def start_drop_folder_stream(
-    folder: str, warehouse: Warehouse, files_per_batch: int = FILES_PER_BATCH, every: str | None = None
+    folder: str, warehouse: Warehouse, files_per_batch: int | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Stage and archive each pending file of the drop folder exactly once, and go no further."""
+    """Stage and archive each pending file of the drop folder exactly once, and go no further.
+
+    Every batch lists the whole folder, so a batch takes all files that await, unless `files_per_batch` limits it.
+    The query belongs to a session of its own, so the `streams` of the warehouse's session do not list it.
+    """
 
     def consume(arrived: DataFrame, batch: str) -> None:
         _take_files(Intake(warehouse, folder, batch), arrived, load_date="CAST(NULL AS date)").archive()
@@ -58,7 +60,7 @@ def start_drop_folder_stream(
 def start_warehouse_stream(
     folder: str,
     warehouse: Warehouse,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     every: str | None = None,
     zone: str = "UTC",
 ) -> StreamingQuery:
@@ -66,6 +68,7 @@ def start_warehouse_stream(
 
     A file counts for the day on which it was last modified, in `zone`, so the result is that of one daily run per
     day, however the batches fall. Should more of a day's workbooks follow later, its whole list is merged again.
+    See `start_drop_folder_stream` for `files_per_batch` and the query's session.
     """
 
     def load_list(intake: Intake, entity: str, kind: str) -> None:
@@ -85,14 +88,27 @@ def start_warehouse_stream(
     return start(_file_names(warehouse, folder, files_per_batch), warehouse, "drops_to_warehouse", load, every)
 
 
-def _file_names(warehouse: Warehouse, folder: str, files_per_batch: int) -> DataFrame:
+def _file_names(warehouse: Warehouse, folder: str, files_per_batch: int | None) -> DataFrame:
     """The stream carries only names. Content goes through the batch readers, which can split a large extract."""
-    listing = warehouse.spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    listing = _listing_session(warehouse.spark).readStream.format("binaryFile").options(**options)
     files = listing.schema("path string, modificationTime timestamp, length bigint, content binary")
     # Spark would otherwise pass over a file whose own timestamp is a week behind the newest.
     return files.option("maxFileAge", "36500d").load(folder).selectExpr(FILE_NAME)
 
 
+def _listing_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which a task looks up many files, not one. Readers have no option for this."""
+    many_per_task = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(OPENING_BYTES),
+    }
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | many_per_task).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def _take_files(intake: Intake, arrived: DataFrame, load_date: str) -> Intake:
     """Take the batch's files, and any empty ones, which give a stream no row."""
     spark = intake.warehouse.spark

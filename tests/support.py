@@ -122,6 +122,14 @@ def measured(spark):
     work["shuffled_records"] = sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
+def most_tasks(spark, query):
+    """The number of tasks in the widest stage that a finished streaming query ran."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    return max(stage.numTasks for job in jobs for stage in map(tracker.getStageInfo, job.stageIds) if stage)
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

@@ -28,7 +28,7 @@ from cardwatch.streaming.loads import (
 )
 from tests.files import extract, text_rows, workbook
 from tests.messy_bank import messy_tables
-from tests.support import OPEN_END, arrow_table, assert_matches, at, bag, day, frame, without_checked_id
+from tests.support import OPEN_END, arrow_table, assert_matches, at, bag, day, frame, most_tasks, without_checked_id
 
 
 @pytest.fixture
@@ -200,3 +200,12 @@ def test_each_dropped_file_is_staged_and_archived_once(warehouse, landing, tmp_p
     assert staging_table(warehouse, "transactions").read().count() == 2
     archived = {path.name: path.read_bytes() for path in (tmp_path / "warehouse" / "archive").iterdir()}
     assert archived == {f"{name}.blackup": (landing / name).read_bytes() for name in counts}
+
+
+def test_small_dropped_files_share_tasks(spark, warehouse, drop):
+    for number in range(300):
+        (drop / f"terminals_{number}").write_bytes(workbook(text_rows([[f"T{number}"]])))
+    query = start_drop_folder_stream(str(drop), warehouse)
+    query.awaitTermination()
+    assert bag(warehouse.loaded_files.read().select("n_rows")) == bag([(1,)] * 300)
+    assert most_tasks(spark, query) < 300
