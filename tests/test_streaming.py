@@ -209,3 +209,12 @@ def test_small_dropped_files_share_tasks(spark, warehouse, drop):
     query.awaitTermination()
     assert bag(warehouse.loaded_files.read().select("n_rows")) == bag([(1,)] * 300)
     assert most_tasks(spark, query) < 300
+
+
+def test_small_extracts_share_tasks_on_their_way_to_the_fact(spark, warehouse, drop):
+    for number in range(300):
+        (drop / f"transactions_{number}").write_bytes(extract([[str(number), str(at(1)), "1", "1", "", "", ""]]))
+    query = start_warehouse_stream(str(drop), warehouse)
+    query.awaitTermination()
+    assert bag(warehouse.fact.read().select("transaction_id")) == bag((str(number),) for number in range(300))
+    assert most_tasks(spark, query) < 300
