@@ -2,13 +2,13 @@
 
 A late operation can raise an alert on another operation, or withdraw one. So after each batch the results
 are recomputed from the stored fact, but only for the keys and hours that the batch can have changed.
+A day that consists largely of the batch is recomputed whole, which costs less than picking out its keys.
 The rules are the batch ones, which is why the outcome cannot depend on where batches begin and end.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from cardwatch.facts.sequences import IS_REJECT, card_timelines
 from cardwatch.history.specs import CORRECTED_SPECS
 from cardwatch.history.store import HistoryStore, stored_histories
 from cardwatch.mart.point_in_time import HOLDER, Histories, card_holders, enrich, with_city
-from cardwatch.operators.calendar import Scope
+from cardwatch.operators.calendar import Scope, near_days, on_days, with_days_around
 from cardwatch.rules.amount_probe import mark_amount_probe
 from cardwatch.rules.city_change import mark_city_change
 from cardwatch.rules.corrected import DEFAULT_RULES, CorrectedRules
@@ -30,6 +30,9 @@ from cardwatch.storage.warehouse import Warehouse
 
 CARD_EVENT = {"transaction_id": "string", "card_num": "string", "event_dt": "timestamp_ntz"}
 
+# A day is recomputed whole if a batch changes this share of it, so that work stays within a multiple of the batch.
+WHOLE_DAY_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class AlertTable:
@@ -52,15 +55,30 @@ class AlertTable:
 
     def refresh(self, warehouse: Warehouse, changed: DataFrame) -> list[date]:
         """Recompute what the changed operations can affect. Returns the days that were replaced."""
-        scope = Scope.affected_by(changed, self.key, "transaction_date", self.looks_back, self.looks_ahead)
-        if scope.wanted_days:
-            table = self.table(warehouse)
-            nearby = warehouse.fact.read_days(scope.needed_days)
-            results = self.compute(stage(scope.needed(nearby, "transaction_date"))).selectExpr(*self.columns)
-            stored = table.read_days(scope.wanted_days).drop("day")
-            merged = scope.wanted(results, self.time).unionByName(scope.unwanted(stored, self.time))
-            table.overwrite_days(merged, scope.wanted_days)
-        return scope.wanted_days
+        whole = _largely_changed_days(warehouse.fact, changed)
+        scope = Scope.affected_by(changed, self.key, "transaction_date", self.looks_back, self.looks_ahead, whole)
+        days = sorted([*whole, *scope.wanted_days])
+        if days:
+            table, is_whole = self.table(warehouse), on_days(f"CAST({self.time} AS date)", whole)
+            results = self.compute(self._operations(warehouse.fact, whole, scope)).selectExpr(*self.columns)
+            if scope.wanted_days:
+                results, stored = stage(results), table.read_days(scope.wanted_days).drop("day")
+                fresh = results.where(is_whole).unionByName(scope.wanted(results.where(f"NOT {is_whole}"), self.time))
+                table.overwrite_days(fresh.unionByName(scope.unwanted(stored, self.time)), days)
+            else:
+                table.overwrite_days(results.where(is_whole), days)
+        return days
+
+    def _operations(self, fact: Table, whole: Sequence[date], scope: Scope) -> DataFrame:
+        """The operations of the whole days, read in place, and those of other days that these or the scope need."""
+        reach, operations = (self.looks_back, self.looks_ahead), fact.read_days(whole)
+        is_near = near_days("transaction_date", whole, *reach)
+        if adjoining := set(with_days_around(whole, *reach)).difference(whole):
+            operations = operations.unionByName(fact.read_days(adjoining).where(is_near))
+        if others := set(scope.needed_days).difference(whole):
+            scattered = scope.needed(fact.read_days(others).where(f"NOT {is_near}"), "transaction_date")
+            operations = operations.unionByName(stage(scattered))
+        return operations.where(f"{self.key} IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -83,11 +101,11 @@ def status_alerts(source: Histories | Warehouse, rules: CorrectedRules = DEFAULT
 
     `source` is a fixed set of histories, or a warehouse whose histories are followed as they are loaded.
     """
-    to_mart = _mart_builder(source, "status")
+    lookups = _mart_lookups(source, "status")
     labels = {rule: rules.labels[rule] for rule in ("blacklist", "expired_account")}
 
     def compute(operations: DataFrame) -> DataFrame:
-        flagged = mark_blacklisted(mark_expired_account(to_mart(operations)))
+        flagged = mark_blacklisted(mark_expired_account(enrich(operations, *lookups())))
         return one_row_per_hit(flagged, labels).selectExpr(*HIT_COLUMNS, "event_type")
 
     return AlertTable("status", schemas.HIT, compute, key="transaction_id")
@@ -141,27 +159,34 @@ def reject_bursts(period_seconds: int = 3600, step_seconds: int = 1200, min_reje
 
 def current_report(source: Histories | Warehouse, rules: CorrectedRules = DEFAULT_RULES) -> CurrentReport:
     """The whole fraud report, each hit on the day that it happened. `source` is as for `status_alerts`."""
-    to_mart = _mart_builder(source, "hits")
+    lookups = _mart_lookups(source, "hits")
 
     def compute(operations: DataFrame) -> DataFrame:
-        return rules.hits_in_mart(to_mart(operations), like=operations)
+        return rules.hits_among(operations, *lookups())
 
     columns = schemas.HIT | {"card_num": "string"}
     return CurrentReport(AlertTable("hits", columns, compute, key="card_num", looks_back=rules.looks_back))
 
 
-def _mart_builder(source: Histories | Warehouse, name: str) -> Callable[[DataFrame], DataFrame]:
-    """A function from operations to their mart. Card holders are joined anew only after a history has changed."""
+def _largely_changed_days(fact: Table, changed: DataFrame) -> list[date]:
+    changes = dict(changed.groupBy("business_date").count().collect())
+    stored = dict(fact.read_days(changes).groupBy("business_date").count().collect())
+    return sorted(day for day, count in changes.items() if count >= WHOLE_DAY_SHARE * stored.get(day, 0))
+
+
+def _mart_lookups(source: Histories | Warehouse, name: str) -> Callable[[], tuple[DataFrame, DataFrame]]:
+    """A function that gives terminals and card holders. These are joined anew only after a history has changed."""
     if not isinstance(source, Warehouse):
-        return partial(enrich, terminals=source["terminals"], holders=card_holders(source))
+        fixed = source["terminals"], card_holders(source)
+        return lambda: fixed
     holders = source.table(f"alerts/{name}_card_holders", HOLDER)
 
-    def to_mart(operations: DataFrame) -> DataFrame:
+    def lookups() -> tuple[DataFrame, DataFrame]:
         stores = (HistoryStore(source, spec) for spec in CORRECTED_SPECS.values())
         built_from = {"histories": [part.folder for store in stores for part in store.table.parts()]}
         histories = stored_histories(source)
         if holders.notes() != built_from:
             holders.overwrite(card_holders(histories), built_from)
-        return enrich(operations, histories["terminals"], holders.read())
+        return histories["terminals"], holders.read()
 
-    return to_mart
+    return lookups
