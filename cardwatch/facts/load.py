@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardwatch.facts.cleaning import BUSINESS_DATE, DELIVERY_ORDER, classified_deliveries
-from cardwatch.operators.bloom import screened_semi_join
+from cardwatch.operators.bloom import likely_matches, screened_semi_join
 from cardwatch.operators.duplicates import mark_least, restore_copies
 from cardwatch.operators.skew import min_slice_rows, spread_join
 from cardwatch.schemas import DELIVERY, ddl, no_rows
@@ -27,6 +27,9 @@ FILE = ["file_date", "file_name"]
 # Joins the names of the winning and the losing batch to that of the surplus rows which the one took from the other.
 DISPLACES = " displaces "
 
+# Up to so many days, a file per task and day costs less than shuffling the batch once more.
+UNCLUSTERED_DAYS = 4
+
 REASON = """CASE
     WHEN rejected IS NOT NULL THEN 'invalid'
     WHEN is_least THEN NULL
@@ -137,21 +140,25 @@ def _merge_rows(warehouse: Warehouse, deliveries: DataFrame, batch: str, span: S
 
 
 def _by_day(rows: DataFrame, span: Span) -> DataFrame:
-    """Cluster a batch of several days, of which every task would otherwise write a file each."""
-    return rows if span.first_day == span.last_day else rows.hint("rebalance", "business_date")
+    """Cluster a batch of many days, of which every task would otherwise write a file each."""
+    if span.first_day == span.last_day:
+        return rows
+    days = (date.fromisoformat(span.last_day) - date.fromisoformat(span.first_day)).days + 1
+    return rows if days <= UNCLUSTERED_DAYS else rows.hint("rebalance", "business_date")
 
 
 def _contest(deliveries: DataFrame, fact: Table, beatable: set[Part], earlier: set[Part]) -> DataFrame:
     """The batch's rows (`is_new`) and the stored operations that they send again.
 
     An operation delivered before the whole batch wins by its date, so its other columns stay unread.
+    One that passes the screen by chance has no rival, and so stays as it is.
     """
     contest = classified_deliveries(deliveries).selectExpr("*", "true AS is_new")
     if not beatable and not earlier:
         return contest
     dates_only = fact.scan(earlier).select("transaction_id", "file_date")
     stored = fact.scan(beatable).select("transaction_id", *DELIVERY_ORDER).unionByName(dates_only, True)
-    resent = screened_semi_join(stored, deliveries, "transaction_id").selectExpr("*", "false AS is_new")
+    resent = likely_matches(stored, deliveries.select("transaction_id")).selectExpr("*", "false AS is_new")
     return contest.unionByName(resent, allowMissingColumns=True)
 
 

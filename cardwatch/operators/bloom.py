@@ -41,6 +41,11 @@ def screen(rows: DataFrame, keys: DataFrame, blocks_per_pass: int = BLOCKS_PER_P
     return reduce(DataFrame.union, map(one_pass, range(0, blocks, blocks_per_pass)))
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`screen` for callers to whom a few other rows do no harm, so that no join need follow."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else screen(rows, keys)
+
+
 def screened_semi_join(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Exactly those stored rows whose unique `key` is in the batch. What is shuffled grows with the batch alone."""
     keys = batch.select(key)

@@ -62,3 +62,12 @@ def test_a_busy_card_costs_the_others_no_second_shuffle_by_card(spark, tables):
         hits = stage(DEFAULT_RULES.hits(bank.operations, bank.histories))
     assert_matches(hits.selectExpr(*schemas.HIT, "business_date AS report_dt"), tables, relation("report_hits"))
     assert work["shuffled_records"] < 2.6 * ROWS
+
+
+def test_a_batch_of_a_few_days_is_shuffled_once(spark, tables, warehouse):
+    merge_deliveries(warehouse, frame(spark, schemas.DELIVERY, [delivery(7, -60, 1, 7)]), "earlier")
+    with measured(spark) as work:
+        merge_deliveries(warehouse, read_input(spark, tables, "card_transactions"), "new")
+    assert warehouse.fact.read().count() == ROWS
+    assert bag(warehouse.surplus_deliveries.read().select("transaction_id", "amount")) == bag([("000007", 8)])
+    assert work["shuffled_records"] < 1.2 * ROWS
