@@ -18,6 +18,7 @@ from cardwatch.facts.sequences import IS_REJECT, card_timelines
 from cardwatch.history.specs import CORRECTED_SPECS
 from cardwatch.history.store import HistoryStore, stored_histories
 from cardwatch.mart.point_in_time import HOLDER, Histories, card_holders, enrich, with_city
+from cardwatch.operators.bloom import likely_matches
 from cardwatch.operators.calendar import Scope, near_days, on_days, with_days_around
 from cardwatch.rules.amount_probe import mark_amount_probe
 from cardwatch.rules.city_change import mark_city_change
@@ -135,17 +136,21 @@ def amount_probe_alerts(rules: CorrectedRules = DEFAULT_RULES) -> AlertTable:
 
 
 def reject_bursts(period_seconds: int = 3600, step_seconds: int = 1200, min_rejects: int = 3) -> AlertTable:
-    """Totals of the sliding periods of event time in which a terminal had several rejects."""
+    """Totals of the sliding periods of event time in which a terminal had several rejects.
+
+    The rejects alone tell which periods these are, so the operations of all other periods are not shuffled.
+    """
 
     def compute(operations: DataFrame) -> DataFrame:
         period = F.window("transaction_date", f"{period_seconds} seconds", f"{step_seconds} seconds")
-        periods = operations.where("terminal IS NOT NULL").groupBy("terminal", period)
-        totals = periods.agg(
-            F.expr("count(*) AS n_operations"),
-            F.expr(f"count_if({IS_REJECT}) AS n_rejects"),
-            F.expr(f"sum(if({IS_REJECT}, amount, NULL)) AS rejected_amount"),
-        )
-        return totals.where(f"n_rejects >= {min_rejects}").selectExpr("*", "window.start AS period_start")
+        located, keys = operations.where("terminal IS NOT NULL"), ["terminal", "period_start"]
+        periods = located.select("terminal", period["start"].alias("period_start"), "oper_result", "amount")
+        totals = F.expr("count(*) AS n_rejects"), F.expr("sum(amount) AS rejected_amount")
+        rejects = periods.where(IS_REJECT).groupBy(*keys).agg(*totals)
+        bursts = stage(rejects.where(f"n_rejects >= {min_rejects}"))
+        counted = likely_matches(periods.select(*keys), bursts.select(*keys)) if min_rejects > 0 else periods
+        counts = counted.groupBy(*keys).agg(F.expr("count(*) AS n_operations"))
+        return counts.join(bursts, keys, "left").fillna(0, "n_rejects").where(f"n_rejects >= {min_rejects}")
 
     columns = {
         "terminal": "string",

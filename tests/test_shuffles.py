@@ -71,3 +71,13 @@ def test_a_batch_of_a_few_days_is_shuffled_once(spark, tables, warehouse):
     assert warehouse.fact.read().count() == ROWS
     assert bag(warehouse.surplus_deliveries.read().select("transaction_id", "amount")) == bag([("000007", 8)])
     assert work["shuffled_records"] < 1.2 * ROWS
+
+
+def test_periods_without_a_burst_are_not_shuffled(spark):
+    columns = {"terminal": "string", "transaction_date": "timestamp_ntz", "oper_result": "string", "amount": "int"}
+    rows = [(str(n), at(1), "SUCCESS", 1) for n in range(ROWS)] + [("7", at(1), "REJECT", 2)] * 3
+    table = alerts.reject_bursts()
+    with measured(spark) as work:
+        bursts = bag(table.compute(frame(spark, columns, rows)).select(*table.columns))
+    assert bursts == bag(("7", at(1, start), 4, 3, 6) for start in (-2400, -1200, 0))
+    assert work["shuffled_records"] < 0.01 * ROWS
