@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from cardwatch.history.specs import HistorySpec
-from cardwatch.operators.duplicates import least_per_key, mark_least
+from cardwatch.operators.duplicates import gathered, least_per_key, mark_least
 
 
 class Snapshots(NamedTuple):
@@ -25,7 +25,7 @@ def normalize(rows: DataFrame, spec: HistorySpec, *keep: str) -> DataFrame:
 def clean_snapshots(raw: DataFrame, spec: HistorySpec) -> DataFrame:
     """One row per key and snapshot date: the least by its attributes in table order, nulls last."""
     keyed = normalize(raw, spec, "snapshot_date").where(f"{spec.key} IS NOT NULL")
-    return least_per_key(keyed, [spec.key, "snapshot_date"], spec.attributes)
+    return least_per_key(gathered(keyed, [spec.key]), [spec.key, "snapshot_date"], spec.attributes)
 
 
 def screen_snapshots(raw: DataFrame, spec: HistorySpec) -> DataFrame:

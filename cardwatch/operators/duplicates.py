@@ -21,6 +21,14 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     return grouped.selectExpr(*keys, *(f"_least.{name} AS {name}" for name in order), *totals)
 
 
+def gathered(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Rows for an aggregate that hardly reduces them: shuffled by key first, they are sorted once and not twice.
+
+    If a key is busy they are left to be reduced before the shuffle. `like` is sampled in place of `rows`.
+    """
+    return rows if find_busy_keys(rows if like is None else like, keys) else rows.repartition(*keys)
+
+
 def mark_least(rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """All rows, with `is_least` true for exactly one per key: the one that `least_per_key` picks.
 

@@ -12,6 +12,7 @@ from cardwatch.facts.sequences import card_timelines
 from cardwatch.history.merge import build_history
 from cardwatch.history.specs import CORRECTED_SPECS, HistorySpec
 from cardwatch.mart.point_in_time import Histories, build_mart, with_city
+from cardwatch.operators.duplicates import gathered
 from cardwatch.operators.timelines import Timelines
 from cardwatch.rules.corrected import DEFAULT_RULES
 from cardwatch.session import run_together
@@ -23,7 +24,8 @@ ALL_ENTITIES = tuple(CORRECTED_SPECS)
 
 def read_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations, not yet computed. Stage them before any use that reads them more than once."""
-    return first_deliveries(valid_deliveries(read_input(spark, data_dir, "card_transactions")))
+    raw = read_input(spark, data_dir, "card_transactions")
+    return first_deliveries(gathered(valid_deliveries(raw), ["transaction_id"], like=raw.where("transaction_id <> ''")))
 
 
 def stage_histories(

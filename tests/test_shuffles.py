@@ -5,7 +5,7 @@ import pytest
 from cardwatch import schemas
 from cardwatch.facts.load import changed_by, merge_deliveries
 from cardwatch.operators.skew import SLICE_ROWS_SETTING
-from cardwatch.plans.ad_hoc import Bank
+from cardwatch.plans.ad_hoc import Bank, stage_histories
 from cardwatch.portable_sql import relation
 from cardwatch.rules.corrected import DEFAULT_RULES
 from cardwatch.sources.tables import read_input
@@ -81,3 +81,12 @@ def test_periods_without_a_burst_are_not_shuffled(spark):
         bursts = bag(table.compute(frame(spark, columns, rows)).select(*table.columns))
     assert bursts == bag(("7", at(1, start), 4, 3, 6) for start in (-2400, -1200, 0))
     assert work["shuffled_records"] < 0.01 * ROWS
+
+
+def test_snapshots_are_cleaned_and_replayed_in_one_shuffle(spark, tmp_path):
+    cards = [{"card_num": str(n), "account": "A", "snapshot_date": day(1 + n % 2)} for n in range(2000)]
+    folder = write_tables(tmp_path, {"card_snapshots": cards})
+    with measured(spark) as work:
+        history = stage_histories(spark, folder, ["cards"])["cards"]
+    assert bag(history.groupBy("deleted_flg").count()) == bag([(0, 2000), (1, 1000)])
+    assert work["shuffled_records"] < 1.2 * len(cards)
