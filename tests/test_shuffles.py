@@ -4,10 +4,13 @@ import pytest
 
 from cardwatch import schemas
 from cardwatch.facts.load import changed_by, merge_deliveries
+from cardwatch.history.specs import LITERAL_SPECS
+from cardwatch.mart.all_versions import build_literal_mart
 from cardwatch.operators.skew import SLICE_ROWS_SETTING
 from cardwatch.plans.ad_hoc import Bank, stage_histories
 from cardwatch.portable_sql import relation
 from cardwatch.rules.corrected import DEFAULT_RULES
+from cardwatch.rules.literal import LiteralRules
 from cardwatch.sources.tables import read_input
 from cardwatch.storage.scratch import stage
 from cardwatch.streaming import alerts
@@ -90,3 +93,17 @@ def test_snapshots_are_cleaned_and_replayed_in_one_shuffle(spark, tmp_path):
         history = stage_histories(spark, folder, ["cards"])["cards"]
     assert bag(history.groupBy("deleted_flg").count()) == bag([(0, 2000), (1, 1000)])
     assert work["shuffled_records"] < 1.2 * len(cards)
+
+
+@pytest.fixture(scope="module")
+def literal(spark, tables):
+    bank = Bank.load(spark, tables, specs=LITERAL_SPECS)
+    return bank, stage(build_literal_mart(bank.operations, bank.histories))
+
+
+def test_the_literal_city_rule_shuffles_the_mart_of_quiet_cards_once(spark, tables, literal):
+    bank, mart = literal
+    with measured(spark) as work:
+        hits = stage(LiteralRules().city_change(mart, bank.operations, bank.histories["terminals"]))
+    assert_matches(hits, tables, relation("literal_city_change_hits"))
+    assert work["shuffled_records"] < 2.4 * ROWS
