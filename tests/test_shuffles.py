@@ -107,3 +107,12 @@ def test_the_literal_city_rule_shuffles_the_mart_of_quiet_cards_once(spark, tabl
         hits = stage(LiteralRules().city_change(mart, bank.operations, bank.histories["terminals"]))
     assert_matches(hits, tables, relation("literal_city_change_hits"))
     assert work["shuffled_records"] < 2.4 * ROWS
+
+
+def test_the_literal_probing_rule_shuffles_the_mart_of_quiet_cards_once(spark, tables, literal):
+    evening_rejects = "if(hour(transaction_date) >= 20, 'REJECT', oper_result) AS oper_result"
+    mart = literal[1].selectExpr("* EXCEPT (oper_result)", evening_rejects)
+    with measured(spark) as work:
+        hits = stage(LiteralRules().amount_probe(mart))
+    assert_matches(hits, tables, relation("literal_amount_probe_hits"))
+    assert work["shuffled_records"] < 1.5 * ROWS
