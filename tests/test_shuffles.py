@@ -1,12 +1,16 @@
 """How many records jobs shuffle when no lookup can be broadcast. All rows are made up for the tests."""
 
+from unittest.mock import patch
+
 import pytest
 
 from cardwatch import schemas
+from cardwatch.analytics.queries import rule_set_comparison
 from cardwatch.facts.load import changed_by, merge_deliveries
 from cardwatch.history.specs import LITERAL_SPECS
 from cardwatch.mart.all_versions import build_literal_mart
 from cardwatch.operators.skew import SLICE_ROWS_SETTING
+from cardwatch.plans import ad_hoc
 from cardwatch.plans.ad_hoc import Bank, stage_histories
 from cardwatch.portable_sql import relation
 from cardwatch.rules.corrected import DEFAULT_RULES
@@ -116,3 +120,9 @@ def test_the_literal_probing_rule_shuffles_the_mart_of_quiet_cards_once(spark, t
         hits = stage(LiteralRules().amount_probe(mart))
     assert_matches(hits, tables, relation("literal_amount_probe_hits"))
     assert work["shuffled_records"] < 1.5 * ROWS
+
+
+def test_both_rule_sets_judge_one_copy_of_the_operations(spark, tables):
+    with patch.object(ad_hoc, "first_deliveries", wraps=ad_hoc.first_deliveries) as deduplicate:
+        assert_matches(rule_set_comparison(spark, tables), tables, relation("rule_set_comparison"))
+    assert deduplicate.call_count == 1
