@@ -1,15 +1,17 @@
 """A fact table in which a re-sent transaction corrects the stored one."""
 
+from datetime import date
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from cardwatch import schemas
 from cardwatch.facts.cleaning import BUSINESS_DATE, VALUE_ORDER, classified_deliveries
-from cardwatch.facts.load import parts_holding
+from cardwatch.facts.load import locate
 from cardwatch.operators.bloom import screened_semi_join
-from cardwatch.operators.calendar import day_by_day
-from cardwatch.operators.duplicates import least_per_key, restore_copies
+from cardwatch.operators.calendar import day_by_day, on_days
+from cardwatch.operators.duplicates import gathered, least_per_key, restore_copies
 from cardwatch.session import run_together
 from cardwatch.storage.scratch import stage
 from cardwatch.storage.table import Table
@@ -29,7 +31,7 @@ def merge_corrections(warehouse: Warehouse, deliveries: DataFrame) -> None:
         run_together(
             warehouse.spark,
             partial(warehouse.invalid_deliveries.append, invalid, str(day)),
-            partial(_upsert_day, corrected_fact(warehouse), incoming),
+            partial(_upsert_day, corrected_fact(warehouse), incoming, day),
         )
 
 
@@ -43,25 +45,31 @@ def read_corrected(warehouse: Warehouse) -> DataFrame:
 def _sort_out(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From one pass over a day's rows: the least valid row of each transaction, and all invalid rows."""
     totals = {"file_dates": "array(max(file_date))", "n_rows": "count(*)"}
-    classified = classified_deliveries(deliveries)
-    rows = stage(least_per_key(classified, ["transaction_id", "rejected"], VALUE_ORDER, **totals))
+    keys = ["transaction_id", "rejected"]
+    # Rows without an id are grouped by their content, of which the time is enough to tell whether a group is busy.
+    sampled = deliveries.selectExpr("transaction_id", "if(transaction_id <> '', NULL, transaction_date) AS rejected")
+    rows = stage(least_per_key(gathered(classified_deliveries(deliveries), keys, sampled), keys, VALUE_ORDER, **totals))
     invalid = restore_copies(rows.where("rejected IS NOT NULL").select("rejected.*", "n_rows"))
     return rows.where("rejected IS NULL").drop("rejected", "n_rows"), invalid
 
 
-def _upsert_day(table: Table, incoming: DataFrame) -> None:
-    """Add the day's transactions, and rewrite only the parts that hold a re-sent one."""
-    touched = parts_holding(table, set(table.parts()), incoming)
+def _upsert_day(table: Table, incoming: DataFrame, day: date) -> None:
+    """Add the day's transactions, and rewrite only the parts that hold a re-sent one.
+
+    Those that happened on the day itself are written where they are; only stray dates are clustered first.
+    """
+    touched, found = locate(table, set(table.parts()), incoming)
     stored = table.scan(touched).drop("business_date")
-    resent = stage(screened_semi_join(stored, incoming, "transaction_id"))
+    resent = stage(screened_semi_join(stored, found, "transaction_id"))
 
-    contested = incoming.join(resent, "transaction_id", "left_semi").unionByName(resent)
+    contested = screened_semi_join(incoming, found, "transaction_id").unionByName(resent)
     corrected = _latest(contested.selectExpr(*schemas.TRANSACTION, "explode(file_dates) AS file_date"))
-    delivered = incoming.join(resent, "transaction_id", "left_anti").unionByName(corrected)
-    by_day = delivered.selectExpr("*", f"{BUSINESS_DATE} AS business_date").hint("rebalance", "business_date")
-    unchanged = stored.join(resent, "transaction_id", "left_anti")
-    kept, added = run_together(table.spark, partial(table.write, unchanged), partial(table.write, by_day))
-    table.publish([*kept, *added], replacing=lambda part: part in touched)
+    new, is_timely = incoming.join(found, "transaction_id", "left_anti"), on_days(BUSINESS_DATE, [day])
+    strays = new.where(f"NOT {is_timely}").unionByName(corrected)
+    by_day = strays.selectExpr("*", f"{BUSINESS_DATE} AS business_date").hint("rebalance", "business_date")
+    unchanged = stored.join(found, "transaction_id", "left_anti")
+    writes = (partial(table.write, rows) for rows in (unchanged, new.where(is_timely), by_day))
+    table.publish(chain.from_iterable(run_together(table.spark, *writes)), replacing=lambda part: part in touched)
 
 
 def _latest(deliveries: DataFrame) -> DataFrame:

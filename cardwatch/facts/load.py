@@ -91,14 +91,14 @@ def changed_by(warehouse: Warehouse, batch: str) -> DataFrame:
     return added.unionByName(displaced.selectExpr(*added.columns))
 
 
-def parts_holding(table: Table, parts: set[Part], transactions: DataFrame) -> set[Part]:
-    """Those of the parts that hold any of these transactions. Only their ids are read."""
+def locate(table: Table, parts: set[Part], transactions: DataFrame) -> tuple[set[Part], DataFrame]:
+    """Those of the parts that hold any of these transactions, and the ids found there. Only their ids are read."""
     if not parts:
-        return set()
+        return set(), no_rows(table.spark, {"transaction_id": "string"})
     located = table.scan_with_folder(parts).select("transaction_id", "folder")
-    found = screened_semi_join(located, transactions, "transaction_id").select("folder").distinct()
-    folders = {row.folder for row in found.collect()}
-    return {part for part in parts if part.folder in folders}
+    found = stage(screened_semi_join(located, transactions, "transaction_id"))
+    folders = {row.folder for row in found.select("folder").distinct().collect()}
+    return {part for part in parts if part.folder in folders}, found.select("transaction_id")
 
 
 def _list_files(warehouse: Warehouse, deliveries: DataFrame, batch: str) -> tuple[list[Part], Span, int]:
@@ -182,7 +182,7 @@ def _remove_displaced(
     """The stored parts that lose an operation, and their replacements, which stay with the same batches."""
     if not beatable or displaced.isEmpty():
         return set(), []
-    retired, rewritten = parts_holding(warehouse.fact, beatable, displaced), []
+    (retired, _), rewritten = locate(warehouse.fact, beatable, displaced), []
     for loser in sorted({part.batch for part in retired}):
         rows = warehouse.fact.scan(part for part in retired if part.batch == loser)
         lost = screened_semi_join(rows.select("transaction_id"), displaced, "transaction_id")

@@ -6,6 +6,7 @@ import pytest
 
 from cardwatch import schemas
 from cardwatch.analytics.queries import rule_set_comparison
+from cardwatch.facts.corrections import merge_corrections, read_corrected
 from cardwatch.facts.load import changed_by, merge_deliveries
 from cardwatch.history.specs import LITERAL_SPECS
 from cardwatch.mart.all_versions import build_literal_mart
@@ -126,3 +127,11 @@ def test_both_rule_sets_judge_one_copy_of_the_operations(spark, tables):
     with patch.object(ad_hoc, "first_deliveries", wraps=ad_hoc.first_deliveries) as deduplicate:
         assert_matches(rule_set_comparison(spark, tables), tables, relation("rule_set_comparison"))
     assert deduplicate.call_count == 1
+
+
+def test_timely_rows_reach_the_corrected_fact_in_one_shuffle(spark, tables, warehouse):
+    first_day = read_input(spark, tables, "card_transactions").where(f"file_date = '{day(1)}'")
+    with measured(spark) as work:
+        merge_corrections(warehouse, first_day)
+    assert read_corrected(warehouse).count() == first_day.count()
+    assert work["shuffled_records"] < 1.2 * first_day.count()
