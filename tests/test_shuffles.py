@@ -135,3 +135,13 @@ def test_timely_rows_reach_the_corrected_fact_in_one_shuffle(spark, tables, ware
         merge_corrections(warehouse, first_day)
     assert read_corrected(warehouse).count() == first_day.count()
     assert work["shuffled_records"] < 1.2 * first_day.count()
+
+
+def test_the_literal_blacklist_rule_shuffles_only_listed_passports(spark, literal):
+    mart = stage(literal[1].selectExpr("* EXCEPT (passport_num)", "card_num AS passport_num"))
+    columns = {"passport_num": "string", "effective_from": "timestamp_ntz"}
+    blacklist = frame(spark, columns, [("100", at(1)), ("7", at(3))])
+    with measured(spark) as work:
+        hits = bag(LiteralRules().blacklist(mart, blacklist))
+    assert hits == bag([(day(1), at(1, 5003), "L  ", None, "100")])
+    assert work["shuffled_records"] < 0.05 * ROWS
