@@ -65,7 +65,12 @@ def with_barred_periods(rows: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 def enrich(operations: DataFrame, terminals: DataFrame, holders: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """`build_mart` for callers that reuse the same `card_holders` for many batches. `like` is sampled for cards."""
-    linked = _link(with_city(operations, terminals), holders, "card_num", like=operations if like is None else like)
+    return with_holder(with_city(operations, terminals), holders, operations if like is None else like)
+
+
+def with_holder(located: DataFrame, holders: DataFrame, like: DataFrame) -> DataFrame:
+    """The mart of operations that already have their city. `like` is sampled for cards."""
+    linked = _link(located, holders, "card_num", like=like)
     return linked.selectExpr(*schemas.MART, *{"barred"}.intersection(holders.columns))
 
 

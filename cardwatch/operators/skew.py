@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cache, partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,12 +67,18 @@ class BusyKeys:
         return f"{self.key_hash} IN ({', '.join(f'{value}L' for value in hashes)})"
 
 
+# The busy shares that `busy_keys_apart` has handed out, with what it found by which key columns.
+_known_busy: WeakKeyDictionary[DataFrame, dict[tuple[str, ...], BusyKeys]] = WeakKeyDictionary()
+
+
 def find_busy_keys(rows: DataFrame, keys: Sequence[str]) -> BusyKeys | None:
     """The keys that would overload a task, or None. Costs one scan of the key columns.
 
     At most two keys per shuffle partition are returned. Any key outside these has less than half
     an even partition's share of the rows, so it needs no help.
     """
+    if known := _known_busy.get(rows, {}).get(tuple(keys)):
+        return known
     least_rows = min_slice_rows(rows.sparkSession)
     if estimated_bytes(rows) <= least_rows * BYTES_PER_ROW:
         return None
@@ -91,12 +98,14 @@ def busy_keys_apart(rows: DataFrame, keys: Sequence[str], job: Callable[[str, Da
 
     Salts and slices differ from step to step, so each step that splits a key shuffles its rows anew. On their own,
     the quiet keys stay where their first shuffle put them. `job` is given a filter on the keys, and what its steps
-    should sample in place of the stored `rows`: for the quiet keys, nothing.
+    should sample in place of the stored `rows`: for the quiet keys, nothing. Steps by the same keys need no new sample.
     """
     busy = find_busy_keys(rows, keys)
     if not busy:
         return job("true", rows.limit(0))
-    shares = {f"NOT {busy.contains()}": rows.limit(0), busy.contains(): rows.where(busy.contains())}
+    busy_rows = rows.where(busy.contains())
+    _known_busy[busy_rows] = {tuple(keys): busy}
+    shares = {f"NOT {busy.contains()}": rows.limit(0), busy.contains(): busy_rows}
     quiet, split = run_together(rows.sparkSession, *(partial(job, *share) for share in shares.items()))
     return quiet.unionByName(split)
 

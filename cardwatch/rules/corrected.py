@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cardwatch.facts.sequences import card_timelines
 from cardwatch.history.specs import CORRECTED_SPECS, HistorySpec
-from cardwatch.mart.point_in_time import Histories, card_holders, enrich
+from cardwatch.mart.point_in_time import Histories, card_holders, with_city, with_holder
 from cardwatch.operators.skew import busy_keys_apart
 from cardwatch.rules.amount_probe import mark_amount_probe
 from cardwatch.rules.city_change import mark_city_change
@@ -47,9 +47,10 @@ class CorrectedRules:
 
     def hits_among(self, operations: DataFrame, terminals: DataFrame, holders: DataFrame) -> DataFrame:
         """`hits` for callers that have the `card_holders`. A quiet card meets holder and rules in one shuffle."""
+        located = with_city(operations, terminals)
 
         def judge(cards: str, like: DataFrame) -> DataFrame:
-            return self.hits_in_mart(enrich(operations.where(cards), terminals, holders.where(cards), like), like)
+            return self.hits_in_mart(with_holder(located.where(cards), holders.where(cards), like), like)
 
         return busy_keys_apart(operations, ["card_num"], judge)
 

@@ -145,3 +145,12 @@ def test_the_literal_blacklist_rule_shuffles_only_listed_passports(spark, litera
         hits = bag(LiteralRules().blacklist(mart, blacklist))
     assert hits == bag([(day(1), at(1, 5003), "L  ", None, "100")])
     assert work["shuffled_records"] < 0.05 * ROWS
+
+
+def test_the_rules_sample_operations_once_by_card_and_once_by_terminal(spark, tables):
+    bank = Bank.load(spark, tables)
+    frames = type(bank.operations)
+    with patch.object(frames, "sample", autospec=True, side_effect=frames.sample) as sample:
+        DEFAULT_RULES.hits(bank.operations, bank.histories)
+    sampled = [call.args[0].columns for call in sample.call_args_list]
+    assert sampled.count(["card_num"]) == sampled.count(["terminal"]) == 1
