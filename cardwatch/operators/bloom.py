@@ -26,16 +26,20 @@ def screen(rows: DataFrame, keys: DataFrame, blocks_per_pass: int = BLOCKS_PER_P
     if fits_broadcast(keys):
         return rows
     key, blocks = ", ".join(keys.columns), max(1, math.ceil(keys.count() / KEYS_PER_BLOCK))
-    block = f"pmod(xxhash64({key}), {blocks}) AS _block"
-    pieces = (f"int(shiftright(xxhash64({key}, 1), {6 * word}) & 63)" for word in range(WORDS_PER_BLOCK))
+    pieces = (f"int(shiftright(_bits, {6 * word}) & 63)" for word in range(WORDS_PER_BLOCK))
     bits = {f"_word_{word}": f"shiftleft(1L, {piece})" for word, piece in enumerate(pieces)}
     filled = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()]
     all_set = " AND ".join(f"({word} & {bit}) <> 0" for word, bit in bits.items())
 
+    def hashed(side: DataFrame) -> DataFrame:
+        # Any filter on the block, even the join's own test for null, would compute key and hash once more.
+        place = f"coalesce(pmod(_hash, {blocks}), 0) AS _block", "xxhash64(_hash) AS _bits"
+        return side.selectExpr("*", f"xxhash64({key}) AS _hash").selectExpr("*", *place)
+
     def one_pass(first_block: int) -> DataFrame:
         in_pass = f"_block BETWEEN {first_block} AND {first_block + blocks_per_pass - 1}"
-        bloom = keys.selectExpr("*", block).where(in_pass).groupBy("_block").agg(*filled)
-        probed = rows.selectExpr("*", block).join(F.broadcast(bloom), "_block")
+        bloom = hashed(keys).where(in_pass if blocks > blocks_per_pass else "true").groupBy("_block").agg(*filled)
+        probed = hashed(rows).join(F.broadcast(bloom), "_block")
         return stage(probed.where(all_set).select(*rows.columns))
 
     return reduce(DataFrame.union, map(one_pass, range(0, blocks, blocks_per_pass)))

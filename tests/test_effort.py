@@ -4,8 +4,10 @@ from threading import Barrier
 from unittest.mock import Mock, patch
 
 from cardwatch import schemas
+from cardwatch.operators import bloom
 from cardwatch.plans import daily
-from tests.support import bag, day, frame
+from cardwatch.storage.scratch import stage
+from tests.support import bag, day, final_plan, frame
 
 
 def test_the_reports_after_a_missed_day_are_rebuilt_side_by_side(spark, warehouse):
@@ -20,3 +22,11 @@ def test_the_reports_after_a_missed_day_are_rebuilt_side_by_side(spark, warehous
         daily.load_missed_day(spark, days[0], Mock(), warehouse.folder)
     assert bag(warehouse.daily_report.read().select("transaction_id", "report_dt")) == bag(zip(map(str, days), days))
     assert daily.published_days(warehouse) == days
+
+
+def test_a_screen_hashes_the_key_once_on_each_side(spark, as_if_large):
+    rows = stage(spark.range(1000).selectExpr("string(id) AS name"))
+    with patch.object(bloom, "stage", lambda passed: passed):
+        passed = bloom.screen(rows, stage(rows.where("name = '7'")))
+    assert bag(passed) == bag([("7",)])
+    assert final_plan(passed).count("xxhash64(name") == 2
