@@ -65,10 +65,12 @@ def find_changes(history: DataFrame, snapshots: DataFrame, days: Sequence[date],
     """One row per key and `snapshot_date` on which the key is 'new', 'changed' or 'deleted' (`change_type`).
 
     The attributes are the snapshot's, or the live row's for a deletion. Where a damaged history has
-    several live rows for a key, the one that began last counts.
+    several live rows for a key, the one that began last counts. Most keys are listed on every day just as
+    they are stored, and those are not replayed.
     """
     record = f"struct({', '.join(spec.attributes)})"
-    ranked = f"struct({EPOCH} - effective_from AS age, {rank_nulls_last(spec.attributes)} AS rank, {record} AS record)"
+    ranked = f"struct({EPOCH} - effective_from AS age, {rank_nulls_last(spec.attributes)} AS rank)"
+    live = f"if(rank IS NULL, NULL, struct({', '.join(f'rank.{name} AS {name}' for name in spec.attributes)})) AS live"
     stored = (
         normalize(history, spec, *schemas.VERSION)
         .where(f"{spec.key} IS NOT NULL")
@@ -76,17 +78,20 @@ def find_changes(history: DataFrame, snapshots: DataFrame, days: Sequence[date],
     )
     listed = snapshots.selectExpr(spec.key, f"struct(snapshot_date, {record} AS record) AS listing")
     # For the usual single day, a plain aggregate is cheaper than building lists.
-    listings = "collect_list(listing)" if len(days) > 1 else "array_compact(array(max(listing)))"
+    listings = "collect_list(listing)" if len(days) > 1 else "if(count(listing) = 0, array(), array(max(listing)))"
     keys = (
         listed.unionByName(stored, allowMissingColumns=True)
         .groupBy(spec.key)
         .agg(
-            F.expr("min(live).record AS live"),
+            F.expr("min(live).rank AS rank"),
             F.expr("bool_or(listing IS NULL) AS known"),
             F.expr(f"{listings} AS listings"),
         )
+        .selectExpr(spec.key, live, "known", "listings")
     )
-    changes = keys.selectExpr(spec.key, f"inline({_replay_sql(spec, days)})")
+    is_unchanged = f"""sort_array(listings.snapshot_date) <=> {day_array(days)}
+        AND listings.record <=> array_repeat(live, {len(days)})"""
+    changes = keys.where(f"NOT ({is_unchanged})").selectExpr(spec.key, f"inline({_replay_sql(spec, days)})")
     values = (name if name == spec.key else f"record.{name}" for name in spec.columns)
     return changes.selectExpr(*values, "snapshot_date", "change_type")
 

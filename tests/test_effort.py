@@ -3,11 +3,15 @@
 from threading import Barrier
 from unittest.mock import Mock, patch
 
+import pytest
+
 from cardwatch import schemas
+from cardwatch.history import merge
+from cardwatch.history.specs import CARDS
 from cardwatch.operators import bloom
 from cardwatch.plans import daily
 from cardwatch.storage.scratch import stage
-from tests.support import bag, day, final_plan, frame
+from tests.support import OPEN_END, at, bag, day, final_plan, frame
 
 
 def test_the_reports_after_a_missed_day_are_rebuilt_side_by_side(spark, warehouse):
@@ -30,3 +34,22 @@ def test_a_screen_hashes_the_key_once_on_each_side(spark, as_if_large):
         passed = bloom.screen(rows, stage(rows.where("name = '7'")))
     assert bag(passed) == bag([("7",)])
     assert final_plan(passed).count("xxhash64(name") == 2
+
+
+@pytest.mark.parametrize("days", [[day(2)], [day(2), day(3)]])
+def test_unchanged_keys_are_not_replayed(spark, days):
+    stored = {"same": "A", "same_null": None, "moved": "A", "emptied": "A", "gone": None}
+    listed = {"same": "A", "same_null": None, "moved": "B", "emptied": None, "added": None}
+    history = frame(spark, CARDS.columns | schemas.VERSION, [(*card, at(1), OPEN_END, 0) for card in stored.items()])
+    rows = [(*card, listed_on) for card in listed.items() for listed_on in days]
+    guarded = f"if(card_num LIKE 'same%', raise_error('replayed'), {merge._replay_sql(CARDS, days)})"
+    with patch.object(merge, "_replay_sql", return_value=guarded):
+        changes = merge.find_changes(history, frame(spark, CARDS.columns | schemas.SNAPSHOT_DATE, rows), days, CARDS)
+    assert bag(changes) == bag(
+        [
+            ("moved", "B", day(2), "changed"),
+            ("emptied", None, day(2), "changed"),
+            ("gone", None, day(2), "deleted"),
+            ("added", None, day(2), "new"),
+        ]
+    )
