@@ -1,10 +1,14 @@
 """Each operation in the context of those before it."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from cardwatch import schemas
 from cardwatch.operators.bands import Band, with_bands
+from cardwatch.operators.duplicates import gathered
 from cardwatch.operators.ranges import with_sequence_number
+from cardwatch.operators.skew import busy_keys_apart
 from cardwatch.operators.timelines import Timelines
 
 TIME_ORDER = ("transaction_date", "transaction_id")
@@ -18,6 +22,18 @@ def card_timelines(operations: DataFrame, like: DataFrame | None = None) -> Time
     return Timelines.of(operations, ["card_num"], TIME_ORDER, like)
 
 
+def along_cards(operations: DataFrame, job: Callable[[Timelines], DataFrame], like: DataFrame) -> DataFrame:
+    """The result of a job on `card_timelines`, in which only busy cards meet the summaries of their slices.
+
+    Quiet cards are shuffled before the job widens their rows. `like` holds the stored rows behind `operations`.
+    """
+
+    def follow(cards: str, like: DataFrame) -> DataFrame:
+        return job(card_timelines(gathered(operations.where(cards), ["card_num"], like), like))
+
+    return busy_keys_apart(like, ["card_num"], follow)
+
+
 def previous_operations(cards: Timelines, depth: int = 3) -> DataFrame:
     """Each operation with the amounts (lag_n) and results (oper_n) of its card's previous ones."""
     steps = range(1, depth + 1)

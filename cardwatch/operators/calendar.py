@@ -8,7 +8,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from cardwatch.functions.times import HOUR, day_literal, day_of_hour, epoch_hour
+from cardwatch.functions.times import HOUR, day_literal, day_of_hour, epoch_hour, midnight
 from cardwatch.operators.bloom import screen
 from cardwatch.operators.skew import spread_join
 from cardwatch.storage.scratch import stage_and_measure
@@ -32,9 +32,19 @@ def with_days_around(days: Sequence[date], looks_back: int, looks_ahead: int) ->
 
 
 def near_days(time: str, days: Sequence[date], looks_back: int, looks_ahead: int) -> str:
-    """SQL that is true at the times that looking so many seconds back or ahead from the days can reach."""
-    shifts = [*range(-looks_ahead, looks_back, 24 * HOUR), looks_back]
-    return f"({' OR '.join(on_days(day_of_hour(epoch_hour(time, shift)), days) for shift in shifts)})"
+    """SQL that is true at the times that looking so many seconds back or ahead from the days can reach.
+
+    Each run of consecutive days gives one plain range, by which a scan can skip rows. A negative reach narrows it.
+    """
+    numbers = {day.toordinal(): day for day in sorted(days)}
+    firsts = (day for number, day in numbers.items() if number - 1 not in numbers)
+    lasts = (day for number, day in numbers.items() if number + 1 not in numbers)
+    ranges = (
+        f"{time} >= {midnight(first)} - INTERVAL {looks_back} SECONDS"
+        f" AND {time} < {midnight(last)} + INTERVAL {24 * HOUR + looks_ahead} SECONDS"
+        for first, last in zip(firsts, lasts)
+    )
+    return f"({' OR '.join(ranges) or 'false'})"
 
 
 def on_days(column: str, days: Sequence[date]) -> str:
@@ -68,10 +78,11 @@ class Scope:
     ) -> Self:
         """Every result that the events can change, where a result depends on so many seconds around it.
 
-        Results on the days `except_on` are left to the caller.
+        Results on the days `except_on` are left to the caller, so events that reach no other day are passed over.
         """
         hours = f"explode(sequence({epoch_hour(time, -looks_ahead)}, {epoch_hour(time, looks_back)})) AS _hour"
-        wanted = events.selectExpr(key, hours).where(f"NOT {on_days(day_of_hour('_hour'), except_on)}")
+        reaching = events.where(f"NOT {near_days(time, except_on, -looks_ahead, -looks_back)}")
+        wanted = reaching.selectExpr(key, hours).where(f"NOT {on_days(day_of_hour('_hour'), except_on)}")
         return cls._build(wanted, key, looks_back, looks_ahead)
 
     def needed(self, rows: DataFrame, time: str) -> DataFrame:

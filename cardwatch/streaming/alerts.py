@@ -9,17 +9,19 @@ The rules are the batch ones, which is why the outcome cannot depend on where ba
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import schemas
-from cardwatch.facts.sequences import IS_REJECT, card_timelines
+from cardwatch.facts.sequences import IS_REJECT, along_cards, card_timelines
 from cardwatch.history.specs import CORRECTED_SPECS
 from cardwatch.history.store import HistoryStore, stored_histories
 from cardwatch.mart.point_in_time import HOLDER, Histories, card_holders, enrich, with_city
 from cardwatch.operators.bloom import likely_matches
 from cardwatch.operators.calendar import Scope, near_days, on_days, with_days_around
+from cardwatch.operators.timelines import Timelines
 from cardwatch.rules.amount_probe import mark_amount_probe
 from cardwatch.rules.city_change import mark_city_change
 from cardwatch.rules.corrected import DEFAULT_RULES, CorrectedRules
@@ -71,14 +73,18 @@ class AlertTable:
         return days
 
     def _operations(self, fact: Table, whole: Sequence[date], scope: Scope) -> DataFrame:
-        """The operations of the whole days, read in place, and those of other days that these or the scope need."""
-        reach, operations = (self.looks_back, self.looks_ahead), fact.read_days(whole)
+        """The operations of the whole days, read in place, and those of other days that these or the scope need.
+
+        The latter are staged, so that a rule's several passes do not each search those days again.
+        """
+        reach, operations, context = (self.looks_back, self.looks_ahead), fact.read_days(whole), []
         is_near = near_days("transaction_date", whole, *reach)
         if adjoining := set(with_days_around(whole, *reach)).difference(whole):
-            operations = operations.unionByName(fact.read_days(adjoining).where(is_near))
+            context.append(fact.read_days(adjoining).where(is_near))
         if others := set(scope.needed_days).difference(whole):
-            scattered = scope.needed(fact.read_days(others).where(f"NOT {is_near}"), "transaction_date")
-            operations = operations.unionByName(stage(scattered))
+            context.append(scope.needed(fact.read_days(others).where(f"NOT {is_near}"), "transaction_date"))
+        if context:
+            operations = operations.unionByName(stage(reduce(DataFrame.unionByName, context)))
         return operations.where(f"{self.key} IS NOT NULL")
 
 
@@ -115,9 +121,11 @@ def status_alerts(source: Histories | Warehouse, rules: CorrectedRules = DEFAULT
 def city_change_alerts(terminals: DataFrame, rules: CorrectedRules = DEFAULT_RULES) -> AlertTable:
     """Cards, known or not, used in two cities within the rules' limit."""
 
+    def judge(cards: Timelines) -> DataFrame:
+        return mark_city_change(cards, rules.city_seconds).rows.where("city_change")
+
     def compute(operations: DataFrame) -> DataFrame:
-        cards = card_timelines(with_city(operations, terminals), like=operations)
-        hits = mark_city_change(cards, rules.city_seconds).rows.where("city_change")
+        hits = along_cards(with_city(operations, terminals), judge, like=operations)
         return hits.withColumnRenamed("transaction_date", "event_dt")
 
     columns = CARD_EVENT | {"terminal_city": "string"}

@@ -9,6 +9,7 @@ from cardwatch import schemas
 from cardwatch.history import merge
 from cardwatch.history.specs import CARDS
 from cardwatch.operators import bloom
+from cardwatch.operators.calendar import Scope, near_days
 from cardwatch.plans import daily
 from cardwatch.storage.scratch import stage
 from tests.support import OPEN_END, at, bag, day, final_plan, frame
@@ -53,3 +54,22 @@ def test_unchanged_keys_are_not_replayed(spark, days):
             ("added", None, day(2), "new"),
         ]
     )
+
+
+def test_events_that_reach_only_whole_days_are_not_expanded(spark):
+    times = {"early": at(1, 599), "inner 1": at(1, 600), "inner 2": at(2), "inner 3": at(3, -61), "late": at(3, -60)}
+    events = stage(frame(spark, {"name": "string", "time": "timestamp_ntz"}, times.items()))
+    guarded = events.selectExpr("if(name LIKE 'inner%', raise_error('expanded'), name) AS name", "time")
+    keyed = guarded.selectExpr("coalesce(name, '') AS name", "time")
+    scope = Scope.affected_by(keyed, "name", "time", 60, 600, except_on=[day(1), day(2)])
+    assert scope.wanted_days == [day(0), day(3)]
+    assert bag(scope.cells.where("_wanted").select("name")) == bag([("early",), ("late",)])
+
+
+def test_the_margins_of_days_are_left_to_the_scan(spark):
+    near, far = [at(1, -60), at(2), at(3, 599), at(5, -60), at(6, 599)], [at(1, -61), at(3, 600), at(5, -61)]
+    times = stage(frame(spark, {"time": "timestamp_ntz"}, zip(near + far)))
+    found = times.where(near_days("time", [day(5), day(1), day(2)], 60, 600))
+    assert bag(found) == bag(zip(near))
+    assert "GreaterThanOrEqual(time" in final_plan(found)
+    assert times.where(near_days("time", [], 60, 600)).isEmpty()
