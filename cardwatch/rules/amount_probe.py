@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.facts.sequences import IS_REJECT, IS_SUCCESS
-from cardwatch.functions.times import seconds_between
+from cardwatch.facts.sequences import ATTEMPT, IS_REJECT, IS_SUCCESS
+from cardwatch.functions.times import epoch_seconds, seconds_between
+from cardwatch.operators.bloom import likely_matches
 from cardwatch.operators.timelines import Through, Timelines
+from cardwatch.storage.scratch import stage
 
 
 def mark_amount_probe(cards: Timelines, rejects: int, within_seconds: int | None, amount: str = "amount") -> Timelines:
@@ -28,6 +30,20 @@ def mark_amount_probe(cards: Timelines, rejects: int, within_seconds: int | None
     )
 
 
+def attempts_near_rejects(operations: DataFrame, rejects: int, within_seconds: int) -> DataFrame:
+    """A staged share of the stored operations in which `mark_amount_probe` finds exactly the same hits.
+
+    Time is cut into periods as long as the limit, so a chain lies within two neighbouring ones. A card's two periods
+    are kept whole if they hold enough rejects. Hence no chain is lost, and none arises from leaving a row out.
+    """
+    period = f"floor({epoch_seconds('transaction_date')} / {max(1, within_seconds)}) AS _period"
+    attempts = operations.selectExpr(*ATTEMPT, period)
+    paired = attempts.where(IS_REJECT).selectExpr("card_num", "explode(array(_period, _period + 1)) AS _second")
+    suspect = paired.groupBy("card_num", "_second").count().where(f"count >= {rejects}")
+    periods = stage(suspect.selectExpr("card_num", "explode(array(_second - 1, _second)) AS _period"))
+    return stage(likely_matches(attempts, periods).select(*ATTEMPT))
+
+
 def falling_chains(cards: Timelines, min_rejects: int = 2) -> DataFrame:
     """Each success that ends a falling run of at least `min_rejects` rejects, however long or slow.
 

@@ -22,7 +22,7 @@ from cardwatch.mart.point_in_time import HOLDER, Histories, card_holders, enrich
 from cardwatch.operators.bloom import likely_matches
 from cardwatch.operators.calendar import Scope, near_days, on_days, with_days_around
 from cardwatch.operators.timelines import Timelines
-from cardwatch.rules.amount_probe import mark_amount_probe
+from cardwatch.rules.amount_probe import attempts_near_rejects, mark_amount_probe
 from cardwatch.rules.city_change import mark_city_change
 from cardwatch.rules.corrected import DEFAULT_RULES, CorrectedRules
 from cardwatch.rules.report import HIT_COLUMNS, one_row_per_hit, publish_report
@@ -136,7 +136,8 @@ def amount_probe_alerts(rules: CorrectedRules = DEFAULT_RULES) -> AlertTable:
     """Amount probing on any card at any terminal, with the first amount that was tried."""
 
     def compute(operations: DataFrame) -> DataFrame:
-        marked = mark_amount_probe(card_timelines(operations), rules.probe_rejects, rules.probe_seconds)
+        attempts = attempts_near_rejects(operations, rules.probe_rejects, rules.probe_seconds)
+        marked = mark_amount_probe(card_timelines(attempts), rules.probe_rejects, rules.probe_seconds)
         return marked.rows.where("amount_probe").withColumnRenamed("transaction_date", "event_dt")
 
     columns = CARD_EVENT | {"amount": "decimal(18,2)", "first_amount": "decimal(18,2)"}

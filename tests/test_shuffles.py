@@ -154,3 +154,17 @@ def test_the_rules_sample_operations_once_by_card_and_once_by_terminal(spark, ta
         DEFAULT_RULES.hits(bank.operations, bank.histories)
     sampled = [call.args[0].columns for call in sample.call_args_list]
     assert sampled.count(["card_num"]) == sampled.count(["terminal"]) == 1
+
+
+def test_probing_alerts_shuffle_only_operations_near_several_rejects(spark, tables, warehouse):
+    chains = [
+        delivery(2 * ROWS + 10 * card + n, start + n * step, 9 - n, card, "REJECT" if n < 3 else "SUCCESS")
+        for card, start, step in [(201, 1199, 400), (202, 1200, 400), (203, 1197, 1), (204, 1000, 401), (205, 900, 90)]
+        for n in range(4)
+    ]
+    extra = frame(spark, schemas.DELIVERY, [*chains, delivery(3 * ROWS, 1100, 50, 205)])
+    merge_deliveries(warehouse, read_input(spark, tables, "card_transactions").union(extra), "all")
+    with measured(spark) as work:
+        found = bag(alerts.amount_probe_alerts().compute(warehouse.fact.read()).select("card_num", "first_amount"))
+    assert found == bag((card, 9) for card in ("100", "201", "202", "203"))
+    assert work["shuffled_records"] < 0.02 * ROWS
