@@ -13,6 +13,7 @@ from cardwatch.facts.sequences import IS_REJECT
 from cardwatch.functions.times import seconds_between
 from cardwatch.operators.timelines import Through, Timelines
 from cardwatch.rules.city_change import with_seconds_since_other_city
+from cardwatch.storage.scratch import cached
 
 LOG_AMOUNT = "log1p(abs(double(amount)))"
 LONG_AGO_SECONDS = 30 * 86_400
@@ -24,14 +25,14 @@ def _log_seconds(seconds: str) -> str:
 
 
 FEATURES = {
-    "log_amount": LOG_AMOUNT,
+    "log_amount": "size",
     "is_whole_hundreds": "amount % 100 = 0",
     "hour_of_day": "hour(transaction_date)",
     "is_reject": IS_REJECT,
     "is_payment": "oper_type <=> 'PAYMENT'",
     "is_withdrawal": "oper_type <=> 'WITHDRAW'",
     "log_earlier_operations": "log1p(n_earlier)",
-    "above_usual_amount": f"nvl({LOG_AMOUNT} - try_divide(earlier_millilogs, 1000 * n_earlier), 0)",
+    "above_usual_amount": "nvl(size - try_divide(earlier_millilogs, 1000 * n_earlier), 0)",
     "earlier_reject_share": "n_earlier_rejects / (n_earlier + 1)",
     "recent_rejects": " + ".join(f"int(previous_{steps}.{IS_REJECT})" for steps in (1, 2, 3)),
     "below_previous_amount": "(amount < previous_1.amount) IS TRUE",
@@ -41,29 +42,31 @@ FEATURES = {
 }
 
 
-def features(cards: Timelines) -> DataFrame:
-    """The model's inputs for operations with their city. None of them looks past the operation itself."""
-    recent = cards.with_lags("previous", ["transaction_date", "amount", "oper_result"], 3)
-    # Whole numbers add up to the same total however a busy card is sliced.
-    usual = recent.with_earlier_sums(
-        n_earlier="1L", n_earlier_rejects=f"int({IS_REJECT})", earlier_millilogs=f"bigint(1000 * {LOG_AMOUNT})"
-    )
+def features(cards: Timelines, *keep: str) -> DataFrame:
+    """The model's inputs for operations with their city, and the `keep` columns. No input looks past its operation."""
+    # Whole numbers add up to the same total however a busy card is sliced. As columns, they share the lags' window.
+    sized = cards.with_columns(size=LOG_AMOUNT, rejects=f"int({IS_REJECT})")
+    counted = sized.with_columns(millilogs="bigint(1000 * size)")
+    recent = counted.with_lags("previous", ["transaction_date", "amount", "oper_result"], 3)
+    usual = recent.with_earlier_sums(n_earlier="1L", n_earlier_rejects="rejects", earlier_millilogs="millilogs")
     rows = with_seconds_since_other_city(usual, Through.CURRENT_ROW).rows
     return rows.selectExpr(
-        "transaction_id", "business_date", *(f"float({sql}) AS {name}" for name, sql in FEATURES.items())
+        "transaction_id", "business_date", *keep, *(f"float({sql}) AS {name}" for name, sql in FEATURES.items())
     )
 
 
 def train(labelled: DataFrame, model_path: str, trees: int = 40, depth: int = 7) -> None:
     """Fit a random forest to stored feature rows with an `is_fraud` of 0 or 1, and save it at a new path.
 
-    The rows are laid out by their ids alone, so the same rows always give the same forest.
+    The rows are laid out by their ids alone, so the same rows always give the same forest. They are kept so
+    during the fit, whose several passes would otherwise each pick them out of all operations again.
     """
     tasks = max(1, math.ceil(labelled.count() / TRAINING_ROWS_PER_TASK))
     laid_out = labelled.repartition(tasks, "transaction_id").sortWithinPartitions("transaction_id")
     forest = RandomForestClassifier(labelCol="is_fraud", numTrees=trees, maxDepth=depth, minInstancesPerNode=3, seed=7)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    Pipeline(stages=[assembler, forest]).fit(laid_out).save(model_path)
+    with cached(laid_out) as rows:
+        Pipeline(stages=[assembler, forest]).fit(rows).save(model_path)
 
 
 def with_score(rows: DataFrame, model_path: str) -> DataFrame:

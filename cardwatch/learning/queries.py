@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cardwatch.analytics.verdicts import final_verdicts, with_verdict
-from cardwatch.facts.sequences import card_timelines
+from cardwatch.facts.sequences import along_cards
 from cardwatch.functions.times import day_literal
 from cardwatch.learning import fraud_score, segments, unusual
-from cardwatch.plans.ad_hoc import Bank, read_operations
+from cardwatch.plans.ad_hoc import Bank, read_operations, stage_histories
+from cardwatch.session import run_together
 from cardwatch.sources.tables import read_input
-from cardwatch.storage.scratch import stage_and_measure
+from cardwatch.storage.scratch import stage, stage_and_measure
 from cardwatch.storage.warehouse import Warehouse
 
 UNINFORMED_SCORE = 0.5
@@ -18,13 +19,19 @@ UNINFORMED_SCORE = 0.5
 
 def fraud_scores(spark: SparkSession, data_dir: str, test_from: date = date(2021, 3, 6)) -> DataFrame:
     """Every operation's fraud score. Verdicts on operations from `test_from` on are held out for evaluation."""
-    bank = Bank.load(spark, data_dir, ["terminals"])
-    rows = fraud_score.features(card_timelines(bank.with_city("left"), like=bank.operations))
+    verdicts = final_verdicts(read_input(spark, data_dir, "case_reviews"))
+    # The operations meet their verdicts while removing duplicates still has them divided by id.
+    operations, histories = run_together(
+        spark,
+        lambda: stage(with_verdict(read_operations(spark, data_dir), verdicts).drop("amount_text", "file_date")),
+        lambda: stage_histories(spark, data_dir, ["terminals"]),
+    )
+    located = Bank(operations, histories).with_city("left")
+    rows = along_cards(located, lambda cards: fraud_score.features(cards, "is_fraud"), like=operations)
     split = f"""CASE
         WHEN is_fraud IS NULL THEN 'unlabelled' WHEN business_date < {day_literal(test_from)} THEN 'train' ELSE 'test'
     END AS data_split"""
-    labelled = with_verdict(rows, final_verdicts(read_input(spark, data_dir, "case_reviews"))).selectExpr("*", split)
-    labelled, training_rows = stage_and_measure(labelled, "count_if(data_split = 'train')")
+    labelled, training_rows = stage_and_measure(rows.selectExpr("*", split), "count_if(data_split = 'train')")
     if not training_rows:
         return labelled.selectExpr("transaction_id", "data_split", f"{UNINFORMED_SCORE}D AS score")
     model_path = Warehouse.temporary(spark).path("model/fraud_score")

@@ -9,6 +9,7 @@ from cardwatch.analytics.queries import rule_set_comparison
 from cardwatch.facts.corrections import merge_corrections, read_corrected
 from cardwatch.facts.load import changed_by, merge_deliveries
 from cardwatch.history.specs import LITERAL_SPECS
+from cardwatch.learning import queries as learning
 from cardwatch.mart.all_versions import build_literal_mart
 from cardwatch.operators.skew import SLICE_ROWS_SETTING
 from cardwatch.plans import ad_hoc
@@ -168,3 +169,15 @@ def test_probing_alerts_shuffle_only_operations_near_several_rejects(spark, tabl
         found = bag(alerts.amount_probe_alerts().compute(warehouse.fact.read()).select("card_num", "first_amount"))
     assert found == bag((card, 9) for card in ("100", "201", "202", "203"))
     assert work["shuffled_records"] < 0.02 * ROWS
+
+
+def test_verdicts_cost_the_operations_no_shuffle_of_their_own(spark, tmp_path):
+    content = {
+        "card_transactions": [delivery(n, 8 * n, n + 1, n % 100) for n in range(ROWS)],
+        "terminal_snapshots": [{"snapshot_date": day(1), "terminal_id": "Омск", "terminal_city": "Омск"}],
+        "case_reviews": [(n, f"{n:06}", at(3), n % 2) for n in range(20)],
+    }
+    with measured(spark) as work:
+        scores = stage(learning.fraud_scores(spark, write_tables(tmp_path, content)))
+    assert bag(scores.groupBy("data_split").count()) == bag([("train", 20), ("unlabelled", ROWS - 20)])
+    assert work["shuffled_records"] < 3.4 * ROWS
