@@ -8,7 +8,7 @@ from cardwatch.analytics.verdicts import final_verdicts, with_verdict
 from cardwatch.facts.sequences import along_cards
 from cardwatch.functions.times import day_literal
 from cardwatch.learning import fraud_score, segments, unusual
-from cardwatch.plans.ad_hoc import Bank, read_operations, stage_histories
+from cardwatch.plans.ad_hoc import Bank, read_operations, read_operations_with_city, stage_histories
 from cardwatch.session import run_together
 from cardwatch.sources.tables import read_input
 from cardwatch.storage.scratch import stage, stage_and_measure
@@ -46,4 +46,4 @@ def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operation, ranked by how far it departs from its card's usual amounts, hours and places."""
-    return unusual.rank_unusual(Bank.load(spark, data_dir, ["terminals"]).with_city("left"))
+    return unusual.rank_unusual(read_operations_with_city(spark, data_dir))

@@ -23,18 +23,22 @@ LEAST_VARIANCE = 0.05
 # Amounts follow a Student's t distribution with these degrees of freedom, so that one cannot swamp the rest.
 TAIL_DEGREES = 8
 
-TRAITS = (
-    f"{LOG_AMOUNT} AS size",
-    f"hour(transaction_date) DIV {HOURS_PER_PART} AS day_part",
-    "nvl(terminal_city, '') AS place",
-)
+# All operations are staged twice, so a tighter codec pays.
+STAGING_CODEC = "zstd"
+
+PLACE = "nvl(terminal_city, '') AS place"
+TRAITS = (f"{LOG_AMOUNT} AS size", f"hour(transaction_date) DIV {HOURS_PER_PART} AS day_part")
 SHOWN = ("transaction_id", "card_num", "transaction_date", "amount", "terminal_city")
 
 
 def rank_unusual(operations: DataFrame) -> DataFrame:
     """Operations with their city, given a surprise per habit, a `score` and an `unusual_rank` from 1."""
-    rows = stage(operations.selectExpr(*SHOWN)).selectExpr("*", *TRAITS)
-    known = spread_join(rows, learn_habits(rows), ["card_num", "place"], salt_by=["transaction_id"])
+    rows = stage(operations.selectExpr(*SHOWN), STAGING_CODEC).selectExpr("*", PLACE)
+    habits = learn_habits(rows.selectExpr("*", *TRAITS))
+    # What can be derived again after the join does not pass through its shuffle.
+    narrow = rows.selectExpr("* EXCEPT (terminal_city)", "terminal_city IS NOT NULL AS has_city")
+    joined = spread_join(narrow, habits, ["card_num", "place"], salt_by=["transaction_id"])
+    known = joined.selectExpr("*", *TRAITS, "if(has_city, place, NULL) AS terminal_city")
     weight = f"(n_card - 1 + {PRIOR_OPERATIONS})"
     usual = f"((size_sum - size) / {weight})"
     variance = f"greatest((size_squares - size * size) / {weight} - {usual} * {usual}, {LEAST_VARIANCE})"
@@ -44,7 +48,7 @@ def rank_unusual(operations: DataFrame) -> DataFrame:
         "place_surprise": "if(place = '', 0D, ln(n_located / n_place))",
     }
     surprised = known.selectExpr(*SHOWN, *(f"round({sql}, 6) AS {name}" for name, sql in surprises.items()))
-    scored = stage(surprised.selectExpr("*", f"round({' + '.join(surprises)}, 6) AS score"))
+    scored = stage(surprised.selectExpr("*", f"round({' + '.join(surprises)}, 6) AS score"), STAGING_CODEC)
     return with_sequence_number(scored, "unusual_rank", ["-score", "transaction_id"])
 
 

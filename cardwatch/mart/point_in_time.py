@@ -74,9 +74,11 @@ def with_holder(located: DataFrame, holders: DataFrame, like: DataFrame) -> Data
     return linked.selectExpr(*schemas.MART, *{"barred"}.intersection(holders.columns))
 
 
-def with_city(operations: DataFrame, terminals: DataFrame, how: str = "inner") -> DataFrame:
-    """Add `terminal_city` from the terminal history."""
-    return _link(operations, _live(terminals, "terminals"), "terminal", how)
+def with_city(
+    operations: DataFrame, terminals: DataFrame, how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """Add `terminal_city` from the terminal history. `like` is sampled for terminals in place of the operations."""
+    return _link(operations, _live(terminals, "terminals"), "terminal", how, like)
 
 
 def with_city_and_account(operations: DataFrame, histories: Histories) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardwatch.facts.cleaning import first_deliveries, valid_deliveries
+from cardwatch.facts.cleaning import TYPED, first_deliveries, valid_deliveries
 from cardwatch.facts.sequences import card_timelines
 from cardwatch.history.merge import build_history
 from cardwatch.history.specs import CORRECTED_SPECS, HistorySpec
@@ -28,6 +28,13 @@ def read_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_deliveries(gathered(valid_deliveries(raw), ["transaction_id"], like=raw.where("transaction_id <> ''")))
 
 
+def read_operations_with_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`read_operations` with their `terminal_city` or null, likewise not yet computed."""
+    terminals = stage_histories(spark, data_dir, ["terminals"])["terminals"]
+    used = read_input(spark, data_dir, "card_transactions").selectExpr(f"{TYPED['terminal']} AS terminal")
+    return with_city(read_operations(spark, data_dir), terminals, "left", like=used)
+
+
 def stage_histories(
     spark: SparkSession,
     data_dir: str,

@@ -39,10 +39,13 @@ def own_scratch(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(OWN_FOLDER_PROPERTY, outer)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back: lineage is cut and their real size becomes known."""
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute the rows once and read them back: lineage is cut and their real size becomes known.
+
+    `compression` names a Parquet codec to use in place of the session's.
+    """
     path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
