@@ -1,5 +1,6 @@
 """Work that jobs leave out or do side by side. All rows are made up for the tests."""
 
+from cProfile import Profile
 from threading import Barrier
 from unittest.mock import Mock, patch
 
@@ -11,7 +12,11 @@ from cardwatch.history.specs import CARDS
 from cardwatch.operators import bloom
 from cardwatch.operators.calendar import Scope, near_days
 from cardwatch.plans import daily
+from cardwatch.sources.drop_folder import discover
+from cardwatch.sources.extracts import read_extracts
+from cardwatch.sources.xlsx import read_first_sheet
 from cardwatch.storage.scratch import stage
+from tests.files import text_rows, workbook
 from tests.support import OPEN_END, at, bag, day, final_plan, frame
 
 
@@ -73,3 +78,19 @@ def test_the_margins_of_days_are_left_to_the_scan(spark):
     assert bag(found) == bag(zip(near))
     assert "GreaterThanOrEqual(time" in final_plan(found)
     assert times.where(near_days("time", [], 60, 600)).isEmpty()
+
+
+def test_a_workbook_takes_few_calls_for_each_cell():
+    rows = [[f"{column}{number}" for column in "abcd"] for number in range(1000)]
+    content = workbook(text_rows(rows))
+    with Profile(builtins=False) as profile:
+        sheet = read_first_sheet(content, 4)
+    assert [[cell.text for cell in row] for row in sheet.rows] == rows
+    assert sum(entry.callcount for entry in profile.getstats()) < 15 * 4 * len(rows)
+
+
+def test_extracts_are_parsed_in_generated_code(spark, drop):
+    (drop / "transactions.txt").write_text('header\n1;"a;b";"say ""hi""";"";;x"y;z\n2;b;c;d;e;f;\n')
+    rows = read_extracts(str(drop), discover(spark, str(drop))).select(*schemas.EXTRACT)
+    assert bag(rows) == bag([("1", "a;b", 'say "hi"', None, None, 'x"y', "z"), ("2", *"bcdef", None)])
+    assert "lambdafunction" not in final_plan(rows)
